@@ -5,9 +5,9 @@ their purchases before it and labelled by the period after it, which ends before
 The same description, taken at the start of the holdout, gives the prediction.
 """
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
@@ -20,7 +20,11 @@ from tillbook.storage.scratch import stage
 TRAINING_PERIODS = 4
 MEMORY_DAYS = 180
 REGULARIZATION = 1e-3
+# Spend beyond this multiple of a buyer's typical one, such as a mistyped quantity, doesn't raise
+# everybody else's forecast.
+FREAK_ORDER_FACTOR = 50
 
+_IS_TRAINING = "periods_back > 0"
 _FEATURES = (
     "recency_days",
     "tenure_days",
@@ -61,42 +65,65 @@ def buyer_snapshots(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
         .where("purchase_days > 0")
     )
     logs = ", ".join(f"log1p({feature})" for feature in _FEATURES)
-    stored = stage(derive(snapshots, features=f"array({logs})"))
-    return stored.withColumn("features", array_to_vector("features"))
+    return stage(derive(snapshots, features=f"array({logs})"))
 
 
 def repurchase_propensity(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Each earlier buyer's ``probability`` of buying in the holdout, by logistic regression.
-
-    If history shows only one outcome, or none, everybody gets its smoothed repurchase rate.
-    """
-    snapshots = derive(buyer_snapshots(lines, days), label="double(repurchased)")
-    training, current = snapshots.where("periods_back > 0"), snapshots.where("periods_back = 0")
-    examples, positives = training.selectExpr("count(*)", "count_if(repurchased)").first()
-    if 0 < positives < examples:
-        model = LogisticRegression(regParam=REGULARIZATION).fit(training)
-        scored = model.transform(current).withColumn("probability", vector_to_array("probability")[1])
-    else:
-        scored = derive(current, probability=f"{positives + 1} / {examples + 2}")
+    """Each earlier buyer's ``probability`` of buying in the holdout, and whether they did."""
+    scored = _with_probability(buyer_snapshots(lines, days)).where(f"NOT {_IS_TRAINING}")
     return scored.selectExpr(
         "customer_id", "recency_days", "repurchased", "round(probability, 6) AS probability"
     )
 
 
 def customer_value_forecast(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Each earlier buyer's ``predicted_revenue`` in the holdout, by Poisson regression.
+    """Each earlier buyer's ``predicted_revenue`` in the holdout, beside prior and actual revenue.
 
-    That family keeps the total unbiased although most buyers spend nothing and a few spend a lot.
-    With too few repeat purchases in history to fit it, the prediction is the prior period's revenue.
+    Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of buying,
+    times the typical spend of such a buyer who does. A typical spend is below the mean one, so the
+    product is scaled to match total revenue in the training periods.
     """
     snapshots = buyer_snapshots(lines, days)
-    training, current = snapshots.where("periods_back > 0"), snapshots.where("periods_back = 0")
-    if training.where("actual_revenue > 0").count() > 2 * len(_FEATURES):
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual_revenue", regParam=REGULARIZATION, tol=1e-4
+    scored = derive(_with_probability(snapshots), typical=_typical_spend(snapshots))
+    credible = f"least(actual_revenue, {FREAK_ORDER_FACTOR} * typical)"
+    scale = f"coalesce(try_divide(nullif(sum({credible}), 0), sum(probability * typical)), 1)"
+    return (
+        scored.where(f"NOT {_IS_TRAINING}")
+        .withColumn("scale", scored.where(_IS_TRAINING).selectExpr(scale).scalar())
+        .select(
+            "customer_id",
+            "prior_revenue",
+            "actual_revenue",
+            *named(predicted_revenue=money("scale * probability * typical")),
         )
-        scored = regression.fit(training).transform(current)
-    else:
-        scored = derive(current, prediction="prior_revenue")
-    predicted = named(predicted_revenue=money("prediction"))
-    return scored.select("customer_id", "prior_revenue", "actual_revenue", *predicted)
+    )
+
+
+def _with_probability(snapshots: DataFrame) -> DataFrame:
+    """Logistic regression; or the smoothed repurchase rate, if history lacks one of the outcomes."""
+    training = derive(snapshots.where(_IS_TRAINING), label="double(repurchased)")
+    examples, positives = training.selectExpr("count(*)", "count_if(repurchased)").first()
+    if not 0 < positives < examples:
+        return derive(snapshots, probability=f"{positives + 1} / {examples + 2}")
+    model = LogisticRegression(regParam=REGULARIZATION).fit(_with_vectors(training))
+    return derive(snapshots, probability=f"1 / (1 + exp(-{_linear_term(model)}))")
+
+
+def _typical_spend(snapshots: DataFrame) -> str:
+    """A regression of returning buyers' log spend; or their past spend per visit, if they are few."""
+    returning = snapshots.where(f"{_IS_TRAINING} AND actual_revenue > 0")
+    examples, varies = returning.selectExpr("count(*)", "stddev_pop(actual_revenue) > 0.01").first()
+    if examples <= 2 * len(_FEATURES) or not varies:
+        return "double(spend) / purchase_days"
+    training = _with_vectors(derive(returning, label="ln(actual_revenue)"))
+    return f"exp({_linear_term(LinearRegression(regParam=REGULARIZATION).fit(training))})"
+
+
+def _with_vectors(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("features", array_to_vector("features"))
+
+
+def _linear_term(model: LogisticRegressionModel | LinearRegressionModel) -> str:
+    weights = model.coefficients.toArray().tolist()
+    terms = (f"{weight!r}D * features[{place}]" for place, weight in enumerate(weights))
+    return f"({model.intercept!r}D + {' + '.join(terms)})"

@@ -36,12 +36,13 @@ class Query(NamedTuple):
 
 
 def catalog() -> dict[str, Query]:
-    """Every function of ``(spark, data_dir)`` that a topic module defines."""
+    """Every public function of ``(spark, data_dir)`` that a topic module defines."""
     modules = (importlib.import_module(f"{__package__}.{topic}") for topic in TOPICS)
     return {
         name: Query(function, getattr(module, f"{name.upper()}_SQL", None))
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }

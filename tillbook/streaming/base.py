@@ -1,5 +1,6 @@
 """Running a streaming job so that it can be stopped and resumed at any point."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,6 +21,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together under ``root``, on shared storage.
@@ -61,7 +64,7 @@ class StreamJob(ABC):
             .foreachBatch(store_batch)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        with _state_settings(self.spark):
+        with _starting, _state_settings(self.spark):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
