@@ -56,9 +56,12 @@ def assert_matches_sql(df: DataFrame, statement: str, data_dir: str) -> None:
 
     def split(rows: list[tuple]) -> tuple[list[list], list[float]]:
         cells = [list(zip(df.columns, row, strict=True)) for row in rows]
-        fixed = [[cell is None if name in _UNROUNDED else cell for name, cell in row] for row in cells]
+        fixed = [
+            [cell is None if name in _UNROUNDED else cell for name, cell in row] for row in cells
+        ]
         order = sorted(range(len(rows)), key=lambda at: repr(fixed[at]))
-        return fixed, [cell or 0.0 for at in order for name, cell in cells[at] if name in _UNROUNDED]
+        loose = [cell or 0.0 for at in order for name, cell in cells[at] if name in _UNROUNDED]
+        return fixed, loose
 
     actual, expected = rows_of(df), cursor.fetchall()
     if _UNROUNDED.isdisjoint(df.columns):

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests import samples
-from tillbook.operators.joins import BROADCAST_SETTING
 from tillbook.session import build_session
 
 
@@ -29,7 +28,6 @@ def unusual_spark(spark) -> SparkSession:
     """A session that takes the large-data paths, in a zone that has skipped midnights and a day."""
     session = spark.newSession()
     settings = {
-        BROADCAST_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "3",

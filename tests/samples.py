@@ -83,7 +83,8 @@ _PRODUCTS = [None, "", "POST", " 10001", "10001 ", "007", "\N{FULLWIDTH DIGIT ON
 _COUNTRIES = [None, "", " ", "united kingdom", "\tUnited Kingdom ", "All", "Unknown", "Île, d'Or"]
 _CUSTOMERS = [None, None, -3, 0, 2**40, 2**63 - 1, 2**63 - 2]
 _PRICES = [None, 0.0, -0.0, -2.5, float("nan"), float("inf"), 0.001, 0.2, 5.0, 5.000001, 250.0]
-_CELLS = [None, "", " 6 ", "6.0", "2.5", ".85", "5.", "-3", "1.2e+01", "6d", "1,200", "inf", "1e999"]
+_NUMBERS = [" 6 ", "6.0", "2.5", ".85", "5.", "-3", "1.2e+01"]
+_CELLS = [None, "", *_NUMBERS, "6d", "1,200", "inf", "1e999"]
 _MOMENT_CELLS = [
     None,
     "2024-02-29",
@@ -139,7 +140,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     }
 
 
-def _awkward_lines(rng: random.Random, invoices: range, days: list[int], customers: int) -> list[Line]:
+def _awkward_lines(
+    rng: random.Random, invoices: range, days: list[int], customers: int
+) -> list[Line]:
     def mostly(usual, odd: Sequence, share: float = 0.9):
         return usual if rng.random() < share else rng.choice(odd)
 
@@ -231,7 +234,8 @@ def _json_body(rng: random.Random) -> str:
     lines = []
     for _ in range(rng.randrange(15)):
         members = dict(zip(JSON_KEYS, _text_cells(rng), strict=True))
-        members |= rng.choice([{}, {"Quantity": 3, "UnitPrice": 1.25}, {"Till": {"lanes": [1, -2]}}])
+        nested = {"Till": {"lanes": [1, -2]}}
+        members |= rng.choice([{}, {"Quantity": 3, "UnitPrice": 1.25}, nested])
         kept = rng.sample(list(members.items()), rng.choice([5, 8, 8]))
         text = json.dumps(dict(kept), ensure_ascii=rng.random() < 0.5)
         cut = text[: rng.randrange(len(text))]

@@ -45,7 +45,8 @@ def test_headers_get_the_same_stable_names_in_schemas_and_in_tables(spark):
 
 def test_numbers(spark):
     expected = {" 6 ": 6.0, "+2.5": 2.5, ".85": 0.85, "5.": 5.0, "-1.2e+01": -12.0, "1e-999": 0.0}
-    unreadable = [None, "", ".", "-", "e5", "6d", "0x10", "1,200", "£2", "NaN", "inf", "1e999", "6\n"]
+    unreadable = [None, "", ".", "-", "e5", "6d", "0x10", "1,200", "£2", "6\n"]
+    unreadable += ["NaN", "inf", "1e999"]
     expected |= dict.fromkeys([*unreadable, "\N{FULLWIDTH DIGIT ONE}"])
     assert evaluate(spark, parse_number, expected) == expected
 
@@ -54,7 +55,8 @@ def test_customer_ids_never_pass_through_a_double(spark):
     expected = dict.fromkeys(["5120", " 005120 ", "5120.0", "+5120.", "5.12e3", "51200e-1"], 5120)
     expected |= {"9007199254740993.0": 2**53 + 1, "-9223372036854775808": -(2**63), "0e999": 0}
     expected |= {"0" * 50 + "7." + "0" * 50: 7, "9.223372036854775807e18": 2**63 - 1}
-    expected |= dict.fromkeys(["1.5", "1." + "0" * 40 + "1", "9223372036854775808", "1e19", "guest"])
+    expected |= dict.fromkeys(["1.5", "1." + "0" * 40 + "1", "guest"])
+    expected |= dict.fromkeys(["9223372036854775808", "1e19"])
     expected |= dict.fromkeys([None, "", "1e-99999999999", "1e99999999999", "1e2147483647"])
     assert evaluate(spark, parse_whole_number, expected) == expected
 
@@ -66,13 +68,14 @@ def test_moments_are_wall_clock_times_in_any_zone(unusual_spark):
         "2024-03-31T01:30:15": datetime(2024, 3, 31, 1, 30, 15),
         "12/1/2010 8:26": datetime(2010, 12, 1, 8, 26),
     }
-    expected |= dict.fromkeys(["2023-02-29", "2024-01-01 24:00", "2024-01-01 10:00:60", "0000-01-01"])
-    expected |= dict.fromkeys(["2024", "2024-1-5", "2024-01-01T10:00Z", "13/1/2010 8:26", "1/2/2010"])
+    impossible = ["2023-02-29", "2024-01-01 24:00", "2024-01-01 10:00:60", "0000-01-01"]
+    other_forms = ["2024", "2024-1-5", "2024-01-01T10:00Z", "13/1/2010 8:26", "1/2/2010"]
+    expected |= dict.fromkeys(impossible + other_forms)
     assert evaluate(unusual_spark, parse_moment, expected) == expected
 
 
 def test_strip_removes_exactly_the_unicode_white_space(spark):
-    spaces = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+    spaces = "".join(filter(str.isspace, map(chr, [*range(0x1C), *range(0x20, 0x3001)])))
     expected = {f"{spaces}a b{spaces}": "a b", spaces: "", None: None}
     expected |= {text: text for text in ("\N{ZERO WIDTH SPACE}a", "à\x1f")}
     assert evaluate(spark, strip, expected) == expected
@@ -140,7 +143,8 @@ def test_ratios_are_rounded_once_and_away_from_zero(spark):
 
     amounts = [tuple(Decimal(term).scaleb(-6) for term in pair) for pair in pairs]
     table = spark.createDataFrame(amounts, "top decimal(38,6), bottom decimal(38,6)")
-    assert_same_rows(rows_of(table.selectExpr(ratio("top", "bottom"))), [(expected(*p),) for p in pairs])
+    found = rows_of(table.selectExpr(ratio("top", "bottom")))
+    assert_same_rows(found, [(expected(*pair),) for pair in pairs])
 
 
 def test_fractional_units_round_to_even(spark):

@@ -34,7 +34,8 @@ def folder(tmp_path_factory):
 @pytest.fixture(scope="module")
 def root(spark, folder, tmp_path_factory) -> str:
     root = str(tmp_path_factory.mktemp("root"))
-    assert main(["--home-country", "France", "build", root, f"{folder}/lines.csv", "--format", "csv"]) == 0
+    build = ["build", root, f"{folder}/lines.csv", "--format", "csv"]
+    assert main(["--home-country", "France", *build]) == 0
     return root
 
 
@@ -56,7 +57,8 @@ def messages(tmp_path):
 
 @pytest.mark.parametrize(("name", "file_format"), [("lines.csv", "csv"), ("lines.jsonl", "json")])
 def test_text_sources_clean_to_the_same_lines(spark, folder, name, file_format):
-    raw, expected = clean_lines(read_lines(spark, f"{folder}/{name}", file_format)), cleaned(spark, LINES)
+    raw = clean_lines(read_lines(spark, f"{folder}/{name}", file_format))
+    expected = cleaned(spark, LINES)
     assert_same_rows(rows_of(raw.select(expected.columns)), rows_of(expected))
 
 
@@ -67,7 +69,8 @@ def test_a_landing_folder_is_read_as_a_table_of_files(spark, folder):
 
 
 def test_sql_over_a_build(run, root):
-    assert run("sql", root, "SELECT country FROM dim_country WHERE market_type = 'Domestic'") == [("France",)]
+    question = "SELECT country FROM dim_country WHERE market_type = 'Domestic'"
+    assert run("sql", root, question) == [("France",)]
 
 
 def test_a_refresh_starts_from_the_build(run, root, messages):

@@ -23,7 +23,10 @@ def test_distinct_counts(spark, data_dir):
     question = """
     SELECT grouping(period, market), coalesce(period, 'All'), coalesce(market, 'All'), count(*),
         count(DISTINCT invoice_id), count(DISTINCT customer_id)
-    FROM (SELECT *, strftime(day, '%Y-%m') AS period, coalesce(country, 'Unknown') AS market FROM sales)
+    FROM (
+        SELECT *, strftime(day, '%Y-%m') AS period, coalesce(country, 'Unknown') AS market
+        FROM sales
+    )
     GROUP BY CUBE (period, market)"""
     found = sorted(rows_of(estimates.approx_distinct_rollup(spark, data_dir)))
     for estimate, exact in zip(found, sorted(ask(data_dir, question)), strict=True):
@@ -53,7 +56,8 @@ def test_best_sellers(spark, data_dir):
     assert listed >= {key for key, lines in exact.items() if 200 * lines >= months[key[0]]}
     for month, product, month_lines, estimate in found:
         assert month_lines == months[month]
-        assert 400 * abs(estimate - exact[month, product]) <= month_lines <= 400 * exact[month, product]
+        lines = exact[month, product]
+        assert 400 * abs(estimate - lines) <= month_lines <= 400 * lines
 
 
 def test_rfm_scores_are_exact_while_the_sketch_holds_every_buyer(spark, medium_dir):

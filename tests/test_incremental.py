@@ -87,4 +87,5 @@ def test_revisions_give_the_same_ledger_in_any_order(spark, awkward_dir, tmp_pat
         for revision_id, _, kind, invoice, *_ in TABLES["invoice_revisions"]
         if invoice is None or kind not in ("replace", "void")
     }
-    assert sorted(row.revision_id for row in revised.quarantine.read().collect()) == sorted(unusable)
+    quarantined = [row.revision_id for row in revised.quarantine.read().collect()]
+    assert sorted(quarantined) == sorted(unusable)

@@ -43,7 +43,8 @@ def test_header_mappings(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "file_format"), [(ingestion.ingest_csv_files, "csv"), (ingestion.ingest_json_files, "jsonl")]
+    ("query", "file_format"),
+    [(ingestion.ingest_csv_files, "csv"), (ingestion.ingest_json_files, "jsonl")],
 )
 def test_accepted_lines(spark, data_dir, query, file_format):
     expected = [
@@ -56,8 +57,10 @@ def test_accepted_lines(spark, data_dir, query, file_format):
 
 def test_the_build_reports_the_marts_of_the_accepted_lines(spark, awkward_dir):
     files = [plain_python.parse_file(*file[1:]) for file in files_in(awkward_dir, "csv", "jsonl")]
-    model = Model(spark.createDataFrame([line for file in files for line in file.lines], TYPED_LINE))
-    expected = model.table("kpi_summary").first().asDict() | dict(rows_of(model.table("data_quality")))
+    lines = [line for file in files for line in file.lines]
+    model = Model(spark.createDataFrame(lines, TYPED_LINE))
+    expected = model.table("kpi_summary").first().asDict()
+    expected |= dict(rows_of(model.table("data_quality")))
     expected["rejected_files"] = sum(file.rejected_whole for file in files)
     expected["rejected_records"] = sum(file.rejected_records for file in files)
     report = ingestion.build_from_landed_files(spark, awkward_dir)
@@ -65,12 +68,12 @@ def test_the_build_reports_the_marts_of_the_accepted_lines(spark, awkward_dir):
 
 
 def test_the_quarantine_says_what_was_rejected_and_why(spark, tmp_path):
-    short_header = HEADER.replace(",Country", ",Customer ID")
-    parsed = parse(spark, "csv", "", f"{short_header}\n{RECORD}", f"{HEADER}\n{RECORD}\n1,2")
+    bad_header = HEADER.replace(",Country", ",Customer ID")
+    parsed = parse(spark, "csv", "", f"{bad_header}\n{RECORD}", f"{HEADER}\n{RECORD}\n1,2")
     stored = landed.store_parsed(parsed, str(tmp_path))
     expected = [
         (0, None, "rejected_file", "no header", None),
-        (1, None, "rejected_file", "missing or repeated columns: customer_id, country", short_header),
+        (1, None, "rejected_file", "missing or repeated columns: customer_id, country", bad_header),
         (2, 2, "rejected_record", "2 fields, not 8", "1,2"),
     ]
     assert_same_rows(rows_of(landed.quarantine(stored)), expected)
@@ -83,13 +86,15 @@ def test_extra_columns_stay_with_their_line(spark):
 
 
 def test_long_fields_and_stray_quotes_and_returns(spark):
-    texts = {'"' + 'a""b,\n' * 200_000 + 'c"': 'a"b,\n' * 200_000 + "c", '9" pot': '9" pot', "a\rb": "a\rb"}
+    long_text = 'a"b,\n' * 200_000 + "c"
+    quoted = '"' + long_text.replace('"', '""') + '"'
+    texts = {quoted: long_text, '9" pot': '9" pot', "a\rb": "a\rb"}
     body = "\n".join([HEADER, *(RECORD.replace("Mug", text) for text in texts)])
     assert [row.description for row in parse(spark, "csv", body).collect()] == list(texts.values())
 
 
 def test_json_numbers_keep_their_spelling(spark):
-    line = r'{"Till": [1, {"a": -2}], "Description": "\" 3, ", "StockCode": 1.50, "InvoiceNo": 1E2 }'
+    line = r'{"Till":[1, {"a": -2}], "Description":"\" 3, ", "StockCode":1.50, "InvoiceNo": 1E2 }'
     (row,) = parse(spark, "jsonl", line).collect()
     assert (row.invoice_id, row.product_id, row.description) == ("1E2", "1.50", '" 3,')
 
@@ -97,7 +102,8 @@ def test_json_numbers_keep_their_spelling(spark):
 def test_only_one_complete_json_object_is_accepted(spark):
     good = ["{}", ' {"invoiceno": 1}\r', '{"Country": "a", "Country": "b"}']
     bad = ["null", "7", '"text"', "[]", "[{}]", "{},{}", "{} x", "{}]", "{},", "{1: 2}", "{'a': 1}"]
-    bad += ['{"a": 01}', '{"a": 1.}', '{"a": NaN}', '{"a": 1,}', '{"InvoiceNo": 1, "a": [1', '{"a":']
+    bad += ['{"a": 01}', '{"a": 1.}', '{"a": NaN}', '{"a": 1,}']
+    bad += ['{"InvoiceNo": 1, "a": [1', '{"a":']
     bad += ['{"InvoiceNo": 1, "Till": {"lane": 3}', '{"Country": "a\tb"}', '{"InvoiceNo": 1}}']
     parsed = parse(spark, "jsonl", "\n".join(good + bad))
     assert sorted(row.rejected_text for row in landed.quarantine(parsed).collect()) == sorted(bad)

@@ -84,13 +84,14 @@ def test_the_demand_forecast_beats_last_week_and_zero(spark, medium_dir):
     assert_matches_sql(result.drop("forecast_units"), facts, medium_dir)
     found = result.toPandas()
     forecasts = (found["forecast_units"], found["last_week_units"], 0)
-    error, *naive_errors = ((found["actual_units"] - forecast).abs().sum() for forecast in forecasts)
+    error, *naive_errors = ((found["actual_units"] - units).abs().sum() for units in forecasts)
     assert error < 0.85 * min(naive_errors)
 
 
 def check_recommendations(spark, data_dir: str) -> tuple[int, int]:
     """Check every buyer's list, and count the buyers with a hit from it and from popularity."""
-    question = f"{WITH_HOLDOUT} SELECT customer_id, product_id, t < 0 FROM known WHERE is_merchandise"
+    question = f"""{WITH_HOLDOUT}
+    SELECT customer_id, product_id, t < 0 FROM known WHERE is_merchandise"""
     owned, later, lists = defaultdict(set), defaultdict(set), defaultdict(list)
     for customer, product, is_earlier in connect(data_dir).execute(question).fetchall():
         (owned if is_earlier else later)[customer].add(product)
@@ -131,9 +132,10 @@ def test_recommendations_are_complete_for_buyers_who_own_nearly_everything(spark
         (recommendations.product_recommendations, "bought_later", 90),
     ],
 )
-def test_the_holdout_does_not_influence_predictions(spark, small_dir, predict, outcome, hidden_days):
+def test_predictions_ignore_the_holdout(spark, small_dir, predict, outcome, hidden_days):
     lines = ledger(spark, small_dir)
-    (last_day,) = lines.where("invoice_no IS NOT NULL").selectExpr("date(max(invoice_date))").first()
+    invoiced = lines.where("invoice_no IS NOT NULL")
+    (last_day,) = invoiced.selectExpr("date(max(invoice_date))").first()
     hidden = f"datediff('{last_day}', invoice_date) < {hidden_days}"
     altered = derive(
         lines,
@@ -148,9 +150,11 @@ def test_the_holdout_does_not_influence_predictions(spark, small_dir, predict, o
 def test_models_cope_with_identical_buyers_and_no_history(spark):
     lines = [Line(customer_id=customer) for customer in range(3)]
     raw = cleaned(spark, [*lines, Line(customer_id=None, invoice_date=datetime(2024, 5, 1))])
-    assert {row[2:] for row in rows_of(clusters.customer_clusters(segment_buyers(raw)))} == {(0,) * 5}
+    grouped = clusters.customer_clusters(segment_buyers(raw))
+    assert {row[2:] for row in rows_of(grouped)} == {(0,) * 5}
     assert [row[-1] for row in rows_of(buyers.repurchase_propensity(raw))] == [0.5] * 3
-    assert [row[-1] for row in rows_of(buyers.customer_value_forecast(raw))] == [10.0] * 3
+    # Without history, the forecast is that even chance times the 10.00 spent per visit.
+    assert [row[-1] for row in rows_of(buyers.customer_value_forecast(raw))] == [5.0] * 3
 
 
 def test_planted_errors_rank_first_and_a_wholesalers_usual_order_does_not(spark):
@@ -177,5 +181,9 @@ def test_planted_errors_rank_first_and_a_wholesalers_usual_order_does_not(spark)
     ranked = anomalies.unusual_invoices(clean_lines(frame(spark, usual + planted))).collect()
     assert sorted(row.position for row in ranked) == list(range(1, 405))
     flagged = {(row.invoice_id, row.reason, row.product_id) for row in ranked if row.needs_review}
-    assert flagged == {("slipped", "price", "3"), ("bulk", "quantity", "1"), ("Crefund", "refund", None)}
+    assert flagged == {
+        ("slipped", "price", "3"),
+        ("bulk", "quantity", "1"),
+        ("Crefund", "refund", None),
+    }
     assert all(row.needs_review == (row.position <= 3) for row in ranked)

@@ -6,7 +6,7 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import Line, cleaned, frame
-from tillbook.analyses import products, retention, segments, trends
+from tillbook.analyses import products, retention, trends
 from tillbook.marts.quality import CHECKS, data_quality
 from tillbook.marts.rfm import rfm_segments
 from tillbook.marts.sales import kpi_summary
@@ -102,7 +102,8 @@ def test_weighted_retention_does_not_fill_gaps(model):
 
 
 def test_the_retention_window_shows_nothing_beyond_a_year(spark):
-    lines = [Line(invoice_date=datetime(*day)) for day in [(2023, 1, 9), (2024, 1, 9), (2024, 2, 9)]]
+    days = [datetime(2023, 1, 9), datetime(2024, 1, 9), datetime(2024, 2, 9)]
+    lines = [Line(invoice_date=day) for day in days]
     mart = Model(frame(spark, lines)).table("cohort_retention")
     (row,) = retention.retention_window(mart, horizon=13).collect()
     assert (row.cohort, row.max_horizon, row.month_12, row.month_13) == ("2023-01", 12, 1.0, None)
@@ -116,7 +117,8 @@ def test_return_kpis_are_null_without_returns_and_sales_kpis_without_sales(spark
 
 
 def test_orphans_are_counted_against_the_given_dimensions(spark, model):
-    lines = [Line(customer_id=99)] * 2 + [Line(customer_id=None, stock_code=None), Line(stock_code="9")]
+    lines = [Line(customer_id=99)] * 2
+    lines += [Line(customer_id=None, stock_code=None), Line(stock_code="9")]
     raw = cleaned(spark, lines)
     checks = data_quality(raw, raw, model.table("dim_customer"), model.table("dim_product"))
     counts = dict(rows_of(checks))
@@ -125,7 +127,8 @@ def test_orphans_are_counted_against_the_given_dimensions(spark, model):
 
 def test_home_market_and_merchandise_can_be_chosen(spark):
     model = Model(frame(spark, LEDGER), TradingRules("France", merchandise_pattern=r"^\D"))
-    assert dict(row[:2] for row in rows_of(model.table("country_performance")))["France"] == "Domestic"
+    markets = dict(row[:2] for row in rows_of(model.table("country_performance")))
+    assert markets["France"] == "Domestic"
     assert [row[0] for row in rows_of(model.table("product_performance"))] == ["POST"]
 
 
@@ -140,25 +143,3 @@ def test_segments_over_all_score_combinations(spark):
         "Hibernating": 10,
         "Needs Attention": 20,
     }
-
-
-def test_the_campaign_split_has_exact_quotas_and_depends_only_on_the_seed(spark, tmp_path):
-    buyers = spark.range(5003).selectExpr(
-        "id AS customer_id",
-        "double(id) AS monetary_value",
-        "id div 1000 AS m_score",
-        "if(id % 10 = 9, 'Loyal', 'At Risk') AS segment",
-    )
-
-    def controls(audience) -> set[int]:
-        return {row.customer_id for row in audience.collect() if row.arm == "control"}
-
-    stored = segments.store_campaign(buyers, str(tmp_path), seed=1)
-    strata = stored.groupBy("m_score", "stratum_size", "stratum_controls", "arm").count()
-    expected = [(m, 900, 180, *arm) for m in range(5) for arm in [("control", 180), ("treatment", 720)]]
-    assert_same_rows(rows_of(strata), [*expected, (5, 3, 0, "treatment", 3)])
-
-    drawn = controls(stored)
-    assert controls(segments.winback_campaign_split(buyers.repartition(7), seed=1)) == drawn
-    assert 120 < len(controls(segments.winback_campaign_split(buyers, seed=2)) & drawn) < 240
-    assert 380 < sum(customer % 1000 < 500 for customer in drawn) < 520

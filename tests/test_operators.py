@@ -43,18 +43,24 @@ def test_tiles_equal_ntile_for_groups_of_every_small_size(unusual_spark):
 def test_running_sums_equal_a_plain_window(unusual_spark):
     rows = unusual_spark.range(2000).selectExpr("id", "pmod(hash(id), 7) AS value")
     expected = rows.selectExpr("*", "sum(value) OVER (ORDER BY value, id)", "sum(value) OVER ()")
-    assert_same_rows(rows_of(ranking.with_running_sum(rows, "value", ["value", "id"])), rows_of(expected))
+    found = ranking.with_running_sum(rows, "value", ["value", "id"])
+    assert_same_rows(rows_of(found), rows_of(expected))
 
 
 def test_identical_rows_in_uneven_partitions_are_numbered_densely(spark):
     rows = spark.range(0, 1000, 1, 9).where("id < 50 OR id > 600").selectExpr("1 AS same")
-    assert sorted(row.line for row in ranking.number_rows(rows, "line").collect()) == [*range(1, 450)]
+    numbered = ranking.number_rows(rows, "line").collect()
+    assert sorted(row.line for row in numbered) == list(range(1, 450))
 
 
 def test_percentiles_equal_numpy(unusual_spark):
     rng = random.Random(2)
+
+    def draw() -> float:
+        return rng.choice([rng.lognormvariate(0, 4), -rng.random(), 0.0, 5 + rng.random() / 1e4])
+
     rows = [
-        (group, rng.choice([rng.lognormvariate(0, 4), -rng.random(), 0.0, 5 + rng.random() / 1e4]), weight)
+        (group, draw(), weight)
         for group, size in enumerate([1, 2, 3, 10, 500])
         for weight in rng.choices([1, 1, 4], k=size)
     ]
@@ -64,7 +70,8 @@ def test_percentiles_equal_numpy(unusual_spark):
     assert len(found) == 5
     for key, *percentiles in found:
         values = [value for group, value, copies in rows if group == key for _ in range(copies)]
-        assert percentiles == pytest.approx(list(np.quantile(values, [*levels.values()])), rel=1e-12)
+        expected = np.quantile(values, list(levels.values()))
+        assert percentiles == pytest.approx(list(expected), rel=1e-12)
 
 
 def test_totals_as_of_equal_a_scan_of_all_events(unusual_spark):
@@ -78,7 +85,8 @@ def test_totals_as_of_equal_a_scan_of_all_events(unusual_spark):
     expected = []
     for key, moment in set(probes):
         earlier = [event[2] for event in events if event[0] == key and event[1] <= moment]
-        expected.append((key, moment, sum(earlier) if earlier else None, max(earlier, default=None)))
+        totals = (sum(earlier), max(earlier)) if earlier else (None, None)
+        expected.append((key, moment, *totals))
 
     found = totals_as_of(
         unusual_spark.createDataFrame(events, "key int, moment timestamp_ntz, added int, peak int"),
@@ -94,7 +102,8 @@ def test_a_salted_lookup_equals_a_plain_join(unusual_spark, how):
     key = "CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN NULL WHEN 2 THEN 7 ELSE id END AS key"
     rows = unusual_spark.range(0, 4000, 1, 6).selectExpr(key, "id")
     lookup = unusual_spark.range(0, 4000, 3).selectExpr("id AS key", "explode(array(1, 2)) AS copy")
-    assert_same_rows(rows_of(join_lookup(rows, lookup, ["key"], how)), rows_of(rows.join(lookup, "key", how)))
+    salted, plain = join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert_same_rows(rows_of(salted), rows_of(plain))
 
 
 def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(unusual_spark):
@@ -106,9 +115,10 @@ def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(unusual_spark):
 
 
 @pytest.mark.parametrize(
-    ("min_baskets", "block_size", "baskets_per_salt"), [(3, 99, 99), (3, 6, 99), (2, 4, 5), (1, 6, 9), (5, 6, 12)]
+    ("min_baskets", "block_size", "baskets_per_salt"),
+    [(3, 99, 99), (3, 6, 99), (2, 4, 5), (1, 6, 9), (5, 6, 12)],
 )
-def test_pairs_do_not_depend_on_how_the_work_is_cut(spark, min_baskets, block_size, baskets_per_salt):
+def test_pairs_are_exact_however_the_work_is_cut(spark, min_baskets, block_size, baskets_per_salt):
     rng = random.Random(4)
     baskets = [rng.sample(range(40), size) for size in [40, 30, 20, 20, 9, 7] + [1, 3, 5, 6] * 15]
     pairs = frequent_pairs(as_items(spark, baskets), min_baskets, block_size, baskets_per_salt)
@@ -131,7 +141,8 @@ def test_itemsets_equal_counting_all_subsets(spark):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     edges = [(n, n + 1) for n in range(199)] + [(500, n) for n in range(501, 600)] + [(901, 900)]
     members = {}
-    for node, component in rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"))):
+    components = connected_components(spark.createDataFrame(edges, "a int, b int"))
+    for node, component in rows_of(components):
         members.setdefault(component, []).append(node)
     assert sorted(map(sorted, members.values())) == [[*range(200)], [*range(500, 600)], [900, 901]]
 
@@ -149,7 +160,8 @@ def assert_is_page_rank(found: list[tuple], edges: list[tuple]) -> None:
 
 
 def test_page_rank_of_a_hub_a_chain_and_an_island(spark):
-    edges = [(0, n, 1000) for n in range(1, 40)] + [(n, n + 1, 3) for n in range(39, 44)] + [(90, 91, 3)]
+    hub, chain = [(0, n, 1000) for n in range(1, 40)], [(n, n + 1, 3) for n in range(39, 44)]
+    edges = [*hub, *chain, (90, 91, 3)]
     table = spark.createDataFrame(edges, "a int, b int, weight int")
     assert_is_page_rank(rows_of(page_rank(table)), edges)
     with pytest.raises(ConvergenceError):

@@ -1,4 +1,4 @@
-"""Streams fed in shuffled batches, stopped at the worst moment and resumed, against batch results."""
+"""Streams fed in shuffled batches, stopped and resumed, against batch results."""
 
 import random
 from collections import defaultdict
@@ -86,7 +86,7 @@ def test_stream_equals_batch(unusual_spark, model, awkward_dir, tmp_path, job):
     assert_matches_sql(result, statement, awkward_dir)
 
 
-def test_the_fact_keeps_its_keys_when_resumed_after_a_rebuild(unusual_spark, model, awkward_dir, tmp_path):
+def test_the_fact_keeps_its_keys_across_a_rebuild(unusual_spark, model, awkward_dir, tmp_path):
     rebuilt = Model(frame(unusual_spark, [Line()])).table("dim_country")
     countries = iter([model.table("dim_country"), rebuilt])
     inbox = Inbox(unusual_spark, tmp_path)
@@ -121,7 +121,7 @@ def test_a_return_finds_sales_that_arrive_after_it_up_to_exactly_a_week_back(spa
     inbox, job = Inbox(spark, tmp_path), QuickReturns(spark, str(tmp_path))
     inbox.receive([(9, returned_at, *Line("C1", invoice_date=returned_at))])
     assert job.catch_up(inbox.stream).isEmpty()
-    inbox.receive([(n, returned_at, *Line(invoice_date=moment)) for n, moment in enumerate(moments)])
+    inbox.receive([(n, returned_at, *Line(invoice_date=at)) for n, at in enumerate(moments)])
     assert rows_of(job.catch_up(inbox.stream)) == [(9, 1, "10001", returned_at, 2, returned_at)]
 
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()

@@ -1,3 +1,3 @@
-"""Retail analytics on Spark: from invoice lines to a star schema, marts and the work built on them."""
+"""Retail analytics on Spark: from invoice lines to a star schema, marts, streams and models."""
 
 __version__ = "0.1.0"

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.expressions import named, union_all
 from tillbook.model.lines import merchandise_sales
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.graph import both_directions, connected_components, page_rank
@@ -64,8 +64,8 @@ def product_families(
 ) -> DataFrame:
     """Group products into families that are connected by chains of strong co-purchase.
 
-    Two products are linked if the baskets holding both are at least ``min_overlap`` of those holding
-    either. A family is named by its smallest code; an unlinked product is a family of one.
+    Two products are linked if the baskets holding both are at least ``min_overlap`` of those
+    holding either. A family is named by its smallest code; an unlinked product is a family of one.
     """
     links = stage(
         product_pairs(items, min_shared)

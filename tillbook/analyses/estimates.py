@@ -43,7 +43,7 @@ def read_daily_sketches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def approx_distinct_rollup(sketches: DataFrame) -> DataFrame:
-    """Distinct orders and customers by month and market, with subtotals, from the sketches alone."""
+    """Distinct orders and customers by month and market, with subtotals, from sketches alone."""
     totals = (
         derive(sketches, year_month=year_month("day"))
         .cube("year_month", "country")

@@ -58,7 +58,7 @@ def market_order_economics(raw: DataFrame, rules: TradingRules = DEFAULT_RULES)
 def top_products_per_market(
     raw: DataFrame, n: int = 5, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Each market's best-selling merchandise, with its share of the market's merchandise revenue."""
+    """Each market's best sellers, with their shares of the market's merchandise revenue."""
     products = materialize(
         merchandise_sales(raw, rules)
         .where("country IS NOT NULL")

@@ -5,12 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.dates import day_of
+from tillbook.functions.dates import day_of, months_apart
 from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact, money, ratio, total
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales
 from tillbook.operators.ranking import with_running_sum
 from tillbook.rules import DEFAULT_RULES, TradingRules
+from tillbook.storage.scratch import materialize
 
 
 def top_products(products: DataFrame, n: int = 20) -> DataFrame:
@@ -35,6 +36,50 @@ def product_pareto(products: DataFrame, share: float = 0.8) -> DataFrame:
     )
 
 
+def product_stock_classes(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """Class all merchandise by importance (A, B, C) and by steadiness of demand (X, Y, Z).
+
+    In order of falling revenue, a product is A until 80% of revenue is reached and B until 95%.
+    ``demand_variation`` is the standard deviation of its monthly units over their mean, from its
+    first month to the last of any product, empty months included: X up to 0.5 and Y up to 1.
+    """
+    products = materialize(
+        merchandise_sales(lines, rules)
+        .groupBy("product_id", "month")
+        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+        .groupBy("product_id")
+        .agg(
+            *named(
+                revenue=total("revenue"),
+                units="double(sum(units))",
+                squares="sum(pow(units, 2))",
+                first_month="min(month)",
+                last_month="max(month)",
+            )
+        )
+    )
+    dated = products.withColumn("final_month", products.selectExpr("max(last_month)").scalar())
+    ranked = derive(
+        with_running_sum(dated, "revenue", [F.desc("revenue"), "product_id"]),
+        months=f"{months_apart('first_month', 'final_month')} + 1",
+    )
+    variation = "round(sqrt(greatest(try_divide(months * squares, units * units) - 1, 0)), 4)"
+    return ranked.select(
+        "product_id",
+        *named(
+            revenue=money("revenue"),
+            value_class="""CASE
+                WHEN 100 * (running_sum - revenue) < 80 * grand_total THEN 'A'
+                WHEN 100 * (running_sum - revenue) < 95 * grand_total THEN 'B'
+                ELSE 'C'
+            END""",
+            months_listed="months",
+            demand_variation=variation,
+            demand_class=f"if({variation} <= 0.5, 'X', if({variation} <= 1, 'Y', 'Z'))",
+        ),
+    )
+
+
 def product_repeat_demand(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """How many of a product's buyers buy it again on a later day, for how much, and how soon.
 

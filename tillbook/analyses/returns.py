@@ -9,6 +9,7 @@ from tillbook.model.lines import HAS_CUSTOMER, fact_lines, sales_and_returns
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.timeline import totals_as_of
 from tillbook.rules import DEFAULT_RULES, TradingRules
+from tillbook.storage.scratch import stage
 
 PURCHASE_KEY = ["customer_id", "product_id"]
 HAS_PURCHASE_KEY = f"{HAS_CUSTOMER} AND product_id IS NOT NULL"
@@ -61,7 +62,9 @@ def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     customer ever returned enter the as-of lookup.
     """
     lines = derive(fact_lines(lines), moment="invoice_date")
-    returns = lines.where("is_return")
+    returns = stage(
+        lines.where("is_return").select(*PURCHASE_KEY, "moment", "invoice_id", "quantity")
+    )
     probes = returns.where(HAS_PURCHASE_KEY)
     purchases = lines.where(f"is_sale AND {HAS_PURCHASE_KEY}").select(
         *PURCHASE_KEY, "moment", *named(sale="struct(moment, invoice_id, unit_price)")

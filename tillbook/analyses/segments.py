@@ -8,9 +8,7 @@ from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact, money
 from tillbook.marts.rfm import AT_RISK, MEASURES, buyer_lines, rfm_scores, rfm_segments
 from tillbook.model.lines import HAS_CUSTOMER
-from tillbook.operators.ranking import with_position
 from tillbook.storage.scratch import materialize
-from tillbook.storage.versions import Versions
 
 _SIZE_AND_VALUE = {"customers": "count(*)", "revenue": money(f"sum({exact('monetary_value')})")}
 
@@ -46,41 +44,11 @@ def at_risk_customers(rfm: DataFrame, n: int = 25) -> DataFrame:
     return listed.orderBy(F.desc("monetary_value"), "customer_id").limit(n)
 
 
-def winback_campaign_split(rfm: DataFrame, seed: int = 0, control_one_in: int = 5) -> DataFrame:
-    """Split all at-risk buyers into treatment and control, with an exact quota per money score.
-
-    Each stratum is ordered by a seeded hash of the customer id and its first buyers are controls,
-    so the draw is uniform, yet the same for every run and every retry with that seed.
-    """
-    audience = at_risk(rfm).select("customer_id", "monetary_value", "m_score")
-    drawn = derive(audience, ticket=f"xxhash64({int(seed)}L, customer_id)")
-    controls = f"group_size div {control_one_in}"
-    return with_position(drawn, ["ticket", "customer_id"], ["m_score"]).select(
-        *audience.columns,
-        *named(
-            stratum_size="group_size",
-            stratum_controls=controls,
-            arm=f"if(position <= {controls}, 'control', 'treatment')",
-        ),
-    )
-
-
-def store_campaign(rfm: DataFrame, path: str, seed: int = 0) -> DataFrame:
-    """Publish the split audience for the campaign and its later evaluation; return it as stored."""
-    audience = winback_campaign_split(rfm, seed)
-    with Versions(rfm.sparkSession, path).publish() as folder:
-        audience.write.parquet(folder)
-    return rfm.sparkSession.read.schema(audience.schema).parquet(folder)
-
-
 def segment_migration(lines: DataFrame) -> DataFrame:
     """Segment all buyers as of each quarter's end, and count the moves from the quarter before."""
     segments = rfm_segments(rfm_scores(quarterly_rfm_metrics(lines), ["quarter_start"]))
-    moves = derive(
-        segments,
-        from_segment="lag(segment, 1, 'New') OVER (PARTITION BY customer_id ORDER BY quarter_start)",
-        to_segment="segment",
-    )
+    previous = "lag(segment, 1, 'New') OVER (PARTITION BY customer_id ORDER BY quarter_start)"
+    moves = derive(segments, from_segment=previous, to_segment="segment")
     counted = named(customers="count(*)")
     return moves.groupBy("quarter_start", "from_segment", "to_segment").agg(*counted)
 

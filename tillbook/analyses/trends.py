@@ -10,13 +10,15 @@ from tillbook.functions.dates import each_day, year_month
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import exact, money, ratio, total
 from tillbook.marts.measures import ORDERS, REVENUE, UNITS_SOLD, order_totals
-from tillbook.model.lines import HAS_CUSTOMER, sales
+from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales, sales
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import materialize, stage
 
 UNKNOWN = "Unknown"
 ALL = "All"
 
+_CUBE_AXES = {"month": 4, "country": 2, "product_type": 1}
+
 
 def revenue_growth(monthly: DataFrame) -> DataFrame:
     """Each month's revenue change against the latest earlier month with sales."""
@@ -100,30 +102,99 @@ def rolling_daily_performance(lines: DataFrame, days: int = 28) -> DataFrame:
 def sales_cube(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """The sales measures at every subtotal of month, market and product type, counted exactly.
 
-    A cube with two distinct counts would copy each line 24 times. Here lines are reduced to orders
-    once, and each measure is cubed from its own smallest input. ``rollup_level`` adds 4, 2 and 1
-    for the three columns where they are totalled.
+    ``cube`` with two distinct counts would shuffle up to 24 copies of each line. Here lines are
+    reduced to orders once, and copies are made only after the last large shuffle. ``rollup_level``
+    adds 4, 2 and 1 for the three columns where they are totalled.
     """
-    axes = ["month", "country", "product_type"]
     cells = named(
         country=f"coalesce(country, '{UNKNOWN}')",
         product_type=f"if(product_id IS NULL, '{UNKNOWN}', {rules.product_type})",
     )
     orders = stage(order_totals(sales(raw), ["month", *cells]))
-    sums = named(revenue="sum(revenue)", units="sum(units)")
-    level = named(rollup_level="CAST(grouping_id() AS INT)")
-    buyers = orders.where(HAS_CUSTOMER).select(*axes, "customer_id").distinct()
+    sums = orders.groupBy(*_CUBE_AXES).agg(*named(revenue="sum(revenue)", units="sum(units)"))
     parts = [
-        orders.groupBy(*axes).agg(*sums).cube(*axes).agg(*level, *sums),
-        orders.cube(*axes).agg(*level, *named(orders=ORDERS)),
-        buyers.cube(*axes).agg(*level, *named(customers="count(DISTINCT customer_id)")),
+        _in_all_subtotals(sums),
+        _once_per_subtotal(orders, "invoice_id"),
+        _once_per_subtotal(orders, "customer_id"),
     ]
-    labels = named(
-        year_month=f"coalesce({year_month('month')}, '{ALL}')",
-        country=f"coalesce(country, '{ALL}')",
-        product_type=f"coalesce(product_type, '{ALL}')",
+    totals = (
+        union_all(parts)
+        .groupBy("rollup_level", *_CUBE_AXES)
+        .agg(
+            *named(
+                revenue=REVENUE,
+                units_sold=UNITS_SOLD,
+                orders="count(invoice_id)",
+                customers="count(customer_id)",
+            )
+        )
+    )
+    labelled = derive(totals, month=year_month("month")).withColumnRenamed("month", "year_month")
+    return labelled.fillna(ALL)
+
+
+def _in_all_subtotals(cells: DataFrame) -> DataFrame:
+    kept = {
+        axis: f"if((rollup_level & {bit}) = 0, {axis}, NULL)" for axis, bit in _CUBE_AXES.items()
+    }
+    return derive(derive(cells, rollup_level="explode(sequence(0, 7))"), **kept)
+
+
+def _once_per_subtotal(orders: DataFrame, member: str) -> DataFrame:
+    """A member has at most one row per cell. With these in one task, its copies need no shuffle."""
+    cells = orders.select(*_CUBE_AXES, member).distinct().repartition(member)
+    return _in_all_subtotals(cells).distinct()
+
+
+def revenue_bridge(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """Why merchandise revenue changed from each calendar month to the next.
+
+    Products sold in both months add a ``volume_effect``, the change in units at the old mean price,
+    and a ``price_effect``, the rest. The others add to ``introduced`` or ``dropped``. The four
+    effects sum to the change in revenue, within rounding.
+    """
+    monthly = materialize(
+        merchandise_sales(lines, rules)
+        .groupBy("product_id", "month")
+        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+    )
+    as_prior = named(month="add_months(month, 1)", prior="revenue", prior_units="units")
+    span = monthly.selectExpr("struct(min(month) AS first, max(month) AS last)").scalar()
+    sums = {name: f"sum({name})" for name in ("revenue", "units", "prior", "prior_units")}
+    products = (
+        union_all([monthly, monthly.select("product_id", *as_prior)])
+        .groupBy("product_id", "month")
+        .agg(*named(**sums))
+        .withColumn("span", span)
+        .where("month > span.first AND month <= span.last")
+    )
+    at_old_price = exact("try_divide(double(prior) * double(units), double(prior_units))")
+    return products.groupBy("month").agg(
+        *named(
+            prior_revenue=money(total("prior")),
+            volume_effect=money(total(f"{at_old_price} - prior")),
+            price_effect=money(total(f"revenue - {at_old_price}")),
+            introduced=money(total("if(prior IS NULL, revenue, 0)")),
+            dropped=money(total("if(revenue IS NULL, -prior, 0)")),
+            revenue=money(total("revenue")),
+        )
     )
-    measures = named(
-        revenue=REVENUE, units_sold=UNITS_SOLD, orders=total("orders"), customers=total("customers")
+
+
+def trading_hours_profile(lines: DataFrame) -> DataFrame:
+    """The workload of each weekday and hour, with its busiest single day, for planning shifts."""
+    hours = sales(lines).groupBy("day", *named(hour="hour(invoice_date)"))
+    return (
+        hours.agg(*named(orders=ORDERS, lines="count(*)", revenue="sum(revenue)"))
+        .groupBy(*named(weekday_number="weekday(day) + 1"), "hour")
+        .agg(
+            *named(
+                trading_days="count(*)",
+                orders="sum(orders)",
+                sale_lines="sum(lines)",
+                revenue=REVENUE,
+                peak_orders="max(orders)",
+                peak_sale_lines="max(lines)",
+            )
+        )
     )
-    return union_all(parts).groupBy("rollup_level", *labels).agg(*measures)

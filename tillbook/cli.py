@@ -67,7 +67,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _build_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild everything from CSV and JSON-lines files that each have their own layout."""
-    files = spark.read.parquet(args.source) if args.table else read_landing_folder(spark, args.source)
+    if args.table:
+        files = spark.read.parquet(args.source)
+    else:
+        files = read_landing_folder(spark, args.source)
     return warehouse.build_from_landed_files(files, args.root, args.rules)
 
 
@@ -153,7 +156,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--merchandise-pattern", default=DEFAULT_RULES.merchandise_pattern)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable[..., DataFrame], first: str = "root") -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, first: str = "root") -> argparse.ArgumentParser:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         subparser.set_defaults(run=run)
         subparser.add_argument(first, metavar=first.upper())

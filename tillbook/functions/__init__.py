@@ -1 +1 @@
-"""Row-level building blocks. Each takes and returns Spark SQL text, so all work stays in the JVM."""
+"""Row-level building blocks. Each takes and returns Spark SQL text, so work stays in the JVM."""

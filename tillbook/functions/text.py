@@ -22,8 +22,13 @@ RENAMED = {"invoice_no": "invoice_id", "stock_code": "product_id"}
 
 
 def strip(text: str) -> str:
-    """The text without outer Unicode white space; blank text becomes empty, not null."""
-    return f"btrim({text}, {literal(WHITE_SPACE)})"
+    """The text without outer Unicode white space; blank text becomes empty, not null.
+
+    Most texts start and end with a visible ASCII character, which is far cheaper to see than it is
+    to search the list.
+    """
+    visible = (f"substring(binary({text}), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
+    return f"if({' AND '.join(visible)}, {text}, btrim({text}, {literal(WHITE_SPACE)}))"
 
 
 def stable_name(header: str) -> str:

@@ -37,7 +37,8 @@ class CustomerUpsert(Refresh):
 
     def result(self) -> DataFrame:
         """The dimension, with each row's ``change_kind``."""
-        return _with_change_kind(self.table, ["first_seen_date", "last_seen_date", "primary_country"])
+        watched = ["first_seen_date", "last_seen_date", "primary_country"]
+        return _with_change_kind(self.table, watched)
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
         tally = _extend_tally(self._sightings, customer_sightings(raw), load, "customer_id")
@@ -52,7 +53,7 @@ class CustomerUpsert(Refresh):
 
 
 class ProductUpsert(Refresh):
-    """``dim_product``, with exact medians and descriptions that follow invoice dates, not arrival."""
+    """``dim_product``, with exact medians and descriptions by invoice date, not by arrival."""
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         table = KeyedTable(spark, f"{root}/dim_product", STAR["dim_product"], ["product_id"])

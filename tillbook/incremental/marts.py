@@ -25,7 +25,8 @@ class MonthlyRefresh(Refresh):
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         name = "monthly_performance"
-        super().__init__(spark, root, KeyedTable(spark, f"{root}/{name}", MARTS[name], ["month"]), rules)
+        table = KeyedTable(spark, f"{root}/{name}", MARTS[name], ["month"])
+        super().__init__(spark, root, table, rules)
         line_schema = f"{STAR['raw_transactions']}, month date"
         self.lines = AppendTable(spark, f"{root}/lines", line_schema, partition_by="month")
 
@@ -51,7 +52,8 @@ class CohortRefresh(Refresh):
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         name = "cohort_retention"
-        super().__init__(spark, root, KeyedTable(spark, f"{root}/{name}", MARTS[name], _CELL), rules)
+        table = KeyedTable(spark, f"{root}/{name}", MARTS[name], _CELL)
+        super().__init__(spark, root, table, rules)
         self._months = AppendTable(spark, f"{root}/months", "customer_id bigint, order_month date")
 
     def result(self) -> DataFrame:

@@ -1 +1 @@
-"""Models learned from the ledger. Those that predict are trained before a holdout and shown on it."""
+"""Models learned from the ledger. Predictions are made for a holdout that training never sees."""

@@ -69,10 +69,9 @@ def _norm(value: str, min_spread: float) -> str:
 def _line_signals(lines: DataFrame) -> DataFrame:
     """Per invoice and customer, its totals and its lines' largest departures from product norms."""
     lines = derive(lines, log_price="ln(unit_price)", log_size="ln(abs(quantity))")
-    norms = lines.where("product_id IS NOT NULL").groupBy("product_id")
-    norms = norms.agg(
-        *named(prices=_norm("log_price", MIN_PRICE_SPREAD), sizes=_norm("log_size", MIN_SIZE_SPREAD))
-    )
+    prices, sizes = _norm("log_price", MIN_PRICE_SPREAD), _norm("log_size", MIN_SIZE_SPREAD)
+    products = lines.where("product_id IS NOT NULL").groupBy("product_id")
+    norms = products.agg(*named(prices=prices, sizes=sizes))
     compared = derive(
         join_lookup(lines, norms, ["product_id"], "left"),
         price="abs(log_price - prices.usual) / prices.spread * prices.trust",

@@ -79,9 +79,9 @@ def repurchase_propensity(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFra
 def customer_value_forecast(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     """Each earlier buyer's ``predicted_revenue`` in the holdout, beside prior and actual revenue.
 
-    Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of buying,
-    times the typical spend of such a buyer who does. A typical spend is below the mean one, so the
-    product is scaled to match total revenue in the training periods.
+    Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of
+    buying, times the typical spend of such a buyer who does. A typical spend is below the mean one,
+    so the product is scaled to match total revenue in the training periods.
     """
     snapshots = buyer_snapshots(lines, days)
     scored = derive(_with_probability(snapshots), typical=_typical_spend(snapshots))
@@ -100,7 +100,7 @@ def customer_value_forecast(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataF
 
 
 def _with_probability(snapshots: DataFrame) -> DataFrame:
-    """Logistic regression; or the smoothed repurchase rate, if history lacks one of the outcomes."""
+    """Logistic regression; or the smoothed repurchase rate, if history lacks an outcome."""
     training = derive(snapshots.where(_IS_TRAINING), label="double(repurchased)")
     examples, positives = training.selectExpr("count(*)", "count_if(repurchased)").first()
     if not 0 < positives < examples:
@@ -110,7 +110,7 @@ def _with_probability(snapshots: DataFrame) -> DataFrame:
 
 
 def _typical_spend(snapshots: DataFrame) -> str:
-    """A regression of returning buyers' log spend; or their past spend per visit, if they are few."""
+    """A regression of returning buyers' log spend; or past spend per visit, if they are few."""
     returning = snapshots.where(f"{_IS_TRAINING} AND actual_revenue > 0")
     examples, varies = returning.selectExpr("count(*)", "stddev_pop(actual_revenue) > 0.01").first()
     if examples <= 2 * len(_FEATURES) or not varies:

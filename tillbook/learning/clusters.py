@@ -22,8 +22,8 @@ def customer_clusters(rfm: DataFrame, clusters: int = 6, seed: int = 0) -> DataF
         return derive(points, cluster="0", distance="0D")
 
     vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-    model = KMeans(k=clusters, seed=seed, tol=1e-2, maxIter=50, predictionCol="cluster").fit(vectors)
-    assigned = materialize(model.transform(vectors).drop("features"))
+    k_means = KMeans(k=clusters, seed=seed, tol=1e-2, maxIter=50, predictionCol="cluster")
+    assigned = materialize(k_means.fit(vectors).transform(vectors).drop("features"))
     means = assigned.groupBy("cluster").agg(*named(**{f"mean_{z}": f"avg({z})" for z in _AXES}))
     squares = " + ".join(f"pow({z} - mean_{z}, 2)" for z in _AXES)
     # There is one mean per cluster, so the broadcast has at most `clusters` rows.
@@ -34,9 +34,11 @@ def customer_clusters(rfm: DataFrame, clusters: int = 6, seed: int = 0) -> DataF
 
 def _standardized(rfm: DataFrame) -> DataFrame:
     logs = {z: f"log1p({measure})" for z, measure in _AXES.items()}
-    summaries = (f"(avg({log}), stddev_pop({log}), min({log}) < max({log}))" for log in logs.values())
+    summaries = rfm.selectExpr(
+        *(f"(avg({log}), stddev_pop({log}), min({log}) < max({log}))" for log in logs.values())
+    ).first()
     scaled = {
         z: f"({logs[z]} - {mean!r}D) / {deviation!r}D" if varies else "0D"
-        for z, (mean, deviation, varies) in zip(logs, rfm.selectExpr(*summaries).first(), strict=True)
+        for z, (mean, deviation, varies) in zip(logs, summaries, strict=True)
     }
     return rfm.select("customer_id", "segment", *named(**scaled))

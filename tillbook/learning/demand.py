@@ -29,8 +29,8 @@ def product_demand_forecast(
 
     ``last_week_units`` is the naive forecast to beat. Nothing from those weeks or later is used.
     """
-    (last_monday,) = sales(lines).selectExpr("coalesce(unix_date(trunc(max(day), 'week')), 0)").first()
-    first_monday = last_monday - 7 * weeks
+    (last_monday,) = sales(lines).selectExpr("unix_date(trunc(max(day), 'week'))").first()
+    first_monday = (last_monday or 0) - 7 * weeks
     weekly = (
         merchandise_sales(lines, rules)
         .groupBy("product_id", *named(week=f"floor((unix_date(day) - ({first_monday})) / 7)"))

@@ -30,7 +30,7 @@ _PAGE_SIZE = 10_000
 def product_recommendations(
     lines: DataFrame, n: int = 10, days: int = HOLDOUT_DAYS, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """``n`` new products per earlier buyer, and whether they were ``bought_later`` in the holdout."""
+    """``n`` new products per earlier buyer, and whether each was ``bought_later``."""
     sold = with_holdout_day(merchandise_sales(lines, rules).where(HAS_CUSTOMER), lines, days)
     purchases = stage(
         sold.groupBy("customer_id", "product_id").agg(*named(owned="min(holdout_day) < 0"))
@@ -63,10 +63,11 @@ def _association_rules(sold: DataFrame) -> DataFrame:
     pairs = both_directions(frequent_pairs(items, MIN_SHARED_ORDERS).toDF("a", "b", "shared"))
     baskets = items.groupBy(*named(node="item")).agg(*named(baskets="count(*)"))
     confidence = f"shared / (baskets + {PRIOR_BASKETS})"
+    millionths = f"floor({confidence} * 1e6)"
     return (
         join_lookup(pairs, baskets, ["node"])
         .where(f"{confidence} >= {MIN_CONFIDENCE}")
-        .select(*named(product_id="node", suggestion="neighbour", confidence=f"floor({confidence} * 1e6)"))
+        .select(*named(product_id="node", suggestion="neighbour", confidence=millionths))
     )
 
 

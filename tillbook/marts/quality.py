@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.expressions import named, union_all
+from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import total
 from tillbook.model.lines import HAS_CUSTOMER
 
@@ -43,18 +43,18 @@ def check_counts(
     An anonymous line is no orphan, but a line without a product code is.
     """
     completeness = {check: f"count_if({test})" for check, test in SOURCE_CHECKS.items()}
+    by_customer = _lines_per_key(fact.where(HAS_CUSTOMER), customers, "customer_id", by)
+    by_product = _lines_per_key(fact, products, "product_id", by)
     parts = [
         raw.groupBy(*by).agg(*named(**completeness)),
-        fact.groupBy(*by).agg(*named(modeled_fact_rows="count(*)")),
-        _orphans(fact.where(HAS_CUSTOMER), customers, "customer_id", by, "orphan_customer_keys"),
-        _orphans(fact, products, "product_id", by, "orphan_product_keys"),
+        by_customer.selectExpr(*by, "orphans AS orphan_customer_keys"),
+        by_product.selectExpr(*by, "orphans AS orphan_product_keys", "lines AS modeled_fact_rows"),
     ]
     return union_all(parts).groupBy(*by).agg(*named(**{check: total(check) for check in CHECKS}))
 
 
-def _orphans(
-    fact: DataFrame, dimension: DataFrame, key: str, by: Sequence[str], check: str
-) -> DataFrame:
-    """Lines per key that the dimension lacks. Counting first leaves the join no hot key."""
-    counted = fact.groupBy(*by, key).agg(*named(**{check: "count(*)"}))
-    return counted.join(dimension.select(key), key, "left_anti").drop(key)
+def _lines_per_key(fact: DataFrame, dimension: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
+    """Each key's ``lines`` and ``orphans``. Counting first leaves the join no hot key."""
+    counted = fact.groupBy(*by, key).agg(*named(lines="count(*)"))
+    matched = counted.join(dimension.selectExpr(key, "true AS known"), key, "left")
+    return derive(matched, orphans="if(known, 0, lines)")

@@ -19,7 +19,7 @@ from tillbook.storage.scratch import materialize
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
-    """One row of executive KPIs, from one scan. Returns stand beside revenue and never reduce it."""
+    """One row of executive KPIs, from one scan. Returns are shown but never reduce revenue."""
     orders = (
         sales_and_returns(lines)
         .groupBy(

@@ -17,12 +17,12 @@ class _Border(NamedTuple):
 def approximate_tiles(
     df: DataFrame, columns: Sequence[str], tie_break: str, tiles: int, accuracy: int = 10_000
 ) -> dict[str, str]:
-    """Per numeric column, an expression close to ``ntile(tiles) OVER (ORDER BY column, tie_break)``.
+    """Per numeric column, SQL that is close to ``ntile(tiles) OVER (ORDER BY column, tie_break)``.
 
     A quantile sketch alone would put all rows with equal values in one tile. So once it has found a
-    border's value, the rows below and at that value are counted, and a second sketch finds the whole
-    number ``tie_break`` at which the border falls among the ties. Each border is off by about one
-    position in ``accuracy``. ``df`` is scanned four times, so it should be stored.
+    border's value, the rows below and at that value are counted, and a second sketch finds the
+    whole number ``tie_break`` at which the border falls among the ties. Each border is off by about
+    one position in ``accuracy``. ``df`` is scanned four times, so it should be stored.
     """
     count = df.count()
     size, larger = divmod(count, tiles)
@@ -45,7 +45,8 @@ def approximate_tiles(
     def find_tie(border: _Border, below: int, tied: int, smallest: int) -> str:
         # The sketch works on doubles, which can tell large ids apart only by their distance.
         distance = f"double(CAST({tie_break} AS DECIMAL(20,0)) - {smallest})"
-        sketch = f"percentile_approx({distance}, {_level(border.position - below, tied)}, {accuracy})"
+        level = _level(border.position - below, tied)
+        sketch = f"percentile_approx({distance}, {level}, {accuracy})"
         found = f"{sketch} FILTER (WHERE {border.column} = {border.value})"
         return f"CAST({found} AS DECIMAL(21,0)) + {smallest}"
 

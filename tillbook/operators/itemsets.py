@@ -15,8 +15,8 @@ from tillbook.storage.scratch import materialize, stage
 def frequent_itemsets(items: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Sets of 2 to ``max_size`` sorted ``members``, and the number of baskets that ``shared`` them.
 
-    ``items`` has distinct rows of ``basket`` and ``item``, and should be stored. A basket becomes an
-    array only of its items that are in some frequent pair. With ``min_baskets`` a share s of all
+    ``items`` has distinct rows of ``basket`` and ``item``, and should be stored. A basket becomes
+    an array only of its items that are in some frequent pair. With ``min_baskets`` a share s of all
     baskets there are at most (mean basket size) / s such items, however large one basket is.
     """
     pairs = materialize(frequent_pairs(items, min_baskets))

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import derive, named
 from tillbook.storage.scratch import stage_with_size
 
-BROADCAST_SETTING = "spark.tillbook.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 16 * 2**20
-
 # A key is hot if it holds one in this many rows, so there are never more hot keys than that.
 HOT_KEY_SHARE = 1000
 
@@ -20,18 +17,18 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has few rows per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is written out and measured. Within ``spark.tillbook.broadcastBytes`` it is broadcast
-    and the rows don't move. Beyond that the join shuffles, with the rows of each hot key dealt out
-    over all partitions and only those keys' lookup rows copied. Finding them costs one more pass
-    over the key columns of ``rows``.
+    The lookup is written out and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
+    broadcast and the rows don't move. Beyond that the join shuffles, with the rows of each hot key
+    dealt out over all partitions and only those keys' lookup rows copied. Finding them costs one
+    more pass over the key columns of ``rows``.
     """
-    conf = rows.sparkSession.conf
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
     lookup, size = stage_with_size(lookup)
-    if size <= int(conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if size <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     is_hot = _is_hot_key(rows, keys)
-    salts = int(conf.get("spark.sql.shuffle.partitions"))
+    salts = settings.numShufflePartitions()
     dealt = derive(rows, _salt=f"if({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import day_of
 from tillbook.functions.expressions import derive, named, union_all
+from tillbook.storage.scratch import materialize
 
 
 def totals_as_of(
@@ -34,7 +35,7 @@ def totals_as_of(
         ]
     )
     points = derive(
-        points.groupBy(*keys, "moment").agg(*merged),
+        materialize(points.groupBy(*keys, "moment").agg(*merged)),
         _hour=f"unix_date({day_of('moment')}) * 24L + hour(moment)",
     )
 

@@ -42,17 +42,18 @@ def headline_findings(spark: SparkSession, root: str) -> DataFrame:
 def dashboard_datasets(
     spark: SparkSession, exports: str, horizon: int = retention.EARLY_MONTHS
 ) -> DataFrame:
-    """Every ``panel`` of the dashboard from the exported marts, each row under its key as ``label``."""
+    """Every ``panel`` of the dashboard from the exported marts; a row's ``label`` is its key."""
 
     def mart(name: str) -> DataFrame:
         return read_mart(spark, exports, name)
 
     buyers = mart("rfm_segments")
+    cards = mart("kpi_summary").drop("units_sold", "return_value")
     abroad = markets.top_international_markets(mart("country_performance"))
     heat_map = retention.retention_window(mart("cohort_retention"), horizon)
     # Each panel's first column is its key.
     panels = {
-        "cards": mart("kpi_summary").selectExpr("'all' AS key", "* EXCEPT (units_sold, return_value)"),
+        "cards": cards.selectExpr("'all' AS key", "*"),
         "monthly": mart("monthly_performance").select("month", "revenue"),
         "markets": abroad.select("country", "revenue"),
         "products": products.top_products(mart("product_performance"), 15).drop("customers"),
@@ -60,7 +61,9 @@ def dashboard_datasets(
         "points": segments.customer_value_points(buyers),
         "retention": heat_map.drop("max_horizon"),
     }
-    return union_all(_cells(_labelled(rows), "panel", name, "label") for name, rows in panels.items())
+    return union_all(
+        _cells(_labelled(rows), "panel", name, "label") for name, rows in panels.items()
+    )
 
 
 def write_report_bundle(spark: SparkSession, exports: str, path: str) -> None:

@@ -27,17 +27,19 @@ def _reconcile(mart: str, statement: str, covered: str, column: str = "revenue")
     FROM raw WHERE is_sale"""
 
 
+_RECONCILED = (
+    _reconcile("kpi_summary", marts.KPI_SUMMARY_SQL, "true"),
+    _reconcile("monthly_performance", marts.MONTHLY_PERFORMANCE_SQL, "true"),
+    _reconcile("country_performance", marts.COUNTRY_PERFORMANCE_SQL, "country IS NOT NULL"),
+    _reconcile("product_performance", marts.PRODUCT_PERFORMANCE_SQL, "is_merchandise"),
+    _reconcile("rfm_segments", marts.RFM_SEGMENTS_SQL, "customer_id IS NOT NULL", "monetary_value"),
+)
 MART_RECONCILIATION_SQL = f"""{WITH_LINES}
 SELECT mart, in_source::DOUBLE AS source_revenue, excluded_lines,
     left_out::DOUBLE AS excluded_revenue, mart_rows, in_mart::DOUBLE AS mart_revenue,
     (in_source - left_out - in_mart)::DOUBLE AS rounding_gap,
     200 * abs(in_source - left_out - in_mart) <= mart_rows AS reconciled
-FROM ({_reconcile("kpi_summary", marts.KPI_SUMMARY_SQL, "true")}
-UNION ALL {_reconcile("monthly_performance", marts.MONTHLY_PERFORMANCE_SQL, "true")}
-UNION ALL {_reconcile("country_performance", marts.COUNTRY_PERFORMANCE_SQL, "country NOTNULL")}
-UNION ALL {_reconcile("product_performance", marts.PRODUCT_PERFORMANCE_SQL, "is_merchandise")}
-UNION ALL {_reconcile("rfm_segments", marts.RFM_SEGMENTS_SQL, "customer_id NOTNULL", "monetary_value")}
-)"""
+FROM ({" UNION ALL ".join(_RECONCILED)})"""
 
 
 def invoice_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

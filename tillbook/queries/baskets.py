@@ -15,7 +15,9 @@ def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRODUCT_PAIRS_SQL = f"""
-WITH items AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM ({BASKET_ITEMS_SQL}))
+WITH items AS (
+    SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM ({BASKET_ITEMS_SQL})
+)
 SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS shared_orders,
     a.orders AS orders_a, b.orders AS orders_b,
     count(*) / a.orders AS confidence_a_to_b, count(*) / b.orders AS confidence_b_to_a,
@@ -65,7 +67,8 @@ reach AS (
     SELECT product_id, product_id AS origin FROM ({BASKET_ITEMS_SQL})
     UNION SELECT other, origin FROM reach JOIN links USING (product_id) WHERE origin < other
 )
-SELECT product_id, min(origin) AS family_id, count(*) OVER (PARTITION BY min(origin)) AS family_size,
+SELECT product_id, min(origin) AS family_id,
+    count(*) OVER (PARTITION BY min(origin)) AS family_size,
     (SELECT count(*) FROM links WHERE links.product_id = reach.product_id) AS links
 FROM reach GROUP BY product_id"""
 

@@ -65,7 +65,8 @@ def upsert_dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 UPSERT_DIM_PRODUCT_SQL = f"""
-SELECT new.*, {_change_kind("product_id", "product_description", "median_unit_price::DECIMAL(30,6)")}
+SELECT new.*,
+    {_change_kind("product_id", "product_description", "median_unit_price::DECIMAL(30,6)")}
 FROM ({_WITH_ALL_LINES} {model.PRODUCTS_OF_LINES}) new
 LEFT JOIN ({model.DIM_PRODUCT_SQL}) old USING (product_id)"""
 

@@ -13,7 +13,8 @@ def top_markets(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.top_markets(derived(spark, data_dir, "country_performance"))
 
 
-TOP_MARKETS_SQL = f"SELECT * FROM ({COUNTRY_PERFORMANCE_SQL}) ORDER BY revenue DESC, country LIMIT 16"
+TOP_MARKETS_SQL = f"""
+SELECT * FROM ({COUNTRY_PERFORMANCE_SQL}) ORDER BY revenue DESC, country LIMIT 16"""
 
 
 def top_international_markets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.model import cleaning
 from tillbook.queries.inputs import cleaned, derived, ledger, read_table
 from tillbook.queries.vocabulary import LEDGER_COLUMNS, WITH_LINES, stripped, with_lines
+from tillbook.schemas import LINE_COLUMNS
 
-_LINE = "invoice_id, product_id, description, quantity, invoice_date, unit_price, customer_id, country"
+_LINE = ", ".join(LINE_COLUMNS)
 _FLAGS = "is_cancelled, is_sale, is_return"
 _MEASURES = "line_value, sales_revenue, return_value"
 
@@ -41,7 +42,8 @@ FROM (
     SELECT *, trim(invoice_date, ' ') AS moment,
         if(quantity SIMILAR TO {_NUMBER}, try_cast(quantity AS DOUBLE), NULL) AS units,
         if(unit_price SIMILAR TO {_NUMBER}, try_cast(unit_price AS DOUBLE), NULL) AS price,
-        if(customer_id SIMILAR TO {_NUMBER}, try_cast(customer_id AS DECIMAL(38,18)), NULL) AS account
+        if(customer_id SIMILAR TO {_NUMBER}, try_cast(customer_id AS DECIMAL(38,18)), NULL)
+            AS account
     FROM invoice_sheet_rows
 ))"""
 COERCE_TYPES_SQL = f"{with_lines(_TYPED_SHEET)} SELECT row_id, {_LINE} FROM raw"

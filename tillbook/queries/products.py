@@ -32,6 +32,36 @@ FROM (
 WHERE overall > 0 AND 5 * so_far <= 4 * overall"""
 
 
+def product_stock_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All merchandise classed by revenue (ABC) and steadiness of demand (XYZ), for stock policy."""
+    return products.product_stock_classes(cleaned(spark, data_dir))
+
+
+PRODUCT_STOCK_CLASSES_SQL = f"""{WITH_LINES},
+listed AS (
+    SELECT product_id, unnest(
+        generate_series(min(month), (SELECT max(month) FROM goods), INTERVAL 1 MONTH)
+    )::DATE AS month
+    FROM goods GROUP BY product_id
+),
+monthly AS (
+    SELECT product_id, sum(amount) AS worth, coalesce(sum(quantity), 0) AS units
+    FROM listed LEFT JOIN goods USING (product_id, month) GROUP BY product_id, month
+),
+ranked AS (
+    SELECT product_id, {pence("sum(worth)")} AS revenue, count(*) AS months_listed,
+        round(stddev_pop(units) / avg(units), 4) AS demand_variation,
+        sum(sum(worth)) OVER (ORDER BY sum(worth) DESC, product_id) - sum(worth) AS ahead,
+        sum(sum(worth)) OVER () AS overall
+    FROM monthly GROUP BY product_id
+)
+SELECT product_id, revenue,
+    if(ahead < 0.8 * overall, 'A', if(ahead < 0.95 * overall, 'B', 'C')) AS value_class,
+    months_listed, demand_variation,
+    if(demand_variation <= 0.5, 'X', if(demand_variation <= 1, 'Y', 'Z')) AS demand_class
+FROM ranked"""
+
+
 def product_repeat_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which merchandise customers buy again, and how soon."""
     return products.product_repeat_demand(cleaned(spark, data_dir))
@@ -61,7 +91,9 @@ daily AS (
     SELECT product_id, day, description FROM raw
     WHERE product_id IS NOT NULL AND day IS NOT NULL AND description <> ''
     GROUP BY product_id, day, description
-    QUALIFY row_number() OVER (PARTITION BY product_id, day ORDER BY count(*) DESC, description DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id, day ORDER BY count(*) DESC, description DESC
+    ) = 1
 ),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY day)

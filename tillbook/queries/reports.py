@@ -66,7 +66,9 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 def _grid(section: str, statement: str, order: str) -> str:
     """A section's cells by column number, below a header row."""
     return f"""(
-WITH header AS (SELECT column_name, (row_number() OVER ())::INT AS column_no FROM (DESCRIBE {statement}))
+WITH header AS (
+    SELECT column_name, (row_number() OVER ())::INT AS column_no FROM (DESCRIBE {statement})
+)
 SELECT section, key AS row_no, column_no, text_value, number_value
 FROM ({_cells(section, statement, _row_no(order))}) JOIN header USING (column_name)
 UNION ALL SELECT '{section}', 0, column_no, column_name, NULL FROM header)"""
@@ -92,6 +94,7 @@ def _panel(panel: str, statement: str, key: str, shown: str = "true") -> str:
 
 
 _ONLY_REVENUE = "column_name = 'revenue'"
+_ONLY_RATES = "column_name <> 'max_horizon'"
 _FIFTEEN_PRODUCTS = f"FROM ({products.TOP_PRODUCTS_SQL}) ORDER BY -revenue, product_id LIMIT 15"
 DASHBOARD_DATASETS_SQL = f"""
 SELECT section AS panel, key AS label, column_name, text_value, number_value
@@ -102,4 +105,4 @@ UNION ALL {_panel("markets", markets.TOP_INTERNATIONAL_MARKETS_SQL, "country", _
 UNION ALL {_panel("products", _FIFTEEN_PRODUCTS, "product_id", "column_name <> 'customers'")}
 UNION ALL {_panel("segments", segments.SEGMENT_SUMMARY_SQL, "segment")}
 UNION ALL {_panel("points", segments.CUSTOMER_VALUE_POINTS_SQL, "customer_id")}
-UNION ALL {_panel("retention", retention.RETENTION_WINDOW_SQL, "cohort", "column_name ^@ 'month'")})"""
+UNION ALL {_panel("retention", retention.RETENTION_WINDOW_SQL, "cohort", _ONLY_RATES)})"""

@@ -114,7 +114,8 @@ buyers AS (
     FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id
 ),
 steps AS (
-    SELECT days, count(*) AS still_waiting, count(*) FILTER (came_back AND waited = days) AS repurchased
+    SELECT days, count(*) AS still_waiting,
+        count(*) FILTER (came_back AND waited = days) AS repurchased
     FROM (SELECT DISTINCT waited AS days FROM buyers WHERE came_back) JOIN buyers ON waited >= days
     GROUP BY days
 )

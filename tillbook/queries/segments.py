@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analyses import segments
-from tillbook.queries.inputs import cleaned, derived
+from tillbook.analyses import campaigns, segments
+from tillbook.model.cleaning import clean_lines
+from tillbook.model.lines import fact_lines
+from tillbook.queries.inputs import cleaned, derived, read_table
 from tillbook.queries.marts import RFM_SEGMENTS_SQL, SEGMENT
 from tillbook.queries.vocabulary import WITH_LINES
 from tillbook.storage.scratch import scratch_folder
@@ -16,7 +18,8 @@ def segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_summary(derived(spark, data_dir, "rfm_segments"))
 
 
-SEGMENT_SUMMARY_SQL = f"SELECT segment, {_SIZE_AND_VALUE} FROM ({RFM_SEGMENTS_SQL}) GROUP BY segment"
+SEGMENT_SUMMARY_SQL = f"""
+SELECT segment, {_SIZE_AND_VALUE} FROM ({RFM_SEGMENTS_SQL}) GROUP BY segment"""
 
 
 def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +54,16 @@ WHERE r_score <= 2 AND f_score >= 3 ORDER BY monetary_value DESC, customer_id LI
 
 def winback_campaign_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole at-risk audience, stored with a treatment or control arm balanced by value."""
-    return segments.store_campaign(derived(spark, data_dir, "rfm_segments"), scratch_folder(spark))
+    return campaigns.store_campaign(derived(spark, data_dir, "rfm_segments"), scratch_folder(spark))
+
+
+def winback_campaign_readout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How treatment and control compare on the feed's sales after the ledger's last day."""
+    messages = read_table(spark, data_dir, "invoice_feed").dropDuplicates(["message_id"])
+    lines = fact_lines(clean_lines(messages))
+    last_ledger_day = fact_lines(cleaned(spark, data_dir)).selectExpr("max(day)").scalar()
+    audience = winback_campaign_split(spark, data_dir)
+    return campaigns.campaign_readout(audience, lines.where(lines["day"] > last_ledger_day))
 
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +89,8 @@ scored AS (
 ),
 moves AS (
     SELECT quarter_start, {SEGMENT} AS to_segment,
-        lag({SEGMENT}, 1, 'New') OVER (PARTITION BY customer_id ORDER BY quarter_start) AS from_segment
+        lag({SEGMENT}, 1, 'New') OVER (PARTITION BY customer_id ORDER BY quarter_start)
+            AS from_segment
     FROM scored
 )
 SELECT quarter_start, from_segment, to_segment, count(*) AS customers FROM moves GROUP BY ALL"""

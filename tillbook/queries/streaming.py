@@ -1,7 +1,8 @@
-"""Streaming jobs, each run until it has caught up. Their SQL is the batch result they must equal."""
+"""Streaming jobs, each run until it has caught up. Their SQL is the batch equivalent."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.model.star import product_labels
 from tillbook.queries import marts
 from tillbook.queries.inputs import cleaned, derived, stored, table_path
 from tillbook.queries.model import DIM_COUNTRY_SQL
@@ -69,7 +70,7 @@ FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id"""
 def stream_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's completeness, lateness and unknown keys for each sending day."""
     customers = derived(spark, data_dir, "dim_customer")
-    products = derived(spark, data_dir, "dim_product")
+    products = product_labels(cleaned(spark, data_dir))
     job = QualityChecks(spark, scratch_folder(spark), customers, products)
     return job.catch_up(_feed(spark, data_dir))
 
@@ -78,7 +79,8 @@ STREAM_QUALITY_CHECKS_SQL = f"""{_WITH_MESSAGES}
 SELECT sent_at::DATE AS sent_date, {marts.CHECK_COUNTS},
     count(*) FILTER (sent_at > invoice_date + INTERVAL 24 HOUR) AS late_rows,
     sum(copies - 1)::BIGINT AS redelivered_rows
-FROM raw JOIN (SELECT message_id, count(*) AS copies FROM invoice_feed GROUP BY 1) USING (message_id)
+FROM raw
+JOIN (SELECT message_id, count(*) AS copies FROM invoice_feed GROUP BY 1) USING (message_id)
 GROUP BY 1"""
 
 

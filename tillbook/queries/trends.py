@@ -83,3 +83,48 @@ SELECT grouping(period, market, kind)::INT AS rollup_level, coalesce(period, 'Al
     coalesce(market, 'All') AS country, coalesce(kind, 'All') AS product_type,
     {REVENUE}, {UNITS}, {ORDERS}, {CUSTOMERS}
 FROM cells GROUP BY CUBE (period, market, kind) HAVING count(*) > 0"""
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in merchandise revenue, split into volume, price and range."""
+    return trends.revenue_bridge(cleaned(spark, data_dir))
+
+
+REVENUE_BRIDGE_SQL = f"""{WITH_LINES},
+sold AS (
+    SELECT product_id, month, sum(amount) AS worth, sum(quantity) AS n FROM goods GROUP BY ALL
+),
+compared AS (
+    SELECT month, new.worth AS new_worth, old.worth AS old_worth,
+        (old.worth::DOUBLE * new.n / old.n)::DECIMAL(30,6) AS repriced
+    FROM sold new
+    FULL JOIN (SELECT * REPLACE ((month + INTERVAL 1 MONTH)::DATE AS month) FROM sold) old
+    USING (product_id, month)
+)
+SELECT month,
+    {pence("coalesce(sum(old_worth), 0)")} AS prior_revenue,
+    {pence("coalesce(sum(repriced - old_worth), 0)")} AS volume_effect,
+    {pence("coalesce(sum(new_worth - repriced), 0)")} AS price_effect,
+    {pence("sum(if(old_worth IS NULL, new_worth, 0))")} AS introduced,
+    {pence("sum(if(new_worth IS NULL, -old_worth, 0))")} AS dropped,
+    {pence("coalesce(sum(new_worth), 0)")} AS revenue
+FROM compared
+WHERE month > (SELECT min(month) FROM goods) AND month <= (SELECT max(month) FROM goods)
+GROUP BY month"""
+
+
+def trading_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, lines and revenue by weekday and hour, with each hour's peak."""
+    return trends.trading_hours_profile(cleaned(spark, data_dir))
+
+
+TRADING_HOURS_PROFILE_SQL = f"""{WITH_LINES},
+slots AS (
+    SELECT *, hour(invoice_date)::INT AS hour, count(*) OVER slot AS slot_lines,
+        count(DISTINCT invoice_id) OVER slot AS slot_orders
+    FROM sales WINDOW slot AS (PARTITION BY date_trunc('hour', invoice_date))
+)
+SELECT isodow(day)::INT AS weekday_number, hour, count(DISTINCT day) AS trading_days,
+    count(DISTINCT (day, invoice_id)) AS orders, count(*) AS sale_lines, {REVENUE},
+    max(slot_orders) AS peak_orders, max(slot_lines) AS peak_sale_lines
+FROM slots GROUP BY 1, 2"""

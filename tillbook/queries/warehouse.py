@@ -54,28 +54,28 @@ BUILD_WAREHOUSE_SQL = " UNION ALL ".join(map(_inventory, TABLES))
 
 _STAR = ("fact_transactions", "dim_date", "dim_country", "dim_product", "dim_customer")
 
-# An analyst's question, in SQL that Spark and DuckDB both accept. Lines are reduced to orders before
-# they meet the customers, so that join carries an eighth of the rows.
+# An analyst's question, in SQL that Spark and DuckDB both accept. Only the products are joined to
+# lines; the other dimensions meet them after they have been reduced to orders.
 QUARTERLY_SALES = """
 WITH orders AS (
-    SELECT d.year, d.quarter, d.is_weekend, c.market_type, p.product_type, f.invoice_id,
-        f.customer_id, sum(try_cast(f.sales_revenue AS DECIMAL(38,6))) AS amount
-    FROM fact_transactions f
-    JOIN dim_date d ON d.date_key = f.date_key
-    JOIN dim_country c ON c.country_key = f.country_key
-    JOIN dim_product p ON p.product_id = f.product_id
+    SELECT f.date_key, f.country_key, p.product_type, f.invoice_id, f.customer_id,
+        sum(try_cast(f.sales_revenue AS DECIMAL(38,6))) AS amount
+    FROM fact_transactions f JOIN dim_product p ON p.product_id = f.product_id
     WHERE f.is_sale
     GROUP BY ALL
 )
-SELECT o.year, o.quarter, o.is_weekend, o.market_type, o.product_type,
+SELECT d.year, d.quarter, d.is_weekend, c.market_type, o.product_type,
     CAST(round(sum(o.amount), 2) AS DOUBLE) AS revenue,
     count(DISTINCT o.invoice_id) AS orders,
     count(DISTINCT o.customer_id) AS customers,
     count(DISTINCT CASE
-        WHEN year(b.first_seen_date) = o.year AND quarter(b.first_seen_date) = o.quarter
+        WHEN year(b.first_seen_date) = d.year AND quarter(b.first_seen_date) = d.quarter
         THEN o.customer_id
     END) AS new_customers
-FROM orders o LEFT JOIN dim_customer b ON b.customer_id = o.customer_id
+FROM orders o
+JOIN dim_date d ON d.date_key = o.date_key
+JOIN dim_country c ON c.country_key = o.country_key
+LEFT JOIN dim_customer b ON b.customer_id = o.customer_id
 GROUP BY ALL"""
 
 
@@ -100,7 +100,8 @@ def _measures(mart: str) -> str:
     texts = ", ".join(column for column, kind in types.items() if kind == "string")
     nulls = " + ".join(f"count(*) - count({column})" for column in types)
     return f"""
-SELECT '{mart}' AS mart, '{",".join(types)}' AS header, count(*) AS row_count, {nulls} AS null_cells,
+SELECT '{mart}' AS mart, '{",".join(types)}' AS header, count(*) AS row_count,
+    {nulls} AS null_cells,
     coalesce(sum(len(list_filter(texts, lambda text: text = ''))), 0)::BIGINT AS empty_text_cells,
     coalesce(sum(length(array_to_string(texts, ''))), 0)::BIGINT AS text_length
 FROM (SELECT *, [{texts}]::VARCHAR[] AS texts FROM ({_STATEMENTS[mart]}))"""

@@ -9,6 +9,8 @@ SERVICE = "Service or adjustment"
 DOMESTIC = "Domestic"
 INTERNATIONAL = "International"
 
+_LEADING_DIGIT = "^[0-9]"
+
 
 @dataclass(frozen=True)
 class TradingRules:
@@ -23,7 +25,7 @@ class TradingRules:
 
     home_country: str = "United Kingdom"
     cancel_prefix: str = "C"
-    merchandise_pattern: str = "^[0-9]"
+    merchandise_pattern: str = _LEADING_DIGIT
 
     @property
     def is_cancelled(self) -> str:
@@ -31,6 +33,9 @@ class TradingRules:
 
     @property
     def is_merchandise(self) -> str:
+        if self.merchandise_pattern == _LEADING_DIGIT:
+            # As a range, the test needs no regular expression and reaches the Parquet scan.
+            return "(product_id >= '0' AND product_id < ':')"
         return f"(product_id RLIKE {literal(self.merchandise_pattern)})"
 
     @property

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import named
 
-# RFC 4180 quoting. By default Spark escapes quotes with a backslash and ends records at line breaks.
+# RFC 4180 quoting. By default Spark escapes with a backslash and ends records at any line break.
 CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
 
 _READER_OPTIONS = {

@@ -25,12 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not context.master.startswith("local"):
                 raise TillbookError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillbook-"))
+            folder = configured or TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
+            context.setCheckpointDir(folder)
         return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage, kept until the application or ``scratch_scope`` ends."""
+    """A new folder on shared storage, kept until the application or ``scratch_scope`` ends."""
     folder = TemporaryFolder(spark, shared_folder(spark))
     if scope := _scope.get():
         scope.callback(folder.discard)
@@ -39,7 +40,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders that the block makes, so that a long-lived job doesn't pile up."""
+    """Discard the scratch folders that the block makes, which a stream would otherwise pile up."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield

@@ -36,7 +36,7 @@ class Versions:
         self.path = path
 
     def published(self, up_to: int | None = None) -> list[Version]:
-        """Versions in rising order. Of a number that was published again, the last attempt counts."""
+        """Versions in rising order. If a number was published twice, the last attempt counts."""
         found = {}
         for name in self._markers():
             number, _, kind, _ = name.split("-")

@@ -57,13 +57,14 @@ class StreamJob(ABC):
             with scratch_scope():
                 self.store(batch, load)
 
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.root}/checkpoint")
+            .trigger(**trigger)
             .foreachBatch(store_batch)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _starting, _state_settings(self.spark):
             return writer.start()
 

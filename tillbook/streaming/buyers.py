@@ -62,9 +62,9 @@ class LiveRfmMetrics(StreamJob):
 class WinbackConversions(StreamJob):
     """Which at-risk buyers of a stored ``rfm_segments`` buy again, and what they spend.
 
-    Only sales after the last day of ``raw``, the lines behind that mart, count: a back-dated line is
-    no comeback. The audience is joined to each batch's changed buyers, one row each,
-    rather than to its lines.
+    Only sales after the last day of ``raw``, the lines behind that mart, count: a back-dated line
+    is no comeback. The audience is joined to each batch's changed buyers, one row each, rather than
+    to its lines.
     """
 
     def __init__(

@@ -21,21 +21,21 @@ def countable_rows(
     members: Sequence[str],
     opening: DataFrame | None = None,
 ) -> DataFrame:
-    """Rows on which a streaming ``groupBy(keys)`` can sum ``values`` and count distinct ``members``.
+    """Rows on which ``groupBy(keys)`` can sum ``values`` and count distinct ``members``.
 
     Streams have no distinct count, and a set per key would be one ever-growing state value. Instead
     each line is split into a row with its values, passed once per message, and a row per member,
     passed once per key. A plain ``count(member)`` is then exact, and the state spreads evenly. The
     member rows are thinned under a salt first, so that a hot customer doesn't swamp one task.
 
-    ``opening`` is a stream of such split rows to start from, with at most one row of values per key.
+    ``opening`` is a stream of such split rows to start from, with at most one row of values per
+    key.
     """
-    only_one = (
-        ", ".join(member if member == chosen else "NULL" for member in members) for chosen in members
-    )
-    split = f"stack({len(members)}, {', '.join(only_one)}) AS ({', '.join(members)})"
+    diagonal = (column if column == row else "NULL" for row in members for column in members)
+    split = f"stack({len(members)}, {', '.join(diagonal)}) AS ({', '.join(members)})"
     sightings = lines.selectExpr(*keys, split).dropna("all", subset=list(members))
-    thinned = derive(sightings, salt=f"spark_partition_id() % {SALTS}").dropDuplicates().drop("salt")
+    salted = derive(sightings, salt=f"spark_partition_id() % {SALTS}")
+    thinned = salted.dropDuplicates().drop("salt")
 
     parts = [lines.select("message_id", *keys, *values), thinned]
     if opening is not None:

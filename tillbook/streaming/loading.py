@@ -41,7 +41,11 @@ class FactLoad(StreamJob):
     output_mode = "append"
 
     def __init__(
-        self, spark: SparkSession, root: str, countries: DataFrame, rules: TradingRules = DEFAULT_RULES
+        self,
+        spark: SparkSession,
+        root: str,
+        countries: DataFrame,
+        rules: TradingRules = DEFAULT_RULES,
     ):
         super().__init__(spark, root, rules)
         self._countries = self._pinned("dim_country", countries)
@@ -90,8 +94,8 @@ class LandedFilesLoad(StreamJob):
         return derive(stream, delivery=f"sha2(concat({digests}), 256)")
 
     def store(self, batch: DataFrame, load: int) -> None:
-        deliveries = batch.groupBy("delivery", "file_name")
-        arrivals = stage(deliveries.agg(*named(file_id="min(file_id)", copies="count(*)")), self.spark)
+        counted = named(file_id="min(file_id)", copies="count(*)")
+        arrivals = stage(batch.groupBy("delivery", "file_name").agg(*counted), self.spark)
         known = stage(self.manifest.read(load - 1).join(arrivals, "delivery", "left_semi"))
         new_ids = arrivals.join(known, "delivery", "left_anti").select("file_id")
 

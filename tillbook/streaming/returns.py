@@ -26,7 +26,7 @@ _QUICK_RETURNS = (
 
 
 class QuickReturns(StreamJob):
-    """Each return with the number of its customer's purchases of the product in the 168 hours before.
+    """Each return with its customer's purchases of the product in the 168 hours before, counted.
 
     A stream-stream join would hold both sides in state for ever and emit every pair of a busy key.
     Events go to a table partitioned by time instead. An event can only affect returns in its own
@@ -73,7 +73,8 @@ class QuickReturns(StreamJob):
             .agg(*named(affected="max(shift) >= 0"))
         )
         stored = self._events.read(load)
-        return join_lookup(stored.where(stored["period"].isin(periods)), weeks, [*PURCHASE_KEY, "week"])
+        in_reach = stored.where(stored["period"].isin(periods))
+        return join_lookup(in_reach, weeks, [*PURCHASE_KEY, "week"])
 
 
 def quick_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
