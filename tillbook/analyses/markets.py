@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import ratio, total
 from tillbook.marts.measures import REVENUE, UNITS_SOLD
 from tillbook.model.lines import merchandise_sales, sales
@@ -33,26 +33,29 @@ def market_order_economics(raw: DataFrame, rules: TradingRules = DEFAULT_RULES)
 
     An order is the sales of one invoice in one country. The percentiles are exact.
     """
-    goods = named(goods=f"if({rules.is_merchandise}, product_id, NULL)")
+    sold = sales(raw).where("country IS NOT NULL")
     services = f"sum(revenue) FILTER (WHERE NOT {rules.is_merchandise})"
     by_value = materialize(
-        sales(raw)
-        .where("country IS NOT NULL")
-        .groupBy("country", "invoice_id", *goods)
-        .agg(*named(revenue="sum(revenue)", services=services))
-        .groupBy("country", "invoice_id")
-        .agg(*named(value="sum(revenue)", services="sum(services)", products="count(goods)"))
+        sold.groupBy("country", "invoice_id")
+        .agg(*named(value="sum(revenue)", services=services))
         .groupBy("country", "value")
-        .agg(*named(orders="count(*)", services="sum(services)", products="sum(products)"))
+        .agg(*named(orders="count(*)", services="sum(services)"))
     )
     levels = {"median_order_value": 0.5, "p90_order_value": 0.9}
     percentiles = exact_percentiles(by_value, ["country"], "value", levels, weight="orders")
+
+    goods = sold.where(rules.is_merchandise).select("country", "invoice_id", "product_id")
     means = {
-        "products_per_order": "sum(products) / sum(orders)",
+        "products_per_order": "count(product_id) / sum(orders)",
         "service_revenue_share": f"try_divide(double({total('services')}), sum(value * orders))",
     }
-    markets = by_value.groupBy("country").agg(*named(orders="sum(orders)", **means))
-    return markets.join(percentiles, "country", "left").select("country", "orders", *levels, *means)
+    return (
+        union_all([by_value, goods.distinct()])
+        .groupBy("country")
+        .agg(*named(orders="sum(orders)", **means))
+        .join(percentiles, "country", "left")
+        .select("country", "orders", *levels, *means)
+    )
 
 
 def top_products_per_market(

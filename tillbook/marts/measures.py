@@ -25,3 +25,14 @@ def order_totals(sales: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return sales.groupBy(*keys, "invoice_id", "customer_id").agg(
         *named(revenue="sum(revenue)", units="sum(units)")
     )
+
+
+def one_member_per_row(lines: DataFrame, keys: Sequence[str], members: Sequence[str]) -> DataFrame:
+    """Split each line into a row per non-null member, in which the other members are null.
+
+    Once such rows are distinct, a plain ``count(member)`` per key is that member's distinct count.
+    """
+    diagonal = (column if column == row else "NULL" for row in members for column in members)
+    split = f"stack({len(members)}, {', '.join(diagonal)}) AS ({', '.join(members)})"
+    any_member = " OR ".join(f"{member} IS NOT NULL" for member in members)
+    return lines.selectExpr(*keys, split).where(any_member)

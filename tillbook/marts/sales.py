@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import money, ratio
 from tillbook.marts.measures import (
     AVERAGE_ORDER_VALUE,
@@ -10,6 +10,7 @@ from tillbook.marts.measures import (
     ORDERS,
     REVENUE,
     UNITS_SOLD,
+    one_member_per_row,
     order_totals,
 )
 from tillbook.model.lines import sales, sales_and_returns
@@ -89,18 +90,22 @@ def country_performance(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) ->
 def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The sales measures per merchandise product with revenue.
 
-    ``products`` is ``dim_product`` or just ``product_labels``. It is joined after aggregating, so
-    the join sees one row per product on each side.
+    There are nearly as many pairs of product and order as there are lines, so they are made
+    distinct on their own, without dragging the sums along. ``products`` is ``dim_product`` or just
+    ``product_labels``; it is joined last, with one row per product on each side.
     """
+    sold = sales(lines)
+    sums = sold.groupBy("product_id").agg(*named(revenue="sum(revenue)", units="sum(units)"))
+    members = one_member_per_row(sold, ["product_id"], ["invoice_id", "customer_id"]).distinct()
     totals = (
-        sales(lines)
+        union_all([sums, members])
         .groupBy("product_id")
         .agg(
             *named(
                 units_sold=UNITS_SOLD,
                 revenue=REVENUE,
-                orders=ORDERS,
-                customers=CUSTOMERS,
+                orders="count(invoice_id)",
+                customers="count(customer_id)",
                 earns="sum(revenue) > 0",
             )
         )

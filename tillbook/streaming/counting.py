@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, union_all
+from tillbook.marts.measures import one_member_per_row
 
 SALTS = 32
 
@@ -31,9 +32,7 @@ def countable_rows(
     ``opening`` is a stream of such split rows to start from, with at most one row of values per
     key.
     """
-    diagonal = (column if column == row else "NULL" for row in members for column in members)
-    split = f"stack({len(members)}, {', '.join(diagonal)}) AS ({', '.join(members)})"
-    sightings = lines.selectExpr(*keys, split).dropna("all", subset=list(members))
+    sightings = one_member_per_row(lines, keys, members)
     salted = derive(sightings, salt=f"spark_partition_id() % {SALTS}")
     thinned = salted.dropDuplicates().drop("salt")
 
