@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import TillbookError
+from tillbook.session import is_local
 from tillbook.storage.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         configured = spark.conf.get(CHECKPOINT_SETTING, None)
         if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+            if not configured and not is_local(spark):
                 raise TillbookError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
             folder = configured or TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
             context.setCheckpointDir(folder)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.rules import DEFAULT_RULES, TradingRules
+from tillbook.session import is_local
 from tillbook.storage.scratch import scratch_scope
 from tillbook.storage.versions import Versions
 
@@ -91,9 +92,13 @@ class StreamJob(ABC):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they needn't stay changed."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+    defaults = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions aren't coalesced, and Spark's 200 would open as many stores per operator.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:
