@@ -46,8 +46,10 @@ class Inbox:
         self.stream = read_stream(spark, str(self.folder), schema, files_per_batch=1)
 
     def receive(self, rows: list[tuple]) -> None:
+        """Write under a name that Spark ignores first, so that it never sees half a file."""
         name = f"{len(list(self.folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.table, rows), self.folder / name)
+        pq.write_table(arrow_table(self.table, rows), self.folder / "_arriving")
+        (self.folder / "_arriving").rename(self.folder / name)
 
 
 def run_with_a_stop(inbox: Inbox, new_job: Callable[[], StreamJob]) -> StreamJob:
@@ -126,3 +128,18 @@ def test_a_return_finds_sales_that_arrive_after_it_up_to_exactly_a_week_back(spa
 
     assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
+
+
+def test_a_running_stream_can_be_read_and_compacts_its_table(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), DailyMarketSales(spark, str(tmp_path))
+    job.table.max_parts = 1
+    query = job.start(inbox.stream, every="100 milliseconds")
+    try:
+        for sent in range(1, 5):
+            inbox.receive([(sent, datetime(2024, 1, 6), *Line())])
+            while job.table.versions.next_number() < sent:
+                query.processAllAvailable()
+            assert [(row.revenue, row.orders) for row in job.result().collect()] == [(10 * sent, 1)]
+    finally:
+        query.stop()
+    assert [version.number for version in job.table.versions.live()] == [2, 3]

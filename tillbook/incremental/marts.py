@@ -2,33 +2,35 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.dates import month_of
 from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.money import AMOUNT, UNITS
 from tillbook.incremental.base import OPENING_LOAD, Refresh
 from tillbook.marts.cohorts import active_months, retention_rates
-from tillbook.marts.sales import monthly_performance
-from tillbook.model.lines import IS_FACT
+from tillbook.marts.measures import order_totals
+from tillbook.marts.sales import months_from_orders
+from tillbook.model.lines import sales
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, STAR
 from tillbook.storage.scratch import stage
 from tillbook.storage.tables import AppendTable, KeyedTable
 
+_ORDERS = f"invoice_id string, customer_id bigint, revenue {AMOUNT}, units {UNITS}, month date"
 _CELL = ["cohort_month", "order_month"]
 
 
 class MonthlyRefresh(Refresh):
     """``monthly_performance``, of which a load recomputes only the months that it has sales in.
 
-    Distinct counts cannot be added up, so those months are read again from the stored lines, which
-    are partitioned by month for the purpose.
+    Distinct counts cannot be added up, so those months must be counted again. Beside its lines,
+    each load therefore stores its order totals, partitioned by month, and only these are reread.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         name = "monthly_performance"
         table = KeyedTable(spark, f"{root}/{name}", MARTS[name], ["month"])
         super().__init__(spark, root, table, rules)
-        line_schema = f"{STAR['raw_transactions']}, month date"
-        self.lines = AppendTable(spark, f"{root}/lines", line_schema, partition_by="month")
+        self.lines = AppendTable(spark, f"{root}/lines", STAR["raw_transactions"])
+        self._orders = AppendTable(spark, f"{root}/orders", _ORDERS, partition_by="month")
 
     def result(self) -> DataFrame:
         """The mart, with each month's ``previous_revenue``; null if it is new."""
@@ -36,11 +38,11 @@ class MonthlyRefresh(Refresh):
         return self.table.read().join(opening, "month", "left")
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
-        dated = derive(raw, month=month_of("invoice_date")).hint("rebalance", "month")
-        added = self.lines.append(dated, load).where(f"is_sale AND {IS_FACT}")
+        orders = order_totals(sales(self.lines.append(raw, load)), ["month"])
+        added = self._orders.append(orders.hint("rebalance", "month"), load)
         months = [month for (month,) in added.select("month").distinct().collect()]
-        stored = self.lines.read(load)
-        self.table.merge(monthly_performance(stored.where(stored["month"].isin(months))), load)
+        stored = self._orders.read(load)
+        self.table.merge(months_from_orders(stored.where(stored["month"].isin(months))), load)
 
 
 class CohortRefresh(Refresh):

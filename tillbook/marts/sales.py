@@ -49,17 +49,18 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
 
 def monthly_performance(lines: DataFrame) -> DataFrame:
     """The sales measures per calendar month with a sale."""
-    return (
-        order_totals(sales(lines), ["month"])
-        .groupBy("month")
-        .agg(
-            *named(
-                revenue=REVENUE,
-                orders=ORDERS,
-                active_customers=CUSTOMERS,
-                units_sold=UNITS_SOLD,
-                average_order_value=AVERAGE_ORDER_VALUE,
-            )
+    return months_from_orders(order_totals(sales(lines), ["month"]))
+
+
+def months_from_orders(orders: DataFrame) -> DataFrame:
+    """``monthly_performance`` from monthly ``order_totals``; an order may have several rows."""
+    return orders.groupBy("month").agg(
+        *named(
+            revenue=REVENUE,
+            orders=ORDERS,
+            active_customers=CUSTOMERS,
+            units_sold=UNITS_SOLD,
+            average_order_value=AVERAGE_ORDER_VALUE,
         )
     )
 

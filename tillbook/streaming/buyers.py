@@ -40,7 +40,7 @@ class LiveRfmMetrics(StreamJob):
         totals = lines.groupBy("customer_id").agg(*named(day="max(day)", revenue="sum(revenue)"))
         orders = lines.where(HAS_CUSTOMER).select("customer_id", "invoice_id").distinct()
         self._opening = self._pin("opening", union_all([totals, orders]))
-        self._buyers = KeyedTable(spark, f"{root}/buyers", _BUYERS, ["customer_id"])
+        self.table = KeyedTable(spark, f"{root}/buyers", _BUYERS, ["customer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         opening = read_stream(self.spark, self._opening, _OPENING)
@@ -51,11 +51,11 @@ class LiveRfmMetrics(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: int) -> None:
-        self._buyers.merge(batch, load)
+        self.table.merge(batch, load)
 
     def result(self) -> DataFrame:
         """One row per buyer."""
-        buyers = with_recency(self._buyers.read())
+        buyers = with_recency(self.table.read())
         return buyers.select("customer_id", "last_sale_date", *MEASURES.values())
 
 
@@ -80,7 +80,7 @@ class WinbackConversions(StreamJob):
         self._audience = self._pinned("audience", audience)
         last_day = fact_lines(raw).selectExpr("coalesce(unix_date(max(day)), 0) AS last_day")
         (self._last_ledger_day,) = self._pinned("ledger_end", last_day).first()
-        self._comebacks = KeyedTable(spark, f"{root}/comebacks", _COMEBACKS, ["customer_id"])
+        self.table = KeyedTable(spark, f"{root}/comebacks", _COMEBACKS, ["customer_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sold = customer_sales(clean_lines(stream, self.rules))
@@ -91,8 +91,8 @@ class WinbackConversions(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: int) -> None:
-        self._comebacks.merge(stage(batch, self.spark).join(self._audience, "customer_id"), load)
+        self.table.merge(stage(batch, self.spark).join(self._audience, "customer_id"), load)
 
     def result(self) -> DataFrame:
         """One row per audience member who came back."""
-        return self._comebacks.read()
+        return self.table.read()

@@ -40,7 +40,7 @@ class QualityChecks(StreamJob):
         super().__init__(spark, root, rules)
         self._customers = self._pinned("dim_customer", customers.select("customer_id"))
         self._products = self._pinned("dim_product", products.select("product_id"))
-        self._days = KeyedTable(spark, f"{root}/days", _DAILY_CHECKS, ["sent_date"])
+        self.table = KeyedTable(spark, f"{root}/days", _DAILY_CHECKS, ["sent_date"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Each message once, and beside them every delivery as just its day, without an id."""
@@ -64,10 +64,10 @@ class QualityChecks(StreamJob):
                 redelivered_rows="count_if(message_id IS NULL) - count(message_id)",
             )
         )
-        so_far = self._days.read(load - 1).join(traffic, "sent_date", "left_semi")
+        so_far = self.table.read(load - 1).join(traffic, "sent_date", "left_semi")
         days = union_all([so_far, checks, traffic]).groupBy("sent_date")
-        self._days.merge(days.agg(*named(**{count: total(count) for count in _COUNTS})), load)
+        self.table.merge(days.agg(*named(**{count: total(count) for count in _COUNTS})), load)
 
     def result(self) -> DataFrame:
         """One row per day on which anything was sent."""
-        return self._days.read()
+        return self.table.read()

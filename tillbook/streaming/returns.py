@@ -38,7 +38,7 @@ class QuickReturns(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
         self._events = AppendTable(spark, f"{root}/events", _EVENTS, partition_by="period")
-        self._returns = KeyedTable(spark, f"{root}/returns", _QUICK_RETURNS, ["message_id"])
+        self.table = KeyedTable(spark, f"{root}/returns", _QUICK_RETURNS, ["message_id"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         events = derive(
@@ -54,11 +54,11 @@ class QuickReturns(StreamJob):
         self._events.append(added.hint("rebalance", "period"), load)
         nearby = stage(self._events_near(added, load))
         found = quick_returns(nearby.where("is_sale"), nearby.where("affected AND NOT is_sale"))
-        self._returns.merge(found, load)
+        self.table.merge(found, load)
 
     def result(self) -> DataFrame:
         """One row per return with at least one such purchase; ``sold_at`` is the latest."""
-        return self._returns.read()
+        return self.table.read()
 
     def _events_near(self, added: DataFrame, load: int) -> DataFrame:
         """Stored events of the added keys within a week, and whether their week is ``affected``."""

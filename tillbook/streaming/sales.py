@@ -30,7 +30,7 @@ class DailyMarketSales(StreamJob):
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
-        self._days = KeyedTable(spark, f"{root}/days", _DAILY_SALES, _MARKET_DAY)
+        self.table = KeyedTable(spark, f"{root}/days", _DAILY_SALES, _MARKET_DAY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = derive(
@@ -56,11 +56,11 @@ class DailyMarketSales(StreamJob):
         )
 
     def store(self, batch: DataFrame, load: int) -> None:
-        self._days.merge(batch, load)
+        self.table.merge(batch, load)
 
     def result(self) -> DataFrame:
         """One row per day and market with a sale or return."""
-        return self._days.read()
+        return self.table.read()
 
 
 class TrendingProducts(StreamJob):
@@ -81,7 +81,7 @@ class TrendingProducts(StreamJob):
         super().__init__(spark, root, rules)
         self.n = n
         self.days = days
-        self._leaders = KeyedTable(spark, f"{root}/leaders", _LEADERS, ["window_start"])
+        self.table = KeyedTable(spark, f"{root}/leaders", _LEADERS, ["window_start"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sold = merchandise_sales(clean_lines(stream, self.rules), self.rules)
@@ -95,14 +95,14 @@ class TrendingProducts(StreamJob):
     def store(self, batch: DataFrame, load: int) -> None:
         changed = stage(batch, self.spark)
         standing = (
-            self._leaders.read(load - 1)
+            self.table.read(load - 1)
             .join(changed.select("window_start").distinct(), "window_start", "left_semi")
             .join(changed, ["window_start", "product_id"], "left_anti")
         )
         contenders = changed.unionByName(standing.drop("position"))
         order = [F.desc("revenue"), "product_id"]
-        self._leaders.merge(top_per_group(contenders, ["window_start"], order, self.n), load)
+        self.table.merge(top_per_group(contenders, ["window_start"], order, self.n), load)
 
     def result(self) -> DataFrame:
         """The leaders of each window, by ``position``."""
-        return self._leaders.read()
+        return self.table.read()
