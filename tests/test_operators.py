@@ -163,7 +163,7 @@ def test_page_rank_of_a_hub_a_chain_and_an_island(spark):
     hub, chain = [(0, n, 1000) for n in range(1, 40)], [(n, n + 1, 3) for n in range(39, 44)]
     edges = [*hub, *chain, (90, 91, 3)]
     table = spark.createDataFrame(edges, "a int, b int, weight int")
-    assert_is_page_rank(rows_of(page_rank(table)), edges)
+    assert_is_page_rank(rows_of(page_rank(table, links_per_salt=7)), edges)
     with pytest.raises(ConvergenceError):
         page_rank(table, max_steps=1)
 

@@ -1,14 +1,19 @@
 """Connected components and PageRank on an undirected graph given as a DataFrame of edges.
 
 Neighbours are only ever aggregated, never collected, so a hub is no larger a problem than any other
-hot key. Each step is checkpointed, which keeps plans short and limits what a lost executor costs.
+hot key. Each step is written out, which keeps plans short and limits what a lost executor costs.
 """
 
 from pyspark.sql import DataFrame
 
 from tillbook.errors import ConvergenceError
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.storage.scratch import materialize, stage
+from tillbook.operators.joins import join_lookup
+from tillbook.storage.scratch import stage
+
+DAMPING = 0.85
+LINKS_PER_SALT = 1_000_000
+_SENDER = ["neighbour", "salt"]
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -48,30 +53,47 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, max_steps: int = 200
+    edges: DataFrame,
+    tolerance: float = 5e-4,
+    max_steps: int = 200,
+    links_per_salt: int = LINKS_PER_SALT,
 ) -> DataFrame:
     """Each ``node`` with its ``neighbours``, ``strength`` and weighted PageRank ``score``.
 
     ``edges`` has one row of ``a``, ``b`` and a positive ``weight`` per edge. Every score is within
-    the relative ``tolerance`` of the true one.
+    the relative ``tolerance`` of the true one. The links are partitioned once, a hub's under
+    several salts, and stay where they are; a lost partition is rebuilt from their stored copy.
+    """
+    links = both_directions(stage(edges.select("a", "b", "weight")))
+    degrees = named(
+        neighbours="count(*)", strength="sum(weight)", salts=f"ceil(count(*) / {links_per_salt})"
+    )
+    nodes = stage(links.groupBy("node").agg(*degrees))
+    if nodes.isEmpty():
+        return derive(nodes.drop("salts"), score="0D")
+
+    links = join_lookup(links, nodes.selectExpr("node AS neighbour", "salts"), ["neighbour"])
+    links = derive(links, salt="pmod(xxhash64(node), salts)").drop("salts")
+    links = links.repartition(*_SENDER).sortWithinPartitions(*_SENDER).persist()
+    try:
+        return _solve(nodes, links, tolerance, max_steps)
+    finally:
+        links.unpersist()
+
+
+def _solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+    """Find the scores by conjugate gradients.
 
     With D the strengths and W the weights, the scores are proportional to D y, where y solves
-    (D - damping W) y = 1. That matrix is symmetric and positive definite, so conjugate gradients
-    need about ten passes over the edges where power iteration needs fifty. Its inverse has no
-    negative entry, so the largest residual bounds the relative error of every single score.
+    (D - DAMPING W) y = 1. That matrix is symmetric and positive definite, so the method applies,
+    and it needs far fewer passes over the links than power iteration. The inverse has no negative
+    entry, so the largest residual bounds the relative error of every single score.
     """
-    links = stage(both_directions(edges.select("a", "b", "weight")))
-    nodes = materialize(
-        links.groupBy("node").agg(*named(neighbours="count(*)", strength="sum(weight)"))
-    )
     count, mean_strength = nodes.selectExpr("count(*)", "avg(strength)").first()
-    if count == 0:
-        return derive(nodes, score="0D")
-
     # Scores proportional to strength are close to the answer, and their residual is known.
     state = derive(
         nodes,
-        solution=f"{1 / ((1 - damping) * mean_strength)!r}D",
+        solution=f"{1 / ((1 - DAMPING) * mean_strength)!r}D",
         residual=f"1 - strength / {mean_strength!r}D",
         direction="0D",
     )
@@ -81,12 +103,12 @@ def page_rank(
             "sum(residual * residual / strength)", "max(abs(residual))"
         ).first()
         if error <= tolerance:
-            score = f"strength * solution * {(1 - damping) / count!r}D"
+            score = f"strength * solution * {(1 - DAMPING) / count!r}D"
             return state.select("node", "neighbours", "strength", *named(score=score))
 
         turn, previous_norm = norm / previous_norm, norm
         state = derive(state, direction=f"residual / strength + {turn!r}D * direction")
-        state = stage(_with_image(state, links, damping))
+        state = stage(_with_image(state, links))
         step = norm / state.selectExpr("sum(direction * image)").first()[0]
         state = derive(
             state,
@@ -96,13 +118,16 @@ def page_rank(
     raise ConvergenceError(f"PageRank did not reach {tolerance} in {max_steps} steps.")
 
 
-def _with_image(state: DataFrame, links: DataFrame, damping: float) -> DataFrame:
-    """Add ``image``, the product of D - damping W and the search direction."""
-    sent = links.join(state.selectExpr("node AS neighbour", "direction"), "neighbour")
+def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``image``, the product of D - DAMPING W and the search direction."""
+    senders = state.select(
+        "direction", *named(neighbour="node", salt="explode(sequence(0, salts - 1))")
+    )
+    sent = links.join(senders, _SENDER)
     terms = union_all(
         [
             derive(state, image="strength * direction"),
-            sent.select("node", *named(image=f"-{damping!r}D * weight * direction")),
+            sent.select("node", *named(image=f"-{DAMPING}D * weight * direction")),
         ]
     )
     sums = {column: f"sum({column})" for column in terms.columns if column != "node"}

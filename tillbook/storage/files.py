@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -9,7 +10,8 @@ class Location:
     """A file or folder, reached with the session's own file system settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -22,7 +24,11 @@ class Location:
         """The names in this folder, sorted; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(child.getPath().getName() for child in self._files.listStatus(self._path))
+        listing = self._files.listStatus(self._path)
+        # Joined in the JVM, because asking it for thousands of names one by one takes seconds.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(path.rsplit("/", 1)[-1] for path in joined.splitlines())
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
@@ -31,6 +37,9 @@ class Location:
         """Create an empty file; fail if something is there already."""
         self._files.create(self._path, False).close()
 
+    def _java(self, name: str) -> JavaClass:
+        return getattr(self._jvm, name)
+
 
 class TemporaryFolder(Location):
     """A folder of a new, random name that this application creates and later takes away again."""
