@@ -1,7 +1,7 @@
 """Learned models against naive ones on held-out data, and their exact columns against SQL."""
 
 from collections import Counter, defaultdict
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -157,6 +157,20 @@ def test_models_cope_with_identical_buyers_and_no_history(spark):
     assert [row[-1] for row in rows_of(buyers.customer_value_forecast(raw))] == [5.0] * 3
 
 
+def test_without_a_backtest_the_models_look_past_the_end_of_the_data(spark):
+    mondays = [datetime(2024, 1, 1) + timedelta(weeks=week) for week in range(60)]
+    steady = [Line(str(monday), quantity=9, invoice_date=monday) for monday in mondays]
+    raw = cleaned(spark, [*steady, Line("new", "10002", invoice_date=mondays[-1], customer_id=2)])
+
+    weeks = sorted(demand.product_demand_forecast(raw, backtest=False).collect())
+    assert weeks[0].week_start == mondays[-1].date()
+    assert [week.forecast_units for week in weeks] == pytest.approx([9] * 4, rel=0.01)
+    for predict in (buyers.repurchase_propensity, buyers.customer_value_forecast):
+        assert sorted(row[0] for row in rows_of(predict(raw, backtest=False))) == [1, 2]
+    suggested = recommendations.product_recommendations(raw, backtest=False)
+    assert sorted(row[:3] for row in rows_of(suggested)) == [(1, 1, "10002"), (2, 1, "10001")]
+
+
 def test_planted_errors_rank_first_and_a_wholesalers_usual_order_does_not(spark):
     rng = np.random.default_rng(8)
     wholesaler = 0

@@ -1 +1,6 @@
-"""Models learned from the ledger. Predictions are made for a holdout that training never sees."""
+"""Models learned from the ledger. Predictions are made for a holdout that training never sees.
+
+By default the holdout is the latest stretch of the data, so that each prediction stands beside what
+really happened. With ``backtest=False`` a job learns from everything and predicts the stretch after
+the data instead; its columns of actual outcomes then have nothing to show yet.
+"""

@@ -35,13 +35,13 @@ _FEATURES = (
 )
 
 
-def buyer_snapshots(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+def buyer_snapshots(lines: DataFrame, days: int, backtest: bool) -> DataFrame:
     """One row per buyer and cut-off, with ``features`` from before it and outcomes from after.
 
     ``periods_back`` is 0 for the holdout itself and positive for the rows to train on.
     """
     purchases = (
-        with_holdout_day(customer_sales(lines), lines, days)
+        with_holdout_day(customer_sales(lines), lines, days if backtest else 0)
         .groupBy("customer_id", "holdout_day")
         .agg(*named(revenue="sum(revenue)"))
         .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
@@ -68,22 +68,26 @@ def buyer_snapshots(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
     return stage(derive(snapshots, features=f"array({logs})"))
 
 
-def repurchase_propensity(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+def repurchase_propensity(
+    lines: DataFrame, days: int = HOLDOUT_DAYS, backtest: bool = True
+) -> DataFrame:
     """Each earlier buyer's ``probability`` of buying in the holdout, and whether they did."""
-    scored = _with_probability(buyer_snapshots(lines, days)).where(f"NOT {_IS_TRAINING}")
+    scored = _with_probability(buyer_snapshots(lines, days, backtest)).where(f"NOT {_IS_TRAINING}")
     return scored.selectExpr(
         "customer_id", "recency_days", "repurchased", "round(probability, 6) AS probability"
     )
 
 
-def customer_value_forecast(lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+def customer_value_forecast(
+    lines: DataFrame, days: int = HOLDOUT_DAYS, backtest: bool = True
+) -> DataFrame:
     """Each earlier buyer's ``predicted_revenue`` in the holdout, beside prior and actual revenue.
 
     Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of
     buying, times the typical spend of such a buyer who does. A typical spend is below the mean one,
     so the product is scaled to match total revenue in the training periods.
     """
-    snapshots = buyer_snapshots(lines, days)
+    snapshots = buyer_snapshots(lines, days, backtest)
     scored = derive(_with_probability(snapshots), typical=_typical_spend(snapshots))
     credible = f"least(actual_revenue, {FREAK_ORDER_FACTOR} * typical)"
     scale = f"coalesce(try_divide(nullif(sum({credible}), 0), sum(probability * typical)), 1)"

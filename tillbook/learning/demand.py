@@ -23,14 +23,15 @@ BACKTESTS = 3
 
 
 def product_demand_forecast(
-    lines: DataFrame, weeks: int = 4, rules: TradingRules = DEFAULT_RULES
+    lines: DataFrame, weeks: int = 4, backtest: bool = True, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Forecast and actual units per product for the full ``weeks`` before that of the last sale.
 
     ``last_week_units`` is the naive forecast to beat. Nothing from those weeks or later is used.
+    Without ``backtest`` the weeks start with that of the last sale, which may not be over yet.
     """
     (last_monday,) = sales(lines).selectExpr("unix_date(trunc(max(day), 'week'))").first()
-    first_monday = (last_monday or 0) - 7 * weeks
+    first_monday = (last_monday or 0) - (7 * weeks if backtest else 0)
     weekly = (
         merchandise_sales(lines, rules)
         .groupBy("product_id", *named(week=f"floor((unix_date(day) - ({first_monday})) / 7)"))

@@ -8,7 +8,7 @@ from tillbook.model.lines import fact_lines
 HOLDOUT_DAYS = 90
 
 
-def with_holdout_day(rows: DataFrame, lines: DataFrame, days: int = HOLDOUT_DAYS) -> DataFrame:
+def with_holdout_day(rows: DataFrame, lines: DataFrame, days: int) -> DataFrame:
     """Add ``holdout_day`` to rows with a ``day``: 0 on the holdout's first day, negative before.
 
     The holdout is the last ``days`` calendar days up to the latest fact line of any kind.

@@ -28,10 +28,11 @@ _PAGE_SIZE = 10_000
 
 
 def product_recommendations(
-    lines: DataFrame, n: int = 10, days: int = HOLDOUT_DAYS, rules: TradingRules = DEFAULT_RULES
+    lines: DataFrame, n: int = 10, backtest: bool = True, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """``n`` new products per earlier buyer, and whether each was ``bought_later``."""
-    sold = with_holdout_day(merchandise_sales(lines, rules).where(HAS_CUSTOMER), lines, days)
+    sold = merchandise_sales(lines, rules).where(HAS_CUSTOMER)
+    sold = with_holdout_day(sold, lines, HOLDOUT_DAYS if backtest else 0)
     purchases = stage(
         sold.groupBy("customer_id", "product_id").agg(*named(owned="min(holdout_day) < 0"))
     )
