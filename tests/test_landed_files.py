@@ -90,7 +90,21 @@ def test_long_fields_and_stray_quotes_and_returns(spark):
     quoted = '"' + long_text.replace('"', '""') + '"'
     texts = {quoted: long_text, '9" pot': '9" pot', "a\rb": "a\rb"}
     body = "\n".join([HEADER, *(RECORD.replace("Mug", text) for text in texts)])
-    assert [row.description for row in parse(spark, "csv", body).collect()] == list(texts.values())
+    parsed = parse(spark, "csv", body).orderBy("record_no")
+    assert [row.description for row in parsed.collect()] == list(texts.values())
+
+
+@pytest.mark.parametrize(
+    ("file_format", "header", "record"),
+    [("csv", HEADER, RECORD), ("jsonl", "", '{"InvoiceNo": 1, "StockCode": 10001}')],
+    ids=["csv", "jsonl"],
+)
+def test_a_large_file_is_typed_by_many_tasks(spark, file_format, header, record):
+    parsed = parse(spark, file_format, "\n".join([header, *[record] * 40_000]))
+    tasks = landed.accepted_lines(parsed).selectExpr("spark_partition_id() AS task")
+    sizes = [size for _, size in rows_of(tasks.groupBy("task").count())]
+    assert sum(sizes) == 40_000
+    assert max(sizes) < 15_000
 
 
 def test_json_numbers_keep_their_spelling(spark):

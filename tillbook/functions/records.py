@@ -10,7 +10,8 @@ from collections.abc import Sequence
 from tillbook.functions.expressions import literal
 
 _CSV_FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
-_CSV_RECORD = rf"(?:\A\x{{FEFF}})?+({_CSV_FIELD}(?:,{_CSV_FIELD})*+)(?:\r?\n|\z)"
+_BEFORE_RECORD = r"(?:\A\x{FEFF})?+(?:\r?\n)*+"
+_CSV_RECORD = f"{_BEFORE_RECORD}({_CSV_FIELD}(?:,{_CSV_FIELD})*+)"
 _QUOTED = r'(?s)^"(.*)"\z'
 
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
@@ -24,6 +25,11 @@ def csv_records(body: str) -> str:
     return f"array_remove(regexp_extract_all({body}, {literal(_CSV_RECORD)}, 1), '')"
 
 
+def first_csv_record(body: str) -> str:
+    """The first of ``csv_records``, without reading the rest; null if there is none."""
+    return f"nullif(regexp_extract({body}, {literal(_CSV_RECORD)}, 1), '')"
+
+
 def csv_fields(record: str) -> str:
     """The array of a record's fields, with double quotes undone."""
     fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_CSV_FIELD}),')}, 1)"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import derive, named
+from tillbook.session import broadcast_limit, shuffle_partitions
 from tillbook.storage.scratch import stage_with_size
 
 # A key is hot if it holds one in this many rows, so there are never more hot keys than that.
@@ -22,13 +23,12 @@ def join_lookup(
     dealt out over all partitions and only those keys' lookup rows copied. Finding them costs one
     more pass over the key columns of ``rows``.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
     lookup, size = stage_with_size(lookup)
-    if size <= settings.autoBroadcastJoinThreshold():
+    if size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
     is_hot = _is_hot_key(rows, keys)
-    salts = settings.numShufflePartitions()
+    salts = shuffle_partitions(rows.sparkSession)
     dealt = derive(rows, _salt=f"if({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")

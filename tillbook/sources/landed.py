@@ -1,23 +1,29 @@
 """Turning a table of landed CSV and JSON-lines files into typed lines and a quarantine.
 
-Files are parsed where they are scanned, without a shuffle. Every record becomes one row of
-``PARSED``, with an ``outcome``; stored tables are partitioned by it, so one pass over the files
-fills both the table of accepted lines and the quarantine.
+Files are parsed where they are scanned; only the records of large ones are shuffled. Every record
+becomes one row of ``PARSED``, with an ``outcome``. Stored tables are partitioned by it, so a single
+parse fills both the table of accepted lines and the quarantine.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.functions.records import csv_fields, csv_records, json_object
+from tillbook.functions.records import csv_fields, csv_records, first_csv_record, json_object
 from tillbook.functions.text import stable_name, stable_name_of, strip
 from tillbook.model.cleaning import coerce_types
 from tillbook.schemas import LINE_COLUMNS, TYPED_LINE, column_names
+from tillbook.session import shuffle_partitions
 from tillbook.storage.versions import Versions
 
 ACCEPTED = "accepted"
 REJECTED_RECORD = "rejected_record"
 REJECTED_FILE = "rejected_file"
 
+LARGE_FILE_BYTES = 2**20
+
 _EXTRAS = "array<struct<name:string,value:string>>"
 PARSED = (
     f"file_id bigint, record_no int, {TYPED_LINE}, extra_columns {_EXTRAS}, "
@@ -36,12 +42,17 @@ JSON_KEYS = (
     "Country",
 )
 
+_IS_CSV = "file_format = 'csv'"
+_IS_JSON = "file_format = 'jsonl'"
 _REQUIRED = f"array({', '.join(map(repr, LINE_COLUMNS))})"
 
 
 def header_mappings(files: DataFrame) -> DataFrame:
     """One row per header field of each CSV file, with the stable name that it maps to."""
-    fields = _csv_files(files).selectExpr("file_id", "posexplode(header) AS (place, source_name)")
+    headers = derive(files.where(_IS_CSV), header=first_csv_record("body"))
+    fields = headers.selectExpr(
+        "file_id", f"posexplode({csv_fields('header')}) AS (place, source_name)"
+    )
     mapped = fields.select(
         "file_id",
         *named(position="place + 1"),
@@ -58,23 +69,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
     if it has more or fewer fields than the header. An empty field is null. Values of other columns
     are kept in ``extra_columns``.
     """
-    not_once = f"filter({_REQUIRED}, wanted -> size(filter(names, name -> name = wanted)) != 1)"
-    checked = derive(
-        derive(_csv_files(files), names=f"transform(header, field -> {stable_name_of('field')})"),
-        file_reason=f"""CASE
-            WHEN names IS NULL THEN 'no header'
-            WHEN size({not_once}) > 0
-            THEN concat('missing or repeated columns: ', array_join({not_once}, ', '))
-        END""",
-        extra_places=f"""array_compact(
-            transform(names, (name, place) -> if(array_contains({_REQUIRED}, name), NULL, place))
-        )""",
-    )
-    # A rejected file goes on as a single row that holds its header.
-    kept = "if(file_reason IS NULL, slice(records, 2, size(records)), array(get(records, 0)))"
-    records = checked.selectExpr(
-        "file_id", "names", "extra_places", "file_reason", f"posexplode({kept}) AS (place, text)"
-    )
+    records = _spread_records(files.where(_IS_CSV), _csv_records)
     judged = derive(
         derive(records, fields=csv_fields("text")),
         reason="""coalesce(file_reason, if(
@@ -96,11 +91,7 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 
 def parse_json_files(files: DataFrame) -> DataFrame:
     """Parse the ``jsonl`` files. A line that isn't exactly one JSON object is rejected alone."""
-    lines = (
-        files.where("file_format = 'jsonl'")
-        .selectExpr("file_id", r"posexplode(split(body, '\n')) AS (place, text)")
-        .where(f"{strip('text')} != ''")
-    )
+    lines = _spread_records(files.where(_IS_JSON), _json_lines)
     cells = derive(
         derive(lines, fields=json_object("text", JSON_KEYS)),
         **{stable_name(key): f"fields.{key}" for key in JSON_KEYS},
@@ -117,7 +108,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def unsupported_files(files: DataFrame) -> DataFrame:
     """A rejection for each file that ``parse_files`` ignores."""
-    return files.where("file_format NOT IN ('csv', 'jsonl')").select(
+    return files.where(f"NOT ({_IS_CSV} OR {_IS_JSON})").select(
         "file_id",
         *named(reason="concat('unsupported format ', file_format)", outcome=f"'{REJECTED_FILE}'"),
     )
@@ -142,9 +133,44 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return rejected.select("file_id", "record_no", "outcome", "reason", "rejected_text")
 
 
-def _csv_files(files: DataFrame) -> DataFrame:
-    cut = files.where("file_format = 'csv'").select("file_id", *named(records=csv_records("body")))
-    return derive(cut, header=csv_fields("get(records, 0)"))
+def _spread_records(files: DataFrame, cut: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Cut files into records, and deal those of large files out so that no one task types them."""
+    is_large = f"octet_length(body) > {LARGE_FILE_BYTES}"
+    # A fixed count, because coalescing goes by bytes and typing costs far more than they suggest.
+    tasks = shuffle_partitions(files.sparkSession)
+    dealt = cut(files.where(is_large)).repartition(tasks, "file_id", F.expr("place div 1000"))
+    return cut(files.where(f"NOT {is_large}")).unionByName(dealt)
+
+
+def _csv_records(files: DataFrame) -> DataFrame:
+    """Each record's ``text``, with what its file's header says about it."""
+    header = csv_fields("get(records, 0)")
+    named_files = derive(
+        files.select("file_id", *named(records=csv_records("body"))),
+        names=f"transform({header}, name -> {stable_name_of('name')})",
+    )
+    not_once = f"filter({_REQUIRED}, wanted -> size(filter(names, name -> name = wanted)) != 1)"
+    checked = derive(
+        named_files,
+        file_reason=f"""CASE
+            WHEN names IS NULL THEN 'no header'
+            WHEN size({not_once}) > 0
+            THEN concat('missing or repeated columns: ', array_join({not_once}, ', '))
+        END""",
+        extra_places=f"""array_compact(
+            transform(names, (name, place) -> if(array_contains({_REQUIRED}, name), NULL, place))
+        )""",
+    )
+    # A rejected file goes on as a single row that holds its header.
+    kept = "if(file_reason IS NULL, slice(records, 2, size(records)), array(get(records, 0)))"
+    return checked.selectExpr(
+        "file_id", "names", "extra_places", "file_reason", f"posexplode({kept}) AS (place, text)"
+    )
+
+
+def _json_lines(files: DataFrame) -> DataFrame:
+    lines = files.selectExpr("file_id", r"posexplode(split(body, '\n')) AS (place, text)")
+    return lines.where(f"{strip('text')} != ''")
 
 
 def _as_parsed(cells: DataFrame, whole_file: str) -> DataFrame:
