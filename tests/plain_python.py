@@ -5,6 +5,7 @@ import io
 import json
 import math
 import re
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
 from typing import NamedTuple
@@ -81,9 +82,9 @@ def _finite(text: str | None) -> float | None:
 
 
 def _moment(text: str) -> datetime | None:
-    try:
+    with suppress(ValueError):
         if re.fullmatch(r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):\d\d(:\d\d)?)?", text, re.ASCII):
             return datetime.fromisoformat(text)
-        return datetime.strptime(text, "%m/%d/%Y %H:%M")
-    except ValueError:
-        return None
+        if re.fullmatch(r"\d\d?/\d\d?/\d{4} \d\d?:\d\d", text, re.ASCII):
+            return datetime.strptime(text, "%m/%d/%Y %H:%M")
+    return None

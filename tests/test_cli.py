@@ -73,14 +73,39 @@ def test_sql_over_a_build(run, root):
     assert run("sql", root, question) == [("France",)]
 
 
+@pytest.mark.parametrize(
+    ("command", "rows"), [("findings", 21), ("report", 112), ("dashboard", 26), ("replaced", 0)]
+)
+def test_reading_commands(run, root, command, rows):
+    assert len(run(command, root)) == rows
+
+
+def test_a_build_from_a_landing_folder(run, folder, tmp_path):
+    (report,) = run("build-landed", tmp_path, folder)
+    assert (report.source_rows, report.revenue, report.rejected_files) == (4, 20.0, 0)
+
+
+def test_revisions(run, awkward_dir, tmp_path):
+    inputs = (f"{awkward_dir}/invoice_{name}.parquet" for name in ("lines", "revisions"))
+    assert any(row.revision_id is not None for row in run("revise", tmp_path, *inputs))
+
+
 def test_a_refresh_starts_from_the_build(run, root, messages):
     (month,) = run("refresh", root, "monthly_performance", messages)
     assert (month.revenue, month.previous_revenue) == (20.0, 10.0)
 
 
-def test_a_stream_starts_from_the_build(run, root, messages):
-    (buyer,) = run("stream", root, "rfm_metrics", messages)
-    assert (buyer.frequency, buyer.monetary_value) == (2, 20.0)
+@pytest.mark.parametrize(
+    ("job", "column", "values"),
+    [
+        ("rfm_metrics", "monetary_value", [20.0]),
+        ("fact_load", "country_key", [2]),
+        ("quality_checks", "redelivered_rows", [1]),
+        ("winback_conversions", "revenue", []),
+    ],
+)
+def test_a_stream_starts_from_the_build(run, root, messages, job, column, values):
+    assert [row[column] for row in run("stream", root, job, messages)] == values
 
 
 def test_a_query_by_name(run, small_dir):

@@ -117,7 +117,7 @@ def test_only_one_complete_json_object_is_accepted(spark):
     good = ["{}", ' {"invoiceno": 1}\r', '{"Country": "a", "Country": "b"}']
     bad = ["null", "7", '"text"', "[]", "[{}]", "{},{}", "{} x", "{}]", "{},", "{1: 2}", "{'a': 1}"]
     bad += ['{"a": 01}', '{"a": 1.}', '{"a": NaN}', '{"a": 1,}']
-    bad += ['{"InvoiceNo": 1, "a": [1', '{"a":']
+    bad += ['{"InvoiceNo": 1, "a": [1', '{"a":', '{"Country": "a\t}']
     bad += ['{"InvoiceNo": 1, "Till": {"lane": 3}', '{"Country": "a\tb"}', '{"InvoiceNo": 1}}']
     parsed = parse(spark, "jsonl", "\n".join(good + bad))
     assert sorted(row.rejected_text for row in landed.quarantine(parsed).collect()) == sorted(bad)

@@ -44,6 +44,12 @@ def test_a_rebuild_replaces_every_table_and_export(spark, root):
     assert rows_of(exported) == [("10001", None, 1, 10.0, 1, 1)]
 
 
+def test_the_first_build_is_listed_as_replaced(spark, root):
+    folders = map(Path, warehouse.replaced_folders(spark, root))
+    listed = [(folder.parent.name, int(folder.name.split("-")[0])) for folder in folders]
+    assert listed == [("tables", 0), ("exports", 0), ("metrics", 0)]
+
+
 def test_stored_tables_have_their_declared_types(spark, root):
     for folder in current_files(spark, f"{root}/tables", "*"):
         assert dict(spark.read.parquet(str(folder)).dtypes) == column_types(TABLES[folder.name])
@@ -75,6 +81,8 @@ def test_sql_binds_names_for_one_query_and_cannot_write(spark, root):
     stored = warehouse.Warehouse(spark, root)
     answer = stored.sql("WITH c AS (SELECT * FROM DIM_COUNTRY) SELECT '{x}', count(*) FROM c;")
     assert rows_of(answer) == [("{x}", 1)]
+    checks = stored.sql("SELECT check_name FROM data_quality ORDER BY 1 DESC -- by name")
+    assert [name for (name,) in checks.collect()] == sorted(CHECKS, reverse=True)
     assert not spark.catalog.tableExists("dim_country")
     with pytest.raises(ParseException):
         stored.sql("INSERT INTO dim_country VALUES (2, 'France', 'International')")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tillbook.functions.dates import days_apart, each_month, months_apart, year_month
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import money, money_per, ratio, total
-from tillbook.marts.rfm import buyer_lines
+from tillbook.marts.rfm import buyer_lines, with_recency
 from tillbook.model.lines import HAS_CUSTOMER, customer_sales, sales_and_returns
 from tillbook.storage.scratch import materialize
 
@@ -155,3 +155,28 @@ def second_purchase_curve(lines: DataFrame) -> DataFrame:
         "repurchased",
         *named(share_repurchased=f"if(repurchased = still_waiting, 1D, 1 - {survived})"),
     )
+
+
+def overdue_buyers(lines: DataFrame, min_purchase_days: int = 4, factor: int = 2) -> DataFrame:
+    """Regular buyers who have been silent for more than ``factor`` times their own median gap.
+
+    Quintiles compare a buyer with everybody else, so a weekly buyer who has missed a month still
+    looks recent to them. This compares each buyer with their own habit.
+    """
+    previous = "lag(day) OVER (PARTITION BY customer_id ORDER BY day)"
+    days = buyer_lines(lines).groupBy("customer_id", "day").agg(*named(revenue="sum(revenue)"))
+    buyers = materialize(
+        derive(days, gap=days_apart(previous, "day"))
+        .groupBy("customer_id")
+        .agg(
+            *named(
+                monetary_value=money("sum(revenue)"),
+                purchase_days="count(*)",
+                median_gap_days="median(gap)",
+                last_sale_date="max(day)",
+            )
+        )
+    )
+    return with_recency(buyers).where(
+        f"purchase_days >= {min_purchase_days} AND recency_days > {factor} * median_gap_days"
+    )

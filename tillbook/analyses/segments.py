@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import days_apart, each_month
 from tillbook.functions.expressions import derive, named
-from tillbook.functions.money import exact, money
+from tillbook.functions.money import exact, money, ratio
 from tillbook.marts.rfm import AT_RISK, MEASURES, buyer_lines, rfm_scores, rfm_segments
 from tillbook.model.lines import HAS_CUSTOMER
+from tillbook.operators.ranking import with_tile
 from tillbook.storage.scratch import materialize
 
 _SIZE_AND_VALUE = {"customers": "count(*)", "revenue": money(f"sum({exact('monetary_value')})")}
@@ -33,6 +34,24 @@ def customer_value_points(rfm: DataFrame) -> DataFrame:
     return rfm.select("customer_id", *MEASURES.values(), "segment")
 
 
+def customer_concentration(metrics: DataFrame, tiles: int = 10) -> DataFrame:
+    """How much of known buyers' revenue each equal ``tile`` of them brings, the best first."""
+    ranked = with_tile(metrics, tiles, [F.desc("monetary_value"), "customer_id"])
+    totals = ranked.groupBy("tile").agg(
+        *named(
+            customers="count(*)",
+            smallest_value="min(monetary_value)",
+            revenue=f"sum({exact('monetary_value')})",
+        )
+    )
+    return derive(
+        derive(totals, overall="sum(revenue) OVER ()", so_far="sum(revenue) OVER (ORDER BY tile)"),
+        revenue=money("revenue"),
+        revenue_share=ratio("revenue", "overall"),
+        cumulative_share=ratio("so_far", "overall"),
+    ).drop("overall", "so_far")
+
+
 def at_risk(rfm: DataFrame) -> DataFrame:
     """The buyers who used to order often and haven't lately."""
     return rfm.where(f"segment = '{AT_RISK}'")

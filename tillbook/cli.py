@@ -55,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.show, truncate=60)
+        result.show(args.show, truncate=200)
     return 0
 
 
@@ -81,8 +81,9 @@ def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the executive report's data as JSON under ROOT/report."""
-    reports.write_report_bundle(spark, warehouse.exports_path(args.root), f"{args.root}/report")
-    return reports.read_report_bundle(spark, f"{args.root}/report")
+    path = warehouse.report_path(args.root)
+    reports.write_report_bundle(spark, warehouse.exports_path(args.root), path)
+    return reports.read_report_bundle(spark, path)
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -95,6 +96,12 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.Warehouse(spark, args.root).sql(args.query)
 
 
+def _replaced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the folders of earlier builds, for a clean-up job to expire."""
+    folders = warehouse.replaced_folders(spark, args.root)
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a load of feed messages to a table under ROOT/current, which starts from the build."""
     refresh = _REFRESHES[args.table](spark, f"{args.root}/current/{args.table}", args.rules)
@@ -170,6 +177,7 @@ def _parser() -> argparse.ArgumentParser:
     landed.add_argument("--table", action="store_true", help="SOURCE is a Parquet table of files")
     command("findings", _findings)
     command("report", _report)
+    command("replaced", _replaced)
     command("dashboard", _dashboard).add_argument("--horizon", type=int, default=6)
     command("sql", _sql).add_argument("query")
     refresh = command("refresh", _refresh)

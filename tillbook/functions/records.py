@@ -17,7 +17,11 @@ _QUOTED = r'(?s)^"(.*)"\z'
 _JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _UP_TO_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_JSON_STRING})*+)({_JSON_NUMBER})(?=\s*+[,}}\]])'
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_DAMAGED = "_damaged"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
+    f"'columnNameOfCorruptRecord', '{_DAMAGED}')"
+)
 
 
 def csv_records(body: str) -> str:
@@ -41,14 +45,21 @@ def csv_fields(record: str) -> str:
     )"""
 
 
-def json_object(line: str, keys: Sequence[str]) -> str:
-    """A struct with the text of each key; null unless the line is exactly one JSON object.
+def json_fields(line: str, keys: Sequence[str]) -> str:
+    """A struct with the text of each key, to be trusted only if ``is_json_object`` holds.
 
-    ``from_json`` alone would respell numbers (the code 1.50 as 1.5) and overlook anything after the
-    first value. Numbers are therefore put in quotes first, and the line is read as the first of two
-    array elements, which only works out if it is complete and nothing follows it.
+    Numbers are put in quotes first, or Spark would respell them: the code 1.50 as 1.5.
     """
     quoted = f"""regexp_replace({line}, {literal(_UP_TO_NEXT_NUMBER)}, '$1"$2"')"""
-    schema = literal(f"array<struct<{', '.join(f'`{key}`: string' for key in keys)}>>")
-    parsed = f"from_json(concat('[', {quoted}, ',null]'), {schema}, {_STRICT_JSON})"
-    return f"transform(array({parsed}), pair -> if(size(pair) = 2, pair[0], NULL))[0]"
+    schema = literal(", ".join(f"`{key}` string" for key in [*keys, _DAMAGED]))
+    return f"from_json({quoted}, {schema}, {_STRICT_JSON})"
+
+
+def is_json_object(line: str, fields: str) -> str:
+    """Whether a line with these ``json_fields`` is exactly one complete JSON object.
+
+    Spark overlooks anything after a line's first value. Only a line that has nothing there makes
+    the first of two elements in an array.
+    """
+    is_alone = f"json_array_length(concat('[', {line}, ',null]')) <=> 2"
+    return f"({fields}.{_DAMAGED} IS NULL AND {is_alone})"

@@ -94,6 +94,18 @@ def metrics_path(root: str) -> str:
     return f"{root}/metrics"
 
 
+def report_path(root: str) -> str:
+    """Where the report bundle of a build goes."""
+    return f"{root}/report"
+
+
+def replaced_folders(spark: SparkSession, root: str) -> list[str]:
+    """The folders of earlier builds, which may be expired once no query is still reading them."""
+    outputs = [f"{root}/landed", f"{root}/tables"]
+    outputs += [exports_path(root), metrics_path(root), report_path(root)]
+    return [version.folder for path in outputs for version in Versions(spark, path).replaced()]
+
+
 def build_warehouse(source: DataFrame, root: str, rules: TradingRules = DEFAULT_RULES) -> Warehouse:
     """Rebuild the thirteen tables, the CSV exports and the metrics document from source lines.
 

@@ -121,3 +121,22 @@ steps AS (
 )
 SELECT *, 1 - product(1 - repurchased / still_waiting) OVER (ORDER BY days) AS share_repurchased
 FROM steps"""
+
+
+def overdue_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regular buyers who have been silent for more than twice their usual gap."""
+    return retention.overdue_buyers(cleaned(spark, data_dir))
+
+
+OVERDUE_BUYERS_SQL = f"""{WITH_LINES},
+buyers AS (
+    SELECT customer_id, {pence("sum(amount)")} AS monetary_value,
+        list_sort(list(DISTINCT day)) AS bought,
+        (SELECT max(day) + 1 FROM fact) - max(day) AS recency_days
+    FROM sales WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT customer_id, monetary_value, len(bought) AS purchase_days,
+    list_median([(bought[n + 1] - bought[n])::DOUBLE FOR n IN range(1, len(bought))])
+        AS median_gap_days,
+    bought[-1] AS last_sale_date, recency_days
+FROM buyers WHERE purchase_days >= 4 AND recency_days > 2 * median_gap_days"""

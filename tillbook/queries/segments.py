@@ -6,8 +6,8 @@ from tillbook.analyses import campaigns, segments
 from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import fact_lines
 from tillbook.queries.inputs import cleaned, derived, read_table
-from tillbook.queries.marts import RFM_SEGMENTS_SQL, SEGMENT
-from tillbook.queries.vocabulary import WITH_LINES
+from tillbook.queries.marts import RFM_METRICS_SQL, RFM_SEGMENTS_SQL, SEGMENT, rfm_metrics
+from tillbook.queries.vocabulary import WITH_LINES, quotient
 from tillbook.storage.scratch import scratch_folder
 
 _SIZE_AND_VALUE = "count(*) AS customers, sum(monetary_value::DECIMAL(30,2))::DOUBLE AS revenue"
@@ -42,6 +42,25 @@ CUSTOMER_VALUE_POINTS_SQL = f"""
 SELECT * EXCLUDE (r_score, f_score, m_score, rfm_score) FROM ({RFM_SEGMENTS_SQL})"""
 
 
+def customer_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tenth of the buyers with its share of revenue, to show reliance on a few accounts."""
+    return segments.customer_concentration(rfm_metrics(spark, data_dir))
+
+
+CUSTOMER_CONCENTRATION_SQL = f"""
+SELECT tile, count(*) AS customers, min(monetary_value) AS smallest_value,
+    sum(worth)::DOUBLE AS revenue,
+    {quotient("sum(worth)", "sum(sum(worth)) OVER ()")} AS revenue_share,
+    {quotient("sum(sum(worth)) OVER (ORDER BY tile)", "sum(sum(worth)) OVER ()")}
+        AS cumulative_share
+FROM (
+    SELECT *, monetary_value::DECIMAL(30,2) AS worth,
+        ntile(10) OVER (ORDER BY monetary_value DESC, customer_id) AS tile
+    FROM ({RFM_METRICS_SQL})
+)
+GROUP BY tile"""
+
+
 def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 most valuable buyers who are at risk."""
     return segments.at_risk_customers(derived(spark, data_dir, "rfm_segments"))

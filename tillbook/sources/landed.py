@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.functions.records import csv_fields, csv_records, first_csv_record, json_object
+from tillbook.functions.records import (
+    csv_fields,
+    csv_records,
+    first_csv_record,
+    is_json_object,
+    json_fields,
+)
 from tillbook.functions.text import stable_name, stable_name_of, strip
 from tillbook.model.cleaning import coerce_types
 from tillbook.schemas import LINE_COLUMNS, TYPED_LINE, column_names
@@ -92,11 +98,14 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
 def parse_json_files(files: DataFrame) -> DataFrame:
     """Parse the ``jsonl`` files. A line that isn't exactly one JSON object is rejected alone."""
     lines = _spread_records(files.where(_IS_JSON), _json_lines)
+    judged = derive(
+        derive(lines, fields=json_fields("text", JSON_KEYS)),
+        reason=f"if({is_json_object('text', 'fields')}, NULL, 'not one JSON object')",
+    )
     cells = derive(
-        derive(lines, fields=json_object("text", JSON_KEYS)),
-        **{stable_name(key): f"fields.{key}" for key in JSON_KEYS},
+        judged,
+        **{stable_name(key): f"if(reason IS NULL, fields.{key}, NULL)" for key in JSON_KEYS},
         extra_columns=f"CAST(NULL AS {_EXTRAS})",
-        reason="if(fields IS NULL, 'not one JSON object', NULL)",
     )
     return _as_parsed(cells, whole_file="false")
 

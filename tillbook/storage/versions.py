@@ -46,8 +46,12 @@ class Versions:
     def live(self, up_to: int | None = None) -> list[Version]:
         """The versions that make up the output: the last full one and the parts after it."""
         versions = self.published(up_to)
-        start = max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        return versions[_last_full(versions) :]
+
+    def replaced(self) -> list[Version]:
+        """The versions that a later full one has replaced, and that no new reader will open."""
+        versions = self.published()
+        return versions[: _last_full(versions)]
 
     def next_number(self) -> int:
         """The number after the last published one; 0 if there is none."""
@@ -71,3 +75,7 @@ class Versions:
 
     def _markers(self) -> list[str]:
         return Location(self.spark, f"{self.path}/_published").children()
+
+
+def _last_full(versions: list[Version]) -> int:
+    return max((at for at, version in enumerate(versions) if version.kind == FULL), default=0)
