@@ -73,6 +73,7 @@ AWKWARD_TEXTS = [
     "two\r\nlines",
     "lone\rreturn",
     "#1 seller",
+    'nul\0"quote\0',
     "\N{IDEOGRAPHIC SPACE}écru \N{PACKAGE}\n",
     "\N{ZERO WIDTH SPACE}not padded",
     "\N{FULLWIDTH LATIN CAPITAL LETTER Z}",

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import named
 
-# RFC 4180 quoting. By default Spark escapes with a backslash and ends records at any line break.
-CSV_DIALECT = {"header": True, "escape": '"', "multiLine": True}
+# RFC 4180 quoting. By default Spark takes backslashes and NUL characters near a quote for escapes,
+# and ends a record at any line break.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
 _READER_OPTIONS = {
     "parquet": {},
