@@ -15,6 +15,17 @@ def exact(value: str) -> str:
     return f"try_cast({value} AS {AMOUNT})"
 
 
+def exact_line_value(value: str) -> str:
+    """``exact`` for a double on every line, where it matters that Spark's cast goes through text.
+
+    An ordinary value lies next to a whole number of millionths, which gives the same result sooner.
+    """
+    millionths = f"rint({value} * 1e6)"
+    is_ordinary = f"abs({value}) < 1e7 AND abs({value} * 1e6 - {millionths}) < 0.25"
+    quick = f"CAST(CAST({millionths} AS BIGINT) * 0.000001BD AS {AMOUNT})"
+    return f"if({is_ordinary}, {quick}, {exact(value)})"
+
+
 def exact_units(quantity: str) -> str:
     """A possibly fractional quantity that can be summed without error."""
     return f"try_cast({quantity} AS {UNITS})"
