@@ -5,6 +5,9 @@ from collections import Counter
 import pytest
 
 from tests.comparing import assert_matches_sql, connect, rows_of
+from tests.samples import Line, frame
+from tillbook.analyses.estimates import approx_best_sellers
+from tillbook.model.cleaning import clean_lines
 from tillbook.queries import estimates
 from tillbook.queries.marts import RFM_SEGMENTS_SQL
 from tillbook.queries.vocabulary import WITH_LINES
@@ -63,3 +66,13 @@ def test_best_sellers(spark, data_dir):
 def test_rfm_scores_are_exact_while_the_sketch_holds_every_buyer(spark, medium_dir):
     exact = f"SELECT * EXCLUDE (rfm_score) FROM ({RFM_SEGMENTS_SQL})"
     assert_matches_sql(estimates.approx_rfm_scores(spark, medium_dir), exact, medium_dir)
+
+
+def test_best_sellers_among_far_more_products_than_the_sketch_holds(spark):
+    code = "CASE WHEN id % 200 = 0 THEN 1 WHEN id % 500 = 1 THEN 2 ELSE 10 + id END"
+    numbered = spark.range(0, 400_000, 1, 8).selectExpr(f"string({code}) AS stock_code")
+    rest = frame(spark, [Line()]).drop("stock_code").selectExpr("struct(*)").scalar()
+    lines = clean_lines(numbered.withColumn("rest", rest).select("stock_code", "rest.*"))
+    (row,) = approx_best_sellers(lines).collect()
+    assert (row.product_id, row.month_lines) == ("1", 400_000)
+    assert row.approx_lines == pytest.approx(2000, abs=500)

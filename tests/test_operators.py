@@ -101,7 +101,8 @@ def test_totals_as_of_equal_a_scan_of_all_events(unusual_spark):
 def test_a_salted_lookup_equals_a_plain_join(unusual_spark, how):
     key = "CASE id % 4 WHEN 0 THEN 6 WHEN 1 THEN NULL WHEN 2 THEN 7 ELSE id END AS key"
     rows = unusual_spark.range(0, 4000, 1, 6).selectExpr(key, "id")
-    lookup = unusual_spark.range(0, 4000, 3).selectExpr("id AS key", "explode(array(1, 2)) AS copy")
+    narrower_keys = unusual_spark.range(0, 4000, 3).selectExpr("int(id) AS key")
+    lookup = narrower_keys.selectExpr("key", "explode(array(1, 2)) AS copy")
     salted, plain = join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
     assert_same_rows(rows_of(salted), rows_of(plain))
 

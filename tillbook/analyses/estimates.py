@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analyses.trends import ALL, UNKNOWN
 from tillbook.functions.dates import year_month
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.expressions import SKETCH_SHARD, derive, named
 from tillbook.marts.rfm import MEASURES, QUINTILES, rfm_segments, score_of
 from tillbook.model.lines import merchandise_sales, sales
 from tillbook.operators.borders import approximate_tiles
@@ -94,11 +94,15 @@ def approx_best_sellers(
     below it. So no product at the share is missed, and none under half of it is listed.
     """
     candidates = math.ceil(2 / share)
-    leaders = f"approx_top_k(product_id, {candidates}, {10 * candidates})"
+    sketch = f"approx_top_k_accumulate(product_id, {10 * candidates})"
+    merged = f"approx_top_k_combine(sketch, {10 * candidates})"
+    leaders = f"approx_top_k_estimate({merged}, {candidates})"
     return (
-        merchandise_sales(lines, rules)
+        derive(merchandise_sales(lines, rules), shard=SKETCH_SHARD)
+        .groupBy("month", "shard")
+        .agg(*named(lines="count(*)", sketch=sketch))
         .groupBy("month")
-        .agg(*named(month_lines="count(*)", leaders=leaders))
+        .agg(*named(month_lines="sum(lines)", leaders=leaders))
         .selectExpr("month", "month_lines", "inline(leaders) AS (product_id, approx_lines)")
         .where(f"approx_lines >= {0.75 * share!r}D * month_lines")
         .select("month", "product_id", "month_lines", "approx_lines")

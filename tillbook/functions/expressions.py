@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A grouping key for merging sketches in two steps, so that no task gets one from every partition.
+SKETCH_SHARD = "spark_partition_id() % 256"
+
 
 def literal(text: str) -> str:
     """Quote any text as a SQL string literal."""

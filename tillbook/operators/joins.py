@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.expressions import SKETCH_SHARD, derive, named
 from tillbook.session import broadcast_limit, shuffle_partitions
 from tillbook.storage.scratch import stage_with_size
 
-# A key is hot if it holds one in this many rows, so there are never more hot keys than that.
+# A key is hot if it holds one in this many rows. No more keys than that can do so overall.
 HOT_KEY_SHARE = 1000
 
 
@@ -36,9 +36,21 @@ def join_lookup(
 
 def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
     """A test for the keys that a frequency sketch finds hot. A wrong guess only costs balance."""
-    key_hash = f"xxhash64({', '.join(keys)})"
-    count, leaders = rows.agg(
+    # Equal keys must hash alike on both sides, also where the lookup has another type for them.
+    types = dict(rows.dtypes)
+    typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
+    key_hash = f"xxhash64({typed_keys})"
+    shards = derive(rows, _shard=SKETCH_SHARD).groupBy("_shard")
+    sketches = shards.agg(
         *named(rows="count(*)", leaders=f"approx_top_k({key_hash}, {HOT_KEY_SHARE})")
-    ).first()
-    hot = [f"{key}L" for key, held in leaders or [] if held * HOT_KEY_SHARE >= count]
-    return f"{key_hash} IN ({', '.join(hot)})" if hot else "false"
+    )
+    hottest = (
+        sketches.selectExpr("rows", "inline(leaders) AS (key, held)")
+        .where(f"held * {HOT_KEY_SHARE} >= rows")
+        .groupBy("key")
+        .agg(*named(held="sum(held)"))
+        .orderBy(F.desc("held"))
+        .head(HOT_KEY_SHARE)
+    )
+    hot = ", ".join(f"{row.key}L" for row in hottest)
+    return f"{key_hash} IN ({hot})" if hot else "false"
