@@ -1,7 +1,7 @@
 """Streams fed in shuffled batches, stopped and resumed, against batch results."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -20,6 +20,7 @@ from tillbook.sources import landed
 from tillbook.sources.streams import read_stream
 from tillbook.streaming.base import STATE_SETTINGS, StreamJob
 from tillbook.streaming.buyers import LiveRfmMetrics, WinbackConversions
+from tillbook.streaming.counting import with_delivery_horizon
 from tillbook.streaming.loading import FactLoad, LandedFilesLoad
 from tillbook.streaming.quality import QualityChecks
 from tillbook.streaming.returns import QuickReturns
@@ -143,3 +144,35 @@ def test_a_running_stream_can_be_read_and_compacts_its_table(spark, tmp_path):
     finally:
         query.stop()
     assert [version.number for version in job.table.versions.live()] == [2, 3]
+
+
+def test_a_message_that_is_resent_without_end_is_thinned_before_its_copies_meet(spark, tmp_path):
+    files, inbox = 6, Inbox(spark, tmp_path)
+    for _ in range(files):
+        inbox.receive([(1, datetime(2024, 1, 6), *Line())] * 500)
+    job = FactLoad(spark, str(tmp_path), Model(frame(spark, [Line()])).table("dim_country"))
+    query = job.start(read_stream(spark, str(inbox.folder), FEED))
+    query.awaitTermination()
+    last, first = query.recentProgress[0].stateOperators
+    assert (first.numRowsUpdated, last.numRowsUpdated) == (files, 1)
+    assert job.result().count() == 1
+
+
+@pytest.mark.parametrize("job", [LiveRfmMetrics, QualityChecks, TrendingProducts])
+def test_a_delivery_horizon_expires_ids_and_loses_no_line(spark, awkward_dir, tmp_path, job):
+    needed, statement = JOBS[job]
+    tables = Model(frame(spark, TABLES["invoice_lines"])).tables(needed).values()
+    messages = Counter(TABLES["invoice_feed"])
+    first_deliveries = sorted(messages, key=lambda message: message[1])
+    half = len(first_deliveries) // 2
+    inbox, stream_job = Inbox(spark, tmp_path), job(spark, str(tmp_path), *tables)
+    feed = with_delivery_horizon(inbox.stream, "1 day")
+
+    inbox.receive(first_deliveries[:half])
+    query = stream_job.start(feed)
+    query.awaitTermination()
+    assert any(state.numRowsRemoved for state in query.lastProgress.stateOperators)
+
+    redeliveries = (messages - Counter(first_deliveries)).elements()
+    inbox.receive([*first_deliveries[half:], *redeliveries])
+    assert_matches_sql(stream_job.catch_up(feed), statement, awkward_dir)

@@ -9,10 +9,25 @@ from tillbook.marts.measures import one_member_per_row
 
 SALTS = 32
 
+_SENT = "_sent_instant"
+
+
+def with_delivery_horizon(feed: DataFrame, horizon: str) -> DataFrame:
+    """Let a job forget message ids once they are ``horizon`` old, such as ``"30 days"``.
+
+    That bounds the largest part of its state. From then on, a row sent longer than that before the
+    newest one is taken for a redelivery. So use it only on a feed whose first deliveries are never
+    held up that long, and keep it for the job's whole life. How late a line's invoice date is does
+    not matter.
+    """
+    since_epoch = "timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)"
+    return derive(feed, **{_SENT: f"timestamp_micros({since_epoch})"}).withWatermark(_SENT, horizon)
+
 
 def first_deliveries(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``message_id`` and the given columns of each message, the first time that it arrives."""
-    return lines.select("message_id", *columns).dropDuplicates(["message_id"])
+    message = _message_key(lines)
+    return _thinned(lines.select(*message, *columns), message).dropDuplicates(message).drop(_SENT)
 
 
 def countable_rows(
@@ -26,17 +41,30 @@ def countable_rows(
 
     Streams have no distinct count, and a set per key would be one ever-growing state value. Instead
     each line is split into a row with its values, passed once per message, and a row per member,
-    passed once per key. A plain ``count(member)`` is then exact, and the state spreads evenly. The
-    member rows are thinned under a salt first, so that a hot customer doesn't swamp one task.
+    passed once per key. A plain ``count(member)`` is then exact, and the state spreads evenly.
 
     ``opening`` is a stream of such split rows to start from, with at most one row of values per
     key.
     """
-    sightings = one_member_per_row(lines, keys, members)
-    salted = derive(sightings, salt=f"spark_partition_id() % {SALTS}")
-    thinned = salted.dropDuplicates().drop("salt")
-
-    parts = [lines.select("message_id", *keys, *values), thinned]
+    message = _message_key(lines)
+    identity = [*message, *keys, *members]
+    split = [lines.select(*message, *keys, *values), one_member_per_row(lines, keys, members)]
+    rows = _thinned(union_all(split), identity)
     if opening is not None:
-        parts.append(opening)
-    return union_all(parts).dropDuplicates(["message_id", *keys, *members])
+        rows = union_all([rows, opening])
+    return rows.dropDuplicates(identity)
+
+
+def _message_key(lines: DataFrame) -> list[str]:
+    """Copies of a message share its sending time, by which Spark can then expire its id."""
+    return [column for column in ("message_id", _SENT) if column in lines.columns]
+
+
+def _thinned(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """At least one and at most ``SALTS`` of the rows with the same identity.
+
+    In a stream ``dropDuplicates`` has no map-side step. Without this, all lines of a busy customer,
+    or all copies from a sender that is stuck resending one message, would meet in one task.
+    """
+    salted = derive(rows, _salt=f"spark_partition_id() % {SALTS}")
+    return salted.dropDuplicates([*identity, "_salt"]).drop("_salt")

@@ -9,10 +9,12 @@ from tillbook.model.lines import IS_FACT
 from tillbook.model.star import with_keys
 from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
+from tillbook.schemas import LEDGER, column_names
 from tillbook.sources import landed
 from tillbook.storage.scratch import stage
 from tillbook.storage.tables import AppendTable, KeyedTable
 from tillbook.streaming.base import StreamJob
+from tillbook.streaming.counting import first_deliveries
 
 _LOADED_LINES = (
     "message_id bigint, invoice_id string, date_key int, invoice_date timestamp_ntz, "
@@ -53,7 +55,7 @@ class FactLoad(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return derive(
-            clean_lines(stream.dropDuplicates(["message_id"]), self.rules),
+            clean_lines(first_deliveries(stream, column_names(LEDGER)), self.rules),
             description=f"if({IS_FACT}, NULL, description)",
             outcome=f"""CASE
                 WHEN invoice_id IS NULL THEN 'no_invoice'
