@@ -12,7 +12,14 @@ from tests.samples import Line, cleaned, frame
 from tillbook.errors import SourceColumnsError
 from tillbook.functions.cells import parse_moment, parse_number, parse_whole_number
 from tillbook.functions.expressions import literal
-from tillbook.functions.money import exact, exact_line_value, exact_units, ratio, whole_units
+from tillbook.functions.money import (
+    exact,
+    exact_line_units,
+    exact_line_value,
+    exact_units,
+    ratio,
+    whole_units,
+)
 from tillbook.functions.text import stable_name, stable_name_of, strip
 from tillbook.model.cleaning import clean_lines
 from tillbook.rules import TradingRules
@@ -152,6 +159,11 @@ def test_the_quick_conversion_of_line_values_equals_the_cast(spark):
     assert values.where(f"NOT {exact_line_value('value')} <=> {exact('value')}").isEmpty()
 
 
+def test_the_quick_conversion_of_quantities_equals_the_cast(spark):
+    values = spark.range(200_000).selectExpr("hash(id) * pow(10, id % 31 - 9) * (id % 7) AS value")
+    assert values.where(f"NOT {exact_line_units('value')} <=> {exact_units('value')}").isEmpty()
+
+
 def test_fractional_units_round_to_even(spark):
     expected = {"2.5": 2, "3.5": 4, "1.4999999": 1}
     assert evaluate(spark, lambda cell: whole_units(exact_units(cell)), expected) == expected

@@ -31,6 +31,12 @@ def exact_units(quantity: str) -> str:
     return f"try_cast({quantity} AS {UNITS})"
 
 
+def exact_line_units(quantity: str) -> str:
+    """``exact_units`` for a double on every line. Most are whole, and need not go through text."""
+    is_whole = f"abs({quantity}) < 1e15 AND {quantity} = rint({quantity})"
+    return f"if({is_whole}, CAST(CAST({quantity} AS BIGINT) AS {UNITS}), {exact_units(quantity)})"
+
+
 def money(amount: str) -> str:
     """An exact amount as reported: in whole pence, halves away from zero."""
     return f"CAST(round({amount}, {MONEY_PLACES}) AS DOUBLE)"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import day_of, month_of
 from tillbook.functions.expressions import derive
-from tillbook.functions.money import exact_line_value, exact_units
+from tillbook.functions.money import exact_line_units, exact_line_value
 from tillbook.rules import DEFAULT_RULES, TradingRules
 
 IS_FACT = "(invoice_id IS NOT NULL AND invoice_date IS NOT NULL)"
@@ -24,7 +24,7 @@ def fact_lines(lines: DataFrame) -> DataFrame:
         day=day_of("invoice_date"),
         month=month_of("invoice_date"),
         revenue=f"if(is_sale, {exact_line_value('sales_revenue')}, NULL)",
-        units=f"if(is_sale, {exact_units('quantity')}, NULL)",
+        units=f"if(is_sale, {exact_line_units('quantity')}, NULL)",
         returned=f"if(is_return, {exact_line_value('return_value')}, NULL)",
     )
 
