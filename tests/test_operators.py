@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, connect, rows_of
 from tillbook.errors import ConvergenceError
@@ -19,7 +20,7 @@ from tillbook.operators.joins import join_lookup
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.timeline import totals_as_of
 from tillbook.queries.baskets import PRODUCT_PAIRS_SQL, product_centrality
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import stage, stage_with_size
 
 
 def as_items(spark, baskets):
@@ -53,6 +54,21 @@ def test_identical_rows_in_uneven_partitions_are_numbered_densely(spark):
     assert sorted(row.line for row in numbered) == list(range(1, 450))
 
 
+@pytest.mark.parametrize("kept", ["true", "false", "id < 300", "id > 640", "nullif(id % 3, 0) > 1"])
+def test_stored_rows_are_numbered_densely_however_their_files_are_split(spark, tmp_path, kept):
+    rows, path = spark.range(0, 900, 1, 3), f"{tmp_path}/a b%20c"
+    rows.write.option("parquet.block.size", 512).parquet(path)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+    numbered = ranking.number_stored_rows(session.read.parquet(path), kept, "line")
+    found = rows_of(numbered.select("*"))
+    assert sorted(line for _, line in found) == list(range(1, len(found) + 1))
+    assert_same_rows([row[:1] for row in found], rows_of(rows.where(kept)))
+
+    session.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert_same_rows(rows_of(numbered.select("*")), found)
+
+
 def test_percentiles_equal_numpy(unusual_spark):
     rng = random.Random(2)
 
@@ -107,6 +123,22 @@ def test_a_salted_lookup_equals_a_plain_join(unusual_spark, how):
     assert_same_rows(rows_of(salted), rows_of(plain))
 
 
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark):
+    lookup = spark.range(20_000).selectExpr("id AS key", "repeat('x', 1000) AS label")
+    assert stage_with_size(lookup)[1] > 20_000 * 1000
+    for table, is_small in ((lookup, False), (lookup.where("key < 10"), True)):
+        plan = join_lookup(spark.range(9).toDF("key"), table, ["key"], "left")._jdf.queryExecution()
+        assert ("Broadcast" in plan.executedPlan().toString()) == is_small
+
+
+def test_costly_rows_are_computed_once_for_a_large_lookup(unusual_spark):
+    rows = unusual_spark.range(900).groupBy(F.expr("id % 30 AS key")).count()
+    lookup = unusual_spark.range(20).toDF("key")
+    joined = join_lookup(rows, lookup, ["key"], costly_rows=True)
+    assert "Aggregate" not in joined._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(rows_of(joined), [(key, 30) for key in range(20)])
+
+
 def test_a_large_lookup_spreads_a_hot_key_over_all_tasks(unusual_spark):
     rows = unusual_spark.range(0, 9000, 1, 12).selectExpr("if(id % 10 = 0, id, 1) AS key")
     joined = join_lookup(rows, unusual_spark.range(9000).toDF("key"), ["key"])
@@ -123,13 +155,16 @@ def test_pairs_are_exact_however_the_work_is_cut(spark, min_baskets, block_size,
     rng = random.Random(4)
     baskets = [rng.sample(range(40), size) for size in [40, 30, 20, 20, 9, 7] + [1, 3, 5, 6] * 15]
     pairs = frequent_pairs(as_items(spark, baskets), min_baskets, block_size, baskets_per_salt)
-    assert_same_rows(rows_of(pairs), [(*pair, n) for pair, n in subsets(baskets, 2, min_baskets)])
+    held = Counter(item for items in baskets for item in items)
+    expected = [(a, b, n, held[a], held[b]) for (a, b), n in subsets(baskets, 2, min_baskets)]
+    assert_same_rows(rows_of(pairs), expected)
 
 
 def test_two_giant_baskets_are_not_expanded_into_their_ten_billion_pairs(spark):
     giants = spark.range(200_000).selectExpr("int(-1 - id % 2) AS basket", "int(id div 2) AS item")
     items = stage(giants.union(as_items(spark, [[1, 2], [1, 2, 3], [4, 10**6]])))
-    assert_same_rows(rows_of(frequent_pairs(items, 3)), [(1, 2, 4), (1, 3, 3), (2, 3, 3)])
+    expected = [(1, 2, 4, 4, 4), (1, 3, 3, 4, 3), (2, 3, 3, 4, 3)]
+    assert_same_rows(rows_of(frequent_pairs(items, 3)), expected)
 
 
 def test_itemsets_equal_counting_all_subsets(spark):

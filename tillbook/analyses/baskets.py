@@ -25,18 +25,11 @@ def basket_items(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataF
 
 def product_pairs(items: DataFrame, min_shared: int = MIN_SHARED_ORDERS) -> DataFrame:
     """Pairs of products that share baskets, with confidence in both directions and lift."""
-    pairs = frequent_pairs(items, min_shared).toDF("product_a", "product_b", "shared_orders")
-    orders = materialize(items.groupBy("item").count())
-    for side in "ab":
-        lookup = orders.toDF(f"product_{side}", f"orders_{side}")
-        pairs = join_lookup(pairs, lookup, [f"product_{side}"])
+    counts = ("product_a", "product_b", "shared_orders", "orders_a", "orders_b")
+    pairs = frequent_pairs(items, min_shared).toDF(*counts)
     baskets = items.selectExpr("count(DISTINCT basket)").scalar()
     return pairs.withColumn("baskets", baskets).selectExpr(
-        "product_a",
-        "product_b",
-        "shared_orders",
-        "orders_a",
-        "orders_b",
+        *counts,
         "shared_orders / orders_a AS confidence_a_to_b",
         "shared_orders / orders_b AS confidence_b_to_a",
         "double(shared_orders) * baskets / (double(orders_a) * orders_b) AS lift",
@@ -68,9 +61,9 @@ def product_families(
     holding either. A family is named by its smallest code; an unlinked product is a family of one.
     """
     links = stage(
-        product_pairs(items, min_shared)
-        .where(f"shared_orders >= {min_overlap}BD * (orders_a + orders_b - shared_orders)")
-        .selectExpr("product_a AS a", "product_b AS b")
+        frequent_pairs(items, min_shared)
+        .where(f"shared >= {min_overlap}BD * (baskets_a + baskets_b - shared)")
+        .selectExpr("item_a AS a", "item_b AS b")
     )
     about_products = [
         items.selectExpr("item AS node").distinct(),
@@ -92,5 +85,6 @@ def product_families(
 
 def product_centrality(items: DataFrame, min_shared: int = MIN_SHARED_ORDERS) -> DataFrame:
     """Each paired product's PageRank in the co-purchase network, weighted by shared baskets."""
-    edges = frequent_pairs(items, min_shared).toDF("a", "b", "weight")
+    pairs = frequent_pairs(items, min_shared)
+    edges = pairs.select(*named(a="item_a", b="item_b", weight="shared"))
     return page_rank(edges).withColumnRenamed("node", "product_id")

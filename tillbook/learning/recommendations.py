@@ -15,7 +15,6 @@ from tillbook.functions.expressions import derive, named, union_all
 from tillbook.learning.holdout import HOLDOUT_DAYS, with_holdout_day
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales
 from tillbook.operators.cooccurrence import frequent_pairs
-from tillbook.operators.graph import both_directions
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import top_per_group, with_position
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -49,8 +48,9 @@ def product_recommendations(
         .agg(*named(evidence="sum(confidence)", owned="bool_or(owned)"))
         .where("evidence IS NOT NULL AND owned IS NOT TRUE")
     )
+    shares = popular.select("product_id", "popularity")
     scored = derive(
-        join_lookup(candidates, popular.select("product_id", "popularity"), ["product_id"]),
+        join_lookup(candidates, shares, ["product_id"], costly_rows=True),
         score="evidence / 1e6 + popularity",
         bought_later="owned IS FALSE",
     )
@@ -61,14 +61,13 @@ def product_recommendations(
 def _association_rules(sold: DataFrame) -> DataFrame:
     """Rules from ``product_id`` to ``suggestion``; confidence is in millionths, to add exactly."""
     items = stage(sold.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
-    pairs = both_directions(frequent_pairs(items, MIN_SHARED_ORDERS).toDF("a", "b", "shared"))
-    baskets = items.groupBy(*named(node="item")).agg(*named(baskets="count(*)"))
+    both_ways = "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a)"
     confidence = f"shared / (baskets + {PRIOR_BASKETS})"
-    millionths = f"floor({confidence} * 1e6)"
     return (
-        join_lookup(pairs, baskets, ["node"])
+        frequent_pairs(items, MIN_SHARED_ORDERS)
+        .selectExpr("shared", f"{both_ways} AS (product_id, baskets, suggestion)")
         .where(f"{confidence} >= {MIN_CONFIDENCE}")
-        .select(*named(product_id="node", suggestion="neighbour", confidence=millionths))
+        .select("product_id", "suggestion", *named(confidence=f"floor({confidence} * 1e6)"))
     )
 
 

@@ -7,7 +7,7 @@ from tillbook.functions.expressions import derive, named
 from tillbook.model.lines import HAS_CUSTOMER, IS_FACT
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.operators.ranking import number_rows, with_position
+from tillbook.operators.ranking import number_rows, number_stored_rows, with_position
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import STAR, column_names
 
@@ -112,8 +112,16 @@ def with_keys(raw: DataFrame, countries: DataFrame) -> DataFrame:
     return join_lookup(lines, countries.select("country", "country_key"), ["country"], "left")
 
 
-def fact_transactions(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """One row per line with an invoice and a date, repeats included, numbered from 1."""
+def fact_transactions(raw: DataFrame, countries: DataFrame, is_stored: bool = False) -> DataFrame:
+    """One row per line with an invoice and a date, repeats included, numbered from 1.
+
+    ``is_stored`` says that ``raw`` has exactly one row for each row of a Parquet table. The lines
+    can then be numbered where they lie; otherwise a scratch copy has to fix their numbers.
+    """
     line_id, *columns = column_names(STAR["fact_transactions"])
-    lines = with_keys(raw.where(IS_FACT), countries).select(columns)
-    return number_rows(lines, line_id).select(line_id, *columns)
+    lines = raw.select(column_names(STAR["raw_transactions"])).drop("description")
+    if is_stored:
+        numbered = number_stored_rows(lines, IS_FACT, line_id)
+    else:
+        numbered = number_rows(lines.where(IS_FACT), line_id)
+    return with_keys(numbered, countries).select(line_id, *columns)

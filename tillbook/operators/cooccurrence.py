@@ -3,7 +3,8 @@
 Joining baskets to themselves would shuffle every pair of every basket, and one giant basket would
 never finish. Instead:
 
-* Items in too few baskets are left out, since they can be in no frequent pair.
+* Items in too few baskets are left out, since they can be in no frequent pair. The others go by
+  numbers, which are far cheaper than text to copy, shuffle and count.
 * What is shuffled is one row per basket and item, the anchor, with its partners as an array. The
   anchor's task counts them and passes on only pairs that can still reach the threshold. Anchors in
   very many baskets are salted over several tasks.
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.operators.joins import join_lookup
-from tillbook.storage.scratch import materialize, stage
+from tillbook.storage.scratch import materialize, stage, stage_with_size
 
 BLOCK_SIZE = 1000
 BASKETS_PER_SALT = 200_000
@@ -30,7 +31,8 @@ def frequent_pairs(
     block_size: int = BLOCK_SIZE,
     baskets_per_salt: int = BASKETS_PER_SALT,
 ) -> DataFrame:
-    """Rows of ``item_a`` < ``item_b`` and ``shared``, the number of baskets that hold both.
+    """Rows of ``item_a`` < ``item_b``, the baskets that they ``shared``, and each one's own count
+    of baskets in ``baskets_a`` and ``baskets_b``.
 
     ``items`` has distinct rows of ``basket`` and ``item``. It is read several times, so it should
     be stored. ``block_size`` and ``baskets_per_salt`` shape the work and never the result.
@@ -48,7 +50,12 @@ def frequent_pairs(
     salts = f"ceil(count(*) / {baskets_per_salt})"
     needed = f"if({salts} > 1, 1, {min_baskets} - count(width))"
     anchors = items.groupBy("item").agg(*named(baskets="count(*)", salts=salts, needed=needed))
-    items = join_lookup(items, anchors.where(f"baskets >= {min_baskets}").drop("baskets"), ["item"])
+    anchors, size = stage_with_size(
+        derive(anchors.where(f"baskets >= {min_baskets}"), number="monotonically_increasing_id()")
+    )
+    items = join_lookup(items, anchors, ["item"], lookup_size=size).selectExpr(
+        "basket", "width", "number AS item", "salts", "needed"
+    )
 
     stripes = _narrow_stripes(items.where("width IS NULL"))
     if any_wide:
@@ -57,7 +64,20 @@ def frequent_pairs(
     else:
         counts = _count(stripes)
     pairs = counts.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
-    return pairs.where(f"shared >= {min_baskets}")
+    return _with_items(pairs.where(f"shared >= {min_baskets}"), anchors, size)
+
+
+def _with_items(pairs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
+    """Turn both numbers back into items, and put the smaller item first."""
+    for side in "ab":
+        key = f"item_{side}"
+        lookup = anchors.selectExpr(f"number AS {key}", f"struct(item, baskets) AS {side}")
+        pairs = join_lookup(pairs, lookup, [key], lookup_size=size, costly_rows=True)
+    return derive(pairs, first="least(a, b)", second="greatest(a, b)").select(
+        *named(item_a="first.item", item_b="second.item"),
+        "shared",
+        *named(baskets_a="first.baskets", baskets_b="second.baskets"),
+    )
 
 
 def _narrow_stripes(items: DataFrame) -> DataFrame:
@@ -106,10 +126,11 @@ def _count_with_wide(
     skipped = wide.where("unexpanded").groupBy("item").agg(*named(baskets="collect_list(basket)"))
     probes = counts.select("item_a", "item_b").distinct()
     for side in ("item_a", "item_b"):
-        probes = join_lookup(probes, skipped.toDF(side, f"{side}_skipped"), [side], "left")
+        lookup = skipped.toDF(side, f"{side}_skipped")
+        probes = join_lookup(probes, lookup, [side], "left", costly_rows=True)
     either = "array_union(coalesce(item_a_skipped, array()), coalesce(item_b_skipped, array()))"
     probes = probes.selectExpr("item_a", "item_b", f"explode({either}) AS basket")
     for side in ("item_a", "item_b"):
         members = wide.selectExpr("basket", f"item AS {side}")
-        probes = join_lookup(probes, members, ["basket", side], "left_semi")
+        probes = join_lookup(probes, members, ["basket", side], "left_semi", costly_rows=True)
     return union_all([counts, probes.selectExpr("item_a", "item_b", "1L AS shared")])

@@ -30,7 +30,7 @@ def frequent_itemsets(items: DataFrame, min_baskets: int, max_size: int) -> Data
     for size in range(3, max_size + 1):
         followers = levels[-1].groupBy(*named(members=f"slice(members, 1, {size - 2})"))
         followers = followers.agg(*named(followers=f"collect_list(members[{size - 2}])"))
-        branches = join_lookup(_extend(branches), followers, ["members"])
+        branches = join_lookup(_extend(branches), followers, ["members"], costly_rows=True)
         branches = derive(branches, rest="array_intersect(rest, followers)").drop("followers")
         branches = stage(branches.where("size(rest) >= 2"))
         counts = _extend(_extend(branches)).groupBy("members").agg(*named(shared="sum(weight)"))

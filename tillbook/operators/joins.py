@@ -7,26 +7,36 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import SKETCH_SHARD, derive, named
 from tillbook.session import broadcast_limit, shuffle_partitions
-from tillbook.storage.scratch import stage_with_size
+from tillbook.storage.scratch import stage, stage_with_size
 
 # A key is hot if it holds one in this many rows. No more keys than that can do so overall.
 HOT_KEY_SHARE = 1000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    lookup_size: int | None = None,
+    costly_rows: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has few rows per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is written out and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast and the rows don't move. Beyond that the join shuffles, with the rows of each hot key
-    dealt out over all partitions and only those keys' lookup rows copied. Finding them costs one
-    more pass over the key columns of ``rows``.
+    The lookup is written out and measured, unless ``stage_with_size`` has given ``lookup_size``
+    already. Within the session's broadcast threshold it is broadcast and the rows don't move.
+    Beyond that the join shuffles, with the rows of each hot key dealt out over all partitions and
+    only those keys' lookup rows copied. Finding them takes one more pass over the key columns of
+    ``rows``, so ``costly_rows`` are first stored rather than computed twice.
     """
-    lookup, size = stage_with_size(lookup)
-    if size <= broadcast_limit(rows.sparkSession):
+    if lookup_size is None:
+        lookup, lookup_size = stage_with_size(lookup)
+    if lookup_size <= broadcast_limit(rows.sparkSession):
         return rows.join(F.broadcast(lookup), list(keys), how)
 
+    if costly_rows:
+        rows = stage(rows)
     is_hot = _is_hot_key(rows, keys)
     salts = shuffle_partitions(rows.sparkSession)
     dealt = derive(rows, _salt=f"if({is_hot}, spark_partition_id() % {salts}, 0)")

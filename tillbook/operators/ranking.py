@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.expressions import derive, named, union_all
 from tillbook.storage.scratch import materialize, stage
 
 _WORKING_COLUMNS = ("_slice", "_stamp", "_first_stamp", "_before", "_total")
@@ -21,11 +21,35 @@ _POSITION = "_before + _stamp - _first_stamp + 1"
 
 
 def number_rows(df: DataFrame, name: str) -> DataFrame:
-    """Add a column that takes each value from 1 to the row count once. No row is shuffled."""
+    """Add a column that takes each value from 1 to the row count once, by a copy but no shuffle."""
     numbered = _with_offsets(stage(_stamped(df)), "1L", ())
     return derive(numbered, **{name: _POSITION}).drop(*_WORKING_COLUMNS)
 
 
+def number_stored_rows(table: DataFrame, kept: str, name: str) -> DataFrame:
+    """``number_rows`` without the copy, for the rows of a whole Parquet table that are ``kept``.
+
+    A row's file and its index there give it a place among all rows that no split or retry changes.
+    With n rows kept, those placed up to n are numbered by their place. The others fill the places
+    of rows that aren't kept, so no more rows move than are left out. The offsets that are broadcast
+    have one row per file, like the listing that the scan is planned from.
+    """
+    rows = derive(table, _file="_metadata.file_path", _index="_metadata.row_index")
+    rows = derive(rows, _kept=f"({kept}) IS TRUE")
+    files = rows.groupBy("_file").agg(*named(_rows="count(*)", _count="count_if(_kept)"))
+    before = "sum(_rows) OVER (ORDER BY _file) - _rows"
+    files = materialize(derive(files.coalesce(1), _before=before, _count="sum(_count) OVER ()"))
+    border = files.where("_before <= _count").selectExpr("max(_file)", "coalesce(max(_count), 0)")
+    border_file, count = border.first()
+
+    placed = rows.join(F.broadcast(files.select("_file", "_before")), "_file")
+    placed = derive(placed, **{name: "_before + _index + 1"})
+    inside = placed.where(f"{name} <= {count}")
+    beyond = placed.where(F.col("_file") >= border_file).where(f"_kept AND {name} > {count}")
+    moved = _pair_off(beyond.select(table.columns), inside.where("NOT _kept").select(name))
+    return inside.where("_kept").select(*table.columns, name).unionByName(moved)
+
+
 def with_position(
     df: DataFrame, order: Sequence[str | Column], groups: Sequence[str] = ()
 ) -> DataFrame:
@@ -75,6 +99,15 @@ def top_per_group(
     return df.withColumn("position", position).where(f"position <= {n}")
 
 
+def _pair_off(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Put each row beside one of the other frame, which has as many rows and other columns."""
+    both = union_all([derive(left, _is_left="true"), derive(right, _is_left="false")])
+    turns = derive(_with_offsets(stage(_stamped(both)), "1L", ["_is_left"]), _turn=_POSITION)
+    left = turns.where("_is_left").select("_turn", *left.columns)
+    right = turns.where("NOT _is_left").select("_turn", *right.columns)
+    return left.join(right, "_turn").drop("_turn")
+
+
 def _stamped(df: DataFrame) -> DataFrame:
     return derive(df, _slice="spark_partition_id()", _stamp="monotonically_increasing_id()")
 
@@ -85,7 +118,7 @@ def _with_offsets(stamped: DataFrame, weight: str, groups: Sequence[str]) -> Dat
         *named(_weight=f"sum({weight})", _first_stamp="min(_stamp)")
     )
     offsets = derive(
-        slices,
+        slices.coalesce(1),
         _before=f"sum(_weight) OVER ({per_group} ORDER BY _slice) - _weight",
         _total=f"sum(_weight) OVER ({per_group})",
     )

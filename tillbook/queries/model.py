@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.model import cleaning
+from tillbook.model import cleaning, star
 from tillbook.queries.inputs import cleaned, derived, ledger, read_table
 from tillbook.queries.vocabulary import LEDGER_COLUMNS, WITH_LINES, stripped, with_lines
 from tillbook.schemas import LINE_COLUMNS
@@ -136,7 +136,8 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Which line gets which number is not fixed, so there is SQL only for the other columns.
     """
-    return derived(spark, data_dir, "fact_transactions")
+    raw = cleaned(spark, data_dir)
+    return star.fact_transactions(raw, star.dim_country(raw), is_stored=True)
 
 
 UNNUMBERED_FACT_SQL = f"""{WITH_LINES}

@@ -2,7 +2,7 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +14,7 @@ from tillbook.storage.files import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _choosing_folder = threading.Lock()
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -58,12 +59,21 @@ def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
 
     ``reader`` is the session that reads it back, by default the frame's own.
     """
-    return stage_with_size(df, reader)[0]
+    return _write_and_reopen(df, reader or df.sparkSession, {})[0]
 
 
-def stage_with_size(df: DataFrame, reader: SparkSession | None = None) -> tuple[DataFrame, int]:
-    """``stage``, and the number of bytes that it wrote."""
-    spark = reader or df.sparkSession
+def stage_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """``stage``, and how many bytes the frame's values take.
+
+    They are written as they are. Compressed, repetitive rows can seem a thousandth of their size.
+    """
+    staged, path = _write_and_reopen(df, df.sparkSession, _UNCOMPRESSED)
+    return staged, Location(df.sparkSession, path).size_in_bytes()
+
+
+def _write_and_reopen(
+    df: DataFrame, spark: SparkSession, options: Mapping[str, str]
+) -> tuple[DataFrame, str]:
     path = f"{scratch_folder(spark)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), Location(spark, path).size_in_bytes()
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path
