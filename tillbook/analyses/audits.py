@@ -4,14 +4,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.dates import day_of
+from tillbook.functions.dates import day_of, days_apart
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.functions.money import exact, total, whole_units
-from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, merchandise_sales
+from tillbook.functions.money import exact, exact_line_value, money, ratio, total, whole_units
+from tillbook.marts.measures import REVENUE
+from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, customer_sales, merchandise_sales
 from tillbook.model.star import median_prices
 from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import LINE_COLUMNS
+from tillbook.storage.scratch import stage
 
 # The marts that report revenue, and the column in which they do.
 REVENUE_COLUMNS = {
@@ -39,7 +41,7 @@ def mart_reconciliation(
     coverage = (
         raw.where("is_sale")
         .groupBy(*named(**{mart: f"{IS_FACT} AND {test}" for mart, test in covers.items()}))
-        .agg(*named(lines="count(*)", revenue=f"sum({exact('sales_revenue')})"))
+        .agg(*named(lines="count(*)", revenue=f"sum({exact_line_value('sales_revenue')})"))
         .unpivot(["lines", "revenue"], list(covers), "mart", "is_covered")
     )
     source_side = coverage.select(
@@ -97,13 +99,64 @@ def invoice_integrity_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def repeated_orders(lines: DataFrame) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer line for line.
+
+    On the same day that suggests an order keyed twice, and later a candidate for a standing order.
+    The original is the first keyed, ties to the smaller invoice. Orders are never compared in
+    pairs: equal ones meet by their line count, their value and the sum of their lines' 64-bit
+    hashes, which ignores line order and adds up across tasks.
+    """
+    content = "sum(CAST(xxhash64(product_id, quantity, unit_price) AS DECIMAL(20,0)))"
+    orders = stage(
+        customer_sales(lines)
+        .groupBy("invoice_id", "customer_id")
+        .agg(
+            *named(sale_lines="count(*)", revenue=REVENUE, content=content, at="min(invoice_date)")
+        )
+    )
+    alike = ["customer_id", "sale_lines", "revenue"]
+    originals = (
+        orders.groupBy(*alike, "content")
+        .agg(*named(original="min(struct(at, invoice_id))", copies="count(*)"))
+        .where("copies > 1")
+    )
+    return (
+        join_lookup(orders, originals, [*alike, "content"])
+        .where("invoice_id != original.invoice_id")
+        .select(
+            "invoice_id",
+            *alike,
+            *named(
+                order_date=day_of("at"),
+                original_invoice_id="original.invoice_id",
+                days_since_original=days_apart("original.at", "at"),
+            ),
+        )
+    )
+
+
+def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How revenue and orders differ between two versions of ``monthly_performance``.
+
+    A month that one of them lacks counts as 0 there.
+    """
+    previous = before.select("month", *named(previous_revenue="revenue", previous_orders="orders"))
+    compared = previous.join(after.select("month", "revenue", "orders"), "month", "full").fillna(0)
+    change = f"{exact('revenue')} - {exact('previous_revenue')}"
+    return derive(
+        compared, revenue_change=money(change), change_rate=ratio(change, "previous_revenue")
+    )
+
+
 def price_outlier_lines(
     raw: DataFrame, factor: int = 5, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
     """Merchandise sales priced more than ``factor`` times above or below the product's median."""
     medians = median_prices(raw.where(rules.is_merchandise))
     # A median between two prices can have a seventh decimal, so both sides are compared doubled.
-    price, median = f"2 * {exact('unit_price')}", exact("2 * median_unit_price")
+    medians = derive(medians, doubled_median=exact("2 * median_unit_price"))
+    price, median = f"2 * {exact_line_value('unit_price')}", "doubled_median"
     return (
         join_lookup(merchandise_sales(raw, rules), medians, ["product_id"])
         .where(f"{price} > {factor} * {median} OR {factor} * {price} < {median}")

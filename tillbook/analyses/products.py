@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.dates import day_of, months_apart
 from tillbook.functions.expressions import derive, named
-from tillbook.functions.money import exact, money, ratio, total
+from tillbook.functions.money import exact, exact_line_value, money, ratio, total
+from tillbook.marts.measures import REVENUE, UNITS_SOLD
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales
+from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import with_running_sum
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.storage.scratch import materialize
+from tillbook.storage.scratch import materialize, stage
 
 
 def top_products(products: DataFrame, n: int = 20) -> DataFrame:
@@ -80,6 +82,62 @@ def product_stock_classes(lines: DataFrame, rules: TradingRules = DEFAULT_RULES)
     )
 
 
+def product_seasonality(
+    lines: DataFrame, season_months: int = 3, rules: TradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Each product's strongest run of months and its share of a year's units, to time stock orders.
+
+    The year is the twelve months before that of the last merchandise sale, which may be partial.
+    It wraps around, so a season can span its two ends. ``season_start`` is a month in which the
+    product sold, from 1 to 12; ties go to the smaller.
+    """
+    months = merchandise_sales(lines, rules).groupBy("product_id", "month")
+    months = materialize(months.agg(*named(units="sum(units)")))
+    seasons = (
+        months.withColumn("final_month", months.selectExpr("max(month)").scalar())
+        .where(f"{months_apart('month', 'final_month')} BETWEEN 1 AND 12")
+        .selectExpr("*", f"explode(sequence(0, {season_months - 1})) AS shift")
+        .groupBy("product_id", *named(start="pmod(month(month) - 1 - shift, 12) + 1"))
+        .agg(*named(in_season="sum(units)", units="sum(units) FILTER (WHERE shift = 0)"))
+        .where("units IS NOT NULL")
+    )
+    return seasons.groupBy("product_id").agg(
+        *named(
+            units_sold=UNITS_SOLD,
+            selling_months="count(*)",
+            season_start="min_by(start, (-in_season, start))",
+            season_share=ratio("max(in_season)", "sum(units)"),
+        )
+    )
+
+
+def monthly_discounts(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """What offers and bulk rates cost in each month, against the products' list prices.
+
+    The lines carry no list price, so it is taken to be the price on most of a product's sales in
+    that month, ties to the higher. ``discount_rate`` is a share of the revenue without discounts.
+    """
+    listing = ["product_id", "month"]
+    prices = stage(
+        merchandise_sales(lines, rules)
+        .groupBy(*listing, "unit_price")
+        .agg(*named(lines="count(*)", units="sum(units)", revenue="sum(revenue)"))
+    )
+    usual = named(list_price="max_by(unit_price, (lines, unit_price))")
+    compared = join_lookup(prices, prices.groupBy(listing).agg(*usual), listing)
+    below_list = f"{exact_line_value('(double(units) * list_price)')} - revenue"
+    given_away = total(f"if(unit_price < list_price, {below_list}, NULL)")
+    return compared.groupBy("month").agg(
+        *named(
+            revenue=REVENUE,
+            sale_lines="sum(lines)",
+            discounted_lines="sum(if(unit_price < list_price, lines, 0))",
+            discount_value=money(given_away),
+            discount_rate=ratio(given_away, f"sum(revenue) + {given_away}"),
+        )
+    )
+
+
 def product_repeat_demand(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """How many of a product's buyers buy it again on a later day, for how much, and how soon.
 

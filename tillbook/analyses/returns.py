@@ -1,11 +1,13 @@
 """How much comes back, of what, and from which sale."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from tillbook.functions.dates import days_apart
-from tillbook.functions.expressions import derive, named
+from tillbook.functions.dates import days_apart, month_of
+from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import exact_units, money, ratio, total, whole_units
-from tillbook.model.lines import HAS_CUSTOMER, fact_lines, sales_and_returns
+from tillbook.model.lines import HAS_CUSTOMER, fact_lines, sales, sales_and_returns
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.timeline import totals_as_of
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -61,18 +63,7 @@ def match_returns_to_sales(lines: DataFrame) -> DataFrame:
     Ties go to the greatest invoice id, then the highest price. Only purchases of something that the
     customer ever returned enter the as-of lookup.
     """
-    lines = derive(fact_lines(lines), moment="invoice_date")
-    returns = stage(
-        lines.where("is_return").select(*PURCHASE_KEY, "moment", "invoice_id", "quantity")
-    )
-    probes = returns.where(HAS_PURCHASE_KEY)
-    purchases = lines.where(f"is_sale AND {HAS_PURCHASE_KEY}").select(
-        *PURCHASE_KEY, "moment", *named(sale="struct(moment, invoice_id, unit_price)")
-    )
-    returned_keys = probes.select(PURCHASE_KEY).distinct()
-    relevant = join_lookup(purchases, returned_keys, PURCHASE_KEY, "left_semi")
-    matches = totals_as_of(relevant, probes, PURCHASE_KEY, {"sale": "max"})
-    return join_lookup(returns, matches, [*PURCHASE_KEY, "moment"], "left").select(
+    return _returns_with_sale(lines).select(
         *named(
             return_invoice_id="invoice_id",
             customer_id="customer_id",
@@ -85,3 +76,45 @@ def match_returns_to_sales(lines: DataFrame) -> DataFrame:
             days_to_return=days_apart("sale.moment", "moment"),
         )
     )
+
+
+def returns_by_sale_month(lines: DataFrame, within_days: Sequence[int] = (7, 30)) -> DataFrame:
+    """How much of each month's revenue came back later, and how soon, for sizing a returns reserve.
+
+    A return counts in the month of the sale that it is matched to; one without a match is left out.
+    The latest months read low, because their returns are still coming in.
+    """
+    sold = sales(lines).groupBy(*named(sale_month="month")).agg(*named(revenue="sum(revenue)"))
+    traced = named(sale_month=month_of("sale.moment"), days=days_apart("sale.moment", "moment"))
+    returned = _returns_with_sale(lines).where("sale IS NOT NULL").select(*traced, "returned")
+    early_rates = {
+        f"rate_within_{days}d": ratio(total(f"if(days <= {days}, returned, NULL)"), _SOLD)
+        for days in within_days
+    }
+    return (
+        union_all([sold, returned])
+        .groupBy("sale_month")
+        .agg(
+            *named(
+                revenue=money(_SOLD),
+                return_lines="count(days)",
+                return_value=money(_RETURNED),
+                **early_rates,
+                return_value_rate=ratio(_RETURNED, _SOLD),
+            )
+        )
+    )
+
+
+def _returns_with_sale(lines: DataFrame) -> DataFrame:
+    lines = derive(fact_lines(lines), moment="invoice_date")
+    details = ("moment", "invoice_id", "quantity", "returned")
+    returns = stage(lines.where("is_return").select(*PURCHASE_KEY, *details))
+    probes = returns.where(HAS_PURCHASE_KEY)
+    purchases = lines.where(f"is_sale AND {HAS_PURCHASE_KEY}").select(
+        *PURCHASE_KEY, "moment", *named(sale="struct(moment, invoice_id, unit_price)")
+    )
+    returned_keys = probes.select(PURCHASE_KEY).distinct()
+    relevant = join_lookup(purchases, returned_keys, PURCHASE_KEY, "left_semi")
+    matches = totals_as_of(relevant, probes, PURCHASE_KEY, {"sale": "max"})
+    return join_lookup(returns, matches, [*PURCHASE_KEY, "moment"], "left")

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.dates import days_apart, each_month
 from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact, money, ratio
-from tillbook.marts.rfm import AT_RISK, MEASURES, buyer_lines, rfm_scores, rfm_segments
-from tillbook.model.lines import HAS_CUSTOMER
+from tillbook.marts.rfm import AT_RISK, MEASURES, QUINTILES, buyer_lines, rfm_scores, rfm_segments
+from tillbook.model.lines import HAS_CUSTOMER, fact_lines
 from tillbook.operators.ranking import with_tile
 from tillbook.storage.scratch import materialize
 
@@ -63,6 +63,27 @@ def at_risk_customers(rfm: DataFrame, n: int = 25) -> DataFrame:
     return listed.orderBy(F.desc("monetary_value"), "customer_id").limit(n)
 
 
+def segments_net_of_returns(rfm: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each buyer's money score and segment, beside what they are once returns are deducted.
+
+    The mart scores gross sales, so a large order that was cancelled at once can make a champion.
+    """
+    returns = fact_lines(lines).where(f"is_return AND {HAS_CUSTOMER}")
+    refunds = returns.groupBy("customer_id").agg(*named(returned="sum(returned)"))
+    buyers = derive(
+        rfm.join(refunds, "customer_id", "left"),
+        net_value=money(f"{exact('monetary_value')} - coalesce(returned, 0)"),
+        gross="struct(m_score, segment)",
+    )
+    rescored = derive(with_tile(buyers, QUINTILES, ["net_value", "customer_id"]), m_score="tile")
+    return rfm_segments(rescored).select(
+        "customer_id",
+        "monetary_value",
+        "gross.*",
+        *named(net_value="net_value", net_m_score="m_score", net_segment="segment"),
+    )
+
+
 def segment_migration(lines: DataFrame) -> DataFrame:
     """Segment all buyers as of each quarter's end, and count the moves from the quarter before."""
     segments = rfm_segments(rfm_scores(quarterly_rfm_metrics(lines), ["quarter_start"]))

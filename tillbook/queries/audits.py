@@ -58,6 +58,25 @@ FROM raw WHERE invoice_id IS NOT NULL GROUP BY invoice_id
 HAVING surplus_lines > 0 OR undated_lines > 0 OR customers > 1 OR countries > 1 OR days > 1"""
 
 
+def repeated_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer line for line."""
+    return audits.repeated_orders(cleaned(spark, data_dir))
+
+
+REPEATED_ORDERS_SQL = f"""{WITH_LINES},
+orders AS (
+    SELECT invoice_id, customer_id, count(*) AS sale_lines, {marts.REVENUE},
+        list_sort(list((product_id, quantity, unit_price))) AS content, min(invoice_date) AS keyed
+    FROM sales WHERE customer_id IS NOT NULL GROUP BY ALL
+)
+SELECT invoice_id, customer_id, sale_lines, revenue, keyed::DATE AS order_date,
+    first(invoice_id) OVER alike AS original_invoice_id,
+    keyed::DATE - first(keyed::DATE) OVER alike AS days_since_original
+FROM orders
+WINDOW alike AS (PARTITION BY customer_id, content ORDER BY keyed, invoice_id)
+QUALIFY invoice_id <> original_invoice_id"""
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales whose price is far from the product's median, such as a slipped decimal point."""
     return audits.price_outlier_lines(cleaned(spark, data_dir))

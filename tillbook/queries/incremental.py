@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analyses.audits import restated_months
 from tillbook.incremental.base import Refresh
 from tillbook.incremental.dimensions import CustomerUpsert, ProductUpsert
 from tillbook.incremental.marts import CohortRefresh, MonthlyRefresh
 from tillbook.incremental.revisions import RevisedLedger
+from tillbook.marts.sales import monthly_performance
+from tillbook.model.cleaning import clean_lines
 from tillbook.queries import marts, model
 from tillbook.queries.inputs import ledger, read_table
-from tillbook.queries.vocabulary import LEDGER_AND_MESSAGES, LEDGER_COLUMNS, with_lines
+from tillbook.queries.vocabulary import LEDGER_AND_MESSAGES, LEDGER_COLUMNS, quotient, with_lines
 from tillbook.storage.scratch import scratch_folder
 
 _WITH_ALL_LINES = with_lines(LEDGER_AND_MESSAGES)
@@ -92,3 +95,24 @@ SELECT invoice_no, line.stock_code, line.description, line.quantity, invoice_dat
     customer_id, country, revision_id
 FROM (SELECT *, unnest(new_lines) AS line FROM latest WHERE revision_kind = 'replace')
 WHERE line IS NOT NULL"""
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's revenue and orders before and after the restated and voided invoices."""
+    ledgers = (ledger(spark, data_dir), merge_invoice_revisions(spark, data_dir))
+    return restated_months(*(monthly_performance(clean_lines(lines)) for lines in ledgers))
+
+
+_WITH_REVISED_LINES = with_lines(f"({MERGE_INVOICE_REVISIONS_SQL})")
+REVISION_IMPACT_SQL = f"""
+WITH compared AS (
+    SELECT month, coalesce(old.revenue, 0) AS previous_revenue,
+        coalesce(old.orders, 0) AS previous_orders, coalesce(new.revenue, 0) AS revenue,
+        coalesce(new.orders, 0) AS orders, coalesce(old.revenue, 0)::DECIMAL(30,2) AS base,
+        coalesce(new.revenue, 0)::DECIMAL(30,2) - base AS change
+    FROM ({_WITH_REVISED_LINES} {marts.MONTHS_OF_LINES}) new
+    FULL JOIN ({marts.MONTHLY_PERFORMANCE_SQL}) old USING (month)
+)
+SELECT * EXCLUDE (base, change), change::DOUBLE AS revenue_change,
+    {quotient("change", "base")} AS change_rate
+FROM compared"""

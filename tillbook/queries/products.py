@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analyses import products
 from tillbook.queries.inputs import cleaned, derived
-from tillbook.queries.marts import PRODUCT_PERFORMANCE_SQL
+from tillbook.queries.marts import PRODUCT_PERFORMANCE_SQL, REVENUE
 from tillbook.queries.vocabulary import WITH_LINES, pence, quotient
 
 
@@ -62,6 +62,47 @@ SELECT product_id, revenue,
 FROM ranked"""
 
 
+def product_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's strongest three months of the past year, with their share of its units."""
+    return products.product_seasonality(cleaned(spark, data_dir))
+
+
+PRODUCT_SEASONALITY_SQL = f"""{WITH_LINES},
+months AS (
+    SELECT product_id, month(day)::INT AS month_no, sum(quantity)::BIGINT AS units FROM goods
+    WHERE datediff('month', month, (SELECT max(month) FROM goods)) BETWEEN 1 AND 12 GROUP BY ALL
+),
+seasons AS (
+    SELECT product_id, sum(other.units)::BIGINT AS units_sold, count(*) AS selling_months,
+        opening.month_no AS season_start,
+        sum(other.units) FILTER ((other.month_no - opening.month_no + 12) % 12 < 3) AS in_season
+    FROM months opening JOIN months other USING (product_id) GROUP BY ALL
+)
+SELECT * EXCLUDE (in_season), {quotient("in_season", "units_sold")} AS season_share FROM seasons
+QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY in_season DESC, season_start) = 1"""
+
+
+def monthly_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sales below the products' usual prices cost in each month."""
+    return products.monthly_discounts(cleaned(spark, data_dir))
+
+
+MONTHLY_DISCOUNTS_SQL = f"""{WITH_LINES},
+listed AS (
+    SELECT product_id, month, unit_price AS list_price FROM goods GROUP BY 1, 2, 3
+    QUALIFY row_number() OVER (PARTITION BY product_id, month ORDER BY -count(*), -unit_price) = 1
+),
+compared AS (
+    SELECT *, unit_price < list_price AS is_reduced,
+        if(is_reduced, (quantity * list_price)::DECIMAL(30,6) - amount, 0) AS discount
+    FROM goods JOIN listed USING (product_id, month)
+)
+SELECT month, {REVENUE}, count(*) AS sale_lines, count(*) FILTER (is_reduced) AS discounted_lines,
+    {pence("sum(discount)")} AS discount_value,
+    {quotient("sum(discount)", "sum(amount + discount)")} AS discount_rate
+FROM compared GROUP BY month"""
+
+
 def product_repeat_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which merchandise customers buy again, and how soon."""
     return products.product_repeat_demand(cleaned(spark, data_dir))

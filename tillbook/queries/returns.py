@@ -41,13 +41,33 @@ def match_returns_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.match_returns_to_sales(cleaned(spark, data_dir))
 
 
-MATCH_RETURNS_TO_SALES_SQL = f"""{WITH_LINES}
-SELECT r.invoice_id AS return_invoice_id, r.customer_id, r.product_id,
-    r.invoice_date AS returned_at, r.quantity::BIGINT AS quantity, s.invoice_id AS sale_invoice_id,
-    s.invoice_date AS sold_at, s.unit_price AS sale_unit_price, r.day - s.day AS days_to_return
+_FROM_MATCHES = """
 FROM (SELECT *, row_number() OVER () AS return_no FROM fact WHERE is_return) r
 LEFT JOIN sales s ON s.customer_id = r.customer_id AND s.product_id = r.product_id
     AND s.invoice_date <= r.invoice_date
 QUALIFY row_number() OVER (
     PARTITION BY return_no ORDER BY s.invoice_date DESC, s.invoice_id DESC, s.unit_price DESC
 ) = 1"""
+MATCH_RETURNS_TO_SALES_SQL = f"""{WITH_LINES}
+SELECT r.invoice_id AS return_invoice_id, r.customer_id, r.product_id,
+    r.invoice_date AS returned_at, r.quantity::BIGINT AS quantity, s.invoice_id AS sale_invoice_id,
+    s.invoice_date AS sold_at, s.unit_price AS sale_unit_price, r.day - s.day AS days_to_return
+{_FROM_MATCHES}"""
+
+
+def returns_by_sale_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's revenue came back later, and how soon."""
+    return returns.returns_by_sale_month(cleaned(spark, data_dir))
+
+
+def _rate_within(days: int) -> str:
+    refunds = f"coalesce(sum(refund) FILTER (days <= {days}), 0)"
+    return f"{quotient(refunds, 'sum(amount)')} AS rate_within_{days}d"
+
+
+RETURNS_BY_SALE_MONTH_SQL = f"""{WITH_LINES},
+matches AS (SELECT s.month, r.day - s.day AS days, r.refund {_FROM_MATCHES})
+SELECT month AS sale_month, {REVENUE}, count(days) AS return_lines, {RETURN_VALUE},
+    {_rate_within(7)}, {_rate_within(30)}, {_RETURN_RATE}
+FROM (SELECT month, amount FROM sales UNION ALL BY NAME FROM matches)
+WHERE month IS NOT NULL GROUP BY month"""

@@ -7,7 +7,7 @@ from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import fact_lines
 from tillbook.queries.inputs import cleaned, derived, read_table
 from tillbook.queries.marts import RFM_METRICS_SQL, RFM_SEGMENTS_SQL, SEGMENT, rfm_metrics
-from tillbook.queries.vocabulary import WITH_LINES, quotient
+from tillbook.queries.vocabulary import WITH_LINES, pence, quotient
 from tillbook.storage.scratch import scratch_folder
 
 _SIZE_AND_VALUE = "count(*) AS customers, sum(monetary_value::DECIMAL(30,2))::DOUBLE AS revenue"
@@ -85,6 +85,27 @@ def winback_campaign_readout(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.campaign_readout(audience, lines.where(lines["day"] > last_ledger_day))
 
 
+def segments_net_of_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each buyer's money score and segment, beside what they are once returns are deducted."""
+    buyers = derived(spark, data_dir, "rfm_segments")
+    return segments.segments_net_of_returns(buyers, cleaned(spark, data_dir))
+
+
+SEGMENTS_NET_OF_RETURNS_SQL = f"""{WITH_LINES},
+refunds AS (SELECT customer_id, coalesce(sum(refund), 0) AS refunded FROM fact GROUP BY 1),
+gross AS ({RFM_SEGMENTS_SQL}),
+net AS (
+    SELECT customer_id, r_score, f_score,
+        {pence("monetary_value::DECIMAL(30,2) - refunded")} AS net_value,
+        ntile(5) OVER (ORDER BY net_value, customer_id) AS m_score
+    FROM gross JOIN refunds USING (customer_id)
+)
+SELECT customer_id, monetary_value, m_score, segment, net_value, net_m_score, net_segment
+FROM gross
+JOIN (SELECT customer_id, net_value, m_score AS net_m_score, {SEGMENT} AS net_segment FROM net)
+USING (customer_id)"""
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moves between segments from each quarter's end to the next."""
     return segments.segment_migration(cleaned(spark, data_dir))
