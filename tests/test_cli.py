@@ -8,9 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
-from tests.samples import Line, arrow_table, cleaned
+from tests.samples import Line, arrow_table, cleaned, frame
 from tillbook.cli import main
 from tillbook.model.cleaning import clean_lines
+from tillbook.plans.model import RAW
+from tillbook.plans.warehouse import store_tables
+from tillbook.rules import TradingRules
 from tillbook.sources import landed
 from tillbook.sources.lines import read_landing_folder, read_lines
 
@@ -108,6 +111,27 @@ def test_a_stream_starts_from_the_build(run, root, messages, job, column, values
     assert [row[column] for row in run("stream", root, job, messages)] == values
 
 
+def test_an_analysis_takes_settings(run, root):
+    (cohort,) = run("analyze", root, "retention_matrix", "horizon=1")
+    assert cohort[1:] == (1.0, None)
+
+
+@pytest.mark.parametrize("setting", ["size=3", "n=0.5", 'n="1 OR true"'])
+def test_a_wrong_setting_is_answered_with_the_right_ones(root, capsys, setting):
+    assert main(["analyze", root, "top_products", setting]) == 1
+    assert "{'n': 20}" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize("command", ["analyze", "stream"])
+def test_later_jobs_follow_the_rules_of_the_build(spark, run, messages, tmp_path, command):
+    root, source = f"{tmp_path}/root", frame(spark, [Line(), Line(stock_code="SKU-1")])
+    store_tables(source, root, [RAW], TradingRules(merchandise_pattern="^SKU"))
+    if command == "analyze":
+        assert [row.product_id for row in run(command, root, "product_return_rates")] == ["SKU-1"]
+    else:
+        assert run(command, root, "trending_products", messages) == []
+
+
 def test_a_query_by_name(run, small_dir):
     assert len(run("query", small_dir, "peak_months")) == 4
 

@@ -5,8 +5,11 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from tests.comparing import assert_matches_sql, rows_of
+from tillbook.plans.analyses import ANALYSES
 from tillbook.queries.catalog import catalog
+from tillbook.queries.inputs import stored
 from tillbook.queries.model import UNNUMBERED_FACT_SQL, fact_transactions
+from tillbook.schemas import TABLES
 
 QUERIES = catalog()
 SESSIONS = {"small_dir": "spark", "awkward_dir": "unusual_spark", "empty_dir": "spark"}
@@ -51,3 +54,14 @@ def test_fact_has_the_right_lines_numbered_from_one(unusual_spark, awkward_dir):
     assert_matches_sql(fact.drop("transaction_line_id"), UNNUMBERED_FACT_SQL, awkward_dir)
     numbers = sorted(row[0] for row in rows_of(fact))
     assert numbers == list(range(1, len(numbers) + 1))
+
+
+def test_analyses_of_a_stored_warehouse_equal_their_sql(spark, awkward_dir):
+    warehouse = stored(spark, awkward_dir, *TABLES)
+
+    def compare(name: str) -> None:
+        assert_matches_sql(ANALYSES[name].run(warehouse), QUERIES[name].sql, awkward_dir)
+
+    with ThreadPoolExecutor(4) as pool:
+        compared = {name: pool.submit(compare, name) for name in ANALYSES if QUERIES[name].sql}
+    assert {name: one.exception() for name, one in compared.items() if one.exception()} == {}

@@ -51,7 +51,9 @@ def test_the_first_build_is_listed_as_replaced(spark, root):
 
 
 def test_stored_tables_have_their_declared_types(spark, root):
-    for folder in current_files(spark, f"{root}/tables", "*"):
+    folders = [path for path in current_files(spark, f"{root}/tables", "*") if path.is_dir()]
+    assert {folder.name for folder in folders} == TABLES.keys()
+    for folder in folders:
         assert dict(spark.read.parquet(str(folder)).dtypes) == column_types(TABLES[folder.name])
 
 

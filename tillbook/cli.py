@@ -1,16 +1,19 @@
 """The command line: one subcommand per job that a scheduler would start."""
 
 import argparse
+import json
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.errors import TillbookError
+from tillbook.errors import MissingOutputError, TillbookError
 from tillbook.incremental.dimensions import CustomerUpsert, ProductUpsert
 from tillbook.incremental.marts import CohortRefresh, MonthlyRefresh
 from tillbook.incremental.revisions import RevisedLedger
 from tillbook.plans import reports, warehouse
+from tillbook.plans.analyses import ANALYSES, Setting
 from tillbook.plans.model import RAW
 from tillbook.queries.catalog import catalog
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -20,6 +23,7 @@ from tillbook.sources.lines import LINE_FORMATS, read_landing_folder, read_lines
 from tillbook.sources.streams import read_stream
 from tillbook.streaming.base import StreamJob
 from tillbook.streaming.buyers import LiveRfmMetrics, WinbackConversions
+from tillbook.streaming.counting import with_delivery_horizon
 from tillbook.streaming.loading import FactLoad, LandedFilesLoad
 from tillbook.streaming.quality import QualityChecks
 from tillbook.streaming.returns import QuickReturns
@@ -46,7 +50,6 @@ _STREAMS = (
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show or save its result, and return the exit status."""
     args = _parser().parse_args(argv)
-    args.rules = TradingRules(args.home_country, args.cancel_prefix, args.merchandise_pattern)
     try:
         result = args.run(SparkSession.getActiveSession() or build_session(), args)
     except TillbookError as error:
@@ -59,10 +62,24 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _rules(args: argparse.Namespace, usual: TradingRules = DEFAULT_RULES) -> TradingRules:
+    """The usual rules, except where the command line says otherwise."""
+    given = {rule: getattr(args, rule) for rule in asdict(usual)}
+    return replace(usual, **{rule: value for rule, value in given.items() if value is not None})
+
+
+def _rules_of_build(spark: SparkSession, args: argparse.Namespace) -> TradingRules:
+    """A job that carries on from a build reads lines the way that the build did."""
+    try:
+        return _rules(args, warehouse.Warehouse(spark, args.root).rules())
+    except MissingOutputError:
+        return _rules(args)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the tables, exports and metrics from invoice lines."""
     source = read_lines(spark, args.source, args.format)
-    return warehouse.build_warehouse(source, args.root, args.rules).inventory()
+    return warehouse.build_warehouse(source, args.root, _rules(args)).inventory()
 
 
 def _build_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -71,7 +88,7 @@ def _build_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         files = spark.read.parquet(args.source)
     else:
         files = read_landing_folder(spark, args.source)
-    return warehouse.build_from_landed_files(files, args.root, args.rules)
+    return warehouse.build_from_landed_files(files, args.root, _rules(args))
 
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -96,6 +113,16 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return warehouse.Warehouse(spark, args.root).sql(args.query)
 
 
+def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run an analysis or a model on the stored tables."""
+    return ANALYSES[args.name].run(warehouse.Warehouse(spark, args.root), **dict(args.settings))
+
+
+def _setting(text: str) -> tuple[str, Setting]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _replaced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the folders of earlier builds, for a clean-up job to expire."""
     folders = warehouse.replaced_folders(spark, args.root)
@@ -104,7 +131,8 @@ def _replaced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply a load of feed messages to a table under ROOT/current, which starts from the build."""
-    refresh = _REFRESHES[args.table](spark, f"{args.root}/current/{args.table}", args.rules)
+    root, rules = f"{args.root}/current/{args.table}", _rules_of_build(spark, args)
+    refresh = _REFRESHES[args.table](spark, root, rules)
     refresh.open(warehouse.Warehouse(spark, args.root).table(RAW))
     refresh.apply(spark.read.schema(FEED).parquet(args.messages))
     return refresh.result()
@@ -122,6 +150,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job under ROOT/streams."""
     job = _stream_job(spark, args)
     stream = read_stream(spark, args.source, LANDED_FILES if args.job == "landed_files" else FEED)
+    if args.delivery_horizon and args.job != "landed_files":
+        stream = with_delivery_horizon(stream, args.delivery_horizon)
     job.start(stream, args.every).awaitTermination()
     return job.result()
 
@@ -130,7 +160,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
     def table(name: str) -> DataFrame:
         return warehouse.Warehouse(spark, args.root).table(name)
 
-    root, rules = f"{args.root}/streams/{args.job}", args.rules
+    root, rules = f"{args.root}/streams/{args.job}", _rules_of_build(spark, args)
     match args.job:
         case "fact_load":
             return FactLoad(spark, root, table("dim_country"), rules)
@@ -158,9 +188,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillbook", description="Retail analytics on Spark.")
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=200, help="rows to print")
-    parser.add_argument("--home-country", default=DEFAULT_RULES.home_country)
-    parser.add_argument("--cancel-prefix", default=DEFAULT_RULES.cancel_prefix)
-    parser.add_argument("--merchandise-pattern", default=DEFAULT_RULES.merchandise_pattern)
+    for rule, usual in asdict(DEFAULT_RULES).items():
+        parser.add_argument(f"--{rule.replace('_', '-')}", help=f"a build's default is {usual!r}")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, first: str = "root") -> argparse.ArgumentParser:
@@ -180,6 +209,9 @@ def _parser() -> argparse.ArgumentParser:
     command("replaced", _replaced)
     command("dashboard", _dashboard).add_argument("--horizon", type=int, default=6)
     command("sql", _sql).add_argument("query")
+    analyze = command("analyze", _analyze)
+    analyze.add_argument("name", metavar="NAME", choices=ANALYSES, help="one of: %(choices)s")
+    analyze.add_argument("settings", nargs="*", type=_setting, help="such as n=100, backtest=false")
     refresh = command("refresh", _refresh)
     refresh.add_argument("table", choices=_REFRESHES)
     refresh.add_argument("messages", help="Parquet file or folder of feed messages")
@@ -190,5 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("source", help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
+    stream.add_argument(
+        "--delivery-horizon", help="forget message ids after the longest possible delay: '30 days'"
+    )
     command("query", _query, "data_dir").add_argument("name", metavar="NAME", choices=catalog())
     return parser

@@ -9,6 +9,10 @@ class SourceColumnsError(TillbookError, ValueError):
     """The source lacks a required column, or names one twice."""
 
 
+class SettingError(TillbookError, ValueError):
+    """A job was given a setting that it doesn't have, or a value of the wrong kind."""
+
+
 class MissingOutputError(TillbookError, FileNotFoundError):
     """A table, export or document was asked for that no finished job has published."""
 

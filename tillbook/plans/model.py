@@ -13,25 +13,27 @@ from tillbook.session import run_together
 
 RAW = "raw_transactions"
 
-# The tables of one step depend only on earlier steps, and are built side by side.
+# Each step is a set of chains that are built side by side. A table depends only on earlier steps
+# and on the tables before it in its chain.
 BUILD_STEPS = (
-    (RAW,),
-    ("dim_date", "dim_customer", "dim_product", "dim_country"),
-    (
-        "fact_transactions",
-        "kpi_summary",
-        "monthly_performance",
-        "country_performance",
-        "product_performance",
-        "rfm_segments",
-        "cohort_retention",
-    ),
-    ("data_quality",),
+    [[RAW]],
+    [
+        ["dim_country", "fact_transactions"],
+        ["dim_product", "product_performance"],
+        ["rfm_segments"],
+        ["dim_date"],
+        ["dim_customer"],
+        ["kpi_summary"],
+        ["monthly_performance"],
+        ["country_performance"],
+        ["cohort_retention"],
+    ],
+    [["data_quality"]],
 )
 
 
 class Model:
-    """Derives any warehouse table by name, building on those that are in ``stored`` already."""
+    """Derives any warehouse table by name, building on the Parquet tables in ``stored``."""
 
     def __init__(self, source: DataFrame, rules: TradingRules = DEFAULT_RULES):
         self.rules = rules
@@ -61,7 +63,7 @@ class Model:
             case "dim_country":
                 return star.dim_country(raw, self.rules)
             case "fact_transactions":
-                return star.fact_transactions(raw, self.table("dim_country"))
+                return star.fact_transactions(raw, self.table("dim_country"), RAW in self.stored)
             case "kpi_summary":
                 return sales.kpi_summary(raw)
             case "monthly_performance":

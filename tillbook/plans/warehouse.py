@@ -4,14 +4,16 @@ An output root holds ``tables``, ``exports`` and ``metrics``. Each is published
 replaces the earlier one whole, so a stopped build leaves the last complete one in place.
 """
 
+import json
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingOutputError
 from tillbook.functions.expressions import literal, named, union_all
-from tillbook.functions.money import exact, money
+from tillbook.functions.money import exact_line_value, money
 from tillbook.plans.model import BUILD_STEPS, RAW, Model
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, TABLES
@@ -36,6 +38,8 @@ CONTROL_COLUMNS = {
     "data_quality": "check_value",
 }
 
+_RULES_FILE = "_rules.json"
+
 
 class Warehouse:
     """Read-only access to the tables under an output root, as they were when it was opened."""
@@ -44,7 +48,12 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self._folder = Versions(spark, f"{root}/tables").current("warehouse")
-        self.table_names = Location(spark, self._folder).children()
+        self.table_names = sorted(TABLES.keys() & Location(spark, self._folder).children())
+
+    def rules(self) -> TradingRules:
+        """The rules that the tables were built with, which later jobs on them have to share."""
+        stored = Location(self.spark, f"{self._folder}/{_RULES_FILE}").read_text()
+        return TradingRules(**json.loads(stored))
 
     def table(self, name: str) -> DataFrame:
         """A stored table by name."""
@@ -74,12 +83,13 @@ class Warehouse:
 
     def _describe(self, name: str) -> DataFrame:
         table = self.spark.read.parquet(f"{self._folder}/{name}")
+        control = exact_line_value(f"double({CONTROL_COLUMNS.get(name, 'NULL')})")
         return table.agg(
             *named(
                 table_name=f"'{name}'",
                 column_names=literal(",".join(table.columns)),
                 row_count="count(*)",
-                control_total=money(f"sum({exact(CONTROL_COLUMNS.get(name, 'NULL'))})"),
+                control_total=money(f"sum({control})"),
             )
         )
 
@@ -148,13 +158,14 @@ def store_tables(
     model = Model(source, rules)
     with Versions(spark, f"{root}/tables").publish() as folder:
 
-        def store(name: str) -> DataFrame:
-            with scratch_scope():
-                table = model.table(name)
-                table.write.parquet(f"{folder}/{name}")
-            return spark.read.schema(table.schema).parquet(f"{folder}/{name}")
+        def store(chain: Sequence[str]) -> None:
+            for name in (name for name in chain if name in names):
+                with scratch_scope():
+                    table = model.table(name)
+                    table.write.parquet(f"{folder}/{name}")
+                model.stored[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
 
-        for step in BUILD_STEPS:
-            wanted = [name for name in step if name in names]
-            model.stored.update(zip(wanted, run_together(spark, store, wanted), strict=True))
+        for chains in BUILD_STEPS:
+            run_together(spark, store, chains)
+        Location(spark, f"{folder}/{_RULES_FILE}").create(json.dumps(asdict(rules)))
     return Warehouse(spark, root)

@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
@@ -33,9 +34,15 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def create_empty(self) -> None:
-        """Create an empty file; fail if something is there already."""
-        self._files.create(self._path, False).close()
+    def create(self, text: str = "") -> None:
+        """Create a small file; fail if something is there already."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
 
     def _java(self, name: str) -> JavaClass:
         return getattr(self._jvm, name)

@@ -71,7 +71,7 @@ class Versions:
         attempt = sum(name.startswith(prefix) for name in self._markers())
         name = f"{prefix}-{attempt:04d}-{kind}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
-        Location(self.spark, f"{self.path}/_published/{name}").create_empty()
+        Location(self.spark, f"{self.path}/_published/{name}").create()
 
     def _markers(self) -> list[str]:
         return Location(self.spark, f"{self.path}/_published").children()
