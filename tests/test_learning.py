@@ -67,7 +67,7 @@ def test_the_value_forecast_finds_the_best_buyers(spark, medium_dir):
         return found.nlargest(len(found) // 5, ranking)["actual_revenue"].sum()
 
     assert (found["predicted_revenue"] >= 0).all()
-    assert 0.6 < found["predicted_revenue"].sum() / found["actual_revenue"].sum() < 1.5
+    assert 0.85 < found["predicted_revenue"].sum() / found["actual_revenue"].sum() < 1.2
     assert captured("predicted_revenue") >= captured("prior_revenue")
 
 

@@ -90,6 +90,15 @@ def test_sql_binds_names_for_one_query_and_cannot_write(spark, root):
         stored.sql("INSERT INTO dim_country VALUES (2, 'France', 'International')")
 
 
+def test_the_stored_fact_is_numbered_densely_whatever_else_the_source_holds(spark, tmp_path):
+    lines = [Line(None), Line("1"), Line(invoice_date=None), Line("2"), Line("2")]
+    source = frame(spark, lines).selectExpr("*", "'till 4' AS _metadata", "7 AS _file")
+    names = ["raw_transactions", "fact_transactions"]
+    fact = rows_of(warehouse.store_tables(source, str(tmp_path), names).table("fact_transactions"))
+    assert sorted(row[0] for row in fact) == [1, 2, 3]
+    assert sorted(row[1] for row in fact) == ["1", "2", "2"]
+
+
 def test_a_stopped_build_leaves_the_last_complete_one(spark, tmp_path, monkeypatch):
     root, names = str(tmp_path), ["dim_date", "monthly_performance"]
     warehouse.store_tables(frame(spark, [Line()]), root, names)

@@ -156,10 +156,10 @@ def price_outlier_lines(
     medians = median_prices(raw.where(rules.is_merchandise))
     # A median between two prices can have a seventh decimal, so both sides are compared doubled.
     medians = derive(medians, doubled_median=exact("2 * median_unit_price"))
-    price, median = f"2 * {exact_line_value('unit_price')}", "doubled_median"
+    price = f"2 * {exact_line_value('unit_price')}"
     return (
         join_lookup(merchandise_sales(raw, rules), medians, ["product_id"])
-        .where(f"{price} > {factor} * {median} OR {factor} * {price} < {median}")
+        .where(f"{price} > {factor} * doubled_median OR {factor} * {price} < doubled_median")
         .selectExpr(
             "invoice_id",
             "product_id",

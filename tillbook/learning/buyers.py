@@ -85,12 +85,14 @@ def customer_value_forecast(
 
     Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of
     buying, times the typical spend of such a buyer who does. A typical spend is below the mean one,
-    so the product is scaled to match total revenue in the training periods.
+    so the product is scaled to match total revenue in the training periods. Trade is seasonal, but
+    the same season has been seen only once, so it and the whole history each decide half the scale.
     """
     snapshots = buyer_snapshots(lines, days, backtest)
     scored = derive(_with_probability(snapshots), typical=_typical_spend(snapshots))
-    credible = f"least(actual_revenue, {FREAK_ORDER_FACTOR} * typical)"
-    scale = f"coalesce(try_divide(nullif(sum({credible}), 0), sum(probability * typical)), 1)"
+    overall = f"coalesce({_revenue_scale('true')}, 1)"
+    year_before = _revenue_scale(f"periods_back = {round(365 / days)}")
+    scale = f"({overall} + coalesce({year_before}, {overall})) / 2"
     return (
         scored.where(f"NOT {_IS_TRAINING}")
         .withColumn("scale", scored.where(_IS_TRAINING).selectExpr(scale).scalar())
@@ -103,6 +105,12 @@ def customer_value_forecast(
     )
 
 
+def _revenue_scale(rows: str) -> str:
+    """An aggregate: actual over unscaled predicted revenue on some rows; null if they had none."""
+    credible = f"sum(least(actual_revenue, {FREAK_ORDER_FACTOR} * typical)) FILTER (WHERE {rows})"
+    return f"try_divide(nullif({credible}, 0), sum(probability * typical) FILTER (WHERE {rows}))"
+
+
 def _with_probability(snapshots: DataFrame) -> DataFrame:
     """Logistic regression; or the smoothed repurchase rate, if history lacks an outcome."""
     training = derive(snapshots.where(_IS_TRAINING), label="double(repurchased)")

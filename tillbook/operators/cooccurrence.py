@@ -31,11 +31,11 @@ def frequent_pairs(
     block_size: int = BLOCK_SIZE,
     baskets_per_salt: int = BASKETS_PER_SALT,
 ) -> DataFrame:
-    """Rows of ``item_a`` < ``item_b``, the baskets that they ``shared``, and each one's own count
-    of baskets in ``baskets_a`` and ``baskets_b``.
+    """Rows of ``item_a`` < ``item_b`` and ``shared``, the number of baskets that hold both.
 
-    ``items`` has distinct rows of ``basket`` and ``item``. It is read several times, so it should
-    be stored. ``block_size`` and ``baskets_per_salt`` shape the work and never the result.
+    ``baskets_a`` and ``baskets_b`` count all baskets of each item. ``items`` has distinct rows of
+    ``basket`` and ``item``. It is read several times, so it should be stored. ``block_size`` and
+    ``baskets_per_salt`` shape the work and never the result.
     """
     widths = items.groupBy("basket").agg(*named(width="count(*)"))
     wide_baskets = materialize(widths.where(f"width > {block_size}"))

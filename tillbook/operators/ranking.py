@@ -34,7 +34,8 @@ def number_stored_rows(table: DataFrame, kept: str, name: str) -> DataFrame:
     of rows that aren't kept, so no more rows move than are left out. The offsets that are broadcast
     have one row per file, like the listing that the scan is planned from.
     """
-    rows = derive(table, _file="_metadata.file_path", _index="_metadata.row_index")
+    origin = table.metadataColumn("_metadata")
+    rows = table.withColumns({"_file": origin["file_path"], "_index": origin["row_index"]})
     rows = derive(rows, _kept=f"({kept}) IS TRUE")
     files = rows.groupBy("_file").agg(*named(_rows="count(*)", _count="count_if(_kept)"))
     before = "sum(_rows) OVER (ORDER BY _file) - _rows"
