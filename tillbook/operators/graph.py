@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from tillbook.errors import ConvergenceError
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.operators.joins import join_lookup
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import Iteration, stage, stage_with_size
 
 DAMPING = 0.85
 LINKS_PER_SALT = 1_000_000
+_ENDS = ("node", "neighbour")
 _SENDER = ["neighbour", "salt"]
 
 
@@ -30,28 +31,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = both_directions(edges.select("a", "b"))
     merges = []
-    while True:
-        own, other = (f"(xxhash64({len(merges)}, {end}), {end})" for end in ("node", "neighbour"))
-        smallest = f"if({own} < min({other}), node, min_by(neighbour, {other}))"
-        groups = stage(links.groupBy("node").agg(*named(component=smallest)))
-        merges.append(groups)
-        links = stage(
-            links.join(groups.toDF("node", "a"), "node")
-            .join(groups.toDF("neighbour", "b"), "neighbour")
-            .where("a != b")
-            .selectExpr("a AS node", "b AS neighbour")
-            .distinct()
-        )
-        if links.isEmpty():
-            break
-
-    components = merges.pop()
-    for groups in reversed(merges):
-        joined = groups.join(components.toDF("component", "merged_into"), "component", "left")
+    with Iteration() as passes:
+        while not merges or not links.isEmpty():
+            own, other = (f"(xxhash64({len(merges)}, {end}), {end})" for end in _ENDS)
+            smallest = f"if({own} < min({other}), node, min_by(neighbour, {other}))"
+            merges.append(stage_with_size(links.groupBy("node").agg(*named(component=smallest))))
+            links = passes.step(_contract, links, *merges[-1])
+
+    components, size = merges.pop()
+    for groups, _ in reversed(merges):
+        later = components.toDF("component", "merged_into")
+        joined = join_lookup(groups, later, ["component"], "left", lookup_size=size)
         components = joined.selectExpr("node", "coalesce(merged_into, component) AS component")
+        size = None
     return components
 
 
+def _contract(links: DataFrame, groups: DataFrame, size: int) -> DataFrame:
+    """The distinct links between different groups. A hub's links are salted in both joins."""
+    for end, group in zip(_ENDS, "ab", strict=True):
+        links = join_lookup(links, groups.toDF(end, group), [end], lookup_size=size)
+    return stage(links.where("a != b").select("a", "b").toDF(*_ENDS).distinct())
+
+
 def page_rank(
     edges: DataFrame,
     tolerance: float = 5e-4,
@@ -76,12 +78,15 @@ def page_rank(
     links = derive(links, salt="pmod(xxhash64(node), salts)").drop("salts")
     links = links.repartition(*_SENDER).sortWithinPartitions(*_SENDER).persist()
     try:
-        return _solve(nodes, links, tolerance, max_steps)
+        with Iteration() as steps:
+            return stage(_solve(nodes, links, steps, tolerance, max_steps))
     finally:
         links.unpersist()
 
 
-def _solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+def _solve(
+    nodes: DataFrame, links: DataFrame, steps: Iteration, tolerance: float, max_steps: int
+) -> DataFrame:
     """Find the scores by conjugate gradients.
 
     With D the strengths and W the weights, the scores are proportional to D y, where y solves
@@ -108,7 +113,7 @@ def _solve(nodes: DataFrame, links: DataFrame, tolerance: float, max_steps: int)
 
         turn, previous_norm = norm / previous_norm, norm
         state = derive(state, direction=f"residual / strength + {turn!r}D * direction")
-        state = stage(_with_image(state, links))
+        state = steps.step(stage, _with_image(state, links))
         step = norm / state.selectExpr("sum(direction * image)").first()[0]
         state = derive(
             state,

@@ -37,15 +37,18 @@ def join_lookup(
 
     if costly_rows:
         rows = stage(rows)
-    is_hot = _is_hot_key(rows, keys)
     salts = shuffle_partitions(rows.sparkSession)
+    is_hot = _is_hot_key(rows, keys, salts)
     dealt = derive(rows, _salt=f"if({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
-    """A test for the keys that a frequency sketch finds hot. A wrong guess only costs balance."""
+def _is_hot_key(rows: DataFrame, keys: Sequence[str], salts: int) -> str:
+    """A test for the keys that a frequency sketch finds hot. A wrong guess only costs balance.
+
+    A key with no more rows than salts is never hot, because its copies would outnumber its rows.
+    """
     # Equal keys must hash alike on both sides, also where the lookup has another type for them.
     types = dict(rows.dtypes)
     typed_keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in keys)
@@ -59,6 +62,7 @@ def _is_hot_key(rows: DataFrame, keys: Sequence[str]) -> str:
         .where(f"held * {HOT_KEY_SHARE} >= rows")
         .groupBy("key")
         .agg(*named(held="sum(held)"))
+        .where(f"held > {salts}")
         .orderBy(F.desc("held"))
         .head(HOT_KEY_SHARE)
     )

@@ -34,10 +34,10 @@ class Location:
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def create(self, text: str = "") -> None:
+    def create(self, content: str | bytes = "") -> None:
         """Create a small file; fail if something is there already."""
         with closing(self._files.create(self._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def read_text(self) -> str:
         """The content of a small file."""

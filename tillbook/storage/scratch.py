@@ -2,9 +2,10 @@
 
 import tempfile
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from tillbook.errors import TillbookError
 from tillbook.session import is_local
 from tillbook.storage.files import Location, TemporaryFolder
 
+Result = TypeVar("Result")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
@@ -41,15 +44,35 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Discard the scratch folders that the block makes, which a stream would otherwise pile up."""
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        token = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(token)
+
+
+class Iteration(ExitStack):
+    """The steps of an iterative job, of which only the latest keeps its scratch folders."""
+
+    def step(self, compute: Callable[..., Result], *arguments) -> Result:
+        """Run a step, which must store its result, and then discard what the one before stored."""
+        with scratch_scope() as scope:
+            result = compute(*arguments)
+            self.close()
+            self.enter_context(scope.pop_all())
+        return result
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once, into a reliable checkpoint. Suits summaries that are reread whole."""
+    """Compute a frame once, into a reliable checkpoint. Suits summaries that are reread whole.
+
+    Inside a ``scratch_scope`` the frame is staged instead, so that the scope can discard it.
+    """
+    if _scope.get():
+        return stage(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
