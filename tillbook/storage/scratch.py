@@ -85,6 +85,15 @@ def stage(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     return _write_and_reopen(df, reader or df.sparkSession, {})[0]
 
 
+def stage_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` the frame that a job returns, and discard the scratch folders that the job made."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        df = compute()
+        df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def stage_with_size(df: DataFrame) -> tuple[DataFrame, int]:
     """``stage``, and how many bytes the frame's values take.
 
