@@ -84,24 +84,42 @@ def map_groups(
     return df.groupBy(*keys).applyInArrow(run, schema)
 
 
-def map_texts(
-    docs: DataFrame,
-    compute: Callable[[pa.StringArray], Columns],
+def map_rows(
+    df: DataFrame,
+    inputs: Sequence[Column],
+    compute: Callable[..., Columns],
     schema: str,
-    carry: Sequence[str] = ("doc_id",),
-    slice_bytes: int = SLICE_BYTES,
+    carry: Sequence[str],
+    slice_size: int = SLICE_BYTES,
 ) -> DataFrame:
-    """One row per document: its carried columns, and what ``compute`` makes of its text."""
+    """One row per row: its carried columns, and what ``compute`` makes of its inputs.
+
+    The first input, a string or a list, decides how many rows ``compute`` gets at once.
+    """
     results = StructType.fromDDL(schema)
     kept = carried(carry, results.names)
-    fields = docs.select(*kept).schema.fields
+    passed = df.select(*kept).schema
 
     def run(batch: pa.RecordBatch) -> Iterator[Columns]:
-        for part in slices(batch, batch.column(0), slice_bytes):
-            passed = zip(part.schema.names[1:], part.columns[1:], strict=True)
-            yield {**dict(passed), **compute(part.column(0))}
+        for part in slices(batch, batch.column(0), slice_size):
+            given, rest = part.columns[: len(names)], part.columns[len(names) :]
+            yield {**dict(zip(passed.names, rest, strict=True)), **compute(*given)}
+
+    names = [f"input_{at}" for at in range(len(inputs))]
+    chosen = df.select(*inputs, *kept).toDF(*names, *(f"kept_{at}" for at in range(len(kept))))
+    return map_batches(chosen, run, StructType(passed.fields + results.fields))
 
-    return map_batches(docs.select(F.expr(TEXT), *kept), run, StructType(fields + results.fields))
+
+def map_texts(
+    docs: DataFrame,
+    compute: Callable[..., Columns],
+    schema: str,
+    carry: Sequence[str],
+    inputs: Sequence[Column] = (),
+    slice_size: int = SLICE_BYTES,
+) -> DataFrame:
+    """``map_rows`` over each document's text, and any further inputs."""
+    return map_rows(docs, [F.expr(TEXT), *inputs], compute, schema, carry, slice_size)
 
 
 def slices(batch: pa.RecordBatch, sized: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
