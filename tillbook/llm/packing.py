@@ -23,10 +23,7 @@ MAX_CAPACITY = 1 << 15
 
 # Large slices share more words, and so ask less of the tokenizer.
 _SLICE_BYTES = 16_000_000
-_RUNS = (
-    "run_length bigint, first_position bigint, sequences bigint, copies bigint, "
-    "first_sequence bigint, first_offset bigint"
-)
+_RUN = ["run_length", "first_position", "sequences", "copies", "first_sequence", "first_offset"]
 
 
 def cut_into_pieces(
@@ -73,27 +70,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to the capacity; its other
     columns are passed through. Pieces of one length fill their places in the order of their ids,
-    so the result doesn't depend on partitioning. They are numbered by a range sort, which spreads
-    even the commonest length over many tasks. The plan that is broadcast has a few rows per length.
+    so the result doesn't depend on partitioning. A range sort of just those keys numbers them, and
+    spreads even the commonest length over many tasks. The broadcast plan has a few rows per length.
     """
     _check_capacity(capacity)
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = stage(pieces).selectExpr("length", "doc_id", "piece", "struct(*) AS given")
+    given = pieces.drop("sequence_id", "offset")
+    keys = ["length", "doc_id", "piece"]
+    rows = stage(given.select(*keys, *named(given="struct(*)", row="monotonically_increasing_id()")))
     lengths = rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)"))
     histogram = dict(lengths.count().collect())
     if None in histogram:
         raise SettingError(f"{histogram[None]} pieces don't have a length from 1 to {capacity}.")
 
-    runs = list(_runs(plan_sequences(histogram, capacity)))
-    in_run = "length = run_length AND position - first_position BETWEEN 0 AND sequences * copies - 1"
-    placed = with_position(rows, ["doc_id", "piece"], ["length"]).join(
-        F.broadcast(pieces.sparkSession.createDataFrame(runs, _RUNS)), F.expr(in_run)
+    runs = np.array(list(_runs(plan_sequences(histogram, capacity))), np.int64)
+    plan = pieces.sparkSession.createDataFrame(pa.table(list(runs.reshape(-1, len(_RUN)).T), _RUN))
+    turn = "(position - first_position)"
+    placed = with_position(rows.drop("given"), ["doc_id", "piece", "row"], ["length"]).join(
+        F.broadcast(plan),
+        F.expr(f"length = run_length AND {turn} BETWEEN 0 AND sequences * copies - 1"),
     )
     places = named(
-        sequence_id="first_sequence + (position - first_position) div copies",
-        offset="first_offset + (position - first_position) % copies * length",
+        sequence_id=f"first_sequence + {turn} div copies",
+        offset=f"first_offset + {turn} % copies * length",
     )
-    return placed.select("given.*", *places)
+    return rows.join(placed.select("row", *places), "row").select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def _runs(patterns: Iterable[Pattern]) -> Iterator[tuple[int, ...]]:
-    """The places that a plan has for consecutive pieces of one length, as rows of ``_RUNS``."""
+    """The places that a plan has for consecutive pieces of one length, as rows of ``_RUN``."""
     placed, sequence = Counter(), 0
     for lengths, sequences in patterns:
         offset = 0
