@@ -11,15 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.expressions import derive
 from tillbook.llm.embedding_dedup import embedding_groups
 from tillbook.llm.licenses import scan_licenses
+from tillbook.llm.lm_scoring import fit_masked_model, score_pseudo_likelihood
 from tillbook.llm.packing import cut_into_pieces, pack
+from tillbook.llm.quality import fit_quality, score_quality
+from tillbook.llm.sentence_pieces import encode_documents
 from tillbook.llm.sharding import assign_shards, write_shards
 from tillbook.llm.simhash import simhash_groups
 from tillbook.llm.top_k import top_k
+from tillbook.llm.toxicity import fit_toxicity, score_toxicity
 from tillbook.queries.inputs import read_table
 from tillbook.storage.scratch import scratch_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 SHARDS = range(64)
+# The classifiers learn no label of these documents, so their accuracy can be measured on them.
+HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
 
 def tokenizer_file(name: str) -> str:
@@ -27,6 +34,13 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality by both views and combined, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return derive(score_quality(docs, model), held_out=HELD_OUT)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's slot and shard, as read back from the 64 stored shards."""
     placed = assign_shards(read_table(spark, data_dir, "documents"), SHARDS)
@@ -39,6 +53,19 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack(derive(pieces, ids_crc32="crc32(ids)").drop("ids"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer_file(PIECE_BPE))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and offending spans."""
+    docs = read_table(spark, data_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
+    scored = derive(score_toxicity(docs, model), held_out=HELD_OUT)
+    return scored.select("doc_id", "held_out", "score", "predicted", "spans")
+
+
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links and component among the vectors of its label, at a cosine of 0.93."""
     return embedding_groups(read_table(spark, data_dir, "embeddings"))
@@ -49,6 +76,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked model trained on all documents."""
+    docs = read_table(spark, data_dir, "documents")
+    return score_pseudo_likelihood(docs, fit_masked_model(docs))
+
+
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and its component at up to 3 differing bits."""
     return simhash_groups(read_table(spark, data_dir, "documents"))
