@@ -91,3 +91,18 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth vector, the ten others with the greatest inner product."""
     vectors = read_table(spark, data_dir, "embeddings")
     return top_k(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+NEAREST_VECTORS_SQL = """
+WITH whole AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+)
+SELECT query.vec_id AS query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, other.vec_id))::INT AS rank,
+    other.vec_id, score
+FROM whole query JOIN whole other ON other.vec_id <> query.vec_id,
+    LATERAL (SELECT list_dot_product(query.vector, other.vector)::BIGINT AS score)
+WHERE query.vec_id % 100 = 0
+QUALIFY rank <= 10"""

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import Columns, cut_bytes, map_rows, map_texts, raw_bytes
+from tillbook.llm.batches import Columns, as_lists, cut_bytes, map_rows, map_texts, raw_bytes
 from tillbook.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel, parse_model
 from tillbook.llm.transducer import compiled
 
@@ -77,10 +77,13 @@ class _Decoder:
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.size)
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         visible = np.append(np.flatnonzero(self.is_visible[ids]), len(ids))
+        # Bytes on either side of a control id don't make a character together.
+        cuts = np.union1d(bounds, np.flatnonzero(~self.is_visible[ids]))
         firsts = visible[np.searchsorted(visible, bounds[:-1])]
         ids[firsts[firsts < bounds[1:]]] += self.size + 1
         data, ends = raw_bytes(self.outputs.take(ids))
-        return pa.array(_repaired(cut_bytes(data, ends[bounds]).to_pylist()), pa.string())
+        stretches = pa.array(_repaired(cut_bytes(data, ends[cuts]).to_pylist()), pa.string())
+        return pc.binary_join(as_lists(stretches, np.searchsorted(cuts, bounds)), "")
 
 
 def _repaired(texts: list[bytes]) -> Iterator[str]:
