@@ -86,7 +86,8 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 def embeddings(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
     """Rows of id, vector and label, with many extra columns."""
     types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64()), "label": pa.int32()}
-    table = pa.Table.from_pylist([dict(zip(types, row, strict=False)) for row in rows], pa.schema(types))
+    records = [dict(zip(types, row, strict=False)) for row in rows]
+    table = pa.Table.from_pylist(records, pa.schema(types))
     return with_clashing_columns(spark.createDataFrame(table))
 
 

@@ -20,7 +20,7 @@ def test_words_are_found_in_place_and_hashed_whatever_their_case(texts):
     characters = Characters(pa.array(texts, pa.string()))
     tokens = characters.split(WORDS)
     starts, ends = (edge - characters.bounds[tokens.owners] for edge in tokens[:2])
-    found = [texts[at][start:end] for at, start, end in zip(tokens.owners, starts, ends, strict=True)]
+    found = [texts[at][a:b] for at, a, b in zip(tokens.owners, starts, ends, strict=True)]
     assert found == [word for text in texts for word in re.findall(r"\w+", text)]
 
     folded, hashes = [word.lower() for word in found], characters.hashes(*tokens[:2]).tolist()

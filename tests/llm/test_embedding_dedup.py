@@ -50,7 +50,7 @@ def test_pairs_chains_and_crowds_are_linked_exactly(unusual_spark, monkeypatch):
     ]
     rows = [(5000 - at, list(vector), int(at % 50 == 7)) for at, vector in enumerate(vectors)]
     cut = []
-    monkeypatch.setattr(embedding_dedup, "tiles", lambda *given: cut.append(tiles(*given)) or cut[0])
+    monkeypatch.setattr(embedding_dedup, "tiles", lambda *args: cut.append(tiles(*args)) or cut[0])
     found = embedding_groups(embeddings(unusual_spark, rows), forest=Forest(leaf_size=64))
     assert_same_rows(rows_of(found), brute_force(rows))
 

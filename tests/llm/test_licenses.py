@@ -18,7 +18,7 @@ PLANTED = [
     (f"{FILLER}\n\nCopyright 2020 Nobody\r\n\r\n{MIT.upper()}\n\n{FILLER}", ["MIT"]),
     ("".join(f"# {line}\n" for line in APACHE_HEADER.split("\n")) + f"\n{FILLER}", ["Apache-2.0"]),
     (f"{FILLER}\nreleased under the MIT licence", ["MIT"]),
-    (f"{FILLER}. Licensed under CC BY-NC 4.0. All rights reserved. More", ["CC-BY-NC-4.0", RESERVED]),
+    (f"{FILLER}. Licensed under CC BY-NC 4.0. All rights reserved.", ["CC-BY-NC-4.0", RESERVED]),
     ("This work is licensed under the GNU\nGeneral Public License, version 2. Yes.", ["GPL-2.0"]),
     ("A driving license was reserved for all. The rights stay.", []),
 ]

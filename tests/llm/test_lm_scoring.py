@@ -48,8 +48,8 @@ def test_the_gradient_is_the_slope_of_the_loss(network):
     contexts, targets = rng.integers(0, 50, (30, 4)), rng.integers(0, 300, 30)
     nudge = 1e-6 * rng.normal(size=len(network.parameters))
     behind, ahead = (
-        -WindowNetwork(network.parameters + sign * nudge).log_probabilities(contexts, targets).mean()
-        for sign in (-1, 1)
+        -WindowNetwork(network.parameters + step).log_probabilities(contexts, targets).mean()
+        for step in (-nudge, nudge)
     )
     assert network.gradient(contexts, targets) @ nudge == pytest.approx((ahead - behind) / 2, 1e-5)
 

@@ -9,6 +9,12 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, insulting, junk, prose
 
 LABELS = "doc_id bigint, quality int, toxic int"
+DROPPED_ODD_ROWS = {
+    "quality": [0, 1, 2],
+    "toxicity": [],
+    "near_duplicates": [1, 2, 11, 13],
+    "packing": [],
+}
 
 
 def test_only_clean_originals_are_packed(spark, tmp_path):
@@ -28,10 +34,7 @@ def test_only_clean_originals_are_packed(spark, tmp_path):
     assert all(len(row.ids) == 4 * row.length <= 4 * (2048 - row.offset) for row in pieces)
 
 
-@pytest.mark.parametrize(
-    ("name", "dropped"),
-    [("quality", [0, 1, 2]), ("toxicity", []), ("near_duplicates", [1, 2, 11, 13]), ("packing", [])],
-)
+@pytest.mark.parametrize(("name", "dropped"), DROPPED_ODD_ROWS.items())
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_a_stage_takes_any_documents(spark, tmp_path, rows, name, dropped):
     spark.createDataFrame([], LABELS).write.parquet(f"{tmp_path}/labels.parquet")

@@ -17,10 +17,12 @@ LABELS = "doc_id bigint, quality int"
 def test_few_labels_and_many_pseudo_labels_sort_a_corpus(unusual_spark):
     rng = random.Random(1)
     truth = {key: int(key % 4 > 0) for key in range(100, 800)}
-    rows = [(key, (prose if good else junk)(rng, rng.randint(80, 300))) for key, good in truth.items()]
+    rows = [(key, (junk, prose)[truth[key]](rng, rng.randint(80, 300))) for key in truth]
     docs = documents(unusual_spark, rows + ODD_ROWS)
     labels = unusual_spark.createDataFrame([*list(truth.items())[:200], (0, 1), (3, None)], LABELS)
-    model = fit_quality(docs, labels, max_labelled=150, exchanges=2, per_exchange=30, confidence=0.9)
+    model = fit_quality(
+        docs, labels, max_labelled=150, exchanges=2, per_exchange=30, confidence=0.9
+    )
     assert all(60 < taught <= 120 for taught in model.pseudo_labels)
 
     scored = score_quality(docs, model).collect()
@@ -47,7 +49,7 @@ def test_too_little_to_learn_from(spark, rows, labels, kept):
 def test_held_out_documents_are_judged_well_and_with_honest_scores(spark, medium_dir):
     labels = given_rows(medium_dir, "labels")
     scored = document_quality(spark, medium_dir).where("held_out").collect()
-    outcomes = [(labels[row.doc_id]["quality"], row.score) for row in scored if row.doc_id in labels]
+    outcomes = [(labels[row[0]]["quality"], row.score) for row in scored if row[0] in labels]
     assert min(hit_rates((label, score >= 0.5) for label, score in outcomes)) >= 0.95
     assert np.mean([(label - score) ** 2 for label, score in outcomes]) < 0.02
 

@@ -52,7 +52,9 @@ def test_other_models_and_normalisers_agree_with_the_library(algorithm, prefix,
     rng = random.Random(2 * prefix + squeeze)
     pieces = [*"ab▁é", *("".join(rng.choices("aab▁é", k=rng.randint(2, 4))) for _ in range(90))]
     # Merge priorities tie often and follow no order, so some pieces can never be built.
-    scores = {text: -rng.randint(1, 6) if algorithm == BPE else -rng.uniform(1, 9) for text in pieces}
+    scores = {
+        text: -rng.randint(1, 6) if algorithm == BPE else -rng.uniform(1, 9) for text in pieces
+    }
     content = model_file(scores, algorithm, prefix, squeeze)
     library = SentencePieceProcessor(model_proto=content)
     texts = ["".join(rng.choices("aaabb  éz漢", k=rng.randrange(25))) for _ in range(300)]
@@ -74,7 +76,8 @@ def test_every_row_is_encoded_and_comes_back(spark, rows):
     encoded = encode_documents(documents(spark, rows), PATH)
     decoded = decode_documents(encoded, PATH, encoded.columns)
     texts = [(key, text or "", LIBRARY.encode(text or "")) for key, text in rows]
-    assert_same_rows(rows_of(decoded), [(key, ids, len(ids), True, text) for key, text, ids in texts])
+    expected = [(key, ids, len(ids), True, text) for key, text, ids in texts]
+    assert_same_rows(rows_of(decoded), expected)
 
 
 def test_a_lossy_text_is_reported(spark):
@@ -92,5 +95,6 @@ def test_any_ids_decode_as_in_the_library(spark):
 
 
 def test_the_given_documents_get_the_librarys_ids(spark, small_dir):
-    expected = [(key, LIBRARY.encode(row["text"])) for key, row in given_rows(small_dir, "documents").items()]
-    assert_same_rows(rows_of(sentence_piece_ids(spark, small_dir).select("doc_id", "ids")), expected)
+    docs = given_rows(small_dir, "documents")
+    found = rows_of(sentence_piece_ids(spark, small_dir).select("doc_id", "ids"))
+    assert_same_rows(found, [(key, LIBRARY.encode(row["text"])) for key, row in docs.items()])

@@ -27,7 +27,8 @@ def plain_fingerprint(text: str | None) -> int:
 def assert_is_brute_force(found: list[tuple], rows: list[tuple]) -> None:
     prints = [plain_fingerprint(text) for _, text in rows]
     pairs = combinations(range(len(rows)), 2)
-    reach = components(len(rows), (p for p in pairs if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 3))
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= 3]
+    reach = components(len(rows), links)
     leaders = {group: min({rows[at][0] for at in group} - {None}, default=None) for group in reach}
     expected = [(row[0], f"{prints[at]:016x}", leaders[reach[at]]) for at, row in enumerate(rows)]
     assert_same_rows([row[:3] for row in found], expected)
@@ -42,7 +43,8 @@ def test_odd_rows_and_a_crowd_of_near_copies_are_grouped_exactly(unusual_spark):
         words[rng.randrange(len(words))] = f"edit{step}"
         drifting.append((200 - step, " ".join(words)))
     rows = [*ODD_ROWS, *drifting, *((300 + copy, "Same TEXT again") for copy in range(60))]
-    assert_is_brute_force(rows_of(simhash_groups(documents(unusual_spark, rows), block_size=3)), rows)
+    found = simhash_groups(documents(unusual_spark, rows), block_size=3)
+    assert_is_brute_force(rows_of(found), rows)
 
 
 def test_no_documents_give_no_rows(spark):

@@ -94,4 +94,5 @@ def test_held_out_labels_change_no_score(spark, small_dir, tmp_path):
     ]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{small_dir}/documents.parquet"), tmp_path / "documents.parquet")
-    assert_same_rows(*(rows_of(document_toxicity(spark, str(one))) for one in (small_dir, tmp_path)))
+    before, after = (document_toxicity(spark, folder) for folder in (small_dir, str(tmp_path)))
+    assert_same_rows(rows_of(after), rows_of(before))

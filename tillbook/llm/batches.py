@@ -32,7 +32,7 @@ def ship_library(spark: SparkSession) -> None:
         if spark.sparkContext in _supplied_contexts:
             return
         package = Path(__file__).parents[1]
-        # Imported from an archive instead of a folder, it came with --py-files and is there already.
+        # If it was imported from an archive, it came with --py-files and is there already.
         if package.is_dir():
             content = io.BytesIO()
             with zipfile.ZipFile(content, "w") as archive:

@@ -12,7 +12,7 @@ from tillbook.llm.batches import as_lists, bounds_of, cut_bytes, encode_by_parts
 
 _WORDS_PER_CALL = 100
 
-# First bytes of the characters that cannot be white space. Unicode's spaces lie under the four others.
+# First bytes of characters that cannot be white space. Four others can start Unicode's spaces.
 _STARTS_WORD = np.arange(256) > ord(" ")
 _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 

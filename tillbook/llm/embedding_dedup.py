@@ -112,7 +112,8 @@ def embedding_groups(
             leader="coalesce(leader, first)",
         ),
     )
-    grouped = join_lookup(rows.select("vec_id", "key"), groups.where("n_links > 0"), ["key"], "left")
+    linked = groups.where("n_links > 0")
+    grouped = join_lookup(rows.select("vec_id", "key"), linked, ["key"], "left")
     return grouped.select(
         "vec_id",
         *named(
@@ -139,11 +140,12 @@ def _grow(points: DataFrame, forest: Forest) -> DataFrame:
         ),
     )
     splits = f"size > {forest.leaf_size} AND (size > {_STALLED} * parent_size) IS NOT TRUE"
-    levels = f"int(ceil(log({2 / (1 + forest.spill)}, size / {forest.leaf_size / 4})))"
+    needed = f"int(ceil(log({2 / (1 + forest.spill)}, size / {forest.leaf_size / 4})))"
+    levels = f"if({splits}, least({needed}, {forest.max_depth} - depth), 0)"
     leaves = []
     while True:
         nodes = members.groupBy("node", "depth", "parent_size").agg(*named(size="count(*)"))
-        nodes = derive(nodes, levels=f"if({splits}, least({levels}, {forest.max_depth} - depth), 0)")
+        nodes = derive(nodes, levels=levels)
         members = stage(join_lookup(members.select("key", "node"), nodes, ["node"]))
         leaves.append(members.where("levels = 0").select("key", "node", "size"))
         splitting = members.where("levels > 0")

@@ -135,7 +135,7 @@ def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> lis
 
 
 def _telling_words(known: Iterable[Row], least_share: float) -> list[str]:
-    """Words of which a passage needs one: without them, too few bigrams of any template are left."""
+    """Words of which a passage needs one: without them, every template has too few bigrams."""
     telling = set()
     for template in known:
         needed = ceil(least_share * len(template.bigrams))

@@ -61,7 +61,7 @@ def spanning_links(linked: np.ndarray, same_block: bool) -> tuple[np.ndarray, np
 
 
 def group_leaders(points: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``key`` on an edge with its ``leader``, the least ``first`` among the points it reaches."""
+    """Each ``key`` on an edge with its ``leader``, the least ``first`` in its component."""
     components = connected_components(edges).withColumnRenamed("node", "key")
     members = stage(components.join(points.select("key", "first"), "key"))
     leaders = members.groupBy("component").agg(*named(leader="min(first)"))

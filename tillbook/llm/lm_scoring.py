@@ -13,7 +13,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillbook.errors import SettingError
 from tillbook.functions.expressions import derive, named
@@ -81,9 +80,10 @@ def fit_masked_model(
             # Left to itself, Spark would give one task several shards, which are small but slow.
             dealt = dealt.repartition(shards, "shard")
             replicas = map_groups(dealt, ["shard"], train, "at int, weighted double, weight bigint")
-            mean = replicas.groupBy("at").agg(F.expr("float(sum(weighted) / sum(weight))")).toArrow()
-            if mean.num_rows:
-                network = WindowNetwork(mean.sort_by("at").column(1).to_numpy())
+            mean = replicas.groupBy("at").agg(*named(value="float(sum(weighted) / sum(weight))"))
+            parameters = mean.toArrow().sort_by("at")["value"].to_numpy()
+            if len(parameters):
+                network = WindowNetwork(parameters)
     return MaskedModel(vocabulary, network)
 
 

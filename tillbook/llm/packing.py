@@ -75,8 +75,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     _check_capacity(capacity)
     given = pieces.drop("sequence_id", "offset")
-    keys = ["length", "doc_id", "piece"]
-    rows = stage(given.select(*keys, *named(given="struct(*)", row="monotonically_increasing_id()")))
+    stamped = named(given="struct(*)", row="monotonically_increasing_id()")
+    rows = stage(given.select("length", "doc_id", "piece", *stamped))
     lengths = rows.groupBy(F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)"))
     histogram = dict(lengths.count().collect())
     if None in histogram:
@@ -93,7 +93,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         sequence_id=f"first_sequence + {turn} div copies",
         offset=f"first_offset + {turn} % copies * length",
     )
-    return rows.join(placed.select("row", *places), "row").select("given.*", "sequence_id", "offset")
+    packed = rows.join(placed.select("row", *places), "row")
+    return packed.select("given.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

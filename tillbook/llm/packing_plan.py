@@ -1,7 +1,7 @@
 """Deciding which lengths share a sequence, from the histogram of lengths alone.
 
 The histogram has at most one entry per token of capacity, so the plan takes the same time for a
-thousand pieces as for a trillion, and it is a plan for the whole corpus rather than for a partition.
+thousand pieces as for a trillion, and it is a plan for the whole corpus and not for a partition.
 """
 
 from bisect import bisect_left, insort

@@ -30,6 +30,8 @@ CONTENT, METADATA = VIEWS = range(2)
 
 _PENALTIES = {CONTENT: 0.03, METADATA: 3.0}
 _FOLDS = 3
+_CONTENT = "content array<float>"
+_HAS_TEXT = r"(text RLIKE '(?U)\\S') IS TRUE"
 
 
 class QualityModel(NamedTuple):
@@ -60,8 +62,8 @@ def fit_quality(
         raise SettingError("The confidence must lie between 0.5 and 1.")
     with scratch_scope():
         given = docs.select("doc_id", "text", metadata_levels().alias("metadata"))
-        given = derive(given, digest="xxhash64(text)").where(r"text RLIKE '(?U)\\S'")
-        viewed = map_texts(given, _content, "content array<float>", ["doc_id", "metadata", "digest"])
+        given = derive(given, digest="xxhash64(text)").where(_HAS_TEXT)
+        viewed = map_texts(given, _content, _CONTENT, ["doc_id", "metadata", "digest"])
         known = known_labels(labels, "quality")
         viewed = stage(join_lookup(viewed, known, ["doc_id"], "left", costly_rows=True))
 
@@ -77,7 +79,7 @@ def fit_quality(
                 confident = map_batches(
                     pool.select("draw", "content", "metadata"),
                     partial(_pseudo_labels, views, confidence),
-                    "draw bigint, learner int, label int, content array<float>, metadata array<byte>",
+                    f"draw bigint, learner int, label int, {_CONTENT}, metadata array<byte>",
                 )
                 taught = bounded_sample(confident, "2 * learner + label", per_exchange)
                 lessons = [_extended(lessons[view], taught, view) for view in VIEWS]
@@ -112,7 +114,7 @@ def score_quality(
         score,
         "content_score double, metadata_score double, score double, kept boolean",
         carry,
-        inputs=[metadata_levels(), *named(has_text=r"(text RLIKE '(?U)\\S') IS TRUE")],
+        inputs=[metadata_levels(), *named(has_text=_HAS_TEXT)],
     )
 
 
@@ -162,8 +164,9 @@ def _pseudo_labels(
     features = _features(pa.table(batch))
     chances = [sigmoid(views[view].log_odds(features[view])) for view in VIEWS]
     for learner in VIEWS:
-        label = chances[1 - learner] > 0.5
-        own, teachers = (np.where(label, chances[v], 1 - chances[v]) for v in (learner, 1 - learner))
+        own, teachers = chances[learner], chances[1 - learner]
+        label = teachers > 0.5
+        own, teachers = (np.where(label, chance, 1 - chance) for chance in (own, teachers))
         sure = (teachers >= confidence) & (own > 1 - confidence)
         rows = batch.filter(sure)
         yield {

@@ -22,7 +22,8 @@ from tillbook.llm.characters import (
 WORD_BUCKETS = 64
 WINDOW_WORDS = 16
 LEVELS = 32
-CONTENT_WIDTH = 95
+# Eleven kinds of words, each overall and where densest, and two kinds of repeats.
+CONTENT_WIDTH = 2 * 11 + 2 + len(KINDS) + WORD_BUCKETS
 
 _SIZE = f"coalesce(try_cast(n_chars AS BIGINT), length({TEXT}))"
 _LINES = rf"split({TEXT}, '\n')"
@@ -37,7 +38,7 @@ _METADATA = (
 
 
 def metadata_levels() -> Column:
-    """A page's source, language, size, line count, longest line and word length, each as a level."""
+    """A page's source, language, size, line count, longest line and word length, as levels."""
     levels = (f"CAST(least({field}, {LEVELS - 1}) AS TINYINT)" for field in _METADATA)
     return F.expr(f"array({', '.join(levels)})")
 
@@ -74,7 +75,8 @@ def content_features(texts: pa.StringArray) -> np.ndarray:
     word_counts = np.column_stack(
         [
             *(tokens.per_text(flags) for flags in marked),
-            *(_repeats(hashes, owners, len(texts)) for hashes in (words, trigram_hashes(words, tokens))),
+            _repeats(words, owners, len(texts)),
+            _repeats(trigram_hashes(words, tokens), owners, len(texts)),
             np.bincount(buckets, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS),
         ]
     )

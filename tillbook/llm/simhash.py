@@ -41,7 +41,7 @@ def simhash_groups(
     carry: Sequence[str] = ("doc_id",),
     block_size: int = 1024,
 ) -> DataFrame:
-    """Each document with its ``fingerprint`` in hex, its ``component_id`` and whether it is ``kept``.
+    """Each document's ``fingerprint`` in hex, its ``component_id`` and whether it is ``kept``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named
     by the smallest id that its links reach. Texts without words, null ones too, have fingerprint
@@ -55,7 +55,8 @@ def simhash_groups(
         *named(text=TEXT, rank="(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS digest)"),
         *(column.alias(f"given_{at}") for at, column in enumerate(passed)),
     )
-    hashed = map_texts(given, partial(_fingerprints, shingle_words), "key bigint", given.columns[1:])
+    fingerprints = partial(_fingerprints, shingle_words)
+    hashed = map_texts(given, fingerprints, "key bigint", given.columns[1:])
     # The stamp tells repeated rows apart. It is stored at once, so that retries agree on it.
     rows = stage(derive(hashed, rank="(rank, monotonically_increasing_id() AS stamp)"))
 

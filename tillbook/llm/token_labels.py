@@ -46,7 +46,7 @@ def label_tokens(cues: np.ndarray, tokens: Tokens, marked: np.ndarray) -> np.nda
 
 
 def _weights(words: np.ndarray, tokens: Tokens) -> np.ndarray:
-    """One over each text's number of near copies, so that a much copied text is one piece of evidence.
+    """One over each text's number of near copies, so that together they count once.
 
     That number is how often the text's median word trigram occurs.
     """

@@ -95,12 +95,9 @@ def _tiled(queries: DataFrame, candidates: DataFrame, query_blocks: int, blocks:
     def every(count: int) -> str:
         return f"explode(sequence(0, {count - 1}))"
 
-    return union_all(
-        [
-            derive(queries, is_query="true", query_block=own(query_blocks), block=every(blocks)),
-            derive(candidates, is_query="false", query_block=every(query_blocks), block=own(blocks)),
-        ]
-    )
+    queries = derive(queries, query_block=own(query_blocks), block=every(blocks))
+    candidates = derive(candidates, query_block=every(query_blocks), block=own(blocks))
+    return union_all([derive(queries, is_query="true"), derive(candidates, is_query="false")])
 
 
 def _score_tile(

@@ -77,7 +77,7 @@ def score_toxicity(
 def _training_texts(
     docs: DataFrame, known: DataFrame, max_documents: int, max_chars: int
 ) -> tuple[pa.StringArray, np.ndarray]:
-    """The sample's texts and whether each is toxic. They are chosen by size before any is fetched."""
+    """The sample's texts and whether each is toxic. Their sizes are checked before fetching."""
     texts = docs.select("doc_id", *named(text=TEXT)).withColumn("draw", F.xxhash64("text"))
     with scratch_scope():
         sizes = stage(texts.selectExpr("doc_id", "draw", "length(text) AS chars"))

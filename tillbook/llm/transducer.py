@@ -115,7 +115,8 @@ class Junctions:
         for text, piece in ids.items():
             for cut in range(1, len(text)):
                 if text[:cut] in ids and text[cut:] in ids:
-                    merges[ids[text[:cut]] * self.size + ids[text[cut:]]] = model.pieces[piece].score
+                    pair = ids[text[:cut]] * self.size + ids[text[cut:]]
+                    merges[pair] = model.pieces[piece].score
             parts = list(text)
             for step in range(len(text)):
                 self.heads[piece, step], self.tails[piece, step] = ids[parts[0]], ids[parts[-1]]
@@ -144,7 +145,7 @@ class Junctions:
         return entries & 1 == 1
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Replay both pieces' merges by priority, and see whether one across the border comes first."""
+        """Replay both pieces' merges by priority, to see if one across the border comes first."""
         apart, pending = np.ones(len(left), bool), np.arange(len(left))
         done_left, done_right = np.zeros((2, len(left)), np.intp)
         while len(pending):
@@ -185,7 +186,7 @@ class PieceTransducer:
         return pa.concat_arrays([self._shortest_paths(*raw_bytes(group)) for group in groups])
 
     def _shortest_paths(self, data: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
-        """Relax the arcs of all parts together, in the order of their distance from the part's start.
+        """Relax the arcs of all parts together, by their distance from the part's start.
 
         One best arc per position is enough: BPE has a single finite path to each position, and
         without junctions the last piece doesn't matter.

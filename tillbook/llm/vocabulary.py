@@ -48,7 +48,8 @@ class Vocabulary(NamedTuple):
         symbols[shared] = OWN_SYMBOLS + endings
         spelled = np.zeros(len(characters.folded) + 1)
         np.cumsum(self.character_logs.take(characters.folded, mode="clip"), out=spelled[1:])
-        logs = np.log(self.unlisted_counts)[endings] + spelled[ends] - spelled[starts] + self.end_log
+        spelling = spelled[ends] - spelled[starts] + self.end_log
+        logs = np.log(self.unlisted_counts)[endings] + spelling
         logs[ranks >= 0] = np.log(self.counts[ranks[ranks >= 0]])
         within[shared] = logs - np.log(self.symbol_counts)[OWN_SYMBOLS + endings]
         return tokens, symbols, within

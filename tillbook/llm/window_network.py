@@ -1,7 +1,7 @@
 """A small network that predicts a symbol from its neighbours on both sides.
 
-The neighbours' embeddings feed one tanh layer. The output is a two-level softmax, a class and then a
-member of it, which gives exact probabilities over 4096 symbols for the cost of 128.
+The neighbours' embeddings feed one tanh layer. The output is a two-level softmax, a class and
+then a member of it, which gives exact probabilities over 4096 symbols for the cost of 128.
 """
 
 from math import prod
@@ -105,7 +105,8 @@ class WindowNetwork:
             gradient = network.gradient(contexts[rows], targets[rows])
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            pace = rate * (1 - step / (len(batches) + 1)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            pace = rate * (1 - step / (len(batches) + 1)) * unbiased
             network.parameters -= pace * mean / (np.sqrt(square) + 1e-4)
             for weights in (network.class_weights, network.member_weights):
                 weights.clip(-_OUTPUT_LIMIT, _OUTPUT_LIMIT, out=weights)
