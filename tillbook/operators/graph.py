@@ -4,6 +4,8 @@ Neighbours are only ever aggregated, never collected, so a hub is no larger a pr
 hot key. Each step is written out, which keeps plans short and limits what a lost executor costs.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from tillbook.errors import ConvergenceError
@@ -22,20 +24,27 @@ def both_directions(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("* EXCEPT (a, b)", "stack(2, a, b, b, a) AS (node, neighbour)")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def smallest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the member of its neighbourhood that has the smallest hash."""
+    own, other = (f"(xxhash64({seed}, {end}), {end})" for end in _ENDS)
+    smallest = f"if({own} < min({other}), node, min_by(neighbour, {other}))"
+    return links.groupBy("node").agg(*named(component=smallest))
+
+
+def connected_components(
+    edges: DataFrame, merge: Callable[[DataFrame, int], DataFrame] = smallest_neighbours
+) -> DataFrame:
     """Each ``node`` on an edge with its ``component``, which is named by one of its members.
 
-    In each pass every node joins the member of its neighbourhood with the smallest hash, and the
-    groups become the next pass's nodes. The graph shrinks geometrically, so even a long chain needs
-    only a logarithmic number of passes (Bögeholz, Brand and Todor, ICDE 2020).
+    In each pass ``merge`` lets every node join some node that it reaches, and the groups become the
+    next pass's nodes. The graph shrinks geometrically, so even a long chain needs only a
+    logarithmic number of passes (Bögeholz, Brand and Todor, ICDE 2020).
     """
     links = both_directions(edges.select("a", "b"))
     merges = []
     with Iteration() as passes:
         while not merges or not links.isEmpty():
-            own, other = (f"(xxhash64({len(merges)}, {end}), {end})" for end in _ENDS)
-            smallest = f"if({own} < min({other}), node, min_by(neighbour, {other}))"
-            merges.append(stage_with_size(links.groupBy("node").agg(*named(component=smallest))))
+            merges.append(stage_with_size(merge(links, len(merges))))
             links = passes.step(_contract, links, *merges[-1])
 
     components, size = merges.pop()
