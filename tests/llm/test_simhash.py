@@ -11,7 +11,7 @@ import xxhash
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, components, documents, given_rows, prose
-from tillbook.llm.linking import tiles
+from tillbook.llm.linking import group_leaders, tiles
 from tillbook.llm.queries import simhash_duplicates
 from tillbook.llm.simhash import anchor_copies, simhash_groups
 
@@ -84,3 +84,10 @@ def test_a_hot_bucket_is_cut_into_small_tiles_that_hold_each_pair_once(spark):
         for pair in ([(a, b) for a in these for b in those] if those else combinations(these, 2))
     ]
     assert_same_rows(met, [pair for pair in combinations(range(200), 2) if pair[0] < 80])
+
+
+def test_a_chain_and_a_hub_are_united_across_many_tasks(spark):
+    points = spark.range(400).selectExpr("id AS key", "-id AS first")
+    edges = spark.range(398).where("id != 199").selectExpr("if(id < 199, id + 1, 398) a", "id b")
+    expected = [(key, -199 if key < 200 else -398) for key in range(399)]
+    assert_same_rows(rows_of(group_leaders(points, edges, links_per_task=50)), expected)

@@ -1,9 +1,15 @@
 """From buckets of candidates to groups of near copies, without ever listing a bucket's pairs."""
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
+from tillbook.llm.batches import Columns, map_groups
 from tillbook.operators.graph import connected_components
 from tillbook.operators.joins import join_lookup
 from tillbook.storage.scratch import stage
@@ -47,22 +53,55 @@ def spanning_links(linked: np.ndarray, same_block: bool) -> tuple[np.ndarray, np
     Members are numbered through the rows and then, unless they are the same, through the columns.
     """
     a, b = np.nonzero(linked)
-    b = b if same_block else b + len(linked)
-    members = np.arange(sum(linked.shape))
-    root = members.copy()
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while (root != (above := root[root])).any():
-            root = above
-        a, b = root[a], root[b]
-    attached = members[root != members]
+    root = _roots(a, b if same_block else b + len(linked), sum(linked.shape))
+    attached = np.flatnonzero(root != np.arange(len(root)))
     return attached, root[attached]
 
 
-def group_leaders(points: DataFrame, edges: DataFrame) -> DataFrame:
+def group_leaders(points: DataFrame, edges: DataFrame, links_per_task: int = 250_000) -> DataFrame:
     """Each ``key`` on an edge with its ``leader``, the least ``first`` in its component."""
-    components = connected_components(edges).withColumnRenamed("node", "key")
-    members = stage(components.join(points.select("key", "first"), "key"))
+    components = connected_components(edges, partial(_merge_in_tasks, links_per_task))
+    members = stage(components.toDF("key", "component").join(points.select("key", "first"), "key"))
     leaders = members.groupBy("component").agg(*named(leader="min(first)"))
     return join_lookup(members, leaders, ["component"]).select("key", "leader")
+
+
+def _merge_in_tasks(links_per_task: int, links: DataFrame, seed: int) -> DataFrame:
+    """Each node joins the smallest hash that it reaches within any task's share of the links.
+
+    That reaches much further than its neighbours, and so saves most passes. Links are dealt out by
+    both their ends, so a hub's are spread like all others.
+    """
+    links = links.where("node <= neighbour")
+    shares = max(1, ceil(links.count() / links_per_task))
+    dealt = derive(
+        links,
+        share=f"pmod(xxhash64({seed}, node, neighbour), {shares})",
+        node_hash=f"xxhash64({seed}, node)",
+        neighbour_hash=f"xxhash64({seed}, neighbour)",
+    )
+    kind = dict(links.dtypes)["node"]
+    reached = map_groups(dealt, ["share"], _unite, f"node {kind}, root {kind}, root_hash bigint")
+    return reached.groupBy("node").agg(*named(component="min_by(root, root_hash)"))
+
+
+def _unite(links: pa.RecordBatch) -> Iterator[Columns]:
+    ends = pa.concat_arrays([links["node"], links["neighbour"]]).dictionary_encode()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[ends.indices] = np.concatenate([links["node_hash"], links["neighbour_hash"]])
+    by_hash = np.argsort(hashes)
+    a, b = np.argsort(by_hash)[ends.indices].reshape(2, -1)
+    nodes, root = ends.dictionary.take(by_hash), _roots(a, b, len(by_hash))
+    yield {"node": nodes, "root": nodes.take(root), "root_hash": hashes[by_hash][root]}
+
+
+def _roots(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of so many numbered members, the least one that links between a and b reach."""
+    root = np.arange(size)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root != (above := root[root])).any():
+            root = above
+        a, b = root[a], root[b]
+    return root
