@@ -6,6 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import Line, cleaned, frame
@@ -13,6 +14,7 @@ from tillbook.errors import SourceColumnsError
 from tillbook.functions.cells import parse_moment, parse_number, parse_whole_number
 from tillbook.functions.expressions import literal
 from tillbook.functions.money import (
+    OUT_OF_RANGE,
     exact,
     exact_line_units,
     exact_line_value,
@@ -161,7 +163,10 @@ def test_the_quick_conversion_of_line_values_equals_the_cast(spark):
 
 def test_the_quick_conversion_of_quantities_equals_the_cast(spark):
     values = spark.range(200_000).selectExpr("hash(id) * pow(10, id % 31 - 9) * (id % 7) AS value")
-    assert values.where(f"NOT {exact_line_units('value')} <=> {exact_units('value')}").isEmpty()
+    differs = f"NOT {exact_line_units('value')} <=> {exact_units('value')}"
+    assert values.where(f"if(abs(value) < 1e26, {differs}, false)").isEmpty()
+    with pytest.raises(PySparkException, match=OUT_OF_RANGE):
+        values.where(differs).isEmpty()
 
 
 def test_fractional_units_round_to_even(spark):

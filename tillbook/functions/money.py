@@ -2,17 +2,19 @@
 
 A sum of doubles depends on the order of its terms, and so on partitioning. One stray penny can move
 a buyer into another quintile, so amounts are summed as decimals and rounded once, at the end.
+A value too large for that is never skipped: it fails the job with ``OUT_OF_RANGE`` in the message.
 """
 
 AMOUNT = "DECIMAL(38,6)"
 UNITS = "DECIMAL(38,12)"
 MONEY_PLACES = 2
 RATE_PLACES = 4
+OUT_OF_RANGE = "TILLBOOK_VALUE_OUT_OF_RANGE"
 
 
 def exact(value: str) -> str:
-    """An amount at six decimals. From 1e32 on it is no amount of money, and counts as unknown."""
-    return f"try_cast({value} AS {AMOUNT})"
+    """An amount below 1e32, at six decimals."""
+    return _converted(value, AMOUNT)
 
 
 def exact_line_value(value: str) -> str:
@@ -28,7 +30,7 @@ def exact_line_value(value: str) -> str:
 
 def exact_units(quantity: str) -> str:
     """A possibly fractional quantity that can be summed without error."""
-    return f"try_cast({quantity} AS {UNITS})"
+    return _converted(quantity, UNITS)
 
 
 def exact_line_units(quantity: str) -> str:
@@ -44,7 +46,7 @@ def money(amount: str) -> str:
 
 def whole_units(units: str) -> str:
     """An exact number of units as reported: a whole number, halves to even."""
-    return f"try_cast(bround({units}) AS BIGINT)"
+    return _converted(f"bround({units})", "BIGINT")
 
 
 def total(value: str) -> str:
@@ -56,14 +58,22 @@ def ratio(numerator: str, denominator: str, places: int = RATE_PLACES) -> str:
     """An exactly rounded quotient, halves away from zero; null if the denominator is 0.
 
     Dividing first would cut the quotient to six decimals, which can turn 0.1234499 into a half.
-    The denominator must not be negative.
+    Doubles take over only where the exact way would overflow. The denominator must not be negative.
     """
-    top, bottom, scale = exact(numerator), exact(denominator), 10**places
-    nudged = f"({top} * {2 * scale} + if({top} < 0, -{bottom}, {bottom}))"
-    steps = f"try_divide({nudged} - try_mod({nudged}, 2 * {bottom}), 2 * {bottom})"
-    return f"CAST({steps} / {scale} AS DOUBLE)"
+    top, bottom = (f"try_cast({term} AS {AMOUNT})" for term in (numerator, denominator))
+    scale, step = 10**places, f"try_multiply(2, {bottom})"
+    nudged = f"try_add(try_multiply({top}, {2 * scale}), if({top} < 0, -{bottom}, {bottom}))"
+    steps = f"try_divide({nudged} - try_mod({nudged}, {step}), {step})"
+    roughly = f"round(try_divide(double({numerator}), double({denominator})), {places})"
+    return f"coalesce(CAST({steps} / {scale} AS DOUBLE), {roughly})"
 
 
 def money_per(amount: str, count: str) -> str:
     """An exact amount shared out over a count, in whole pence."""
     return ratio(amount, count, MONEY_PLACES)
+
+
+def _converted(value: str, kind: str) -> str:
+    complaint = f"concat('{OUT_OF_RANGE}: ', string({value}), ' does not fit {kind}')"
+    fails = f"if(({value}) IS NULL, NULL, raise_error({complaint}))"
+    return f"coalesce(try_cast({value} AS {kind}), {fails})"
