@@ -1,8 +1,8 @@
 """Predicting whether each buyer will return in the next period, and what they will spend.
 
-Both models learn by replaying history. At each of several earlier cut-offs, a buyer is described by
-their purchases before it and labelled by the period after it, which ends before the holdout begins.
-The same description, taken at the start of the holdout, gives the prediction.
+Both models learn by replaying all history. At every earlier cut-off, a buyer is described by their
+purchases before it and by the time of year, and labelled by the period after it, which ends before
+the holdout begins. The same description, taken at the start of the holdout, gives the prediction.
 """
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -12,17 +12,12 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact, money, total
-from tillbook.learning.holdout import HOLDOUT_DAYS, with_holdout_day
+from tillbook.learning.holdout import HOLDOUT_DAYS, at_every_cut_off, with_holdout_day
 from tillbook.model.lines import customer_sales
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import materialize, stage
 
-# Four periods of 90 days cover every season once.
-TRAINING_PERIODS = 4
 MEMORY_DAYS = 180
 REGULARIZATION = 1e-3
-# Spend beyond this multiple of a buyer's typical one, such as a mistyped quantity, doesn't raise
-# everybody else's forecast.
-FREAK_ORDER_FACTOR = 50
 
 _IS_TRAINING = "periods_back > 0"
 _FEATURES = (
@@ -40,12 +35,12 @@ def buyer_snapshots(lines: DataFrame, days: int, backtest: bool) -> DataFrame:
 
     ``periods_back`` is 0 for the holdout itself and positive for the rows to train on.
     """
-    purchases = (
+    purchases = materialize(
         with_holdout_day(customer_sales(lines), lines, days if backtest else 0)
         .groupBy("customer_id", "holdout_day")
         .agg(*named(revenue="sum(revenue)"))
-        .selectExpr("*", f"explode(sequence(0, {TRAINING_PERIODS})) AS periods_back")
     )
+    purchases = at_every_cut_off(purchases, "holdout_day", days)
     past, following = "FILTER (WHERE at < 0)", f"at BETWEEN 0 AND {days - 1}"
     snapshots = (
         derive(purchases, at=f"holdout_day + periods_back * {days}L")
@@ -65,7 +60,8 @@ def buyer_snapshots(lines: DataFrame, days: int, backtest: bool) -> DataFrame:
         .where("purchase_days > 0")
     )
     logs = ", ".join(f"log1p({feature})" for feature in _FEATURES)
-    return stage(derive(snapshots, features=f"array({logs})"))
+    season = f"2 * pi() * periods_back * {days} / 365.25D"
+    return stage(derive(snapshots, features=f"array({logs}, sin({season}), cos({season}))"))
 
 
 def repurchase_propensity(
@@ -84,31 +80,12 @@ def customer_value_forecast(
     """Each earlier buyer's ``predicted_revenue`` in the holdout, beside prior and actual revenue.
 
     Most buyers spend nothing and a few a lot, so the prediction has two parts: the chance of
-    buying, times the typical spend of such a buyer who does. A typical spend is below the mean one,
-    so the product is scaled to match total revenue in the training periods. Trade is seasonal, but
-    the same season has been seen only once, so it and the whole history each decide half the scale.
+    buying, times the mean spend of such a buyer who does.
     """
     snapshots = buyer_snapshots(lines, days, backtest)
-    scored = derive(_with_probability(snapshots), typical=_typical_spend(snapshots))
-    overall = f"coalesce({_revenue_scale('true')}, 1)"
-    year_before = _revenue_scale(f"periods_back = {round(365 / days)}")
-    scale = f"({overall} + coalesce({year_before}, {overall})) / 2"
-    return (
-        scored.where(f"NOT {_IS_TRAINING}")
-        .withColumn("scale", scored.where(_IS_TRAINING).selectExpr(scale).scalar())
-        .select(
-            "customer_id",
-            "prior_revenue",
-            "actual_revenue",
-            *named(predicted_revenue=money("scale * probability * typical")),
-        )
-    )
-
-
-def _revenue_scale(rows: str) -> str:
-    """An aggregate: actual over unscaled predicted revenue on some rows; null if they had none."""
-    credible = f"sum(least(actual_revenue, {FREAK_ORDER_FACTOR} * typical)) FILTER (WHERE {rows})"
-    return f"try_divide(nullif({credible}, 0), sum(probability * typical) FILTER (WHERE {rows}))"
+    predicted = named(predicted_revenue=money(f"probability * {_mean_spend(snapshots)}"))
+    scored = _with_probability(snapshots).where(f"NOT {_IS_TRAINING}")
+    return scored.select("customer_id", "prior_revenue", "actual_revenue", *predicted)
 
 
 def _with_probability(snapshots: DataFrame) -> DataFrame:
@@ -121,14 +98,15 @@ def _with_probability(snapshots: DataFrame) -> DataFrame:
     return derive(snapshots, probability=f"1 / (1 + exp(-{_linear_term(model)}))")
 
 
-def _typical_spend(snapshots: DataFrame) -> str:
-    """A regression of returning buyers' log spend; or past spend per visit, if they are few."""
+def _mean_spend(snapshots: DataFrame) -> str:
+    """A log-normal regression of returning buyers' spend; past spend per visit if none returned."""
     returning = snapshots.where(f"{_IS_TRAINING} AND actual_revenue > 0")
-    examples, varies = returning.selectExpr("count(*)", "stddev_pop(actual_revenue) > 0.01").first()
-    if examples <= 2 * len(_FEATURES) or not varies:
+    if returning.isEmpty():
         return "double(spend) / purchase_days"
     training = _with_vectors(derive(returning, label="ln(actual_revenue)"))
-    return f"exp({_linear_term(LinearRegression(regParam=REGULARIZATION).fit(training))})"
+    model = LinearRegression(regParam=REGULARIZATION).fit(training)
+    variance = round(model.summary.meanSquaredError, 9)
+    return f"exp({_linear_term(model)} + {variance / 2!r}D)"
 
 
 def _with_vectors(rows: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 Most products sell in fits, with the odd bulk order. A product's level is therefore an exponentially
 weighted mean of the square roots of its weekly units, squared again, which lies near the median
 week. How fast it forgets and how it is scaled are chosen for the whole range at once, as the pair
-with the least absolute error when earlier weeks are forecast from the weeks before them.
+with the least absolute error when all earlier weeks are forecast from the weeks before them.
 """
 
 from itertools import product
@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact_units, total, whole_units
+from tillbook.learning.holdout import at_every_cut_off
 from tillbook.model.lines import merchandise_sales, sales
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import materialize, stage
 
 # The settings that are tried. The first of each is used if history is too short to choose.
 SMOOTHING = (0.1, 0.05, 0.2, 0.35)
 SCALES = (1.0, 0.6, 0.8, 1.2, 1.4, 1.6)
-BACKTESTS = 3
 
 
 def product_demand_forecast(
@@ -62,7 +62,7 @@ def _levels_and_outcomes(weekly: DataFrame, weeks: int) -> DataFrame:
         term = exact_units(f"{smoothing}D * pow({1 - smoothing}D, -1 - at) * sqrt(units)")
         return f"pow(sum({term}) FILTER (WHERE at < 0), 2)"
 
-    shifted = weekly.selectExpr("*", f"explode(sequence(0, {BACKTESTS})) AS periods_back")
+    shifted = at_every_cut_off(materialize(weekly), "week", weeks)
     return (
         derive(shifted, at=f"week + periods_back * {weeks}")
         .groupBy("product_id", "periods_back")

@@ -15,3 +15,15 @@ def with_holdout_day(rows: DataFrame, lines: DataFrame, days: int) -> DataFrame:
     """
     (last_day,) = fact_lines(lines).selectExpr("coalesce(unix_date(max(day)), 0)").first()
     return derive(rows, holdout_day=f"unix_date(day) - ({last_day - days + 1})")
+
+
+def at_every_cut_off(rows: DataFrame, time: str, period: int) -> DataFrame:
+    """Copy rows to each cut-off that they precede or directly follow, as its ``periods_back``.
+
+    ``time`` is 0 at the holdout's cut-off. The others lie whole periods before it, as far back as
+    any row does.
+    """
+    (earliest,) = rows.selectExpr(f"least(min({time}), 0)").first()
+    latest = f"least(-floor({time} / {period}), {max(-earliest - 1, 0) // period})"
+    reached = rows.where(f"{time} < {period}")
+    return derive(reached, periods_back=f"explode(sequence(0, int({latest})))")

@@ -27,7 +27,11 @@ _PAGE_SIZE = 10_000
 
 
 def product_recommendations(
-    lines: DataFrame, n: int = 10, backtest: bool = True, rules: TradingRules = DEFAULT_RULES
+    lines: DataFrame,
+    n: int = 10,
+    backtest: bool = True,
+    rules: TradingRules = DEFAULT_RULES,
+    min_confidence: float = MIN_CONFIDENCE,
 ) -> DataFrame:
     """``n`` new products per earlier buyer, and whether each was ``bought_later``."""
     sold = merchandise_sales(lines, rules).where(HAS_CUSTOMER)
@@ -38,7 +42,7 @@ def product_recommendations(
     owned = purchases.where("owned")
     popular = _popularity(owned)
 
-    associations = _association_rules(sold.where("holdout_day < 0"))
+    associations = _association_rules(sold.where("holdout_day < 0"), min_confidence)
     suggested = join_lookup(owned, associations, ["product_id"]).selectExpr(
         "customer_id", "suggestion AS product_id", "confidence"
     )
@@ -58,7 +62,7 @@ def product_recommendations(
     return best.select("customer_id", "position", "product_id", "score", "bought_later")
 
 
-def _association_rules(sold: DataFrame) -> DataFrame:
+def _association_rules(sold: DataFrame, min_confidence: float) -> DataFrame:
     """Rules from ``product_id`` to ``suggestion``; confidence is in millionths, to add exactly."""
     items = stage(sold.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
     both_ways = "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a)"
@@ -66,7 +70,7 @@ def _association_rules(sold: DataFrame) -> DataFrame:
     return (
         frequent_pairs(items, MIN_SHARED_ORDERS)
         .selectExpr("shared", f"{both_ways} AS (product_id, baskets, suggestion)")
-        .where(f"{confidence} >= {MIN_CONFIDENCE}")
+        .where(f"{confidence} >= {min_confidence}")
         .select("product_id", "suggestion", *named(confidence=f"floor({confidence} * 1e6)"))
     )
 
