@@ -2,12 +2,16 @@
 
 from collections.abc import Mapping
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from tillbook.functions.cells import parse_moment
 from tillbook.functions.dates import day_of, days_apart
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import exact, exact_line_value, money, ratio, total, whole_units
 from tillbook.marts.measures import REVENUE
+from tillbook.model.cleaning import normalize_headers
 from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, customer_sales, merchandise_sales
 from tillbook.model.star import median_prices
 from tillbook.operators.joins import join_lookup
@@ -149,17 +153,58 @@ def restated_months(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def price_outlier_lines(
+def date_format_audit(source: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """How each format, numbered from 1, fares on a text source's dates; 0 is for undated rows.
+
+    A row is ``assigned`` to the first format that can read it, as in a build with these formats. It
+    is ``ambiguous`` if another format reads it as a different time.
+    """
+    cells = normalize_headers(source).groupBy(*named(cell="string(invoice_date)")).count()
+    readings = [parse_moment("cell", [date_format]) for date_format in date_formats]
+    # A cell that counts for nothing gives every format its row, also without any input.
+    cells = derive(
+        union_all([cells, source.sparkSession.sql("SELECT 0L AS count")]),
+        readings=f"array({', '.join([parse_moment('cell', []), *readings])})",
+    )
+    cells = derive(cells, times="array_distinct(array_compact(readings))")
+    tried = cells.selectExpr(
+        "count",
+        "size(times) > 1 AS is_ambiguous",
+        "coalesce(array_position(readings, get(times, 0)) - 1, 0) AS chosen",
+        "posexplode(readings) AS (format_no, reading)",
+    )
+    return tried.groupBy("format_no").agg(
+        *named(
+            readable_rows="sum(if(reading IS NULL, 0, count))",
+            assigned_rows="sum(if(format_no = chosen, count, 0))",
+            ambiguous_rows="sum(if(format_no = chosen AND is_ambiguous, count, 0))",
+            earliest="min(if(format_no = chosen, reading, NULL))",
+            latest="max(if(format_no = chosen, reading, NULL))",
+        )
+    )
+
+
+def with_price_check(
     raw: DataFrame, factor: int = 5, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Merchandise sales priced more than ``factor`` times above or below the product's median."""
+    """Merchandise sales with their product's ``median_unit_price`` and ``is_outlier``."""
     medians = median_prices(raw.where(rules.is_merchandise))
     # A median between two prices can have a seventh decimal, so both sides are compared doubled.
     medians = derive(medians, doubled_median=exact("2 * median_unit_price"))
     price = f"2 * {exact_line_value('unit_price')}"
+    return derive(
+        join_lookup(merchandise_sales(raw, rules), medians, ["product_id"]),
+        is_outlier=f"{price} > {factor} * doubled_median OR {factor} * {price} < doubled_median",
+    )
+
+
+def price_outlier_lines(
+    raw: DataFrame, factor: int = 5, rules: TradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """Merchandise sales priced more than ``factor`` times above or below the product's median."""
     return (
-        join_lookup(merchandise_sales(raw, rules), medians, ["product_id"])
-        .where(f"{price} > {factor} * doubled_median OR {factor} * {price} < doubled_median")
+        with_price_check(raw, factor, rules)
+        .where("is_outlier")
         .selectExpr(
             "invoice_id",
             "product_id",

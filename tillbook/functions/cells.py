@@ -4,12 +4,21 @@ Spark's casts are too forgiving on their own: ``6d`` is a double to them and ``2
 Each cast is therefore guarded by the exact shape that it may accept.
 """
 
+import re
+from collections.abc import Sequence
+
+from tillbook.errors import SettingError
 from tillbook.functions.expressions import literal
+from tillbook.rules import DATE_FORMATS
 
 _NUMBER = r"^[+-]?(?=\.?[0-9])([0-9]*+)\.?+([0-9]*+)(?:[eE]([+-]?[0-9]++))?\z"
-_YEAR = "(?!0000)[0-9]{4}"
-_ISO_MOMENT = "^" + _YEAR + r"-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}(?::[0-9]{2})?)?\z"
-_MONTH_FIRST = "^([0-9]{1,2})/([0-9]{1,2})/(" + _YEAR + r") ([0-9]{1,2}:[0-9]{2})\z"
+_DATE_FIELD = re.compile("(y+|M+|d+|H+|m+|s+|S+)")
+_FIELD_SHAPES = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    **dict.fromkeys("MdH", "[0-9]{1,2}"),
+    **dict.fromkeys(["MM", "dd", "HH", "mm", "ss"], "[0-9]{2}"),
+    **{"S" * digits: f"[0-9]{{{digits}}}" for digits in range(1, 7)},
+}
 
 
 def finite(number: str) -> str:
@@ -43,10 +52,26 @@ def parse_whole_number(cell: str) -> str:
     END"""
 
 
-def parse_moment(cell: str) -> str:
-    """A wall-clock time from ``yyyy-MM-dd[( |T)HH:mm[:ss]]`` or ``M/d/yyyy H:mm``."""
-    text, month_first = f"trim({cell})", literal(_MONTH_FIRST)
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE {literal(_ISO_MOMENT)} THEN {text}
-        WHEN {text} RLIKE {month_first} THEN regexp_replace({text}, {month_first}, '$3-$1-$2 $4')
-    END AS TIMESTAMP_NTZ)"""
+def parse_moment(cell: str, date_formats: Sequence[str] = DATE_FORMATS) -> str:
+    """A wall-clock time by the first of the formats that fits the whole cell, between spaces."""
+    readings = [_parse_by_format(f"trim({cell})", date_format) for date_format in date_formats]
+    return f"coalesce({', '.join([*readings, 'CAST(NULL AS TIMESTAMP_NTZ)'])})"
+
+
+def _parse_by_format(text: str, date_format: str) -> str:
+    """Rearrange the fields into ISO order, so that no setting or zone of the session plays in."""
+    parts = _DATE_FIELD.split(date_format)
+    fields, between = parts[1::2], "".join(parts[::2])
+    groups = {field[0]: f"${place}" for place, field in enumerate(fields, 1)}
+    if (
+        not (_FIELD_SHAPES.keys() >= set(fields) and groups.keys() >= set("yMd"))
+        or len(groups) < len(fields)
+        or re.search("[a-zA-SU-Y]", between)
+    ):
+        known = ", ".join(_FIELD_SHAPES)
+        raise SettingError(f"{date_format!r} needs a year, month and day, and only these: {known}.")
+    shapes = (f"({_FIELD_SHAPES[part]})" if part in fields else re.escape(part) for part in parts)
+    pattern = literal(rf"^{''.join(shapes)}\z")
+    iso = "{}-{}-{} {}:{}:{}.{}".format(*(groups.get(letter, "0") for letter in "yMdHmsS"))
+    shaped = f"if({text} RLIKE {pattern}, regexp_replace({text}, {pattern}, '{iso}'), NULL)"
+    return f"try_cast({shaped} AS TIMESTAMP_NTZ)"

@@ -15,7 +15,7 @@ _MOMENTS = {"date", "timestamp", "timestamp_ntz"}
 
 def clean_lines(source: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Turn source lines into ``raw_transactions``. Columns beyond the required eight are kept."""
-    return line_measures(classify_lines(coerce_types(normalize_headers(source)), rules))
+    return line_measures(classify_lines(coerce_types(normalize_headers(source), rules), rules))
 
 
 def normalize_headers(source: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def normalize_headers(source: DataFrame) -> DataFrame:
     return source.toDF(*names)
 
 
-def coerce_types(lines: DataFrame) -> DataFrame:
+def coerce_types(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Give the eight line columns their types, from text or typed cells; unreadable ones are null.
 
     Descriptions and countries lose outer white space. Ids don't: a padded code is another code.
@@ -55,7 +55,7 @@ def coerce_types(lines: DataFrame) -> DataFrame:
         invoice_date=(
             "CAST(invoice_date AS TIMESTAMP_NTZ)"
             if types["invoice_date"] in _MOMENTS
-            else parse_moment(text("invoice_date"))
+            else parse_moment(text("invoice_date"), rules.date_formats)
         ),
         unit_price=number("unit_price"),
         customer_id=(

@@ -1,5 +1,6 @@
 """The conventions of a business that decide what an invoice line means."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from tillbook.functions.expressions import literal
@@ -9,6 +10,15 @@ SERVICE = "Service or adjustment"
 DOMESTIC = "Domestic"
 INTERNATIONAL = "International"
 
+DATE_FORMATS = (
+    "yyyy-MM-dd HH:mm:ss",
+    "M/d/yyyy H:mm",
+    "yyyy-MM-dd HH:mm",
+    "yyyy-MM-ddTHH:mm:ss",
+    "yyyy-MM-ddTHH:mm",
+    "yyyy-MM-dd",
+)
+
 _LEADING_DIGIT = "^[0-9]"
 
 
@@ -21,11 +31,17 @@ class TradingRules:
         cancel_prefix: what the id of a cancellation starts with; case matters.
         merchandise_pattern: regular expression found in the codes of goods, but not in those of
             postage, fees and accounting adjustments.
+        date_formats: how dates are written in text sources; the first that fits a cell reads it.
+            A single M, d or H takes one or two digits, and every other letter one.
     """
 
     home_country: str = "United Kingdom"
     cancel_prefix: str = "C"
     merchandise_pattern: str = _LEADING_DIGIT
+    date_formats: Sequence[str] = DATE_FORMATS
+
+    def __post_init__(self):
+        object.__setattr__(self, "date_formats", tuple(self.date_formats))
 
     @property
     def is_cancelled(self) -> str:

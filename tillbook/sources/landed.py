@@ -20,6 +20,7 @@ from tillbook.functions.records import (
 )
 from tillbook.functions.text import stable_name, stable_name_of, strip
 from tillbook.model.cleaning import coerce_types
+from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import LINE_COLUMNS, TYPED_LINE, column_names
 from tillbook.session import shuffle_partitions
 from tillbook.storage.versions import Versions
@@ -48,6 +49,9 @@ JSON_KEYS = (
     "Country",
 )
 
+# Files that are equal in this digest are copies of one delivery.
+DELIVERY = "sha2(concat(sha2(file_name, 256), sha2(file_format, 256), sha2(body, 256)), 256)"
+
 _IS_CSV = "file_format = 'csv'"
 _IS_JSON = "file_format = 'jsonl'"
 _REQUIRED = f"array({', '.join(map(repr, LINE_COLUMNS))})"
@@ -68,7 +72,7 @@ def header_mappings(files: DataFrame) -> DataFrame:
     return derive(mapped, is_required=f"array_contains({_REQUIRED}, column_name)")
 
 
-def parse_csv_files(files: DataFrame) -> DataFrame:
+def parse_csv_files(files: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Parse the ``csv`` files, each by its own header.
 
     A file is rejected whole unless its header names each required column exactly once, and a record
@@ -92,10 +96,10 @@ def parse_csv_files(files: DataFrame) -> DataFrame:
         **{name: cell(f"int(array_position(names, '{name}')) - 1") for name in LINE_COLUMNS},
         extra_columns=f"if(reason IS NULL, transform(extra_places, at -> {extra}), NULL)",
     )
-    return _as_parsed(cells, whole_file="file_reason IS NOT NULL")
+    return _as_parsed(cells, rules, whole_file="file_reason IS NOT NULL")
 
 
-def parse_json_files(files: DataFrame) -> DataFrame:
+def parse_json_files(files: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Parse the ``jsonl`` files. A line that isn't exactly one JSON object is rejected alone."""
     lines = _spread_records(files.where(_IS_JSON), _json_lines)
     judged = derive(
@@ -107,12 +111,12 @@ def parse_json_files(files: DataFrame) -> DataFrame:
         **{stable_name(key): f"if(reason IS NULL, fields.{key}, NULL)" for key in JSON_KEYS},
         extra_columns=f"CAST(NULL AS {_EXTRAS})",
     )
-    return _as_parsed(cells, whole_file="false")
+    return _as_parsed(cells, rules, whole_file="false")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Parse all CSV and JSON-lines files, and ignore files of other formats."""
-    return union_all([parse_csv_files(files), parse_json_files(files)])
+    return union_all([parse_csv_files(files, rules), parse_json_files(files, rules)])
 
 
 def unsupported_files(files: DataFrame) -> DataFrame:
@@ -182,9 +186,9 @@ def _json_lines(files: DataFrame) -> DataFrame:
     return lines.where(f"{strip('text')} != ''")
 
 
-def _as_parsed(cells: DataFrame, whole_file: str) -> DataFrame:
+def _as_parsed(cells: DataFrame, rules: TradingRules, whole_file: str) -> DataFrame:
     return derive(
-        coerce_types(cells),
+        coerce_types(cells, rules),
         record_no=f"if({whole_file}, NULL, place + 1)",
         rejected_text="if(reason IS NULL, NULL, text)",
         outcome=f"""CASE
