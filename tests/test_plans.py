@@ -3,8 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tillbook.marts import sales
+from tillbook.model import star
+from tillbook.plans.model import FROM_ORDERS, ORDERS, RAW, Model
 from tillbook.queries.catalog import catalog
+from tillbook.queries.inputs import cleaned, ledger
+from tillbook.storage.scratch import stage
 from tillbook.storage.tables import KeyedTable
 
 SALE_COLUMNS = {"invoice_no", "quantity", "invoice_date", "unit_price"}
@@ -37,16 +43,40 @@ def large_data_spark(spark):
         ("cohort_retention", [SALE_COLUMNS | {"customer_id"}]),
         ("monthly_returns", [SALE_COLUMNS]),
         ("dim_date", [{"invoice_date"}]),
-        (
-            "dim_product",
-            [{"stock_code", "description", "invoice_date"}, {"stock_code", "unit_price"}],
-        ),
     ],
 )
 def test_the_ledger_is_scanned_no_wider_or_oftener_than_needed(spark, small_dir, name, scans):
     assert scanned_columns(final_plan(catalog()[name].run(spark, small_dir))) == scans
 
 
+@pytest.mark.parametrize(
+    ("job", "passes"),
+    [
+        (star.dim_product, 1),
+        (lambda raw: star.fact_transactions(raw, is_stored=True), 3),
+        (lambda raw: sales.product_performance(raw, star.product_labels(raw)), 2),
+    ],
+    ids=["products", "fact", "product mart with its labels"],
+)
+def test_the_lines_are_read_no_oftener_than_needed(spark, small_dir, job, passes):
+    raw, read = cleaned(spark, small_dir), spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda _: read.add(1) or True, "boolean")
+    job(raw.where(counted("quantity"))).collect()
+    assert passes - 1 < read.value / raw.count() <= passes
+
+
+def test_eight_tables_of_a_build_need_only_the_order_summary(spark, small_dir):
+    model = Model(ledger(spark, small_dir))
+    model.stored[ORDERS] = stage(model.table(ORDERS))
+    model.stored[RAW] = model.table(RAW).where("false")
+    assert all(table.first()[0] is not None for table in model.tables(FROM_ORDERS).values())
+
+
+def test_the_fact_broadcasts_no_table_of_files_beyond_the_threshold(unusual_spark, small_dir):
+    plan = final_plan(catalog()["fact_transactions"].run(unusual_spark, small_dir))
+    assert "Join [_file" in plan and "BroadcastHashJoin [_file" not in plan
+
+
 def test_the_fact_and_merchandise_filters_reach_the_scan(large_data_spark, small_dir):
     plan = final_plan(catalog()["product_return_rates"].run(large_data_spark, small_dir))
     (pushed,) = re.findall(r"PushedFilters: \[(.*?)\]", plan)

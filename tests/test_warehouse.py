@@ -30,35 +30,53 @@ def current_document(spark, path) -> dict:
 
 @pytest.fixture(scope="module")
 def root(spark, tmp_path_factory) -> str:
-    """A root that was built twice, the second time from a single line."""
+    """A root that was built and reported on, built again from one line, and then half built."""
     folder = str(tmp_path_factory.mktemp("warehouse"))
-    warehouse.build_warehouse(frame(spark, [Line("8", "2"), Line("C9", quantity=-1)]), folder)
+    lines = [Line("8", "2"), Line("C9", quantity=-1)]
+    first = warehouse.build_warehouse(frame(spark, lines), folder)
+    reports.write_report_bundle(spark, first.exports, first.report)
     warehouse.build_warehouse(frame(spark, [Line(description=None)]), folder)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "write_metrics", lambda *given: 1 / 0)
+        warehouse.build_warehouse(frame(spark, [Line(), Line("2", "20002")]), folder)
     return folder
 
 
 def test_a_rebuild_replaces_every_table_and_export(spark, root):
     counts = {row[0]: row[2] for row in rows_of(warehouse.Warehouse(spark, root).inventory())}
     assert counts == dict.fromkeys(TABLES, 1) | {"data_quality": 8}
-    exported = read_mart(spark, warehouse.exports_path(root), PRODUCTS)
+    exported = read_mart(spark, warehouse.Warehouse(spark, root).exports, PRODUCTS)
     assert rows_of(exported) == [("10001", None, 1, 10.0, 1, 1)]
 
 
+def test_the_report_of_an_earlier_build_is_not_served(spark, root):
+    with pytest.raises(MissingOutputError, match="report bundle"):
+        reports.read_report_bundle(spark, warehouse.Warehouse(spark, root).report)
+
+
+def test_other_tools_find_the_newest_complete_build_at_fixed_paths(root):
+    exports = Path(root, "exports")
+    assert json.loads((exports / "metrics.json").read_text())["revenue"] == 10.0
+    assert {manifest.parent.name for manifest in exports.glob("*/manifest")} == MARTS.keys()
+    (file,) = (exports / PRODUCTS / "manifest").read_text().splitlines()
+    assert Path(file).read_text().splitlines()[1:] == ["10001,,1,10.00,1,1"]
+
+
 def test_the_first_build_is_listed_as_replaced(spark, root):
     folders = map(Path, warehouse.replaced_folders(spark, root))
     listed = [(folder.parent.name, int(folder.name.split("-")[0])) for folder in folders]
-    assert listed == [("tables", 0), ("exports", 0), ("metrics", 0)]
+    assert listed == [("builds", 0)]
 
 
 def test_stored_tables_have_their_declared_types(spark, root):
-    folders = [path for path in current_files(spark, f"{root}/tables", "*") if path.is_dir()]
+    folders = [path for path in current_files(spark, f"{root}/builds", "tables/*") if path.is_dir()]
     assert {folder.name for folder in folders} == TABLES.keys()
     for folder in folders:
         assert dict(spark.read.parquet(str(folder)).dtypes) == column_types(TABLES[folder.name])
 
 
 def test_the_metrics_are_one_document_with_nulls_kept(spark, root):
-    document = current_document(spark, warehouse.metrics_path(root))
+    document = current_document(spark, warehouse.Warehouse(spark, root).metrics)
     assert list(document) == [*column_names(MARTS["kpi_summary"]), "data_quality"]
     assert (document["revenue"], document["return_value"]) == (10.0, None)
     assert document["start_date"] == "2024-01-05"
@@ -66,7 +84,7 @@ def test_the_metrics_are_one_document_with_nulls_kept(spark, root):
 
 
 def test_the_report_bundle_is_typed_json(spark, root, tmp_path):
-    reports.write_report_bundle(spark, warehouse.exports_path(root), str(tmp_path))
+    reports.write_report_bundle(spark, warehouse.Warehouse(spark, root).exports, str(tmp_path))
     bundle = current_document(spark, tmp_path)
     assert tuple(bundle) == reports.REPORT_SECTIONS
     assert bundle["products"] == [column_names(MARTS[PRODUCTS]), ["10001", None, 1, 10.0, 1, 1]]
@@ -74,7 +92,7 @@ def test_the_report_bundle_is_typed_json(spark, root, tmp_path):
 
 
 def test_the_dashboard_horizon_can_be_chosen(spark, root):
-    cells = reports.dashboard_datasets(spark, warehouse.exports_path(root), horizon=2)
+    cells = reports.dashboard_datasets(spark, warehouse.Warehouse(spark, root).exports, horizon=2)
     shown = [row.column_name for row in cells.where("panel = 'retention'").collect()]
     assert sorted(shown) == ["month_0", "month_1", "month_2"]
 
@@ -103,7 +121,7 @@ def test_a_stopped_build_leaves_the_last_complete_one(spark, tmp_path, monkeypat
     root, names = str(tmp_path), ["dim_date", "monthly_performance"]
     warehouse.store_tables(frame(spark, [Line()]), root, names)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr("tillbook.marts.sales.monthly_performance", lambda lines: 1 / 0)
+        patch.setattr("tillbook.marts.sales.months_from_orders", lambda orders: 1 / 0)
         warehouse.store_tables(frame(spark, []), root, names)
     assert warehouse.Warehouse(spark, root).table("dim_date").count() == 1
     assert warehouse.store_tables(frame(spark, []), root, names).table("dim_date").count() == 0

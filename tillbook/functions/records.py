@@ -34,6 +34,12 @@ def first_csv_record(body: str) -> str:
     return f"nullif(regexp_extract({body}, {literal(_CSV_RECORD)}, 1), '')"
 
 
+def ends_inside_quotes(line: str) -> str:
+    """Whether a line that starts a record ends in a quoted field that is still open."""
+    unclosed = literal(r'^(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"[^"]*+\z')
+    return f"""(contains({line}, '"') AND {line} RLIKE {unclosed})"""
+
+
 def csv_fields(record: str) -> str:
     """The array of a record's fields, with double quotes undone."""
     fields = f"regexp_extract_all(concat({record}, ','), {literal(f'({_CSV_FIELD}),')}, 1)"

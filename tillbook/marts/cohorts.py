@@ -8,9 +8,9 @@ from tillbook.functions.money import ratio
 from tillbook.model.lines import customer_sales
 
 
-def active_months(lines: DataFrame) -> DataFrame:
-    """One row per buyer and ``order_month`` in which they bought."""
-    return customer_sales(lines).selectExpr("customer_id", "month AS order_month").distinct()
+def active_months(sold: DataFrame) -> DataFrame:
+    """One row per buyer and ``order_month``, from ``customer_sales`` or their order summary."""
+    return sold.selectExpr("customer_id", "month AS order_month").distinct()
 
 
 def with_cohort(months: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def with_cohort(months: DataFrame) -> DataFrame:
 
 def customer_cohorts(lines: DataFrame) -> DataFrame:
     """Each buyer's active months and cohort. Earlier returns or free lines don't move a cohort."""
-    return with_cohort(active_months(lines))
+    return with_cohort(active_months(customer_sales(lines)))
 
 
 def cohort_retention(cohorts: DataFrame) -> DataFrame:

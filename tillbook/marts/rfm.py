@@ -33,8 +33,12 @@ def buyer_lines(lines: DataFrame) -> DataFrame:
     The others still say how far the data reaches. Grouping by customer puts them in one row with a
     null id, so that the same pass finds the buyers' figures and the snapshot day.
     """
+    return _only_buyers_named(fact_lines(lines))
+
+
+def _only_buyers_named(facts: DataFrame) -> DataFrame:
     return derive(
-        fact_lines(lines),
+        facts,
         customer_id="if(is_sale, customer_id, NULL)",
         invoice_id=f"if(is_sale AND {HAS_CUSTOMER}, invoice_id, NULL)",
     )
@@ -52,8 +56,13 @@ def with_recency(buyers: DataFrame) -> DataFrame:
 
 def rfm_metrics(lines: DataFrame) -> DataFrame:
     """Days since the last sale, number of orders and money spent per known buyer."""
+    return metrics_from_facts(fact_lines(lines))
+
+
+def metrics_from_facts(facts: DataFrame) -> DataFrame:
+    """``rfm_metrics`` from ``fact_lines`` or their order summary."""
     buyers = materialize(
-        buyer_lines(lines)
+        _only_buyers_named(facts)
         .groupBy("customer_id")
         .agg(*named(last_sale_date="max(day)", frequency=ORDERS, monetary_value=REVENUE))
     )

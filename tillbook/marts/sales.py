@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import money, ratio
 from tillbook.marts.measures import (
     AVERAGE_ORDER_VALUE,
@@ -10,19 +10,23 @@ from tillbook.marts.measures import (
     ORDERS,
     REVENUE,
     UNITS_SOLD,
-    one_member_per_row,
     order_totals,
 )
-from tillbook.model.lines import sales, sales_and_returns
-from tillbook.rules import DEFAULT_RULES, MERCHANDISE, TradingRules
+from tillbook.model.lines import fact_lines, merchandise_sales, sales
+from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, column_names
 from tillbook.storage.scratch import materialize
 
 
 def kpi_summary(lines: DataFrame) -> DataFrame:
     """One row of executive KPIs, from one scan. Returns are shown but never reduce revenue."""
+    return kpis_from_facts(fact_lines(lines))
+
+
+def kpis_from_facts(facts: DataFrame) -> DataFrame:
+    """``kpi_summary`` from ``fact_lines`` or their order summary."""
     orders = (
-        sales_and_returns(lines)
+        facts.where("is_sale OR is_return")
         .groupBy(
             *named(
                 invoice_id="if(is_sale, invoice_id, NULL)",
@@ -67,8 +71,13 @@ def months_from_orders(orders: DataFrame) -> DataFrame:
 
 def country_performance(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """The sales measures per country. Sales without one are in no row and in no share."""
+    return countries_from_orders(order_totals(sales(raw), ["country"]), rules)
+
+
+def countries_from_orders(orders: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """``country_performance`` from ``order_totals`` by country; an order may have several rows."""
     markets = materialize(
-        order_totals(sales(raw).where("country IS NOT NULL"), ["country"])
+        orders.where("country IS NOT NULL")
         .groupBy("country")
         .agg(
             *named(
@@ -88,18 +97,24 @@ def country_performance(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) ->
     ).drop("all_revenue")
 
 
-def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """The sales measures per merchandise product with revenue.
+def product_performance(
+    lines: DataFrame, products: DataFrame, rules: TradingRules = DEFAULT_RULES
+) -> DataFrame:
+    """The sales measures per merchandise product with revenue, from one scan.
 
-    There are nearly as many pairs of product and order as there are lines, so they are made
-    distinct on their own, without dragging the sums along. ``products`` is ``dim_product`` or just
-    ``product_labels``; it is joined last, with one row per product on each side.
+    Each sale is split into a row for its amounts, one for its order and one for its customer, so
+    one grouping gives the sums and both sets of distinct members. ``products`` is ``dim_product``
+    or just ``product_labels``; it is joined last, with one row per product on each side.
     """
-    sold = sales(lines)
-    sums = sold.groupBy("product_id").agg(*named(revenue="sum(revenue)", units="sum(units)"))
-    members = one_member_per_row(sold, ["product_id"], ["invoice_id", "customer_id"]).distinct()
+    split = (
+        "stack(3, revenue, units, NULL, NULL, NULL, NULL, invoice_id, NULL, "
+        "NULL, NULL, NULL, customer_id) AS (revenue, units, invoice_id, customer_id)"
+    )
     totals = (
-        union_all([sums, members])
+        merchandise_sales(lines, rules)
+        .selectExpr("product_id", split)
+        .groupBy("product_id", "invoice_id", "customer_id")
+        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
         .groupBy("product_id")
         .agg(
             *named(
@@ -111,8 +126,5 @@ def product_performance(lines: DataFrame, products: DataFrame) -> DataFrame:
             )
         )
     )
-    return (
-        totals.where("earns")
-        .join(products.where(f"product_type = '{MERCHANDISE}'"), "product_id")
-        .select(column_names(MARTS["product_performance"]))
-    )
+    described = totals.where("earns").join(products, "product_id")
+    return described.select(column_names(MARTS["product_performance"]))

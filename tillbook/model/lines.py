@@ -6,7 +6,7 @@ Each accepts ``raw_transactions`` or ``fact_transactions``.
 from pyspark.sql import DataFrame
 
 from tillbook.functions.dates import day_of, month_of
-from tillbook.functions.expressions import derive
+from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact_line_units, exact_line_value
 from tillbook.rules import DEFAULT_RULES, TradingRules
 
@@ -19,8 +19,24 @@ def fact_lines(lines: DataFrame) -> DataFrame:
 
     ``revenue`` and ``units`` are null except on sales, and ``returned`` except on returns.
     """
+    return _with_amounts(lines.where(IS_FACT))
+
+
+def order_summary(raw: DataFrame) -> DataFrame:
+    """All lines, as ``lines`` and amounts per invoice, customer, country, day and kind of line.
+
+    It is far smaller than the lines, yet enough for every table that doesn't involve products. Its
+    rows that are ``IS_FACT`` can stand in for ``fact_lines``; ``invoice_date`` is cut to the day.
+    """
+    keys = ["invoice_id", "customer_id", "country", "day", "is_sale", "is_return"]
+    sums = {amount: f"sum({amount})" for amount in ("revenue", "units", "returned")}
+    orders = _with_amounts(raw).groupBy(keys).agg(*named(lines="count(*)", **sums))
+    return derive(orders, invoice_date="day", month=month_of("day"))
+
+
+def _with_amounts(lines: DataFrame) -> DataFrame:
     return derive(
-        lines.where(IS_FACT),
+        lines,
         day=day_of("invoice_date"),
         month=month_of("invoice_date"),
         revenue=f"if(is_sale, {exact_line_value('sales_revenue')}, NULL)",

@@ -7,9 +7,11 @@ from tillbook.functions.expressions import derive, named
 from tillbook.model.lines import HAS_CUSTOMER, IS_FACT
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.percentiles import exact_percentiles
-from tillbook.operators.ranking import number_rows, number_stored_rows, with_position
+from tillbook.operators.ranking import count_by_file, number_stored_rows, running_totals
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import STAR, column_names
+from tillbook.session import broadcast_limit
+from tillbook.storage.scratch import materialize, stage, stage_with_size
 
 
 def dim_date(raw: DataFrame) -> DataFrame:
@@ -32,14 +34,14 @@ def dim_date(raw: DataFrame) -> DataFrame:
     )
 
 
-def customer_sightings(raw: DataFrame) -> DataFrame:
+def customer_sightings(raw: DataFrame, weight: str = "1") -> DataFrame:
     """Lines and first and last day per customer and country: all that the dimension needs."""
     return (
         raw.where(HAS_CUSTOMER)
         .groupBy("customer_id", "country")
         .agg(
             *named(
-                lines="count(*)",
+                lines=f"sum({weight})",
                 first_seen_date=day_of("min(invoice_date)"),
                 last_seen_date=day_of("max(invoice_date)"),
             )
@@ -58,9 +60,12 @@ def customers_from_sightings(sightings: DataFrame) -> DataFrame:
     )
 
 
-def dim_customer(raw: DataFrame) -> DataFrame:
-    """First and last day seen, and the country on most lines (ties to the smallest name)."""
-    return customers_from_sightings(customer_sightings(raw))
+def dim_customer(raw: DataFrame, weight: str = "1") -> DataFrame:
+    """First and last day seen, and the country on most lines (ties to the smallest name).
+
+    ``weight`` is how many lines a row stands for.
+    """
+    return customers_from_sightings(customer_sightings(raw, weight))
 
 
 def product_labels(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
@@ -87,41 +92,62 @@ def median_prices(raw: DataFrame, weight: str = "1") -> DataFrame:
     return exact_percentiles(priced, ["product_id"], "unit_price", levels, weight)
 
 
-def dim_product(
-    raw: DataFrame, rules: TradingRules = DEFAULT_RULES, weight: str = "1"
-) -> DataFrame:
-    """Latest description, median price and type. ``weight`` is how many lines a row stands for."""
+def product_offers(raw: DataFrame, weight: str = "1") -> DataFrame:
+    """Lines and latest date per code, description and price: all that the dimension needs."""
+    return (
+        raw.where("product_id IS NOT NULL")
+        .groupBy("product_id", "description", "unit_price")
+        .agg(*named(lines=f"sum({weight})", invoice_date="max(invoice_date)"))
+    )
+
+
+def products_from_offers(offers: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """The product dimension, from ``product_offers``."""
     return (
-        product_labels(raw, rules)
-        .join(median_prices(raw, weight), "product_id", "left")
+        product_labels(offers, rules)
+        .join(median_prices(offers, "lines"), "product_id", "left")
         .select(column_names(STAR["dim_product"]))
     )
 
 
+def dim_product(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+    """Latest description, median price and type, from one scan."""
+    return products_from_offers(materialize(product_offers(raw)), rules)
+
+
 def dim_country(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """Countries keyed from 1 in name order, so keys shift when a rebuild finds a new one."""
-    countries = raw.where("country IS NOT NULL").select("country").distinct()
-    return with_position(countries, ["country"]).select(
-        *named(country_key="position", country="country", market_type=rules.market_type)
-    )
+    keyed = _country_keys(*stage_with_size(raw.select("country").distinct()))
+    return derive(keyed, market_type=rules.market_type)
+
 
+def with_keys(raw: DataFrame, countries: DataFrame, size: int | None = None) -> DataFrame:
+    """Add ``date_key``, and the ``country_key`` from ``dim_country``; null if it has none.
 
-def with_keys(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """Add ``date_key``, and the ``country_key`` from ``dim_country``; null if it has none."""
+    ``size`` is a bound on the bytes of ``countries``, which spares measuring them if it is small.
+    """
+    size = size if size and size <= broadcast_limit(raw.sparkSession) else None
     lines = derive(raw.drop("country_key"), date_key=date_key("invoice_date"))
-    return join_lookup(lines, countries.select("country", "country_key"), ["country"], "left")
+    keys = countries.select("country", "country_key")
+    return join_lookup(lines, keys, ["country"], "left", lookup_size=size)
 
 
-def fact_transactions(raw: DataFrame, countries: DataFrame, is_stored: bool = False) -> DataFrame:
+def fact_transactions(raw: DataFrame, is_stored: bool = False) -> DataFrame:
     """One row per line with an invoice and a date, repeats included, numbered from 1.
 
     ``is_stored`` says that ``raw`` has exactly one row for each row of a Parquet table. The lines
-    can then be numbered where they lie; otherwise a scratch copy has to fix their numbers.
+    can then be numbered where they lie; otherwise a scratch copy has to fix their numbers. One
+    narrow pass counts each file's lines and finds the countries.
     """
     line_id, *columns = column_names(STAR["fact_transactions"])
     lines = raw.select(column_names(STAR["raw_transactions"])).drop("description")
-    if is_stored:
-        numbered = number_stored_rows(lines, IS_FACT, line_id)
-    else:
-        numbered = number_rows(lines.where(IS_FACT), line_id)
-    return with_keys(numbered, countries).select(line_id, *columns)
+    lines = lines if is_stored else stage(lines)
+    census, size = count_by_file(lines, IS_FACT, ["country"])
+    numbered = number_stored_rows(lines, IS_FACT, line_id, (census, size))
+    return with_keys(numbered, _country_keys(census, size), size).select(line_id, *columns)
+
+
+def _country_keys(rows: DataFrame, size: int) -> DataFrame:
+    """The keys of the countries in a stored table of ``size`` bytes."""
+    ranked = running_totals(rows.where("country IS NOT NULL"), size, "country", "1L")
+    return ranked.selectExpr("running_sum AS country_key", "country")

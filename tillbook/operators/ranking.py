@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.storage.scratch import materialize, stage
+from tillbook.session import broadcast_limit
+from tillbook.storage.scratch import materialize, stage, stage_with_size
 
 _WORKING_COLUMNS = ("_slice", "_stamp", "_first_stamp", "_before", "_total")
 _POSITION = "_before + _stamp - _first_stamp + 1"
@@ -26,29 +27,56 @@ def number_rows(df: DataFrame, name: str) -> DataFrame:
     return derive(numbered, **{name: _POSITION}).drop(*_WORKING_COLUMNS)
 
 
-def number_stored_rows(table: DataFrame, kept: str, name: str) -> DataFrame:
+def count_by_file(table: DataFrame, kept: str, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """The census for ``number_stored_rows`` and its size. The pass can also count ``by`` others."""
+    files = _with_origin(table, kept).groupBy("_file", *by)
+    return stage_with_size(files.agg(*named(_rows="count(*)", _count="count_if(_kept)")))
+
+
+def number_stored_rows(
+    table: DataFrame, kept: str, name: str, census: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """``number_rows`` without the copy, for the rows of a whole Parquet table that are ``kept``.
 
     A row's file and its index there give it a place among all rows that no split or retry changes.
     With n rows kept, those placed up to n are numbered by their place. The others fill the places
-    of rows that aren't kept, so no more rows move than are left out. The offsets that are broadcast
-    have one row per file, like the listing that the scan is planned from.
+    of rows that aren't kept, so no more rows move than are left out. After the census, one pass
+    finds both kinds, reading whole rows only from the files that reach beyond n.
     """
-    origin = table.metadataColumn("_metadata")
-    rows = table.withColumns({"_file": origin["file_path"], "_index": origin["row_index"]})
-    rows = derive(rows, _kept=f"({kept}) IS TRUE")
-    files = rows.groupBy("_file").agg(*named(_rows="count(*)", _count="count_if(_kept)"))
-    before = "sum(_rows) OVER (ORDER BY _file) - _rows"
-    files = materialize(derive(files.coalesce(1), _before=before, _count="sum(_count) OVER ()"))
-    border = files.where("_before <= _count").selectExpr("max(_file)", "coalesce(max(_count), 0)")
-    border_file, count = border.first()
-
-    placed = rows.join(F.broadcast(files.select("_file", "_before")), "_file")
-    placed = derive(placed, **{name: "_before + _index + 1"})
-    inside = placed.where(f"{name} <= {count}")
-    beyond = placed.where(F.col("_file") >= border_file).where(f"_kept AND {name} > {count}")
-    moved = _pair_off(beyond.select(table.columns), inside.where("NOT _kept").select(name))
-    return inside.where("_kept").select(*table.columns, name).unionByName(moved)
+    counts, size = census or count_by_file(table, kept)
+    files = running_totals(counts, size, "_file", "sum(_rows)", _count="sum(_count)")
+    files = stage(files.selectExpr("_file", "_count", "running_sum - value AS _before"))
+    totalled = files.withColumn("_total", files.selectExpr("sum(_count)").scalar())
+    border, count, file_count = totalled.selectExpr(
+        "max(if(_before <= _total, _file, NULL))", "coalesce(max(_total), 0)", "count(*)"
+    ).first()
+
+    # Under a hash of its path, a file's offset takes 16 bytes.
+    offsets = files.selectExpr("xxhash64(_file) AS _file_key", "_before")
+    if 16 * file_count <= broadcast_limit(table.sparkSession):
+        offsets = F.broadcast(offsets)
+    placed = derive(_with_origin(table, kept), _file_key="xxhash64(_file)")
+    placed = derive(placed.join(offsets, "_file_key"), **{name: "_before + _index + 1"})
+    misplaced = placed.where(f"_kept = ({name} > {count})")
+    early = misplaced.where(F.col("_file") < border).select("_kept", name)
+    late = misplaced.where(F.col("_file") >= border).select("_kept", name, *table.columns)
+    turns = _with_offsets(stage(_stamped(union_all([early, late]))), "1L", ["_kept"])
+    turns = derive(turns, _turn=_POSITION)
+    moved = turns.where("_kept").drop(name).join(turns.where("NOT _kept")[["_turn", name]], "_turn")
+    inside = placed.where(f"_kept AND {name} <= {count}")
+    return union_all(rows.select(*table.columns, name) for rows in (inside, moved))
+
+
+def running_totals(table: DataFrame, size: int, key: str, value: str, **others: str) -> DataFrame:
+    """Per key of a stored table, the aggregate ``value`` and its ``running_sum`` in key order.
+
+    A table whose measured ``size`` is within the broadcast threshold is done in one task.
+    """
+    aggregates = named(value=value, **others)
+    if size > broadcast_limit(table.sparkSession):
+        return with_running_sum(table.groupBy(key).agg(*aggregates), "value", [key])
+    totals = table.coalesce(1).groupBy(key).agg(*aggregates)
+    return derive(totals, running_sum=f"sum(value) OVER (ORDER BY {key})")
 
 
 def with_position(
@@ -100,13 +128,10 @@ def top_per_group(
     return df.withColumn("position", position).where(f"position <= {n}")
 
 
-def _pair_off(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Put each row beside one of the other frame, which has as many rows and other columns."""
-    both = union_all([derive(left, _is_left="true"), derive(right, _is_left="false")])
-    turns = derive(_with_offsets(stage(_stamped(both)), "1L", ["_is_left"]), _turn=_POSITION)
-    left = turns.where("_is_left").select("_turn", *left.columns)
-    right = turns.where("NOT _is_left").select("_turn", *right.columns)
-    return left.join(right, "_turn").drop("_turn")
+def _with_origin(table: DataFrame, kept: str) -> DataFrame:
+    origin = table.metadataColumn("_metadata")
+    rows = table.withColumns({"_file": origin["file_path"], "_index": origin["row_index"]})
+    return derive(rows, _kept=f"({kept}) IS TRUE")
 
 
 def _stamped(df: DataFrame) -> DataFrame:

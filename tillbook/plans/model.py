@@ -7,30 +7,35 @@ from pyspark.sql import DataFrame
 from tillbook.marts import cohorts, quality, rfm, sales
 from tillbook.model import star
 from tillbook.model.cleaning import clean_lines
-from tillbook.model.lines import fact_lines
+from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, fact_lines, order_summary
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.session import run_together
 
 RAW = "raw_transactions"
-
-# Each step is a set of chains that are built side by side. A table depends only on earlier steps
-# and on the tables before it in its chain.
-BUILD_STEPS = (
-    [[RAW]],
-    [
-        ["dim_country", "fact_transactions"],
-        ["dim_product", "product_performance"],
-        ["rfm_segments"],
-        ["dim_date"],
-        ["dim_customer"],
-        ["kpi_summary"],
-        ["monthly_performance"],
-        ["country_performance"],
-        ["cohort_retention"],
-    ],
-    [["data_quality"]],
+# A scratch table of the build, which saves these eight tables a pass over the lines each.
+ORDERS = "order_summary"
+FROM_ORDERS = (
+    "rfm_segments",
+    "country_performance",
+    "kpi_summary",
+    "monthly_performance",
+    "cohort_retention",
+    "dim_customer",
+    "dim_country",
+    "dim_date",
 )
 
+# What each table is built from if that is stored too. Each comes after all that it names.
+BUILT_FROM = {
+    RAW: [],
+    ORDERS: [RAW],
+    "fact_transactions": [RAW],
+    "dim_product": [RAW],
+    "product_performance": [RAW, "dim_product"],
+    **dict.fromkeys(FROM_ORDERS, [RAW, ORDERS]),
+    "data_quality": [RAW, "fact_transactions", "dim_customer", "dim_product"],
+}
+
 
 class Model:
     """Derives any warehouse table by name, building on the Parquet tables in ``stored``."""
@@ -50,35 +55,46 @@ class Model:
         """One table by name."""
         if name in self.stored:
             return self.stored[name]
-        raw = self.stored.get(RAW, self._cleaned)
+        raw, orders = self.stored.get(RAW, self._cleaned), self.stored.get(ORDERS)
+        facts = orders.where(IS_FACT) if orders else fact_lines(raw)
         match name:
             case "raw_transactions":
                 return raw
+            case "order_summary":
+                return order_summary(raw)
             case "dim_date":
-                return star.dim_date(raw)
+                return star.dim_date(orders or raw)
             case "dim_customer":
-                return star.dim_customer(raw)
+                return star.dim_customer(orders, "lines") if orders else star.dim_customer(raw)
             case "dim_product":
                 return star.dim_product(raw, self.rules)
             case "dim_country":
-                return star.dim_country(raw, self.rules)
+                return star.dim_country(orders or raw, self.rules)
             case "fact_transactions":
-                return star.fact_transactions(raw, self.table("dim_country"), RAW in self.stored)
+                return star.fact_transactions(raw, RAW in self.stored)
             case "kpi_summary":
-                return sales.kpi_summary(raw)
+                return sales.kpis_from_facts(facts)
+            case "monthly_performance" if orders:
+                return sales.months_from_orders(facts.where("is_sale"))
             case "monthly_performance":
                 return sales.monthly_performance(raw)
+            case "country_performance" if orders:
+                return sales.countries_from_orders(facts.where("is_sale"), self.rules)
             case "country_performance":
                 return sales.country_performance(raw, self.rules)
             case "product_performance":
-                products = self.stored.get("dim_product") or star.product_labels(raw, self.rules)
-                return sales.product_performance(raw, products)
+                return sales.product_performance(raw, self._products(raw), self.rules)
             case "rfm_segments":
-                return rfm.segment_buyers(raw)
+                return rfm.rfm_segments(rfm.rfm_scores(rfm.metrics_from_facts(facts)))
             case "cohort_retention":
-                return cohorts.cohort_retention(cohorts.customer_cohorts(raw))
+                months = cohorts.active_months(facts.where(f"is_sale AND {HAS_CUSTOMER}"))
+                return cohorts.cohort_retention(cohorts.with_cohort(months))
             case "data_quality":
-                fact = self.stored.get("fact_transactions") or fact_lines(raw)
-                products = self.stored.get("dim_product") or star.product_labels(raw, self.rules)
-                return quality.data_quality(raw, fact, self.table("dim_customer"), products)
+                fact, customers = self.stored.get("fact_transactions"), self.table("dim_customer")
+                return quality.data_quality(
+                    raw, fact or fact_lines(raw), customers, self._products(raw)
+                )
         raise ValueError(f"The warehouse has no table named {name!r}.")
+
+    def _products(self, raw: DataFrame) -> DataFrame:
+        return self.stored.get("dim_product") or star.product_labels(raw, self.rules)

@@ -1,28 +1,31 @@
 """The full refresh, and reading what it stored.
 
-An output root holds ``tables``, ``exports`` and ``metrics``. Each is published in one step and
-replaces the earlier one whole, so a stopped build leaves the last complete one in place.
+A build writes its tables, exports and metrics into one new folder under ``ROOT/builds``, and one
+marker then publishes them together. Whatever is made from a build, such as its report, lies in that
+folder too. So readers never see two builds mixed, and a stopped build changes nothing.
 """
 
 import json
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingOutputError
 from tillbook.functions.expressions import literal, named, union_all
 from tillbook.functions.money import exact_line_value, money
-from tillbook.plans.model import BUILD_STEPS, RAW, Model
+from tillbook.plans.model import BUILT_FROM, FROM_ORDERS, ORDERS, RAW, Model
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, TABLES
-from tillbook.session import run_together
+from tillbook.session import Job, run_in_order, run_together
 from tillbook.sources import landed
-from tillbook.sources.exports import export_marts
+from tillbook.sources.exports import write_mart
 from tillbook.sources.metrics import read_metrics, write_metrics
 from tillbook.storage.files import Location
-from tillbook.storage.scratch import scratch_scope
+from tillbook.storage.scratch import scratch_folder, scratch_scope
 from tillbook.storage.versions import Versions
 
 # The column whose sum shows at a glance whether two builds of a table agree.
@@ -42,17 +45,23 @@ _RULES_FILE = "_rules.json"
 
 
 class Warehouse:
-    """Read-only access to the tables under an output root, as they were when it was opened."""
+    """The newest build under an output root, as it was when it was opened.
+
+    ``exports``, ``metrics`` and ``report`` are the paths of that build's other outputs.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._folder = Versions(spark, f"{root}/tables").current("warehouse")
-        self.table_names = sorted(TABLES.keys() & Location(spark, self._folder).children())
+        self.folder = builds(spark, root).current("warehouse")
+        self.exports, self.metrics = f"{self.folder}/exports", f"{self.folder}/metrics"
+        self.report = f"{self.folder}/report"
+        self._tables = f"{self.folder}/tables"
+        self.table_names = sorted(TABLES.keys() & Location(spark, self._tables).children())
 
     def rules(self) -> TradingRules:
         """The rules that the tables were built with, which later jobs on them have to share."""
-        stored = Location(self.spark, f"{self._folder}/{_RULES_FILE}").read_text()
+        stored = Location(self.spark, f"{self._tables}/{_RULES_FILE}").read_text()
         return TradingRules(**json.loads(stored))
 
     def table(self, name: str) -> DataFrame:
@@ -61,7 +70,7 @@ class Warehouse:
             raise MissingOutputError(f"The warehouse at {self.root} has no table {name}.")
         # Only the cleaned lines can have columns that aren't declared: the source's own extras.
         reader = self.spark.read if name == RAW else self.spark.read.schema(TABLES[name])
-        return reader.parquet(f"{self._folder}/{name}")
+        return reader.parquet(f"{self._tables}/{name}")
 
     def sql(self, query: str) -> DataFrame:
         """Answer a query that uses the tables by name.
@@ -81,8 +90,27 @@ class Warehouse:
         """One row per stored table, with its columns, row count and control total."""
         return union_all(run_together(self.spark, self._describe, self.table_names))
 
+    def point_fixed_paths(self) -> None:
+        """Update the files through which other tools find this build without reading markers.
+
+        ``ROOT/exports/metrics.json`` is the metrics document. ``ROOT/exports/<mart>/manifest``
+        lists the mart's CSV files in row order, one to a line, as in Hive's symlink input format.
+        """
+
+        def files(folder: str) -> list[str]:
+            names = Location(self.spark, folder).children()
+            return [f"{folder}/{name}" for name in names if name.startswith("part-")]
+
+        exports = Versions(self.spark, self.exports).current("export")
+        for mart in MARTS:
+            listing = "".join(f"{file}\n" for file in files(f"{exports}/{mart}"))
+            Location(self.spark, f"{self.root}/exports/{mart}/manifest").rewrite(listing)
+        parts = files(Versions(self.spark, self.metrics).current("metrics document"))
+        document = "".join(Location(self.spark, part).read_text() for part in parts)
+        Location(self.spark, f"{self.root}/exports/metrics.json").rewrite(document)
+
     def _describe(self, name: str) -> DataFrame:
-        table = self.spark.read.parquet(f"{self._folder}/{name}")
+        table = self.spark.read.parquet(f"{self._tables}/{name}")
         control = exact_line_value(f"double({CONTROL_COLUMNS.get(name, 'NULL')})")
         return table.agg(
             *named(
@@ -94,49 +122,43 @@ class Warehouse:
         )
 
 
-def exports_path(root: str) -> str:
-    """Where a build puts the marts as CSV."""
-    return f"{root}/exports"
-
-
-def metrics_path(root: str) -> str:
-    """Where a build puts the metrics document."""
-    return f"{root}/metrics"
-
-
-def report_path(root: str) -> str:
-    """Where the report bundle of a build goes."""
-    return f"{root}/report"
+def builds(spark: SparkSession, root: str) -> Versions:
+    """The builds under an output root."""
+    return Versions(spark, f"{root}/builds")
 
 
 def replaced_folders(spark: SparkSession, root: str) -> list[str]:
     """The folders of earlier builds, which may be expired once no query is still reading them."""
-    outputs = [f"{root}/landed", f"{root}/tables"]
-    outputs += [exports_path(root), metrics_path(root), report_path(root)]
-    return [version.folder for path in outputs for version in Versions(spark, path).replaced()]
+    return [version.folder for version in builds(spark, root).replaced()]
 
 
-def build_warehouse(source: DataFrame, root: str, rules: TradingRules = DEFAULT_RULES) -> Warehouse:
+def build_warehouse(
+    source: DataFrame,
+    root: str,
+    rules: TradingRules = DEFAULT_RULES,
+    rejected: DataFrame | None = None,
+) -> Warehouse:
     """Rebuild the thirteen tables, the CSV exports and the metrics document from source lines.
 
     A missing source column fails the build before anything is written. Quality counts never do.
+    The source's ``rejected`` records are kept in the build's folder, as ``quarantine/records``.
     """
-    warehouse = store_tables(source, root, TABLES, rules)
-    marts = {name: warehouse.table(name) for name in MARTS}
-    export_marts(marts, exports_path(root))
-    write_metrics(marts["kpi_summary"], marts["data_quality"], metrics_path(root))
-    return warehouse
+    model = Model(source, rules)
+    with new_build(source.sparkSession, root) as folder:
+        write_build(model, folder, {"quarantine/records": rejected} if rejected else {})
+    return Warehouse(source.sparkSession, root)
 
 
 def build_from_landed_files(
     files: DataFrame, root: str, rules: TradingRules = DEFAULT_RULES
 ) -> DataFrame:
-    """Parse landed files into ``root/landed``, build from the accepted lines, and report the run.
+    """Parse landed files into the build's ``landed``, build from the accepted lines, and report.
 
     The report is one row: the metrics document, and how many files and records were rejected.
     """
-    parsed = landed.store_parsed(landed.parse_files(files), f"{root}/landed")
-    build_warehouse(landed.accepted_lines(parsed).drop("file_id"), root, rules)
+    with new_build(files.sparkSession, root) as folder:
+        parsed = landed.store_parsed(landed.parse_files(files, rules), f"{folder}/landed")
+        write_build(Model(landed.accepted_lines(parsed).drop("file_id"), rules), folder, {})
     rejected = landed.quarantine(parsed).agg(
         *named(
             rejected_files=f"count_if(outcome = '{landed.REJECTED_FILE}')",
@@ -144,7 +166,7 @@ def build_from_landed_files(
         )
     )
     return (
-        read_metrics(files.sparkSession, metrics_path(root))
+        read_metrics(files.sparkSession, f"{folder}/metrics")
         .withColumn("rejected", rejected.selectExpr("struct(*)").scalar())
         .selectExpr("* EXCEPT (rejected)", "rejected.*")
     )
@@ -153,19 +175,51 @@ def build_from_landed_files(
 def store_tables(
     source: DataFrame, root: str, names: Collection[str], rules: TradingRules = DEFAULT_RULES
 ) -> Warehouse:
-    """Publish a warehouse of just the named tables, replacing the earlier one."""
-    spark = source.sparkSession
-    model = Model(source, rules)
-    with Versions(spark, f"{root}/tables").publish() as folder:
-
-        def store(chain: Sequence[str]) -> None:
-            for name in (name for name in chain if name in names):
-                with scratch_scope():
-                    table = model.table(name)
-                    table.write.parquet(f"{folder}/{name}")
-                model.stored[name] = spark.read.schema(table.schema).parquet(f"{folder}/{name}")
-
-        for chains in BUILD_STEPS:
-            run_together(spark, store, chains)
-        Location(spark, f"{folder}/{_RULES_FILE}").create(json.dumps(asdict(rules)))
+    """Publish a build of just the named tables, without exports, replacing the earlier one."""
+    spark, model = source.sparkSession, Model(source, rules)
+    with scratch_scope(), builds(spark, root).publish() as folder:
+        run_in_order(spark, _table_jobs(model, folder, names))
     return Warehouse(spark, root)
+
+
+@contextmanager
+def new_build(spark: SparkSession, root: str) -> Iterator[str]:
+    """Yield the folder for ``write_build``; then publish it and point the fixed paths at it."""
+    with builds(spark, root).publish() as folder:
+        yield folder
+    Warehouse(spark, root).point_fixed_paths()
+
+
+def write_build(model: Model, folder: str, beside: Mapping[str, DataFrame]) -> None:
+    """Write all of a build, and any tables ``beside`` it, each part as soon as it can start."""
+    spark, stored = model.table(RAW).sparkSession, model.stored
+
+    def export(name: str) -> None:
+        write_mart(name, stored[name], exports)
+
+    def document() -> None:
+        write_metrics(stored["kpi_summary"], stored["data_quality"], f"{folder}/metrics")
+
+    with scratch_scope(), Versions(spark, f"{folder}/exports").publish() as exports:
+        jobs = _table_jobs(model, folder, TABLES)
+        jobs |= {f"{name}.csv": (partial(export, name), [name]) for name in MARTS}
+        jobs["metrics"] = (document, ["kpi_summary", "data_quality"])
+        for path, rows in beside.items():
+            jobs[path] = (partial(rows.write.parquet, f"{folder}/{path}"), [])
+        run_in_order(spark, jobs)
+
+
+def _table_jobs(model: Model, folder: str, names: Collection[str]) -> dict[str, Job]:
+    spark = model.table(RAW).sparkSession
+    Location(spark, f"{folder}/tables/{_RULES_FILE}").create(json.dumps(asdict(model.rules)))
+    paths = {name: f"{folder}/tables/{name}" for name in names}
+    if len(paths.keys() & FROM_ORDERS) > 1:
+        paths[ORDERS] = f"{scratch_folder(spark)}/{ORDERS}"
+
+    def store(name: str) -> None:
+        with scratch_scope():
+            table = model.table(name)
+            table.write.parquet(paths[name])
+        model.stored[name] = spark.read.schema(table.schema).parquet(paths[name])
+
+    return {name: (partial(store, name), BUILT_FROM[name]) for name in BUILT_FROM if name in paths}

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analyses import audits
 from tillbook.model import cleaning, star
 from tillbook.queries.inputs import cleaned, derived, ledger, read_table
 from tillbook.queries.vocabulary import LEDGER_COLUMNS, WITH_LINES, stripped, with_lines
@@ -49,6 +50,54 @@ FROM (
 COERCE_TYPES_SQL = f"{with_lines(_TYPED_SHEET)} SELECT row_id, {_LINE} FROM raw"
 
 
+# Formats that the spreadsheet channel may use, each as DuckDB's strptime writes it.
+SHEET_DATE_FORMATS = {
+    "yyyy-MM-dd HH:mm:ss": "%Y-%m-%d %H:%M:%S",
+    "yyyy-MM-dd HH:mm": "%Y-%m-%d %H:%M",
+    "yyyy-MM-ddTHH:mm:ss": "%Y-%m-%dT%H:%M:%S",
+    "yyyy-MM-ddTHH:mm:ss.SSS": "%Y-%m-%dT%H:%M:%S.%g",
+    "yyyy-MM-dd": "%Y-%m-%d",
+    "M/d/yyyy H:mm:ss": "%m/%d/%Y %H:%M:%S",
+    "M/d/yyyy H:mm": "%m/%d/%Y %H:%M",
+    "d/M/yyyy H:mm": "%d/%m/%Y %H:%M",
+}
+
+
+def date_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of eight date formats fit the spreadsheet channel's rows, and where they disagree."""
+    rows = read_table(spark, data_dir, "invoice_sheet_rows")
+    return audits.date_format_audit(rows, list(SHEET_DATE_FORMATS))
+
+
+DATE_FORMAT_AUDIT_SQL = rf"""
+WITH formats AS (
+    SELECT unnest(range({len(SHEET_DATE_FORMATS) + 1}))::INT AS format_no,
+        unnest({["", *SHEET_DATE_FORMATS]}).replace('.', '\.')
+            .regexp_replace('\b[MdH]\b', '[0-9][0-9]?', 'g')
+            .regexp_replace('[yMdHmsS]', '[0-9]', 'g') AS shape
+),
+cells AS (
+    SELECT row_id, trim(invoice_date, ' ') AS cell,
+        [{", ".join(f"try_strptime(cell, '{codes}')" for codes in SHEET_DATE_FORMATS.values())}]
+            AS attempts
+    FROM invoice_sheet_rows
+),
+readings AS (
+    SELECT row_id, format_no, attempts[format_no] AS reading
+    FROM cells JOIN formats ON regexp_full_match(cell, shape) WHERE year(reading) >= 1
+),
+assigned AS (
+    SELECT coalesce(min(format_no), 0) AS format_no, arg_min(reading, format_no) AS reading,
+        count(DISTINCT reading) > 1 AS is_ambiguous
+    FROM cells LEFT JOIN readings USING (row_id) GROUP BY row_id
+)
+SELECT format_no,
+    (SELECT count(*) FROM readings WHERE readings.format_no = formats.format_no) AS readable_rows,
+    count(is_ambiguous) AS assigned_rows, count(*) FILTER (is_ambiguous) AS ambiguous_rows,
+    min(reading) AS earliest, max(reading) AS latest
+FROM formats LEFT JOIN assigned USING (format_no) GROUP BY formats.format_no"""
+
+
 def classify_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spreadsheet channel's lines, flagged as cancellations, sales and returns."""
     return cleaning.classify_lines(coerce_types(spark, data_dir))
@@ -136,8 +185,7 @@ def fact_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Which line gets which number is not fixed, so there is SQL only for the other columns.
     """
-    raw = cleaned(spark, data_dir)
-    return star.fact_transactions(raw, star.dim_country(raw), is_stored=True)
+    return star.fact_transactions(cleaned(spark, data_dir), is_stored=True)
 
 
 UNNUMBERED_FACT_SQL = f"""{WITH_LINES}

@@ -1,7 +1,7 @@
 """Creating a session, asking about one, and sharing it between independent jobs."""
 
 from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+# What to do, and the names of the jobs to wait for.
+Job = tuple[Callable[[], None], Iterable[str]]
 
 # No result depends on these, so the library also runs in a session that somebody else built.
 SETTINGS = {
@@ -47,8 +49,27 @@ def run_together(
 ) -> list[Result]:
     """Submit ``job`` for all items at once, so that one job's tail doesn't idle the cluster."""
     with ThreadPoolExecutor() as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
-            for item in items
-        ]
+        futures = [_submit(pool, spark, job, item) for item in items]
         return [future.result() for future in futures]
+
+
+def run_in_order(spark: SparkSession, jobs: Mapping[str, Job]) -> None:
+    """Start each job once the earlier ones that it names have ended. Other names are ignored."""
+
+    def run(action: Callable[[], None], needed: list[Future]) -> None:
+        for future in needed:
+            future.result()
+        action()
+
+    futures = {}
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        for name, (action, needs) in jobs.items():
+            needed = [futures[need] for need in needs if need in futures]
+            futures[name] = _submit(pool, spark, run, action, needed)
+    for future in futures.values():
+        future.result()
+
+
+def _submit(pool: ThreadPoolExecutor, spark: SparkSession, job: Callable, *arguments) -> Future:
+    """The thread shares the caller's job group and scratch scope."""
+    return pool.submit(copy_context().run, inheritable_thread_target(spark)(job), *arguments)

@@ -1,6 +1,6 @@
 """The marts as CSV, for the dashboard, the report and anybody's spreadsheet."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from tillbook.functions.money import MONEY_PLACES, RATE_PLACES, total
 from tillbook.marts.quality import CHECK_ORDER
 from tillbook.schemas import MARTS, column_types
 from tillbook.session import run_together
-from tillbook.sources.lines import CSV_DIALECT
 from tillbook.storage.files import Location
 from tillbook.storage.versions import Versions
 
@@ -27,8 +26,11 @@ ROW_ORDER = {
 }
 _RATES = {"return_value_rate", "revenue_share", "retention_rate"}
 
+# RFC 4180 quoting. By default Spark takes backslashes and NUL characters near a quote for escapes,
+# and ends a record at any line break.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 _WRITE_OPTIONS = {
-    **CSV_DIALECT,
+    **_DIALECT,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -37,7 +39,7 @@ _WRITE_OPTIONS = {
 }
 # With the default null marker, the empty string, Spark reads a quoted empty text as null too. No
 # mart holds this marker, because their free text never starts with white space.
-_READ_OPTIONS = {**CSV_DIALECT, "lineSep": "\n", "nullValue": " null ", "mode": "FAILFAST"}
+_READ_OPTIONS = {**_DIALECT, "lineSep": "\n", "nullValue": " null ", "mode": "FAILFAST"}
 
 
 def export_marts(marts: Mapping[str, DataFrame], path: str) -> None:
@@ -47,15 +49,24 @@ def export_marts(marts: Mapping[str, DataFrame], path: str) -> None:
     """
     spark = next(iter(marts.values())).sparkSession
     with Versions(spark, path).publish() as folder:
-        run_together(spark, lambda name: _write_csv(name, marts[name], folder), marts)
+        run_together(spark, lambda name: write_mart(name, marts[name], folder), marts)
+
+
+def read_marts(spark: SparkSession, path: str, names: Collection[str]) -> dict[str, DataFrame]:
+    """Load marts of a single export with their declared types; a missing one is an error."""
+    folder = Versions(spark, path).current(f"export of {', '.join(names)}")
+    if missing := set(names) - (MARTS.keys() & Location(spark, folder).children()):
+        listed = ", ".join(sorted(missing))
+        raise MissingOutputError(f"No export of {listed} has been published at {path}.")
+    return {
+        name: spark.read.schema(MARTS[name]).options(**_READ_OPTIONS).csv(f"{folder}/{name}")
+        for name in names
+    }
 
 
 def read_mart(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Load an exported mart with its declared types; a mart that isn't there is an error."""
-    folder = f"{Versions(spark, path).current(f'export of {name}')}/{name}"
-    if name not in MARTS or not Location(spark, folder).exists():
-        raise MissingOutputError(f"No export of {name} has been published at {path}.")
-    return spark.read.schema(MARTS[name]).options(**_READ_OPTIONS).csv(folder)
+    """``read_marts`` for one mart."""
+    return read_marts(spark, path, [name])[name]
 
 
 def describe_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
@@ -63,7 +74,13 @@ def describe_marts(marts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(_describe(name, mart) for name, mart in marts.items())
 
 
-def _write_csv(name: str, mart: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write rows in the exports' dialect, keeping their order across files taken by name."""
+    rows.write.options(**_WRITE_OPTIONS).csv(path)
+
+
+def write_mart(name: str, mart: DataFrame, folder: str) -> None:
+    """Write one mart into the folder of an export that is not yet published."""
     types = column_types(MARTS[name])
     plain_numbers = {
         column: f"CAST({column} AS DECIMAL(38,{RATE_PLACES if column in _RATES else MONEY_PLACES}))"
@@ -71,7 +88,7 @@ def _write_csv(name: str, mart: DataFrame, folder: str) -> None:
         if kind == "double"
     }
     ordered = mart.select(*types).orderBy(*map(F.expr, ROW_ORDER[name]))
-    derive(ordered, **plain_numbers).write.options(**_WRITE_OPTIONS).csv(f"{folder}/{name}")
+    write_csv(derive(ordered, **plain_numbers), f"{folder}/{name}")
 
 
 def _describe(name: str, mart: DataFrame) -> DataFrame:

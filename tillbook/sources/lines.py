@@ -1,35 +1,54 @@
 """Reading folders of source files."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.functions.expressions import named
+from tillbook.functions.expressions import derive, named
+from tillbook.sources.csv_files import read_records
+
+LINE_FORMATS = ("parquet", "orc", "csv", "json")
+RAGGED = "TILLBOOK_RAGGED_RECORD"
 
-# RFC 4180 quoting. By default Spark takes backslashes and NUL characters near a quote for escapes,
-# and ends a record at any line break.
-CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"', "multiLine": True}
 
-_READER_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    "csv": {**CSV_DIALECT, "enforceSchema": False},
-    "json": {"primitivesAsString": True},
-}
-LINE_FORMATS = tuple(_READER_OPTIONS)
+class Source(NamedTuple):
+    """Invoice lines and, for CSV, each ``rejected`` record's ``file``, ``reason`` and ``text``."""
 
+    lines: DataFrame
+    rejected: DataFrame | None
 
-def read_lines(
-    spark: SparkSession, path: str, file_format: str = "parquet", **options: str | bool
-) -> DataFrame:
-    """Read invoice lines that share one layout, under their original headers.
 
-    CSV and JSON cells stay text, so that cleaning decides what is unreadable. A CSV file with
-    another header than the first is an error; such files are for ``read_landing_folder``. Pass
-    ``multiLine=False`` if no field holds a line break, so that large CSV files can be split.
+def read_source(
+    spark: SparkSession, path: str, file_format: str = "parquet", strict: bool = False
+) -> Source:
+    """Read invoice lines that share one layout, under their original headers. Files are split.
+
+    CSV and JSON cells stay text, so that cleaning decides what is unreadable; an empty CSV field is
+    null. A CSV record with more or fewer fields than the header is rejected or, if ``strict``,
+    fails the job. Files with differing headers are for ``read_landing_folder``.
     """
-    if file_format not in _READER_OPTIONS:
+    if file_format not in LINE_FORMATS:
         raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(LINE_FORMATS)}.")
-    reader = spark.read.format(file_format).options(**{**_READER_OPTIONS[file_format], **options})
-    return reader.load(path)
+    if file_format != "csv":
+        return Source(spark.read.load(path, file_format, primitivesAsString=True), None)
+
+    names, records = read_records(spark, path)
+    reason = f"if(size(fields) = {len(names)}, NULL, size(fields) || ' fields, not {len(names)}')"
+    records = derive(records, reason=reason)
+    accepted = "reason IS NULL"
+    if strict:
+        complaint = f"concat_ws(': ', '{RAGGED}', file, reason, left(text, 200))"
+        accepted = f"assert_true({accepted}, {complaint}) IS NULL"
+    cells = (f"nullif(get(fields, {place}), '')" for place in range(len(names)))
+    return Source(
+        records.where(accepted).selectExpr(*cells).toDF(*names),
+        records.where("reason IS NOT NULL").select("file", "reason", "text"),
+    )
+
+
+def read_lines(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """The lines of a strict ``read_source``, for callers that keep no quarantine."""
+    return read_source(spark, path, file_format, strict=True).lines
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -39,6 +39,11 @@ class Location:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(content.encode() if isinstance(content, str) else content)
 
+    def rewrite(self, text: str) -> None:
+        """Give a small file this content, whether or not it exists."""
+        with closing(self._files.create(self._path, True)) as stream:
+            stream.write(text.encode())
+
     def read_text(self) -> str:
         """The content of a small file."""
         with closing(self._files.open(self._path)) as stream:
