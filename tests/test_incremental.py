@@ -39,7 +39,7 @@ def as_load(spark, line: Line):
     ],
     ids=["monthly", "cohorts", "customers", "products"],
 )
-def test_refresh_survives_a_stop_and_repeated_loads(spark, awkward_dir, tmp_path, job, statement):
+def test_refresh_survives_stop_repeat_and_compaction(spark, awkward_dir, tmp_path, job, statement):
     ledger, (first, second) = frame(spark, TABLES["invoice_lines"]), halves(spark, "invoice_feed")
     refresh = job(spark, str(tmp_path))
     refresh.open(ledger)
@@ -48,6 +48,9 @@ def test_refresh_survives_a_stop_and_repeated_loads(spark, awkward_dir, tmp_path
 
     resumed = job(spark, str(tmp_path))
     resumed.open(ledger)
+    for table in vars(resumed).values():
+        if hasattr(table, "max_parts"):
+            table.max_parts = 1
     for load in (second, first, second):
         resumed.apply(load)
     assert_matches_sql(resumed.result(), statement, awkward_dir)

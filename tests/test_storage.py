@@ -5,11 +5,18 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows, rows_of
 from tillbook.errors import TillbookError
-from tillbook.storage.scratch import scratch_folder, scratch_scope, shared_folder
-from tillbook.storage.tables import AppendTable, KeyedTable
+from tillbook.storage.scratch import (
+    Iteration,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+    shared_folder,
+)
+from tillbook.storage.tables import AppendTable, ClusteredTable, KeyedTable
 
 SCHEMA = "key string, value int"
 
@@ -59,6 +66,28 @@ def test_a_scope_discards_only_the_scratch_made_in_it(spark):
     assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True]
 
 
+def test_checkpoints_and_earlier_steps_leave_nothing_behind(spark):
+    with scratch_scope():
+        summary, *_ = materialize(spark.range(3)).inputFiles()
+    with Iteration() as steps:
+        paths = [summary, *(steps.step(scratch_folder, spark) for _ in range(3))]
+        assert [Path(urlparse(path).path).exists() for path in paths] == [False, False, False, True]
+    assert not Path(urlparse(paths[-1]).path).exists()
+
+
+def test_the_fiftieth_load_searches_few_folders_and_only_its_clusters(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.expr("int(sum(value)) AS value"))
+
+    table = ClusteredTable(spark, str(tmp_path), SCHEMA, "ascii(key)", add_up, max_parts=8)
+    for load in range(50):
+        table.add(spark.sql(f"SELECT char({97 + load % 2}) AS key, 1 AS value"), load)
+    found = table.near(spark.sql("SELECT 'a' AS key"), 49)
+    assert rows_of(add_up(found)) == [("a", 25)]
+    assert len({Path(file).parent for file in found.inputFiles()}) <= 9
+    assert "EqualTo(_cluster,97)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = fake_session("yarn", "hdfs:///shared")
     assert shared_folder(session) == session.sparkContext.getCheckpointDir() == "hdfs:///shared"

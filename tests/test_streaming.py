@@ -1,7 +1,7 @@
 """Streams fed in shuffled batches, stopped and resumed, against batch results."""
 
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Callable
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -18,9 +18,8 @@ from tillbook.queries import streaming
 from tillbook.schemas import FEED, LANDED_FILES
 from tillbook.sources import landed
 from tillbook.sources.streams import read_stream
-from tillbook.streaming.base import STATE_SETTINGS, StreamJob
+from tillbook.streaming.base import StreamJob
 from tillbook.streaming.buyers import LiveRfmMetrics, WinbackConversions
-from tillbook.streaming.counting import with_delivery_horizon
 from tillbook.streaming.loading import FactLoad, LandedFilesLoad
 from tillbook.streaming.quality import QualityChecks
 from tillbook.streaming.returns import QuickReturns
@@ -127,9 +126,6 @@ def test_a_return_finds_sales_that_arrive_after_it_up_to_exactly_a_week_back(spa
     inbox.receive([(n, returned_at, *Line(invoice_date=at)) for n, at in enumerate(moments)])
     assert rows_of(job.catch_up(inbox.stream)) == [(9, 1, "10001", returned_at, 2, returned_at)]
 
-    assert "RocksDB" in (tmp_path / "checkpoint/offsets/0").read_text()
-    assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
-
 
 def test_a_running_stream_can_be_read_and_compacts_its_table(spark, tmp_path):
     inbox, job = Inbox(spark, tmp_path), DailyMarketSales(spark, str(tmp_path))
@@ -146,33 +142,33 @@ def test_a_running_stream_can_be_read_and_compacts_its_table(spark, tmp_path):
     assert [version.number for version in job.table.versions.live()] == [2, 3]
 
 
-def test_a_message_that_is_resent_without_end_is_thinned_before_its_copies_meet(spark, tmp_path):
+def test_a_message_that_is_resent_without_end_is_stored_once_and_leaves_no_state(spark, tmp_path):
     files, inbox = 6, Inbox(spark, tmp_path)
     for _ in range(files):
         inbox.receive([(1, datetime(2024, 1, 6), *Line())] * 500)
     job = FactLoad(spark, str(tmp_path), Model(frame(spark, [Line()])).table("dim_country"))
     query = job.start(read_stream(spark, str(inbox.folder), FEED))
     query.awaitTermination()
-    last, first = query.recentProgress[0].stateOperators
-    assert (first.numRowsUpdated, last.numRowsUpdated) == (files, 1)
+    assert not query.recentProgress[0].stateOperators
     assert job.result().count() == 1
 
 
-@pytest.mark.parametrize("job", [LiveRfmMetrics, QualityChecks, TrendingProducts])
-def test_a_delivery_horizon_expires_ids_and_loses_no_line(spark, awkward_dir, tmp_path, job):
-    needed, statement = JOBS[job]
-    tables = Model(frame(spark, TABLES["invoice_lines"])).tables(needed).values()
-    messages = Counter(TABLES["invoice_feed"])
-    first_deliveries = sorted(messages, key=lambda message: message[1])
-    half = len(first_deliveries) // 2
-    inbox, stream_job = Inbox(spark, tmp_path), job(spark, str(tmp_path), *tables)
-    feed = with_delivery_horizon(inbox.stream, "1 day")
-
-    inbox.receive(first_deliveries[:half])
-    query = stream_job.start(feed)
-    query.awaitTermination()
-    assert any(state.numRowsRemoved for state in query.lastProgress.stateOperators)
-
-    redeliveries = (messages - Counter(first_deliveries)).elements()
-    inbox.receive([*first_deliveries[half:], *redeliveries])
-    assert_matches_sql(stream_job.catch_up(feed), statement, awkward_dir)
+def test_a_message_from_a_wrong_clock_costs_no_other_message(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path), DailyMarketSales(spark, str(tmp_path))
+    first, astray, later = (
+        (number, datetime(year, 1, 6), *Line()) for number, year in enumerate([2024, 2034, 2024])
+    )
+    inbox.receive([first, astray])
+    inbox.receive([later, first])
+    assert [(row.revenue, row.orders) for row in job.catch_up(inbox.stream).collect()] == [(30, 1)]
+
+
+def test_winback_stores_nothing_about_other_buyers(spark, tmp_path):
+    segments = [(1, 10.0, "At Risk"), (2, 10.0, "Loyal")]
+    rfm = spark.createDataFrame(segments, "customer_id long, monetary_value double, segment string")
+    job = WinbackConversions(spark, str(tmp_path), rfm, Model(frame(spark, [Line()])).table(RAW))
+    inbox, day = Inbox(spark, tmp_path), datetime(2024, 2, 1)
+    inbox.receive([(buyer, day, *Line(invoice_date=day, customer_id=buyer)) for buyer in (1, 2)])
+    assert rows_of(job.catch_up(inbox.stream)) == [(1, 10.0, day, 1, 10.0)]
+    stored = spark.read.parquet(job.orders.versions.current("orders"))
+    assert rows_of(stored.select("customer_id")) == [(1,)]

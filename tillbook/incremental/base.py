@@ -5,13 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.errors import MissingOutputError
-from tillbook.functions.dates import day_of, month_of
-from tillbook.functions.expressions import derive
+from tillbook.functions.dates import month_of
+from tillbook.incremental.memory import SeenMessages
 from tillbook.model.cleaning import clean_lines
 from tillbook.rules import TradingRules
-from tillbook.schemas import FEED
 from tillbook.storage.scratch import scratch_scope
-from tillbook.storage.tables import AppendTable, KeyedTable
+from tillbook.storage.tables import KeyedTable
 
 OPENING_LOAD = 0
 
@@ -27,7 +26,7 @@ class Refresh(ABC):
     def __init__(self, spark: SparkSession, root: str, table: KeyedTable, rules: TradingRules):
         self.table = table
         self.rules = rules
-        self._messages = AppendTable(spark, f"{root}/messages", f"{FEED}, sent_date date")
+        self._messages = SeenMessages(spark, f"{root}/messages")
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -49,7 +48,7 @@ class Refresh(ABC):
         if load == OPENING_LOAD:
             raise MissingOutputError(f"Open {self.table.versions.path} with a ledger first.")
         with scratch_scope():
-            fresh = self._messages.append(self._unseen(messages, load), load)
+            fresh = self._messages.first_deliveries(messages, load)
             self._absorb(clean_lines(fresh, self.rules), load)
 
     def apply_by_month(self, feed: DataFrame) -> None:
@@ -57,11 +56,3 @@ class Refresh(ABC):
         sent_month = month_of("sent_at")
         for (month,) in sorted(feed.selectExpr(sent_month).distinct().collect()):
             self.apply(feed.where(f"{sent_month} = DATE '{month}'"))
-
-    def _unseen(self, messages: DataFrame, load: int) -> DataFrame:
-        """A redelivery repeats its ``sent_at``, so only the load's own days are searched for it."""
-        messages = derive(messages, sent_date=day_of("sent_at"))
-        first, last = (messages.selectExpr(f"{end}(sent_date)").scalar() for end in ("min", "max"))
-        seen = self._messages.read(load - 1)
-        seen = seen.where(seen["sent_date"].between(first, last))
-        return messages.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")

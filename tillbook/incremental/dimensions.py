@@ -12,11 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.functions.expressions import named
 from tillbook.functions.money import exact
 from tillbook.incremental.base import OPENING_LOAD, Refresh
-from tillbook.model.star import customer_sightings, customers_from_sightings, dim_product
+from tillbook.model.star import (
+    customer_sightings,
+    customers_from_sightings,
+    product_offers,
+    products_from_offers,
+)
 from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import STAR
-from tillbook.storage.tables import AppendTable, KeyedTable
+from tillbook.storage.scratch import stage
+from tillbook.storage.tables import ClusteredTable, KeyedTable
 
 _SIGHTINGS = (
     "customer_id bigint, country string, lines bigint, first_seen_date date, last_seen_date date"
@@ -33,7 +39,9 @@ class CustomerUpsert(Refresh):
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         table = KeyedTable(spark, f"{root}/dim_customer", STAR["dim_customer"], ["customer_id"])
         super().__init__(spark, root, table, rules)
-        self._sightings = AppendTable(spark, f"{root}/sightings", _SIGHTINGS)
+        self._sightings = ClusteredTable(
+            spark, f"{root}/sightings", _SIGHTINGS, "xxhash64(customer_id)", _merge_sightings
+        )
 
     def result(self) -> DataFrame:
         """The dimension, with each row's ``change_kind``."""
@@ -42,14 +50,7 @@ class CustomerUpsert(Refresh):
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
         tally = _extend_tally(self._sightings, customer_sightings(raw), load, "customer_id")
-        merged = tally.groupBy("customer_id", "country").agg(
-            *named(
-                lines="sum(lines)",
-                first_seen_date="min(first_seen_date)",
-                last_seen_date="max(last_seen_date)",
-            )
-        )
-        self.table.merge(customers_from_sightings(merged), load)
+        self.table.merge(customers_from_sightings(_merge_sightings(tally)), load)
 
 
 class ProductUpsert(Refresh):
@@ -58,28 +59,40 @@ class ProductUpsert(Refresh):
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         table = KeyedTable(spark, f"{root}/dim_product", STAR["dim_product"], ["product_id"])
         super().__init__(spark, root, table, rules)
-        self._offers = AppendTable(spark, f"{root}/offers", _OFFERS)
+        self._offers = ClusteredTable(
+            spark, f"{root}/offers", _OFFERS, "xxhash64(product_id)", _merge_offers
+        )
 
     def result(self) -> DataFrame:
         """The dimension, with each row's ``change_kind``."""
         return _with_change_kind(self.table, ["product_description", exact("median_unit_price")])
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
-        offers = (
-            raw.where("product_id IS NOT NULL")
-            .groupBy("product_id", "description", "unit_price")
-            .agg(*named(lines="count(*)", invoice_date="max(invoice_date)"))
+        tally = _extend_tally(self._offers, product_offers(raw), load, "product_id")
+        self.table.merge(products_from_offers(stage(tally), self.rules), load)
+
+
+def _merge_sightings(sightings: DataFrame) -> DataFrame:
+    return sightings.groupBy("customer_id", "country").agg(
+        *named(
+            lines="sum(lines)",
+            first_seen_date="min(first_seen_date)",
+            last_seen_date="max(last_seen_date)",
         )
-        tally = _extend_tally(self._offers, offers, load, "product_id")
-        self.table.merge(dim_product(tally, self.rules, weight="lines"), load)
+    )
+
+
+def _merge_offers(offers: DataFrame) -> DataFrame:
+    return product_offers(offers, weight="lines")
 
 
-def _extend_tally(tally: AppendTable, counts: DataFrame, load: int, key: str) -> DataFrame:
+def _extend_tally(tally: ClusteredTable, counts: DataFrame, load: int, key: str) -> DataFrame:
     """Store a load's counts, and return the counts of all loads for the keys in this one."""
-    added = tally.append(counts, load)
+    added = stage(counts)
+    tally.add(added, load)
     if load == OPENING_LOAD:
         return added
-    return join_lookup(tally.read(load), added.select(key).distinct(), [key], "left_semi")
+    return join_lookup(tally.near(added, load), added.select(key).distinct(), [key], "left_semi")
 
 
 def _with_change_kind(table: KeyedTable, watched: Sequence[str]) -> DataFrame:

@@ -8,13 +8,14 @@ from tillbook.incremental.base import OPENING_LOAD, Refresh
 from tillbook.marts.cohorts import active_months, retention_rates
 from tillbook.marts.measures import order_totals
 from tillbook.marts.sales import months_from_orders
-from tillbook.model.lines import sales
+from tillbook.model.lines import customer_sales, sales
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, STAR
 from tillbook.storage.scratch import stage
-from tillbook.storage.tables import AppendTable, KeyedTable
+from tillbook.storage.tables import AppendTable, ClusteredTable, KeyedTable
 
 _ORDERS = f"invoice_id string, customer_id bigint, revenue {AMOUNT}, units {UNITS}, month date"
+_MONTHS = "customer_id bigint, order_month date"
 _CELL = ["cohort_month", "order_month"]
 
 
@@ -22,7 +23,7 @@ class MonthlyRefresh(Refresh):
     """``monthly_performance``, of which a load recomputes only the months that it has sales in.
 
     Distinct counts cannot be added up, so those months must be counted again. Beside its lines,
-    each load therefore stores its order totals, partitioned by month, and only these are reread.
+    each load therefore stores its order totals, clustered by month, and only these are reread.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
@@ -30,7 +31,7 @@ class MonthlyRefresh(Refresh):
         table = KeyedTable(spark, f"{root}/{name}", MARTS[name], ["month"])
         super().__init__(spark, root, table, rules)
         self.lines = AppendTable(spark, f"{root}/lines", STAR["raw_transactions"])
-        self._orders = AppendTable(spark, f"{root}/orders", _ORDERS, partition_by="month")
+        self._orders = ClusteredTable(spark, f"{root}/orders", _ORDERS, "unix_date(month)")
 
     def result(self) -> DataFrame:
         """The mart, with each month's ``previous_revenue``; null if it is new."""
@@ -38,11 +39,9 @@ class MonthlyRefresh(Refresh):
         return self.table.read().join(opening, "month", "left")
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
-        orders = order_totals(sales(self.lines.append(raw, load)), ["month"])
-        added = self._orders.append(orders.hint("rebalance", "month"), load)
-        months = [month for (month,) in added.select("month").distinct().collect()]
-        stored = self._orders.read(load)
-        self.table.merge(months_from_orders(stored.where(stored["month"].isin(months))), load)
+        added = stage(order_totals(sales(self.lines.append(raw, load)), ["month"]))
+        self._orders.add(added, load)
+        self.table.merge(months_from_orders(self._orders.near(added, load)), load)
 
 
 class CohortRefresh(Refresh):
@@ -56,7 +55,9 @@ class CohortRefresh(Refresh):
         name = "cohort_retention"
         table = KeyedTable(spark, f"{root}/{name}", MARTS[name], _CELL)
         super().__init__(spark, root, table, rules)
-        self._months = AppendTable(spark, f"{root}/months", "customer_id bigint, order_month date")
+        self._months = ClusteredTable(
+            spark, f"{root}/months", _MONTHS, "xxhash64(customer_id)", lambda rows: rows.distinct()
+        )
 
     def result(self) -> DataFrame:
         """The mart, with each row's ``previous_active_customers``; null if it is new."""
@@ -65,8 +66,9 @@ class CohortRefresh(Refresh):
         return self.table.read().join(opening, _CELL, "left")
 
     def _absorb(self, raw: DataFrame, load: int) -> None:
-        added = self._months.append(active_months(raw), load)
-        known = self._months.read(load - 1).join(added, "customer_id", "left_semi")
+        added = stage(active_months(customer_sales(raw)))
+        self._months.add(added, load)
+        known = self._months.near(added, load - 1).join(added, "customer_id", "left_semi")
         months = derive(
             union_all([added, derive(known, known_month="order_month")])
             .groupBy("customer_id", "order_month")

@@ -5,6 +5,11 @@ LEDGER = (
     "invoice_date timestamp_ntz, unit_price double, customer_id bigint, country string"
 )
 FEED = f"message_id bigint, sent_at timestamp_ntz, {LEDGER}"
+REVISIONS = (
+    "revision_id bigint, revised_at timestamp_ntz, revision_kind string, invoice_no string, "
+    "invoice_date timestamp_ntz, customer_id bigint, country string, new_lines "
+    "array<struct<stock_code:string,description:string,quantity:bigint,unit_price:double>>"
+)
 LANDED_FILES = (
     "file_id bigint, file_name string, file_format string, landed_at timestamp_ntz, body string"
 )

@@ -1,6 +1,6 @@
 """Parquet tables that are fed in numbered loads, where repeating a load changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +10,11 @@ from tillbook.schemas import column_names, column_types
 from tillbook.storage.scratch import stage
 from tillbook.storage.versions import FULL, PART, Versions
 
+CLUSTERS = 4096
 
-def _no_rows(spark: SparkSession, schema: str) -> DataFrame:
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame of a schema."""
     nulls = {column: f"CAST(NULL AS {kind})" for column, kind in column_types(schema).items()}
     return spark.range(1).where("false").select(*named(**nulls))
 
@@ -40,11 +43,59 @@ class AppendTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema)
         return reader.option("ignoreInvalidPartitionPaths", True).parquet(*folders)
 
 
+class ClusteredTable:
+    """A growing table that each load searches for its own keys, without reading the rest.
+
+    Rows are stored by cluster, a number such as their day or a hash of their key, so a search
+    skips the files and row groups of other clusters. After ``max_parts`` loads all rows are written
+    again as one folder, through ``combine`` if rows of a key can be merged.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        cluster: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        max_parts: int = 24,
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.combine = combine
+        self.max_parts = max_parts
+        self.versions = Versions(spark, path)
+        self._cluster = f"int(pmod(coalesce({cluster}, 0), {CLUSTERS}))"
+
+    def add(self, rows: DataFrame, load: int) -> None:
+        """Store the rows of one load."""
+        rows, earlier = rows.select(column_names(self.schema)), self.versions.live(load - 1)
+        kind = PART if earlier else FULL
+        if len(earlier) > self.max_parts:
+            kind, rows = FULL, self.combine(rows.unionByName(self._scan(load - 1).drop("_cluster")))
+        clustered = derive(rows, _cluster=self._cluster).hint("rebalance", "_cluster")
+        with self.versions.publish(load, kind) as folder:
+            clustered.sortWithinPartitions("_cluster").write.parquet(folder)
+
+    def near(self, rows: DataFrame, up_to: int) -> DataFrame:
+        """The stored rows of loads up to a number that share a cluster with any of ``rows``."""
+        clusters = rows.selectExpr(self._cluster).distinct().collect()
+        listed = ", ".join(str(cluster) for (cluster,) in clusters) or "NULL"
+        return self._scan(up_to).where(f"_cluster IN ({listed})").drop("_cluster")
+
+    def _scan(self, up_to: int) -> DataFrame:
+        schema = f"{self.schema}, _cluster int"
+        folders = [version.folder for version in self.versions.live(up_to)]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders)
+
+
 class KeyedTable:
     """A table in which a load replaces or deletes all rows of the keys that it names.
 
@@ -62,10 +113,7 @@ class KeyedTable:
         self.versions = Versions(spark, path)
 
     def merge(self, rows: DataFrame, load: int, delete: DataFrame | None = None) -> None:
-        """Remove what is stored under the keys in ``rows`` or ``delete``, then add ``rows``.
-
-        Both are evaluated exactly once, so a batch of a stateful stream can be passed as it is.
-        """
+        """Remove what is stored under the keys in ``rows`` or ``delete``, then add ``rows``."""
         changes = derive(rows.select(column_names(self.schema)), _deleted="false")
         if delete is not None:
             changes = union_all([changes, derive(delete.select(self.keys), _deleted="true")])
@@ -79,11 +127,25 @@ class KeyedTable:
         with self.versions.publish(load, kind) as folder:
             content.write.parquet(folder)
 
+    def accumulate(self, rows: DataFrame, load: int, **functions: str) -> DataFrame:
+        """Fold rows into those stored under their keys, and return the keys' new rows.
+
+        A column is summed unless ``functions`` names another aggregate for it, such as ``max``.
+        """
+        values = [column for column in column_names(self.schema) if column not in self.keys]
+        folds = named(**{column: f"{functions.get(column, 'sum')}({column})" for column in values})
+        totals = stage(rows.groupBy(self.keys).agg(*folds), self.spark)
+        if self.versions.published(load - 1):
+            stored = filter_by(self.read(load - 1), totals, self.keys, "left_semi")
+            totals = stage(union_all([stored, totals]).groupBy(self.keys).agg(*folds))
+        self.merge(totals, load)
+        return totals
+
     def read(self, up_to: int | None = None) -> DataFrame:
         """The table now, or as it was after a given load."""
         folders = [version.folder for version in self.versions.live(up_to)]
         if not folders:
-            return _no_rows(self.spark, self.schema)
+            return no_rows(self.spark, self.schema)
         full, *parts = folders
         base = self.spark.read.schema(self.schema).parquet(full)
         if not parts:
@@ -92,11 +154,11 @@ class KeyedTable:
         changes = reader.parquet(*parts)
         if len(parts) > 1:
             latest = changes.groupBy(self.keys).agg(*named(_load="max(_load)"))
-            changes = _filter_by(changes, latest, [*self.keys, "_load"], "left_semi")
+            changes = filter_by(changes, latest, [*self.keys, "_load"], "left_semi")
         return self._overlay(base, changes.drop("_load"))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = _filter_by(base, changes.select(self.keys).distinct(), self.keys, "left_anti")
+        untouched = filter_by(base, changes.select(self.keys).distinct(), self.keys, "left_anti")
         return untouched.unionByName(_additions(changes))
 
 
@@ -104,7 +166,7 @@ def _additions(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _deleted").drop("_deleted")
 
 
-def _filter_by(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def filter_by(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A semi or anti join in which null is a key like any other."""
     same_key = " AND ".join(f"this.{key} <=> other.{key}" for key in keys)
     return rows.alias("this").join(other.alias("other"), F.expr(same_key), how)

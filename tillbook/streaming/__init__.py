@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the feed and over landing files.
 
 Lines arrive months late and messages are redelivered at any time, and both must still be counted
-right. So no job has a watermark on invoice dates, which would drop them. State is instead kept
-narrow, at small keys per message, order or result row, and lives in RocksDB rather than on the
-heap. Where a feed allows it, ``counting.with_delivery_horizon`` expires the keys of messages.
+right. A watermark would drop them, and without one Spark's state stores would grow for ever. So the
+jobs keep no state there. Each batch is deduplicated and aggregated by itself, and then compared
+with stored tables of the keys and totals so far, which are compacted as loads pile up.
 """

@@ -1,29 +1,16 @@
 """Running a streaming job so that it can be stopped and resumed at any point."""
 
-import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillbook.incremental.memory import SeenMessages
+from tillbook.model.cleaning import clean_lines
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.session import is_local
 from tillbook.storage.scratch import scratch_scope
 from tillbook.storage.versions import Versions
 
-# Used unless the session has its own choice.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
-_starting = threading.Lock()
-
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables lie together under ``root``, on shared storage.
@@ -32,20 +19,14 @@ class StreamJob(ABC):
     replaces its own earlier output, and no line is lost or doubled.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         self.spark = spark
         self.root = root
         self.rules = rules
 
-    @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming plan."""
-
     @abstractmethod
     def store(self, batch: DataFrame, load: int) -> None:
-        """Write one batch of the plan's output, evaluating it only once if the plan has state."""
+        """Bring the stored tables up to date with one batch of the stream."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -60,22 +41,24 @@ class StreamJob(ABC):
 
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.root}/checkpoint")
+            stream.writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(store_batch)
         )
-        with _starting, _state_settings(self.spark):
-            return writer.start()
+        return writer.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Work off everything that has arrived, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _pin(self, name: str, table: DataFrame) -> str:
-        """The folder with the job's own copy of a table, as it was when the job first started.
+    def _new_lines(self, batch: DataFrame, load: int) -> DataFrame:
+        """The cleaned lines of the feed messages that no earlier batch has had."""
+        seen = SeenMessages(self.spark, f"{self.root}/messages")
+        return clean_lines(seen.first_deliveries(batch, load), self.rules)
+
+    def _pinned(self, name: str, table: DataFrame) -> DataFrame:
+        """The job's own copy of a table, as it was when the job first started.
 
         A later rebuild of the warehouse may shift keys or segments; a resumed job must not notice.
         """
@@ -83,24 +66,4 @@ class StreamJob(ABC):
         if not copies.published():
             with copies.publish() as folder:
                 table.write.parquet(folder)
-        return copies.current(name)
-
-    def _pinned(self, name: str, table: DataFrame) -> DataFrame:
-        return self.spark.read.schema(table.schema).parquet(self._pin(name, table))
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they needn't stay changed."""
-    defaults = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions aren't coalesced, and Spark's 200 would open as many stores per operator.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        return self.spark.read.schema(table.schema).parquet(copies.current(name))

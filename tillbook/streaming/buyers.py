@@ -3,68 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analyses.segments import at_risk
-from tillbook.functions.expressions import named, union_all
-from tillbook.functions.money import AMOUNT
-from tillbook.marts.measures import REVENUE
+from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.money import AMOUNT, money
+from tillbook.incremental.base import OPENING_LOAD
+from tillbook.incremental.memory import SeenKeys
 from tillbook.marts.rfm import MEASURES, buyer_lines, with_recency
-from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import HAS_CUSTOMER, customer_sales, fact_lines
+from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.sources.streams import read_stream
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import scratch_scope
 from tillbook.storage.tables import KeyedTable
 from tillbook.streaming.base import StreamJob
-from tillbook.streaming.counting import countable_rows
 
-_OPENING = f"customer_id bigint, day date, revenue {AMOUNT}, invoice_id string"
-_BUYERS = "customer_id bigint, last_sale_date date, frequency bigint, monetary_value double"
+_ORDER_KEYS = "customer_id bigint, invoice_id string"
+_BUYERS = f"customer_id bigint, day date, orders bigint, revenue {AMOUNT}"
 _COMEBACKS = (
     "customer_id bigint, prior_value double, first_sale_at timestamp_ntz, orders bigint, "
-    "revenue double"
+    f"revenue {AMOUNT}"
 )
 
 
 class LiveRfmMetrics(StreamJob):
     """Each buyer's last sale day, orders and spend, from the ledger's cleaned lines onwards.
 
-    The ledger's totals and order ids enter the state once, as a second source, so that no batch has
-    to search the ledger for an invoice whose lines came apart. Recency changes for every buyer
-    whenever the data reaches a new day, so it is worked out on reading rather than stored.
+    The ledger is stored as the load before the first batch, so an invoice whose lines came apart
+    still counts once. Recency changes for every buyer whenever the data reaches a new day, so it is
+    worked out on reading rather than stored.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, raw: DataFrame, rules: TradingRules = DEFAULT_RULES
     ):
         super().__init__(spark, root, rules)
-        lines = buyer_lines(raw)
-        totals = lines.groupBy("customer_id").agg(*named(day="max(day)", revenue="sum(revenue)"))
-        orders = lines.where(HAS_CUSTOMER).select("customer_id", "invoice_id").distinct()
-        self._opening = self._pin("opening", union_all([totals, orders]))
         self.table = KeyedTable(spark, f"{root}/buyers", _BUYERS, ["customer_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        opening = read_stream(self.spark, self._opening, _OPENING)
-        lines = buyer_lines(clean_lines(stream, self.rules))
-        rows = countable_rows(lines, ["customer_id"], ["day", "revenue"], ["invoice_id"], opening)
-        return rows.groupBy("customer_id").agg(
-            *named(last_sale_date="max(day)", frequency="count(invoice_id)", monetary_value=REVENUE)
-        )
+        self.orders = _seen_orders(spark, root)
+        if not self.table.versions.published():
+            with scratch_scope():
+                self._absorb(raw, OPENING_LOAD)
 
     def store(self, batch: DataFrame, load: int) -> None:
-        self.table.merge(batch, load)
+        self._absorb(self._new_lines(batch, load), load + 1)
 
     def result(self) -> DataFrame:
         """One row per buyer."""
-        buyers = with_recency(self.table.read())
+        reported = named(last_sale_date="day", frequency="orders", monetary_value=money("revenue"))
+        buyers = with_recency(self.table.read().select("customer_id", *reported))
         return buyers.select("customer_id", "last_sale_date", *MEASURES.values())
 
+    def _absorb(self, raw: DataFrame, load: int) -> None:
+        counted = _with_new_orders(buyer_lines(raw), self.orders, load)
+        self.table.accumulate(counted, load, day="max")
+
 
 class WinbackConversions(StreamJob):
     """Which at-risk buyers of a stored ``rfm_segments`` buy again, and what they spend.
 
     Only sales after the last day of ``raw``, the lines behind that mart, count: a back-dated line
-    is no comeback. The audience is joined to each batch's changed buyers, one row each, rather than
-    to its lines.
+    is no comeback. Nothing is stored about anybody outside the audience.
     """
 
     def __init__(
@@ -81,18 +76,26 @@ class WinbackConversions(StreamJob):
         last_day = fact_lines(raw).selectExpr("coalesce(unix_date(max(day)), 0) AS last_day")
         (self._last_ledger_day,) = self._pinned("ledger_end", last_day).first()
         self.table = KeyedTable(spark, f"{root}/comebacks", _COMEBACKS, ["customer_id"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sold = customer_sales(clean_lines(stream, self.rules))
-        sold = sold.where(f"unix_date(day) > {self._last_ledger_day}")
-        rows = countable_rows(sold, ["customer_id"], ["invoice_date", "revenue"], ["invoice_id"])
-        return rows.groupBy("customer_id").agg(
-            *named(first_sale_at="min(invoice_date)", orders="count(invoice_id)", revenue=REVENUE)
-        )
+        self.orders = _seen_orders(spark, root)
 
     def store(self, batch: DataFrame, load: int) -> None:
-        self.table.merge(stage(batch, self.spark).join(self._audience, "customer_id"), load)
+        messages = join_lookup(batch, self._audience, ["customer_id"])
+        sold = customer_sales(self._new_lines(messages, load))
+        sold = sold.where(f"unix_date(day) > {self._last_ledger_day}")
+        counted = _with_new_orders(derive(sold, first_sale_at="invoice_date"), self.orders, load)
+        self.table.accumulate(counted, load, prior_value="max", first_sale_at="min")
 
     def result(self) -> DataFrame:
         """One row per audience member who came back."""
-        return self.table.read()
+        return derive(self.table.read(), revenue=money("revenue"))
+
+
+def _seen_orders(spark: SparkSession, root: str) -> SeenKeys:
+    return SeenKeys(spark, f"{root}/orders", _ORDER_KEYS, "xxhash64(invoice_id)")
+
+
+def _with_new_orders(lines: DataFrame, seen: SeenKeys, load: int) -> DataFrame:
+    """The lines, and one more row for each order of a buyer that no earlier load has counted."""
+    orders = lines.where(HAS_CUSTOMER).select("customer_id", "invoice_id")
+    counted = derive(seen.first_sightings(orders, load), orders="1L")
+    return union_all([lines.drop("orders"), counted])

@@ -4,17 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import total
-from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import IS_FACT
 from tillbook.model.star import with_keys
 from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.schemas import LEDGER, column_names
 from tillbook.sources import landed
 from tillbook.storage.scratch import stage
 from tillbook.storage.tables import AppendTable, KeyedTable
 from tillbook.streaming.base import StreamJob
-from tillbook.streaming.counting import first_deliveries
 
 _LOADED_LINES = (
     "message_id bigint, invoice_id string, date_key int, invoice_date timestamp_ntz, "
@@ -40,8 +37,6 @@ class FactLoad(StreamJob):
     stored table is partitioned by ``outcome``, which keeps the quarantine apart from the fact.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -53,9 +48,9 @@ class FactLoad(StreamJob):
         self._countries = self._pinned("dim_country", countries)
         self._lines = AppendTable(spark, f"{root}/lines", _LOADED_LINES, partition_by="outcome")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return derive(
-            clean_lines(first_deliveries(stream, column_names(LEDGER)), self.rules),
+    def store(self, batch: DataFrame, load: int) -> None:
+        lines = derive(
+            self._new_lines(batch, load),
             description=f"if({IS_FACT}, NULL, description)",
             outcome=f"""CASE
                 WHEN invoice_id IS NULL THEN 'no_invoice'
@@ -63,9 +58,7 @@ class FactLoad(StreamJob):
                 ELSE '{landed.ACCEPTED}'
             END""",
         )
-
-    def store(self, batch: DataFrame, load: int) -> None:
-        self._lines.append(with_keys(stage(batch, self.spark), self._countries), load)
+        self._lines.append(with_keys(lines, self._countries), load)
 
     def result(self) -> DataFrame:
         """The fact rows."""
@@ -81,23 +74,18 @@ class LandedFilesLoad(StreamJob):
     """Loads export files as they land. Files equal in name, format and body are one delivery.
 
     The stored manifest doubles as the memory of what has been loaded, keyed by a SHA-256 digest, so
-    no body is kept in state. Stored lines carry the manifest's ``loaded_file_id``.
+    no body is kept twice. Stored lines carry the manifest's ``loaded_file_id``.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.parsed = AppendTable(spark, f"{root}/parsed", landed.PARSED, partition_by="outcome")
         self.manifest = KeyedTable(spark, f"{root}/manifest", _MANIFEST, ["delivery"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        digests = ", ".join(f"sha2({part}, 256)" for part in ("file_name", "file_format", "body"))
-        return derive(stream, delivery=f"sha2(concat({digests}), 256)")
-
     def store(self, batch: DataFrame, load: int) -> None:
         counted = named(file_id="min(file_id)", copies="count(*)")
-        arrivals = stage(batch.groupBy("delivery", "file_name").agg(*counted), self.spark)
+        deliveries = batch.groupBy(*named(delivery=landed.DELIVERY), "file_name")
+        arrivals = stage(deliveries.agg(*counted), self.spark)
         known = stage(self.manifest.read(load - 1).join(arrivals, "delivery", "left_semi"))
         new_ids = arrivals.join(known, "delivery", "left_anti").select("file_id")
 

@@ -3,17 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.dates import day_of
-from tillbook.functions.expressions import derive, named, union_all
-from tillbook.functions.money import total
+from tillbook.functions.expressions import named, union_all
 from tillbook.marts.quality import CHECKS, check_counts
-from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import IS_FACT
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.schemas import LINE_COLUMNS
-from tillbook.storage.scratch import stage
 from tillbook.storage.tables import KeyedTable
 from tillbook.streaming.base import StreamJob
-from tillbook.streaming.counting import first_deliveries
 
 LATE_AFTER_HOURS = 24
 
@@ -27,8 +22,6 @@ class QualityChecks(StreamJob):
     Keys are checked against stored copies of the given dimensions, which are never updated.
     """
 
-    output_mode = "append"
-
     def __init__(
         self,
         spark: SparkSession,
@@ -42,31 +35,19 @@ class QualityChecks(StreamJob):
         self._products = self._pinned("dim_product", products.select("product_id"))
         self.table = KeyedTable(spark, f"{root}/days", _DAILY_CHECKS, ["sent_date"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        """Each message once, and beside them every delivery as just its day, without an id."""
-        lines = derive(
-            clean_lines(stream, self.rules),
-            sent_date=day_of("sent_at"),
-            is_late=f"sent_at > invoice_date + INTERVAL {LATE_AFTER_HOURS} HOURS",
-        )
-        checked = [*LINE_COLUMNS, "is_cancelled", "sent_date", "is_late"]
-        return union_all([first_deliveries(lines, checked), lines.select("sent_date")])
-
     def store(self, batch: DataFrame, load: int) -> None:
-        rows = stage(batch, self.spark)
-        messages = rows.where("message_id IS NOT NULL")
+        messages = self._new_lines(batch, load)
         checks = check_counts(
             messages, messages.where(IS_FACT), self._customers, self._products, ["sent_date"]
         )
-        traffic = rows.groupBy("sent_date").agg(
-            *named(
-                late_rows="count_if(is_late)",
-                redelivered_rows="count_if(message_id IS NULL) - count(message_id)",
-            )
+        is_late = f"sent_at > invoice_date + INTERVAL {LATE_AFTER_HOURS} HOURS"
+        firsts = messages.groupBy("sent_date").agg(
+            *named(late_rows=f"count_if({is_late})", redelivered_rows="-count(*)")
+        )
+        deliveries = batch.groupBy(*named(sent_date=day_of("sent_at"))).agg(
+            *named(**dict.fromkeys(_COUNTS, "0L") | {"redelivered_rows": "count(*)"})
         )
-        so_far = self.table.read(load - 1).join(traffic, "sent_date", "left_semi")
-        days = union_all([so_far, checks, traffic]).groupBy("sent_date")
-        self.table.merge(days.agg(*named(**{count: total(count) for count in _COUNTS})), load)
+        self.table.accumulate(union_all([checks, firsts, deliveries]), load)
 
     def result(self) -> DataFrame:
         """One row per day on which anything was sent."""

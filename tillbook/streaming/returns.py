@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analyses.returns import HAS_PURCHASE_KEY, PURCHASE_KEY
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import sales_and_returns
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.timeline import totals_as_of
@@ -12,7 +11,6 @@ from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import stage
 from tillbook.storage.tables import AppendTable, KeyedTable
 from tillbook.streaming.base import StreamJob
-from tillbook.streaming.counting import first_deliveries
 
 _WEEKS_PER_PERIOD = 4
 _EVENTS = (
@@ -33,24 +31,18 @@ class QuickReturns(StreamJob):
     week and the next, so a batch rereads just those weeks and the one before, for just its keys.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
         self._events = AppendTable(spark, f"{root}/events", _EVENTS, partition_by="period")
         self.table = KeyedTable(spark, f"{root}/returns", _QUICK_RETURNS, ["message_id"])
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        events = derive(
-            sales_and_returns(clean_lines(stream, self.rules)).where(HAS_PURCHASE_KEY),
+    def store(self, batch: DataFrame, load: int) -> None:
+        added = derive(
+            sales_and_returns(self._new_lines(batch, load)).where(HAS_PURCHASE_KEY),
             moment="invoice_date",
             week="floor(unix_date(day) / 7)",
+            period=f"floor(unix_date(day) / {7 * _WEEKS_PER_PERIOD})",
         )
-        fresh = first_deliveries(events, [*PURCHASE_KEY, "moment", "is_sale", "week"])
-        return derive(fresh, period=f"floor(week / {_WEEKS_PER_PERIOD})")
-
-    def store(self, batch: DataFrame, load: int) -> None:
-        added = stage(batch, self.spark)
         self._events.append(added.hint("rebalance", "period"), load)
         nearby = stage(self._events_near(added, load))
         found = quick_returns(nearby.where("is_sale"), nearby.where("affected AND NOT is_sale"))

@@ -4,24 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.analyses.trends import UNKNOWN
-from tillbook.functions.dates import day_of
-from tillbook.functions.expressions import derive, named
-from tillbook.functions.money import money, total, whole_units
-from tillbook.marts.measures import REVENUE, UNITS_SOLD
-from tillbook.model.cleaning import clean_lines
+from tillbook.functions.dates import each_day
+from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.money import AMOUNT, UNITS, money, whole_units
+from tillbook.incremental.memory import SeenKeys
+from tillbook.marts.measures import one_member_per_row
 from tillbook.model.lines import merchandise_sales, sales_and_returns
 from tillbook.operators.ranking import top_per_group
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.storage.scratch import stage
 from tillbook.storage.tables import KeyedTable
 from tillbook.streaming.base import StreamJob
-from tillbook.streaming.counting import countable_rows, first_deliveries
 
-_MARKET_DAY = ["calendar_date", "country"]
+_MARKET_DAY = ["day", "country"]
+_MEMBERS = "day date, country string, invoice_id string, customer_id bigint"
 _DAILY_SALES = (
-    "calendar_date date, country string, revenue double, units_sold bigint, orders bigint, "
-    "customers bigint, return_value double"
+    f"day date, country string, revenue {AMOUNT}, units {UNITS}, orders bigint, customers bigint, "
+    f"returned {AMOUNT}"
 )
+_PRODUCT_WINDOW = ["window_start", "product_id"]
+_WINDOW_SALES = f"window_start date, product_id string, revenue {AMOUNT}, units {UNITS}"
 _LEADERS = "window_start date, position int, product_id string, revenue double, units_sold bigint"
 
 
@@ -31,36 +32,34 @@ class DailyMarketSales(StreamJob):
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
         self.table = KeyedTable(spark, f"{root}/days", _DAILY_SALES, _MARKET_DAY)
+        self._members = SeenKeys(spark, f"{root}/members", _MEMBERS, "unix_date(day)")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        lines = derive(
-            sales_and_returns(clean_lines(stream, self.rules)),
-            calendar_date="day",
-            country=f"coalesce(country, '{UNKNOWN}')",
-            invoice_id="if(is_sale, invoice_id, NULL)",
-            customer_id="if(is_sale, customer_id, NULL)",
+    def store(self, batch: DataFrame, load: int) -> None:
+        lines = sales_and_returns(self._new_lines(batch, load))
+        lines = derive(lines, country=f"coalesce(country, '{UNKNOWN}')")
+        members = one_member_per_row(
+            lines.where("is_sale"), _MARKET_DAY, ["invoice_id", "customer_id"]
         )
-        values, members = ["revenue", "units", "returned"], ["invoice_id", "customer_id"]
-        return (
-            countable_rows(lines, _MARKET_DAY, values, members)
-            .groupBy(_MARKET_DAY)
-            .agg(
-                *named(
-                    revenue=money(total("revenue")),
-                    units_sold=whole_units(total("units")),
-                    orders="count(invoice_id)",
-                    customers="count(customer_id)",
-                    return_value=money(total("returned")),
-                )
-            )
+        counted = derive(
+            self._members.first_sightings(members, load),
+            orders="bigint(invoice_id IS NOT NULL)",
+            customers="bigint(customer_id IS NOT NULL)",
         )
-
-    def store(self, batch: DataFrame, load: int) -> None:
-        self.table.merge(batch, load)
+        self.table.accumulate(union_all([lines, counted]), load)
 
     def result(self) -> DataFrame:
         """One row per day and market with a sale or return."""
-        return self.table.read()
+        return self.table.read().select(
+            *named(
+                calendar_date="day",
+                country="country",
+                revenue=money("coalesce(revenue, 0)"),
+                units_sold=whole_units("coalesce(units, 0)"),
+                orders="coalesce(orders, 0)",
+                customers="coalesce(customers, 0)",
+                return_value=money("coalesce(returned, 0)"),
+            )
+        )
 
 
 class TrendingProducts(StreamJob):
@@ -82,18 +81,19 @@ class TrendingProducts(StreamJob):
         self.n = n
         self.days = days
         self.table = KeyedTable(spark, f"{root}/leaders", _LEADERS, ["window_start"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sold = merchandise_sales(clean_lines(stream, self.rules), self.rules)
-        totals = (
-            first_deliveries(sold, ["invoice_date", "product_id", "revenue", "units"])
-            .groupBy(F.window("invoice_date", f"{self.days} days", "1 day"), "product_id")
-            .agg(*named(revenue=REVENUE, units_sold=UNITS_SOLD))
-        )
-        return derive(totals, window_start=day_of("window.start")).drop("window")
+        self._totals = KeyedTable(spark, f"{root}/totals", _WINDOW_SALES, _PRODUCT_WINDOW)
 
     def store(self, batch: DataFrame, load: int) -> None:
-        changed = stage(batch, self.spark)
+        daily = (
+            merchandise_sales(self._new_lines(batch, load), self.rules)
+            .groupBy("product_id", "day")
+            .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+        )
+        starts = each_day(f"day - {self.days - 1}", "day")
+        windows = derive(daily, window_start=f"explode({starts})")
+        changed = self._totals.accumulate(windows, load).select(
+            *_PRODUCT_WINDOW, *named(revenue=money("revenue"), units_sold=whole_units("units"))
+        )
         standing = (
             self.table.read(load - 1)
             .join(changed.select("window_start").distinct(), "window_start", "left_semi")
