@@ -17,19 +17,24 @@ _SPARK_TYPES = {
 
 # Columns that are not rounded, and so may differ in their last bits. All others must be identical.
 _UNROUNDED = {
+    "margin",
+    "margin_per_order",
+    "margin_rate",
     "median_order_value",
     "median_unit_price",
     "p90_order_value",
     "price_ratio",
+    "product_cost",
     "service_revenue_share",
     "share_repurchased",
+    "shipping_cost",
 }
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view of each invoice table in the folder."""
+    """An in-process DuckDB with a view of each invoice and cost table in the folder."""
     connection = duckdb.connect(config={"threads": 2})
-    for table in Path(data_dir).glob("invoice_*.parquet"):
+    for table in [*Path(data_dir).glob("invoice_*"), *Path(data_dir).glob("*_costs.parquet")]:
         files = f"{table}/*.parquet" if table.is_dir() else table
         connection.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
     return connection

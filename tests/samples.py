@@ -54,6 +54,18 @@ _SCHEMAS = {
         "landed_at": _MOMENT,
         "body": _TEXT,
     },
+    "product_costs": {
+        "cost_id": _WHOLE,
+        "stock_code": _TEXT,
+        "valid_from": _MOMENT,
+        "unit_cost": pa.float64(),
+    },
+    "shipping_costs": {
+        "charge_id": _WHOLE,
+        "invoice_no": _TEXT,
+        "billed_at": _MOMENT,
+        "amount": pa.float64(),
+    },
 }
 
 BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -100,13 +112,13 @@ _MOMENT_CELLS = [
 
 
 def arrow_table(name: str, rows: Sequence[tuple]) -> pa.Table:
-    """Rows as one of the five input tables."""
+    """Rows as one of the input tables."""
     schema = pa.schema(_SCHEMAS[name])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def frame(spark: SparkSession, rows: Sequence[tuple], name: str = "invoice_lines") -> DataFrame:
-    """Rows as a DataFrame of one of the five input tables."""
+    """Rows as a DataFrame of one of the input tables."""
     table = arrow_table(name, rows)
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
 
@@ -138,6 +150,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "invoice_revisions": _revisions(rng, lines),
         "invoice_sheet_rows": [(row_id, *_text_cells(rng)) for row_id in range(300)],
         "invoice_files": _files(rng),
+        "product_costs": _costs(rng, lines, "stock_code"),
+        "shipping_costs": (_costs(rng, lines, "invoice_no") * 2)[:-100],
     }
 
 
@@ -191,6 +205,13 @@ def _revisions(rng: random.Random, lines: list[Line]) -> list[tuple]:
     return revisions + rng.choices(revisions, k=10)
 
 
+def _costs(rng: random.Random, lines: list[Line], key: str) -> list[tuple]:
+    return [
+        (number, getattr(line, key), line.invoice_date, rng.choice(_PRICES))
+        for number, line in enumerate(rng.choices(lines, k=200))
+    ]
+
+
 def _text_cells(rng: random.Random) -> list[str | None]:
     return [
         rng.choice([None, "", "1", "2", "C3"]),

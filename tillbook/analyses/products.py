@@ -10,6 +10,7 @@ from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import exact, exact_line_value, money, ratio, total
 from tillbook.marts.measures import REVENUE, UNITS_SOLD
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales
+from tillbook.model.star import median_prices
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.ranking import with_running_sum
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -38,34 +39,45 @@ def product_pareto(products: DataFrame, share: float = 0.8) -> DataFrame:
     )
 
 
-def product_stock_classes(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+def product_stock_classes(
+    lines: DataFrame, rules: TradingRules = DEFAULT_RULES, min_months: int = 3
+) -> DataFrame:
     """Class all merchandise by importance (A, B, C) and by steadiness of demand (X, Y, Z).
 
     In order of falling revenue, a product is A until 80% of revenue is reached and B until 95%.
-    ``demand_variation`` is the standard deviation of its monthly units over their mean, from its
-    first month to the last of any product, empty months included: X up to 0.5 and Y up to 1.
+    ``demand_variation`` is the standard deviation of its monthly units over their mean: X up to 0.5
+    and Y up to 1. It covers the ``months_listed`` from the product's first on, empty ones included,
+    that lie wholly between the first and last merchandise sale. Under ``min_months`` it is null.
     """
-    products = materialize(
+    spans = {"first_day": "min(day)", "last_day": "max(day)"}
+    months = materialize(
         merchandise_sales(lines, rules)
         .groupBy("product_id", "month")
-        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+        .agg(*named(revenue="sum(revenue)", units="sum(units)", **spans))
+    )
+    full = months.selectExpr(
+        "(add_months(trunc(min(first_day) - 1, 'month'), 1) AS first, "
+        "add_months(trunc(max(last_day) + 1, 'month'), -1) AS last)"
+    )
+    counted = "FILTER (WHERE month BETWEEN full.first AND full.last)"
+    listed = months_apart("min(greatest(month, full.first))", "max(full.last)")
+    products = (
+        months.withColumn("full", full.scalar())
         .groupBy("product_id")
         .agg(
             *named(
                 revenue=total("revenue"),
-                units="double(sum(units))",
-                squares="sum(pow(units, 2))",
-                first_month="min(month)",
-                last_month="max(month)",
+                units=f"double(sum(units) {counted})",
+                squares=f"sum(pow(units, 2)) {counted}",
+                months=f"greatest({listed} + 1, 0)",
             )
         )
     )
-    dated = products.withColumn("final_month", products.selectExpr("max(last_month)").scalar())
+    spread = "round(sqrt(greatest(try_divide(months * squares, units * units) - 1, 0)), 4)"
     ranked = derive(
-        with_running_sum(dated, "revenue", [F.desc("revenue"), "product_id"]),
-        months=f"{months_apart('first_month', 'final_month')} + 1",
+        with_running_sum(products, "revenue", [F.desc("revenue"), "product_id"]),
+        variation=f"if(months >= {min_months} AND units > 0, {spread}, NULL)",
     )
-    variation = "round(sqrt(greatest(try_divide(months * squares, units * units) - 1, 0)), 4)"
     return ranked.select(
         "product_id",
         *named(
@@ -76,8 +88,12 @@ def product_stock_classes(lines: DataFrame, rules: TradingRules = DEFAULT_RULES)
                 ELSE 'C'
             END""",
             months_listed="months",
-            demand_variation=variation,
-            demand_class=f"if({variation} <= 0.5, 'X', if({variation} <= 1, 'Y', 'Z'))",
+            demand_variation="variation",
+            demand_class="""CASE
+                WHEN variation <= 0.5 THEN 'X'
+                WHEN variation <= 1 THEN 'Y'
+                WHEN variation > 1 THEN 'Z'
+            END""",
         ),
     )
 
@@ -111,11 +127,15 @@ def product_seasonality(
     )
 
 
-def monthly_discounts(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
+def monthly_discounts(
+    lines: DataFrame, rules: TradingRules = DEFAULT_RULES, min_lines: int = 3
+) -> DataFrame:
     """What offers and bulk rates cost in each month, against the products' list prices.
 
-    The lines carry no list price, so it is taken to be the price on most of a product's sales in
-    that month, ties to the higher. ``discount_rate`` is a share of the revenue without discounts.
+    The lines carry no list price. It is taken to be the price on most of a product's sales in the
+    month, ties to the higher, among those on ``min_lines`` sales and within a factor of 2 of the
+    product's median. Failing that it is the median, and a product with fewer sales in all has none.
+    ``discount_rate`` is a share of the revenue without discounts.
     """
     listing = ["product_id", "month"]
     prices = stage(
@@ -123,8 +143,15 @@ def monthly_discounts(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) ->
         .groupBy(*listing, "unit_price")
         .agg(*named(lines="count(*)", units="sum(units)", revenue="sum(revenue)"))
     )
-    usual = named(list_price="max_by(unit_price, (lines, unit_price))")
-    compared = join_lookup(prices, prices.groupBy(listing).agg(*usual), listing)
+    credible = f"lines >= {min_lines} AND unit_price / median_unit_price BETWEEN 0.5 AND 2"
+    commonest = f"max_by(unit_price, (lines, unit_price)) FILTER (WHERE {credible})"
+    usual = (
+        join_lookup(prices, median_prices(prices, "lines"), ["product_id"])
+        .groupBy(listing)
+        .agg(*named(price=f"coalesce({commonest}, max(median_unit_price))", sales="sum(lines)"))
+    )
+    known = f"if(sum(sales) OVER (PARTITION BY product_id) >= {min_lines}, price, NULL)"
+    compared = join_lookup(prices, usual.select(*listing, *named(list_price=known)), listing)
     below_list = f"{exact_line_value('(double(units) * list_price)')} - revenue"
     given_away = total(f"if(unit_price < list_price, {below_list}, NULL)")
     return compared.groupBy("month").agg(

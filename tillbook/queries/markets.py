@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analyses import markets
-from tillbook.queries.inputs import cleaned, derived
+from tillbook.analyses import markets, pricing
+from tillbook.queries.inputs import cleaned, derived, read_table
 from tillbook.queries.marts import COUNTRY_PERFORMANCE_SQL, REVENUE, UNITS
 from tillbook.queries.vocabulary import WITH_LINES, quotient
 
@@ -61,3 +61,34 @@ FROM (
     FROM goods WHERE country IS NOT NULL GROUP BY country, product_id
 )
 QUALIFY position <= 5"""
+
+
+def market_profitability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's margin after the cost of goods and of shipping."""
+    costs = (read_table(spark, data_dir, name) for name in ("product_costs", "shipping_costs"))
+    return pricing.market_profitability(cleaned(spark, data_dir), *costs)
+
+
+MARKET_PROFITABILITY_SQL = f"""{WITH_LINES},
+costs AS (
+    SELECT stock_code, valid_from, arg_max(unit_cost, cost_id) AS unit_cost FROM product_costs
+    WHERE isfinite(unit_cost) AND unit_cost >= 0 AND valid_from IS NOT NULL GROUP BY ALL
+),
+bills AS (
+    SELECT invoice_no AS invoice_id, fsum(amount) AS billed
+    FROM (SELECT DISTINCT * FROM shipping_costs) WHERE isfinite(amount) GROUP BY ALL
+),
+costed AS (
+    SELECT country, invoice_id, amount, quantity * unit_cost AS goods_cost, billed,
+        billed * amount / nullif(sum(amount) OVER (PARTITION BY invoice_id), 0) AS carriage
+    FROM sales ASOF LEFT JOIN costs ON stock_code = product_id AND invoice_date >= valid_from
+    LEFT JOIN bills USING (invoice_id)
+)
+SELECT country, market_type, revenue, orders, average_order_value,
+    coalesce(fsum(goods_cost), 0) AS product_cost, coalesce(fsum(carriage), 0) AS shipping_cost,
+    sum(amount) - product_cost - shipping_cost AS margin,
+    margin / nullif(sum(amount), 0) AS margin_rate, margin / orders AS margin_per_order,
+    sum(if(goods_cost IS NULL, amount, 0))::DOUBLE AS uncosted_revenue,
+    count(DISTINCT invoice_id) FILTER (billed IS NULL) AS unbilled_orders
+FROM costed JOIN ({COUNTRY_PERFORMANCE_SQL}) USING (country)
+GROUP BY country, market_type, revenue, orders, average_order_value"""

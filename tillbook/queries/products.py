@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analyses import products
+from tillbook.analyses import pricing, products
 from tillbook.queries.inputs import cleaned, derived
 from tillbook.queries.marts import PRODUCT_PERFORMANCE_SQL, REVENUE
+from tillbook.queries.model import PRODUCTS_OF_LINES
 from tillbook.queries.vocabulary import WITH_LINES, pence, quotient
 
 
@@ -45,20 +46,23 @@ listed AS (
     FROM goods GROUP BY product_id
 ),
 monthly AS (
-    SELECT product_id, sum(amount) AS worth, coalesce(sum(quantity), 0) AS units
+    SELECT product_id, sum(amount) AS worth,
+        month >= (SELECT min(day) FROM goods) AND last_day(month) <= (SELECT max(day) FROM goods)
+            AS is_full,
+        coalesce(sum(quantity), 0) AS units
     FROM listed LEFT JOIN goods USING (product_id, month) GROUP BY product_id, month
 ),
 ranked AS (
-    SELECT product_id, {pence("sum(worth)")} AS revenue, count(*) AS months_listed,
-        round(stddev_pop(units) / avg(units), 4) AS demand_variation,
+    SELECT product_id, {pence("sum(worth)")} AS revenue, count(*) FILTER (is_full) AS months_listed,
+        stddev_pop(units) FILTER (is_full) / nullif(avg(units) FILTER (is_full), 0) AS spread,
         sum(sum(worth)) OVER (ORDER BY sum(worth) DESC, product_id) - sum(worth) AS ahead,
         sum(sum(worth)) OVER () AS overall
     FROM monthly GROUP BY product_id
 )
 SELECT product_id, revenue,
     if(ahead < 0.8 * overall, 'A', if(ahead < 0.95 * overall, 'B', 'C')) AS value_class,
-    months_listed, demand_variation,
-    if(demand_variation <= 0.5, 'X', if(demand_variation <= 1, 'Y', 'Z')) AS demand_class
+    months_listed, if(months_listed >= 3, round(spread, 4), NULL) AS demand_variation,
+    ['X', 'Y', 'Z'][1 + (demand_variation > 0.5)::INT + (demand_variation > 1)::INT] AS demand_class
 FROM ranked"""
 
 
@@ -88,14 +92,18 @@ def monthly_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MONTHLY_DISCOUNTS_SQL = f"""{WITH_LINES},
-listed AS (
-    SELECT product_id, month, unit_price AS list_price FROM goods GROUP BY 1, 2, 3
+medians AS (
+    SELECT product_id, median(unit_price) AS middle FROM goods GROUP BY 1 HAVING count(*) >= 3
+),
+commonest AS (
+    SELECT product_id, month, unit_price AS usual FROM goods JOIN medians USING (product_id)
+    WHERE unit_price / middle BETWEEN 0.5 AND 2 GROUP BY 1, 2, 3 HAVING count(*) >= 3
     QUALIFY row_number() OVER (PARTITION BY product_id, month ORDER BY -count(*), -unit_price) = 1
 ),
 compared AS (
-    SELECT *, unit_price < list_price AS is_reduced,
+    SELECT *, coalesce(usual, middle) AS list_price, unit_price < list_price AS is_reduced,
         if(is_reduced, (quantity * list_price)::DECIMAL(30,6) - amount, 0) AS discount
-    FROM goods JOIN listed USING (product_id, month)
+    FROM goods LEFT JOIN medians USING (product_id) LEFT JOIN commonest USING (product_id, month)
 )
 SELECT month, {REVENUE}, count(*) AS sale_lines, count(*) FILTER (is_reduced) AS discounted_lines,
     {pence("sum(discount)")} AS discount_value,
@@ -146,3 +154,31 @@ SELECT product_id, (row_number() OVER in_time)::INT AS version_no,
     lead(min(day)) OVER in_time AS valid_to, count(*) AS observed_days
 FROM runs GROUP BY product_id, description, run
 WINDOW in_time AS (PARTITION BY product_id ORDER BY min(day))"""
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each product's weekly demand from known customers follows its price."""
+    return pricing.price_elasticity(cleaned(spark, data_dir))
+
+
+PRICE_ELASTICITY_SQL = f"""{WITH_LINES},
+usual AS (
+    SELECT *, date_trunc('week', day)::DATE AS week
+    FROM goods JOIN ({PRODUCTS_OF_LINES}) USING (product_id)
+    WHERE customer_id IS NOT NULL
+        AND unit_price::DECIMAL(30,6) <= 5 * median_unit_price::DECIMAL(30,7)
+        AND 5 * unit_price::DECIMAL(30,6) >= median_unit_price::DECIMAL(30,7)
+),
+observed AS (
+    SELECT product_id, ln(sum(quantity)) AS y, ln(median(round(unit_price * 1e6))) AS x FROM usual
+    WHERE week >= (SELECT min(day) FROM usual) AND week + 6 <= (SELECT max(day) FROM usual)
+    GROUP BY product_id, week
+),
+fits AS (
+    SELECT product_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS base, avg(x) AS centre
+    FROM observed GROUP BY product_id HAVING count(*) >= 3 AND min(x) < max(x)
+)
+SELECT product_id, count(*) AS weeks, round(max(slope), 4) + 0 AS elasticity,
+    round(sqrt(sum((y - base - slope * x) ** 2) / (weeks - 2) / sum((x - centre) ** 2)), 4)
+        AS standard_error
+FROM observed LEFT JOIN fits USING (product_id) GROUP BY product_id"""
