@@ -2,6 +2,7 @@
 
 import csv
 import json
+import re
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from tests.samples import Line, arrow_table, cleaned, frame
 from tillbook.cli import main
 from tillbook.model.cleaning import clean_lines
 from tillbook.plans.model import RAW
-from tillbook.plans.warehouse import store_tables
+from tillbook.plans.warehouse import Warehouse, store_tables
 from tillbook.rules import TradingRules
 from tillbook.sources import landed
 from tillbook.sources.lines import read_landing_folder, read_lines
@@ -111,6 +112,41 @@ def test_a_stream_starts_from_the_build(run, root, messages, job, column, values
     assert [row[column] for row in run("stream", root, job, messages)] == values
 
 
+def test_a_refresh_follows_a_rebuild(spark, run, messages, tmp_path):
+    root, refresh = f"{tmp_path}/root", ["monthly_performance", str(messages)]
+    store_tables(frame(spark, [Line()]), root, [RAW])
+    assert main(["refresh", root, *refresh]) == 0
+    store_tables(frame(spark, [Line(quantity=100)]), root, [RAW])
+    assert [month.revenue for month in run("refresh", root, *refresh)] == [1010.0]
+
+
+def test_answers_are_printed_in_their_order(spark, tmp_path, capsys):
+    lines = [Line(stock_code=f"{code}00", quantity=code * 7 % 10) for code in range(1, 10)]
+    store_tables(frame(spark, lines), str(tmp_path), ["product_performance"])
+    assert main(["analyze", str(tmp_path), "product_pareto"]) == 0
+    printed = re.findall(r"(?m)^\| *(\d+)\|", capsys.readouterr().out)
+    assert printed == ["700", "400", "100", "800", "500"]
+
+
+def test_the_standing_questions_are_published_as_csv(run, root, tmp_path):
+    cells = run("questions", root, tmp_path / "answers")
+    assert {cell.question for cell in cells} >= {"revenue_growth", "early_retention"}
+    (growth,) = tmp_path.glob("answers/*/revenue_growth/*.csv")
+    assert growth.read_text().splitlines()[1] == "2024-01-01,10.0,1,10.0,"
+
+
+def test_a_build_reads_given_date_formats_and_sets_ragged_records_aside(spark, run, tmp_path):
+    records = ["1,10001,Mug,2,5.1.2024,1.5,7,France", "2,10001,Mug,2,5.1.2024,1,200,7,France"]
+    (tmp_path / "lines.csv").write_text("\n".join([",".join(landed.JSON_KEYS), *records]))
+    run("--date-format", "d.M.yyyy", "build", tmp_path, tmp_path / "lines.csv", "--format", "csv")
+    built = Warehouse(spark, str(tmp_path))
+    assert built.rules().date_formats == ("d.M.yyyy",)
+    fact = built.sql("SELECT date_key, line_value FROM fact_transactions")
+    assert rows_of(fact) == [(20240105, 3.0)]
+    rejected = spark.read.parquet(f"{built.folder}/quarantine/records")
+    assert rows_of(rejected.drop("file")) == [("9 fields, not 8", records[1])]
+
+
 def test_an_analysis_takes_settings(run, root):
     (cohort,) = run("analyze", root, "retention_matrix", "horizon=1")
     assert cohort[1:] == (1.0, None)

@@ -8,22 +8,24 @@ from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.analyses.audits import date_format_audit
 from tillbook.errors import MissingOutputError, TillbookError
+from tillbook.incremental import warehouse as loads
 from tillbook.incremental.dimensions import CustomerUpsert, ProductUpsert
 from tillbook.incremental.marts import CohortRefresh, MonthlyRefresh
 from tillbook.incremental.revisions import RevisedLedger
-from tillbook.plans import reports, warehouse
+from tillbook.plans import channels, reports, warehouse
 from tillbook.plans.analyses import ANALYSES, Setting
 from tillbook.plans.model import RAW
 from tillbook.queries.catalog import catalog
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.schemas import FEED, LANDED_FILES
+from tillbook.schemas import FEED, LANDED_FILES, REVISIONS
 from tillbook.session import build_session
-from tillbook.sources.lines import LINE_FORMATS, read_landing_folder, read_lines
+from tillbook.sources.lines import LINE_FORMATS, read_landing_folder, read_source
 from tillbook.sources.streams import read_stream
+from tillbook.storage.tables import no_rows
 from tillbook.streaming.base import StreamJob
 from tillbook.streaming.buyers import LiveRfmMetrics, WinbackConversions
-from tillbook.streaming.counting import with_delivery_horizon
 from tillbook.streaming.loading import FactLoad, LandedFilesLoad
 from tillbook.streaming.quality import QualityChecks
 from tillbook.streaming.returns import QuickReturns
@@ -78,8 +80,36 @@ def _rules_of_build(spark: SparkSession, args: argparse.Namespace) -> TradingRul
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the tables, exports and metrics from invoice lines."""
-    source = read_lines(spark, args.source, args.format)
-    return warehouse.build_warehouse(source, args.root, _rules(args)).inventory()
+    lines, rejected = read_source(spark, args.source, args.format)
+    built = warehouse.build_warehouse(lines, args.root, _rules(args), rejected)
+    quarantine = f"{built.folder}/quarantine/records"
+    if rejected and (count := spark.read.parquet(quarantine).count()):
+        print(f"tillbook: {count} ragged records were set aside in {quarantine}", file=sys.stderr)
+    return built.inventory()
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry feed messages and revisions through all tables, exports and metrics."""
+
+    def given(path: str | None, schema: str) -> DataFrame:
+        return spark.read.schema(schema).parquet(path) if path else no_rows(spark, schema)
+
+    before = warehouse.Warehouse(spark, args.root)
+    after = loads.apply_load(before, given(args.messages, FEED), given(args.revisions, REVISIONS))
+    return loads.load_report(before, after).orderBy("table_name")
+
+
+def _consolidate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Unite the ledger, its feed, spreadsheet rows and landed files, and compare the channels."""
+    sources = map(spark.read.parquet, (args.ledger, args.feed, args.sheet_rows, args.files))
+    lines = channels.consolidate_channels(*sources, f"{args.root}/channels", _rules(args))
+    return channels.channel_performance(lines).orderBy("channel")
+
+
+def _dates(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show how the date formats fit a text source, before building from it."""
+    lines = read_source(spark, args.source, args.format).lines
+    return date_format_audit(lines, _rules(args).date_formats).orderBy("format_no")
 
 
 def _build_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -93,19 +123,27 @@ def _build_landed(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _findings(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give the five headline findings."""
-    return reports.headline_findings(spark, args.root)
+    return reports.headline_findings(spark, args.root).orderBy("section", "row_no", "column_name")
+
+
+def _questions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer the five standing business questions, and publish the answers as CSV."""
+    cells = reports.business_questions(spark, args.root, args.answers)
+    return cells.orderBy("question", "row_no", "column_name")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the executive report's data as JSON under ROOT/report."""
-    path = warehouse.report_path(args.root)
-    reports.write_report_bundle(spark, warehouse.exports_path(args.root), path)
-    return reports.read_report_bundle(spark, path)
+    """Publish the executive report's data as JSON, in the build that it describes."""
+    built = warehouse.Warehouse(spark, args.root)
+    reports.write_report_bundle(spark, built.exports, built.report)
+    return reports.read_report_bundle(spark, built.report).orderBy("section", "row_no", "column_no")
 
 
 def _dashboard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Give the dashboard's data sets."""
-    return reports.dashboard_datasets(spark, warehouse.exports_path(args.root), args.horizon)
+    exports = warehouse.Warehouse(spark, args.root).exports
+    cells = reports.dashboard_datasets(spark, exports, args.horizon)
+    return cells.orderBy("panel", "label", "column_name")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -130,12 +168,14 @@ def _replaced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Apply a load of feed messages to a table under ROOT/current, which starts from the build."""
-    root, rules = f"{args.root}/current/{args.table}", _rules_of_build(spark, args)
+    """Apply feed messages to a running copy of one table, which each new build starts afresh."""
+    built = warehouse.Warehouse(spark, args.root)
+    root, rules = f"{built.folder}/refreshed/{args.table}", _rules(args, built.rules())
     refresh = _REFRESHES[args.table](spark, root, rules)
-    refresh.open(warehouse.Warehouse(spark, args.root).table(RAW))
-    refresh.apply(spark.read.schema(FEED).parquet(args.messages))
-    return refresh.result()
+    refresh.open(built.table(RAW))
+    messages = spark.read.schema(FEED).parquet(args.messages).distinct()
+    refresh.apply(messages.join(loads.remembered(built, loads.MESSAGES), "message_id", "left_anti"))
+    return refresh.result().orderBy(refresh.table.keys)
 
 
 def _revise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -150,8 +190,6 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Start or resume a streaming job under ROOT/streams."""
     job = _stream_job(spark, args)
     stream = read_stream(spark, args.source, LANDED_FILES if args.job == "landed_files" else FEED)
-    if args.delivery_horizon and args.job != "landed_files":
-        stream = with_delivery_horizon(stream, args.delivery_horizon)
     job.start(stream, args.every).awaitTermination()
     return job.result()
 
@@ -189,7 +227,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
     parser.add_argument("--show", metavar="ROWS", type=int, default=200, help="rows to print")
     for rule, usual in asdict(DEFAULT_RULES).items():
-        parser.add_argument(f"--{rule.replace('_', '-')}", help=f"a build's default is {usual!r}")
+        hint = f"a build's default is {usual!r}"
+        if rule == "date_formats":
+            parser.add_argument("--date-format", dest=rule, action="append", help=f"repeat; {hint}")
+        else:
+            parser.add_argument(f"--{rule.replace('_', '-')}", help=hint)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, first: str = "root") -> argparse.ArgumentParser:
@@ -204,6 +246,14 @@ def _parser() -> argparse.ArgumentParser:
     landed = command("build-landed", _build_landed)
     landed.add_argument("source", help="folder of *.csv and *.jsonl files")
     landed.add_argument("--table", action="store_true", help="SOURCE is a Parquet table of files")
+    load = command("load", _load)
+    load.add_argument("--messages", help="Parquet file or folder of feed messages")
+    load.add_argument("--revisions", help="Parquet file or folder of revisions")
+    consolidate = command("consolidate", _consolidate)
+    for source in ("ledger", "feed", "sheet_rows", "files"):
+        consolidate.add_argument(source, help="Parquet file or folder")
+    command("dates", _dates, "source").add_argument("--format", choices=LINE_FORMATS, default="csv")
+    command("questions", _questions).add_argument("answers", help="folder to publish them in")
     command("findings", _findings)
     command("report", _report)
     command("replaced", _replaced)
@@ -222,8 +272,5 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("source", help="folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep running, with a batch this often: '1 minute'")
-    stream.add_argument(
-        "--delivery-horizon", help="forget message ids after the longest possible delay: '30 days'"
-    )
     command("query", _query, "data_dir").add_argument("name", metavar="NAME", choices=catalog())
     return parser

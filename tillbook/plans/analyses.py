@@ -8,7 +8,8 @@ import inspect
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillbook.analyses import (
     audits,
@@ -16,6 +17,7 @@ from tillbook.analyses import (
     campaigns,
     estimates,
     markets,
+    pricing,
     products,
     retention,
     returns,
@@ -70,6 +72,7 @@ _BY_INPUTS = {
         products.product_stock_classes,
         products.product_seasonality,
         products.monthly_discounts,
+        pricing.price_elasticity,
         products.product_repeat_demand,
         products.product_description_history,
         segments.segment_migration,
@@ -94,6 +97,17 @@ _BY_INPUTS = {
     ),
 }
 
+# The order of each answer's rows, where it is not that of rising columns from the left.
+_ROW_ORDERS = {
+    "peak_months": ["-revenue", "month"],
+    **dict.fromkeys(["top_markets", "top_international_markets"], ["-revenue", "country"]),
+    **dict.fromkeys(
+        ["top_products", "product_pareto", "product_stock_classes"], ["-revenue", "product_id"]
+    ),
+    **dict.fromkeys(["segment_summary", "segment_profile"], ["-revenue", "segment"]),
+    "at_risk_customers": ["-monetary_value", "customer_id"],
+}
+
 
 class Analysis(NamedTuple):
     """A function of DataFrames, and the warehouse tables that it is given."""
@@ -106,7 +120,16 @@ class Analysis(NamedTuple):
         parameters = inspect.signature(self.function).parameters.values()
         return {one.name: one.default for one in parameters if isinstance(one.default, Setting)}
 
+    def order(self, result: DataFrame) -> list[Column]:
+        """The order in which a reader expects the rows of a result."""
+        return [F.expr(key) for key in _ROW_ORDERS.get(self.function.__name__, result.columns)]
+
     def run(self, warehouse: Warehouse, /, **settings: Setting) -> DataFrame:
+        """The result for a warehouse, in its order."""
+        result = self.unordered(warehouse, **settings)
+        return result.orderBy(self.order(result))
+
+    def unordered(self, warehouse: Warehouse, /, **settings: Setting) -> DataFrame:
         """The result for a warehouse, under the rules that it was built with."""
         defaults = self.defaults()
         for name, value in settings.items():

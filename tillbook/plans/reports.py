@@ -12,12 +12,40 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.analyses import markets, products, retention, segments, trends
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.marts.quality import CHECK_ORDER
+from tillbook.operators.ranking import with_position
+from tillbook.plans.analyses import ANALYSES
 from tillbook.plans.warehouse import Warehouse
 from tillbook.schemas import MARTS
-from tillbook.sources.exports import read_mart
+from tillbook.session import run_together
+from tillbook.sources.exports import read_marts, write_csv
 from tillbook.storage.versions import Versions
 
 REPORT_SECTIONS = ("kpis", "monthly", "markets", "products", "segments", "cohorts", "quality")
+QUESTIONS = (
+    "revenue_growth",
+    "top_international_markets",
+    "product_pareto",
+    "at_risk_customers",
+    "early_retention",
+)
+
+
+def business_questions(spark: SparkSession, root: str, path: str) -> DataFrame:
+    """Answer the five standing questions from one build, by ``question`` and ``row_no``.
+
+    The whole answers are also published at ``path``, as CSV in their row order.
+    """
+    warehouse = Warehouse(spark, root)
+
+    def answer(name: str) -> DataFrame:
+        rows = ANALYSES[name].unordered(warehouse)
+        numbered = with_position(rows, ANALYSES[name].order(rows))
+        write_csv(numbered.orderBy("position").select(rows.columns), f"{folder}/{name}")
+        shown = (f"string({one}) AS {one}" if one == "customer_id" else one for one in rows.columns)
+        return _cells(numbered.selectExpr("position AS row_no", *shown), "question", name, "row_no")
+
+    with Versions(spark, path).publish() as folder:
+        return union_all(run_together(spark, answer, QUESTIONS))
 
 
 def headline_findings(spark: SparkSession, root: str) -> DataFrame:
@@ -43,20 +71,17 @@ def dashboard_datasets(
     spark: SparkSession, exports: str, horizon: int = retention.EARLY_MONTHS
 ) -> DataFrame:
     """Every ``panel`` of the dashboard from the exported marts; a row's ``label`` is its key."""
-
-    def mart(name: str) -> DataFrame:
-        return read_mart(spark, exports, name)
-
-    buyers = mart("rfm_segments")
-    cards = mart("kpi_summary").drop("units_sold", "return_value")
-    abroad = markets.top_international_markets(mart("country_performance"))
-    heat_map = retention.retention_window(mart("cohort_retention"), horizon)
+    marts = read_marts(spark, exports, [name for name in MARTS if name != "data_quality"])
+    buyers = marts["rfm_segments"]
+    cards = marts["kpi_summary"].drop("units_sold", "return_value")
+    abroad = markets.top_international_markets(marts["country_performance"])
+    heat_map = retention.retention_window(marts["cohort_retention"], horizon)
     # Each panel's first column is its key.
     panels = {
         "cards": cards.selectExpr("'all' AS key", "*"),
-        "monthly": mart("monthly_performance").select("month", "revenue"),
+        "monthly": marts["monthly_performance"].select("month", "revenue"),
         "markets": abroad.select("country", "revenue"),
-        "products": products.top_products(mart("product_performance"), 15).drop("customers"),
+        "products": products.top_products(marts["product_performance"], 15).drop("customers"),
         "segments": segments.segment_summary(buyers),
         "points": segments.customer_value_points(buyers),
         "retention": heat_map.drop("max_horizon"),
@@ -71,7 +96,7 @@ def write_report_bundle(spark: SparkSession, exports: str, path: str) -> None:
 
     Numbers stay numbers and missing cells are null. A section without data still has its header.
     """
-    marts = {name: read_mart(spark, exports, name) for name in MARTS}
+    marts = read_marts(spark, exports, MARTS)
     sections = (
         _by_revenue(marts["kpi_summary"]),
         _numbered(marts["monthly_performance"], "month"),

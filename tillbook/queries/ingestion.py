@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.plans import warehouse
+from tillbook.plans import channels, warehouse
 from tillbook.queries.inputs import read_table
 from tillbook.sources import landed
 from tillbook.storage.scratch import scratch_folder
@@ -29,3 +29,11 @@ def build_from_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole build from landed files, reported as one row of metrics."""
     files = read_table(spark, data_dir, "invoice_files")
     return warehouse.build_from_landed_files(files, scratch_folder(spark))
+
+
+def consolidate_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's sales and the buyers it wins and shares, from one stored table of them all."""
+    names = ("invoice_lines", "invoice_feed", "invoice_sheet_rows", "invoice_files")
+    sources = (read_table(spark, data_dir, name) for name in names)
+    lines = channels.consolidate_channels(*sources, scratch_folder(spark))
+    return channels.channel_performance(lines)

@@ -25,12 +25,12 @@ _TEXT_COLUMNS = [
 ]
 
 
-def _cells(section: str, statement: str, key: str) -> str:
+def _cells(section: str, statement: str, key: str, texts: list[str] = _TEXT_COLUMNS) -> str:
     """Each cell of a statement's rows, under the row's ``key``."""
     return f"""
 SELECT '{section}' AS section, key, column_name,
-    if(column_name IN {_TEXT_COLUMNS}, cell, NULL) AS text_value,
-    if(column_name IN {_TEXT_COLUMNS}, NULL, try_cast(cell AS DOUBLE)) AS number_value
+    if(column_name IN {texts}, cell, NULL) AS text_value,
+    if(column_name IN {texts}, NULL, try_cast(cell AS DOUBLE)) AS number_value
 FROM (SELECT {key} AS key, COLUMNS(*)::VARCHAR FROM ({statement}))
 UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (key))))"""
 
@@ -106,3 +106,25 @@ UNION ALL {_panel("products", _FIFTEEN_PRODUCTS, "product_id", "column_name <> '
 UNION ALL {_panel("segments", segments.SEGMENT_SUMMARY_SQL, "segment")}
 UNION ALL {_panel("points", segments.CUSTOMER_VALUE_POINTS_SQL, "customer_id")}
 UNION ALL {_panel("retention", retention.RETENTION_WINDOW_SQL, "cohort", _ONLY_RATES)})"""
+
+
+def business_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers to the five standing business questions, from stored marts and in their order."""
+    needed = [name for name in MARTS if name not in ("kpi_summary", "data_quality")]
+    root = stored(spark, data_dir, *needed).root
+    return reports.business_questions(spark, root, scratch_folder(spark))
+
+
+def _answer(question: str, statement: str, order: str) -> str:
+    texts = [*_TEXT_COLUMNS, "customer_id", "rfm_score"]
+    return _cells(question, statement, _row_no(order), texts)
+
+
+BUSINESS_QUESTIONS_SQL = f"""
+SELECT section AS question, key::BIGINT AS row_no, column_name, text_value, number_value
+FROM ({_answer("revenue_growth", trends.REVENUE_GROWTH_SQL, "month")} UNION ALL
+{_answer("top_international_markets", markets.TOP_INTERNATIONAL_MARKETS_SQL, "-revenue, country")}
+UNION ALL {_answer("product_pareto", products.PRODUCT_PARETO_SQL, "-revenue, product_id")}
+UNION ALL {_answer("early_retention", retention.EARLY_RETENTION_SQL, "cohort_month, cohort_index")}
+UNION ALL
+{_answer("at_risk_customers", segments.AT_RISK_CUSTOMERS_SQL, "-monetary_value, customer_id")})"""

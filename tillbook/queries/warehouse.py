@@ -4,16 +4,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.incremental.warehouse import apply_by_month
 from tillbook.plans import warehouse
 from tillbook.plans.model import Model
 from tillbook.queries import marts, model
-from tillbook.queries.inputs import ledger, stored
+from tillbook.queries.inputs import ledger, read_table, stored
 from tillbook.queries.vocabulary import pence
 from tillbook.schemas import MARTS, TABLES, column_names, column_types
 from tillbook.sources import exports, metrics
 from tillbook.storage.scratch import scratch_folder
 
-_STATEMENTS = {
+TABLE_STATEMENTS = {
     "raw_transactions": model.RAW_TRANSACTIONS_SQL,
     "dim_date": model.DIM_DATE_SQL,
     "dim_customer": model.DIM_CUSTOMER_SQL,
@@ -42,12 +43,19 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.build_warehouse(ledger(spark, data_dir), scratch_folder(spark)).inventory()
 
 
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table after each month's load of feed lines and revisions into the built warehouse."""
+    built = warehouse.build_warehouse(ledger(spark, data_dir), scratch_folder(spark))
+    loads = (read_table(spark, data_dir, name) for name in ("invoice_feed", "invoice_revisions"))
+    return apply_by_month(built, *loads)
+
+
 def _inventory(table: str) -> str:
     control = f"sum({warehouse.CONTROL_COLUMNS.get(table, 'NULL')}::DECIMAL(30,6))"
     return f"""
 SELECT '{table}' AS table_name, '{",".join(column_names(TABLES[table]))}' AS column_names,
     count(*) AS row_count, {pence(control)} AS control_total
-FROM ({_STATEMENTS[table]})"""
+FROM ({TABLE_STATEMENTS[table]})"""
 
 
 BUILD_WAREHOUSE_SQL = " UNION ALL ".join(map(_inventory, TABLES))
@@ -85,14 +93,14 @@ def query_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 QUERY_WAREHOUSE_SQL = f"""
-WITH {", ".join(f"{table} AS ({_STATEMENTS[table]})" for table in _STAR)}
+WITH {", ".join(f"{table} AS ({TABLE_STATEMENTS[table]})" for table in _STAR)}
 SELECT * FROM ({QUARTERLY_SALES})"""
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven marts exported as CSV, and measured as they read back."""
     path = exported(spark, data_dir, MARTS)
-    return exports.describe_marts({name: exports.read_mart(spark, path, name) for name in MARTS})
+    return exports.describe_marts(exports.read_marts(spark, path, MARTS))
 
 
 def _measures(mart: str) -> str:
@@ -104,7 +112,7 @@ SELECT '{mart}' AS mart, '{",".join(types)}' AS header, count(*) AS row_count,
     {nulls} AS null_cells,
     coalesce(sum(len(list_filter(texts, lambda text: text = ''))), 0)::BIGINT AS empty_text_cells,
     coalesce(sum(length(array_to_string(texts, ''))), 0)::BIGINT AS text_length
-FROM (SELECT *, [{texts}]::VARCHAR[] AS texts FROM ({_STATEMENTS[mart]}))"""
+FROM (SELECT *, [{texts}]::VARCHAR[] AS texts FROM ({TABLE_STATEMENTS[mart]}))"""
 
 
 EXPORT_MARTS_SQL = " UNION ALL ".join(map(_measures, MARTS))
