@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_same_rows, rows_of
@@ -46,9 +48,12 @@ def test_too_little_to_learn_from(spark, rows, labels, kept):
     assert (len(decisions), sum(decisions)) == (len(rows), kept)
 
 
-def test_held_out_documents_are_judged_well_and_with_honest_scores(spark, medium_dir):
+def test_held_out_documents_are_judged_well_and_with_honest_scores(spark, medium_dir, tmp_path):
     labels = given_rows(medium_dir, "labels")
-    scored = document_quality(spark, medium_dir).where("held_out").collect()
+    shown = [labels.pop(key) for key in list(labels) if key % 4]
+    pq.write_table(pa.Table.from_pylist(shown), tmp_path / "labels.parquet")
+    pq.write_table(pq.read_table(f"{medium_dir}/documents.parquet"), tmp_path / "documents.parquet")
+    scored = document_quality(spark, str(tmp_path)).collect()
     outcomes = [(labels[row[0]]["quality"], row.score) for row in scored if row[0] in labels]
     assert min(hit_rates((label, score >= 0.5) for label, score in outcomes)) >= 0.95
     assert np.mean([(label - score) ** 2 for label, score in outcomes]) < 0.02

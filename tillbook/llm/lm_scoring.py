@@ -2,7 +2,7 @@
 
 A window network learns to predict masked tokens from both sides, on all documents. The masked
 examples are dealt into shards of bounded size. In each phase every shard of that phase trains its
-own replica of the network, and Spark averages the replicas, so more data only means more tasks.
+own replica of the network, and Spark averages the replicas, so more data only means more shards.
 """
 
 from collections.abc import Iterator, Sequence
@@ -30,6 +30,7 @@ from tillbook.llm.batches import (
 from tillbook.llm.characters import Tokens, mix
 from tillbook.llm.vocabulary import Vocabulary, count_vocabulary
 from tillbook.llm.window_network import EDGE, OFFSETS, WindowNetwork
+from tillbook.session import shuffle_partitions
 from tillbook.storage.scratch import scratch_folder, scratch_scope
 
 # At 16 bytes a token, this bounds the vocabulary that is sent to every task.
@@ -77,8 +78,8 @@ def fit_masked_model(
             dealt = stored.where(f"phase = {phase}").select("examples").distinct()
             dealt = derive(dealt, shard=f"pmod(xxhash64(1, examples), {shards})")
             train = partial(_train, network, _LEARNING_RATE * (1 - phase / phases))
-            # Left to itself, Spark would give one task several shards, which are small but slow.
-            dealt = dealt.repartition(shards, "shard")
+            # A fixed count, because coalescing goes by bytes and shards are small but slow.
+            dealt = dealt.repartition(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
             replicas = map_groups(dealt, ["shard"], train, "at int, weighted double, weight bigint")
             mean = replicas.groupBy("at").agg(*named(value="float(sum(weighted) / sum(weight))"))
             parameters = mean.toArrow().sort_by("at")["value"].to_numpy()

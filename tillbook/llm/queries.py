@@ -25,7 +25,7 @@ from tillbook.storage.scratch import scratch_folder
 BYTE_BPE = "byte_bpe_50k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 SHARDS = range(64)
-# The classifiers learn no label of these documents, so their accuracy can be measured on them.
+# The toxicity model learns no label of these documents, so its accuracy can be measured on them.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
 
 
@@ -37,8 +37,7 @@ def tokenizer_file(name: str) -> str:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality by both views and combined, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
-    model = fit_quality(docs, read_table(spark, data_dir, "labels").where(f"NOT {HELD_OUT}"))
-    return derive(score_quality(docs, model), held_out=HELD_OUT)
+    return score_quality(docs, fit_quality(docs, read_table(spark, data_dir, "labels")))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
