@@ -50,7 +50,7 @@ def test_running_sums_equal_a_plain_window(unusual_spark):
 
 def test_identical_rows_in_uneven_partitions_are_numbered_densely(spark):
     rows = spark.range(0, 1000, 1, 9).where("id < 50 OR id > 600").selectExpr("1 AS same")
-    numbered = ranking.number_rows(rows, "line").collect()
+    numbered = ranking.number_stored_rows(stage(rows), "true", "line").collect()
     assert sorted(row.line for row in numbered) == list(range(1, 450))
 
 
@@ -183,6 +183,21 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert sorted(map(sorted, members.values())) == [[*range(200)], [*range(500, 600)], [900, 901]]
 
 
+def test_the_links_of_a_hub_are_spread_over_tasks(unusual_spark, monkeypatch):
+    edges, shares = unusual_spark.range(1, 9000, 1, 12).selectExpr("0L AS a", "id AS b"), []
+
+    def measure(links, groups, keys, **settings):
+        at_hub = join_lookup(links, groups, keys, **settings).selectExpr("node = 0 AS is_hub")
+        rows = rows_of(at_hub.selectExpr("is_hub", "spark_partition_id()"))
+        shares.extend(Counter(task for is_hub, task in rows if is_hub).values())
+        raise InterruptedError
+
+    monkeypatch.setattr("tillbook.operators.graph.join_lookup", measure)
+    with pytest.raises(InterruptedError):
+        connected_components(edges)
+    assert sum(shares) == 8999 and len(shares) > 1
+
+
 def assert_is_page_rank(found: list[tuple], edges: list[tuple]) -> None:
     nodes = sorted({node for edge in edges for node in edge[:2]})
     weights = np.zeros((len(nodes), len(nodes)))

@@ -21,12 +21,6 @@ _WORKING_COLUMNS = ("_slice", "_stamp", "_first_stamp", "_before", "_total")
 _POSITION = "_before + _stamp - _first_stamp + 1"
 
 
-def number_rows(df: DataFrame, name: str) -> DataFrame:
-    """Add a column that takes each value from 1 to the row count once, by a copy but no shuffle."""
-    numbered = _with_offsets(stage(_stamped(df)), "1L", ())
-    return derive(numbered, **{name: _POSITION}).drop(*_WORKING_COLUMNS)
-
-
 def count_by_file(table: DataFrame, kept: str, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """The census for ``number_stored_rows`` and its size. The pass can also count ``by`` others."""
     files = _with_origin(table, kept).groupBy("_file", *by)
@@ -36,7 +30,7 @@ def count_by_file(table: DataFrame, kept: str, by: Sequence[str] = ()) -> tuple[
 def number_stored_rows(
     table: DataFrame, kept: str, name: str, census: tuple[DataFrame, int] | None = None
 ) -> DataFrame:
-    """``number_rows`` without the copy, for the rows of a whole Parquet table that are ``kept``.
+    """Number the ``kept`` rows of a whole Parquet table from 1, without a copy or a sort.
 
     A row's file and its index there give it a place among all rows that no split or retry changes.
     With n rows kept, those placed up to n are numbered by their place. The others fill the places

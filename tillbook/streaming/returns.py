@@ -9,13 +9,12 @@ from tillbook.operators.joins import join_lookup
 from tillbook.operators.timeline import totals_as_of
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import stage
-from tillbook.storage.tables import AppendTable, KeyedTable
+from tillbook.storage.tables import ClusteredTable, KeyedTable
 from tillbook.streaming.base import StreamJob
 
-_WEEKS_PER_PERIOD = 4
 _EVENTS = (
     "message_id bigint, customer_id bigint, product_id string, moment timestamp_ntz, "
-    "is_sale boolean, week bigint, period bigint"
+    "is_sale boolean, week bigint"
 )
 _QUICK_RETURNS = (
     "message_id bigint, customer_id bigint, product_id string, returned_at timestamp_ntz, "
@@ -27,13 +26,13 @@ class QuickReturns(StreamJob):
     """Each return with its customer's purchases of the product in the 168 hours before, counted.
 
     A stream-stream join would hold both sides in state for ever and emit every pair of a busy key.
-    Events go to a table partitioned by time instead. An event can only affect returns in its own
+    Events go to a table clustered by week instead. An event can only affect returns in its own
     week and the next, so a batch rereads just those weeks and the one before, for just its keys.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
         super().__init__(spark, root, rules)
-        self._events = AppendTable(spark, f"{root}/events", _EVENTS, partition_by="period")
+        self._events = ClusteredTable(spark, f"{root}/events", _EVENTS, "week")
         self.table = KeyedTable(spark, f"{root}/returns", _QUICK_RETURNS, ["message_id"])
 
     def store(self, batch: DataFrame, load: int) -> None:
@@ -41,9 +40,8 @@ class QuickReturns(StreamJob):
             sales_and_returns(self._new_lines(batch, load)).where(HAS_PURCHASE_KEY),
             moment="invoice_date",
             week="floor(unix_date(day) / 7)",
-            period=f"floor(unix_date(day) / {7 * _WEEKS_PER_PERIOD})",
         )
-        self._events.append(added.hint("rebalance", "period"), load)
+        self._events.add(added, load)
         nearby = stage(self._events_near(added, load))
         found = quick_returns(nearby.where("is_sale"), nearby.where("affected AND NOT is_sale"))
         self.table.merge(found, load)
@@ -54,19 +52,12 @@ class QuickReturns(StreamJob):
 
     def _events_near(self, added: DataFrame, load: int) -> DataFrame:
         """Stored events of the added keys within a week, and whether their week is ``affected``."""
-        periods = {
-            (week + shift) // _WEEKS_PER_PERIOD
-            for (week,) in added.select("week").distinct().collect()
-            for shift in (-1, 0, 1)
-        }
         weeks = (
             derive(added, shift="explode(array(-1, 0, 1))")
             .groupBy(*PURCHASE_KEY, *named(week="week + shift"))
             .agg(*named(affected="max(shift) >= 0"))
         )
-        stored = self._events.read(load)
-        in_reach = stored.where(stored["period"].isin(periods))
-        return join_lookup(in_reach, weeks, [*PURCHASE_KEY, "week"])
+        return join_lookup(self._events.near(weeks, load), weeks, [*PURCHASE_KEY, "week"])
 
 
 def quick_returns(sales: DataFrame, returns: DataFrame) -> DataFrame:
