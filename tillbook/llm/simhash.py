@@ -24,6 +24,7 @@ from tillbook.functions.expressions import derive, named
 from tillbook.llm.batches import TEXT, Columns, carried, map_batches, map_texts
 from tillbook.llm.linking import group_leaders, spanning_links, tiles
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.ranking import top_per_group
 from tillbook.storage.scratch import stage
 
 SHINGLE_WORDS = 3
@@ -78,6 +79,21 @@ def simhash_groups(
     )
 
 
+def without_near_copies(
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The rows that ``simhash_groups`` keeps, whole. Their texts are shuffled once and not copied.
+
+    Of rows that are equal in id and text any one stays. Each task thins them before the shuffle.
+    """
+    identity = "concat_ws('/', doc_id, xxhash64(text))"
+    rows = docs.select(*named(given="struct(*)", identity=identity))
+    texts = rows.select("identity", "given.doc_id", "given.text")
+    kept = simhash_groups(texts, shingle_words, max_distance, ["identity"]).where("kept")
+    once = top_per_group(rows, ["identity"], ["identity"], 1)
+    return once.join(kept, "identity", "left_semi").select("given.*")
+
+
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> bytes:
     """The bits that are set in over half of a UTF-8 text's shingle hashes, least byte first.
 
