@@ -16,7 +16,7 @@ from tillbook.functions.expressions import derive
 from tillbook.llm.packing import assemble_sequences, cut_into_pieces, pack
 from tillbook.llm.quality import fit_quality, score_quality
 from tillbook.llm.queries import BYTE_BPE, tokenizer_file
-from tillbook.llm.simhash import simhash_groups
+from tillbook.llm.simhash import without_near_copies
 from tillbook.llm.toxicity import fit_toxicity, score_toxicity
 from tillbook.queries.inputs import read_table
 from tillbook.session import build_session
@@ -40,7 +40,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each SimHash component, the one with the smallest id."""
-    return simhash_groups(docs, carry=DOCUMENT_COLUMNS).where("kept").select(DOCUMENT_COLUMNS)
+    return without_near_copies(docs.select(DOCUMENT_COLUMNS))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
