@@ -20,7 +20,7 @@ from tillbook.storage.scratch import shared_folder
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 TEXT = "coalesce(make_valid_utf8(CAST(text AS STRING)), '')"
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 500_000
 
 _shipping = threading.Lock()
 _supplied_contexts: WeakSet = WeakSet()
@@ -62,6 +62,8 @@ def map_batches(
         for batch in batches:
             for columns in compute(batch) if batch.num_rows else ():
                 yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers are reused, and would otherwise hold on to the peak of every job that they ran.
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

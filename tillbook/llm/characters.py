@@ -79,7 +79,7 @@ class Characters:
     def _running_hash(self) -> tuple[np.ndarray, np.ndarray]:
         """Running sums of a polynomial hash, from which that of any stretch takes two lookups."""
         size = len(self.points)
-        powers, inverse_powers = _powers(max(1 << 20, size))
+        powers, inverse_powers = _powers(max(1 << 19, size))
         sums = np.zeros(size + 1, np.uint64)
         np.multiply(self.folded + 1, powers[:size], out=sums[1:])
         return np.cumsum(sums, out=sums), inverse_powers

@@ -5,7 +5,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import TEXT
 from tillbook.llm.characters import (
     BETWEEN_SPACES,
     DIGIT,
@@ -25,15 +24,17 @@ LEVELS = 32
 # Eleven kinds of words, each overall and where densest, and two kinds of repeats.
 CONTENT_WIDTH = 2 * 11 + 2 + len(KINDS) + WORD_BUCKETS
 
-_SIZE = f"coalesce(try_cast(n_chars AS BIGINT), length({TEXT}))"
-_LINES = rf"split({TEXT}, '\n')"
+_TEXT = "coalesce(text, '')"
+_SPACES = f"octet_length({_TEXT}) - octet_length(replace({_TEXT}, ' '))"
+_SIZE = f"coalesce(try_cast(n_chars AS BIGINT), length({_TEXT}))"
+_LINES = rf"split({_TEXT}, '\n')"
 _METADATA = (
     f"pmod(xxhash64(CAST(source AS STRING)), {LEVELS})",
     f"pmod(xxhash64(CAST(lang AS STRING)), {LEVELS})",
     f"1.5 * log2(greatest({_SIZE}, 1))",
     f"2 * log2(size({_LINES}))",
     f"2 * log2(1 + array_max(transform({_LINES}, line -> octet_length(line))))",
-    f"2 * greatest({_SIZE}, 0) / (1 + octet_length({TEXT}) - octet_length(replace({TEXT}, ' ')))",
+    f"2 * greatest({_SIZE}, 0) / (1 + {_SPACES})",
 )
 
 

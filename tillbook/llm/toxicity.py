@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.expressions import named
-from tillbook.llm.batches import TEXT, Columns, as_lists, map_texts
+from tillbook.llm.batches import SLICE_BYTES, TEXT, Columns, as_lists, bounds_of, map_texts, slices
 from tillbook.llm.characters import WORDS, Characters, Tokens
 from tillbook.llm.crf import ChainCrf, fit_crf
 from tillbook.llm.token_labels import label_tokens
@@ -27,7 +27,7 @@ class ToxicityModel(NamedTuple):
     """The tagger, and the regression that turns a text's marginals into its score."""
 
     tagger: ChainCrf
-    verdict: Logistic
+    scorer: Logistic
 
 
 def fit_toxicity(
@@ -40,7 +40,7 @@ def fit_toxicity(
     that are null or contradict each other are ignored. Without toxic examples nothing is toxic.
     """
     texts, toxic = _training_texts(docs, known_labels(labels, "toxic"), max_documents, max_chars)
-    _, tokens, hashes = _tokenized(texts)
+    tokens, hashes = _tokenized_in_slices(texts)
     features, follows = _feature_indices(hashes), tokens.follows
     tagger = fit_crf(features, follows, label_tokens(hashes[:2], tokens, toxic), FEATURES)
 
@@ -64,7 +64,7 @@ def score_toxicity(
     def score(texts: pa.StringArray) -> Columns:
         text_starts, tokens, hashes = _tokenized(texts)
         inside, _ = model.tagger.marginals(_feature_indices(hashes), tokens.follows)
-        scores = sigmoid(model.verdict.log_odds(_evidence(inside, tokens)))
+        scores = sigmoid(model.scorer.log_odds(_evidence(inside, tokens)))
         return {
             "score": scores,
             "predicted": (scores >= 0.5).astype(np.int32),
@@ -108,6 +108,17 @@ def _tokenized(texts: pa.StringArray) -> tuple[np.ndarray, Tokens, np.ndarray]:
     return characters.bounds, tokens, np.stack(hashes)
 
 
+def _tokenized_in_slices(texts: pa.StringArray) -> tuple[Tokens, np.ndarray]:
+    """``_tokenized`` in less memory, for when the words' positions don't matter."""
+    parts = [part["text"] for part in slices(pa.record_batch({"text": texts}), texts, SLICE_BYTES)]
+    _, tokens, hashes = zip(*map(_tokenized, parts or [texts]), strict=True)
+    starts, ends, counts = (
+        np.concatenate([getattr(part, field) for part in tokens])
+        for field in ("starts", "ends", "counts")
+    )
+    return Tokens(starts, ends, bounds_of(counts)), np.concatenate(hashes, axis=1)
+
+
 def _feature_indices(hashes: np.ndarray) -> np.ndarray:
     return (hashes & (FEATURES - 1)).view(np.int64)
 

@@ -60,15 +60,18 @@ def bounded_sample(rows: DataFrame, stratum: str, limit: int) -> pa.Table:
     """For each of a few strata, the ``limit`` rows with the least ``draw``, a 64-bit hash.
 
     Rows of equal draw are copies, of which the least stands for all. A first pass counts the rows,
-    so that only about twice the sample is ever sorted.
+    so that a threshold on the hash leaves only about twice the sample to be fetched and sorted.
     """
     rows = rows.withColumn("stratum", F.expr(stratum))
     sizes = rows.groupBy("stratum").agg(F.approx_count_distinct("draw")).collect()
-    likely = F.lit(False)
+    likely, expected = F.lit(False), 2 * limit + 100
     for value, size in sizes:
-        highest = min(2**64 * (2 * limit + 100) // max(size, 1), 2**64 - 1) - 2**63
+        highest = min(2**64 * expected // max(size, 1), 2**64 - 1) - 2**63
         likely |= (F.col("stratum") == value) & (F.col("draw") <= highest)
     distinct = rows.where(likely).groupBy("stratum", "draw").agg(F.min(F.struct("*")).alias("row"))
-    turn = F.expr("row_number() OVER (PARTITION BY stratum ORDER BY draw)")
-    chosen = distinct.withColumn("turn", turn).where(f"turn <= {limit}").select("row.*")
-    return chosen.toArrow().sort_by([("draw", "ascending"), ("stratum", "ascending")])
+    fetched = distinct.select("row.*").limit(2 * expected * len(sizes)).toArrow()
+
+    fetched = fetched.sort_by([("stratum", "ascending"), ("draw", "ascending")])
+    strata = fetched["stratum"].to_numpy()
+    turns = np.arange(len(strata)) - np.searchsorted(strata, strata)
+    return fetched.filter(turns < limit).sort_by("draw")
