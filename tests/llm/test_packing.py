@@ -55,6 +55,13 @@ def test_encoding_word_by_word_changes_no_id(texts):
     assert byte_bpe(DEFINITION).encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_both_merging_libraries_class_every_character_alike():
+    points = [*range(0x3000), *range(0x3000, 0xD800, 97), *range(0x10000, 0x32000, 97)]
+    texts = ["a{0}'s 1{0}'s !{0}'s {0}{0}\n\n{0}".format(chr(point)) for point in points]
+    expected = [TOKENIZER.encode(text, add_special_tokens=False).ids for text in texts]
+    assert byte_bpe(DEFINITION).encode(pa.array(texts)).to_pylist() == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.dictionaries(st.integers(1, 40), st.integers(1, 4) | st.integers(1, 10**12)))
 def test_a_plan_uses_every_piece_once_and_overfills_nothing(histogram):

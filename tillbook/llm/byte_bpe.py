@@ -1,16 +1,25 @@
 """Byte-level BPE token ids for many texts at once."""
 
 import json
+import re
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from tillbook.errors import SettingError
 from tillbook.llm.batches import as_lists, bounds_of, cut_bytes, encode_by_parts, raw_bytes
 
-_WORDS_PER_CALL = 100
+_WORDS_PER_CALL = 200
+
+# How byte-level tokenizers cut a text before they merge.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Outside these long-settled ranges, libraries may differ on what is a letter or a digit.
+_UNSETTLED = re.compile(r"[^\x00-\u021f\u0400-\u045f\u2010-\u2027\u4e00-\u9fa5]")
+# In a vocabulary these bytes stand for themselves, and the others are numbered from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
 # First bytes of characters that cannot be white space. Four others can start Unicode's spaces.
 _STARTS_WORD = np.arange(256) > ord(" ")
@@ -18,19 +27,27 @@ _STARTS_WORD[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
 
 class ByteBpe:
-    """Gives the ids that ``tokenizers`` gives, but asks it about each distinct word only once.
+    """Gives the ids that ``tokenizers`` gives, in a fraction of the time.
 
     A byte-level tokenizer never merges across the start of a space that leads a word, so texts can
-    be cut there and the words joined in any other order. Repeats are most of any text.
+    be cut there, and each distinct word encoded once. ``tiktoken`` does that faster, and with the
+    same result for the tokenizers that ``check_definition`` accepts. Special tokens and rarer
+    scripts are left to ``tokenizers`` itself.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        vocabulary = self.tokenizer.get_vocab()
-        self.byte_lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self.byte_lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.specials = [one.content for one in self.tokenizer.get_added_tokens_decoder().values()]
+        hidden = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
+        ranks = {
+            token.translate(hidden).encode("latin-1"): number
+            for token, number in self.tokenizer.get_vocab().items()
+        }
+        self.quick = tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.byte_lengths = np.zeros(max(ranks.values()) + 1, np.int16)
+        self.byte_lengths[list(ranks.values())] = [len(token) for token in ranks]
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         data, bounds = raw_bytes(texts)
@@ -41,16 +58,23 @@ class ByteBpe:
         opens_call = ~_leads_word(data, bounds)[bounds[:-1]]
         opens_call[::_WORDS_PER_CALL] = True
         calls = cut_bytes(data, np.append(bounds[:-1][opens_call], len(data)))
-        encoded = [np.zeros(0, np.uint32)]
-        for text in calls.cast(pa.large_string()).to_pylist():
-            (encoding,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
-            encoded.append(np.array(encoding.ids, np.uint32))
-        ids = np.concatenate(encoded)
+        encoded = map(self._encode_text, calls.cast(pa.large_string()).to_pylist())
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
         return as_lists(ids, np.searchsorted(bounds_of(self.byte_lengths[ids]), bounds))
 
+    def _encode_text(self, text: str) -> np.ndarray:
+        if _UNSETTLED.search(text) or any(special in text for special in self.specials):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        return self.quick.encode_to_numpy(text, disallowed_special=())
+
 
+@lru_cache(maxsize=1)
 def check_definition(definition: str) -> None:
-    """Refuse a tokenizer whose tokens could depend on the neighbouring words."""
+    """Refuse a tokenizer whose tokens could depend on neighbouring words, or on who merges them.
+
+    If ids rise with the merges and every token is its own encoding, then merging by listed pairs
+    and merging by the ids of the results come to the same.
+    """
     settings = json.loads(definition)
     splitter = settings["pre_tokenizer"] or {}
     plain_specials = all(
@@ -67,6 +91,14 @@ def check_definition(definition: str) -> None:
     ):
         raise SettingError("The tokenizer must be a plain byte-level one, without a normalizer.")
 
+    model, vocabulary = Tokenizer.from_str(definition).model, settings["model"]["vocab"]
+    merged = ["".join(pair).replace(" ", "") for pair in settings["model"]["merges"]]
+    specials = {token["content"] for token in settings["added_tokens"]}
+    longer = [token for token in vocabulary if len(token) > 1 and token not in specials]
+    in_order = merged == sorted(longer, key=vocabulary.get)
+    if not in_order or any(len(model.tokenize(token)) != 1 for token in merged):
+        raise SettingError("The tokenizer's vocabulary must be what its merges make, in order.")
+
 
 @lru_cache(maxsize=1)
 def byte_bpe(definition: str) -> ByteBpe:
