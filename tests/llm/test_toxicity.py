@@ -67,6 +67,16 @@ def test_insults_are_found_to_the_character_and_odd_rows_are_clean(spark, model)
     assert set(" ".join(quoted[102]).split()) <= set(INSULTS)
 
 
+def test_given_spans_teach_a_phrase_of_harmless_words(spark):
+    rng = random.Random(3)
+    rows = [(key, "So wet sock " * (key % 2) + prose(rng, 30) + "a sock") for key in range(60)]
+    labels = spark.createDataFrame([(key, key % 2) for key in range(60)], LABELS)
+    spans = labels.where("toxic = 1").selectExpr("doc_id", "3 AS start", "11 AS end")
+    taught = fit_toxicity(documents(spark, rows), labels, spans)
+    found = score_toxicity(documents(spark, [(1, "a sock and a wet sock")]), taught).first()
+    assert (found.predicted, [span[:2] for span in found.spans]) == (1, [(13, 21)])
+
+
 @pytest.mark.parametrize(
     ("rows", "labels"),
     [([], [(1, 1)]), (ODD_ROWS, []), (ODD_ROWS, [(0, 0), (4, 0)])],

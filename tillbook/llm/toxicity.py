@@ -31,18 +31,28 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_documents: int = 4000, max_chars: int = 3_000_000
+    docs: DataFrame,
+    labels: DataFrame,
+    spans: DataFrame | None = None,
+    max_documents: int = 4000,
+    max_chars: int = 3_000_000,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
     The fit uses a sample of whole, distinct texts: of each class at most ``max_documents``, with at
-    most ``max_chars`` characters together. Their tokens are labelled by ``label_tokens``. Labels
+    most ``max_chars`` characters together. A word is labelled toxic if it starts within one of the
+    ``spans`` (``doc_id, start, end``); without them, ``label_tokens`` infers which are. Labels
     that are null or contradict each other are ignored. Without toxic examples nothing is toxic.
     """
-    texts, toxic = _training_texts(docs, known_labels(labels, "toxic"), max_documents, max_chars)
-    tokens, hashes = _tokenized_in_slices(texts)
+    sample = _training_sample(docs, known_labels(labels, "toxic"), max_documents, max_chars)
+    toxic = sample["label"].to_numpy() == 1
+    tokens, hashes = _tokenized_in_slices(sample["text"].combine_chunks())
     features, follows = _feature_indices(hashes), tokens.follows
-    tagger = fit_crf(features, follows, label_tokens(hashes[:2], tokens, toxic), FEATURES)
+    if spans is None:
+        tags = label_tokens(hashes[:2], tokens, toxic)
+    else:
+        tags = _within_spans(tokens, sample["doc_id"].to_pylist(), spans)
+    tagger = fit_crf(features, follows, tags, FEATURES)
 
     evidence = _evidence(tagger.marginals(features, follows)[0], tokens)
     # One more example says that a text without evidence is clean, even if no label does.
@@ -62,56 +72,68 @@ def score_toxicity(
     """
 
     def score(texts: pa.StringArray) -> Columns:
-        text_starts, tokens, hashes = _tokenized(texts)
+        tokens, hashes = _tokenized(texts)
         inside, _ = model.tagger.marginals(_feature_indices(hashes), tokens.follows)
         scores = sigmoid(model.scorer.log_odds(_evidence(inside, tokens)))
         return {
             "score": scores,
             "predicted": (scores >= 0.5).astype(np.int32),
-            "spans": _spans(inside, tokens, text_starts),
+            "spans": _spans(inside, tokens),
         }
 
     return map_texts(docs, score, f"score double, predicted int, spans array<{_SPAN}>", carry)
 
 
-def _training_texts(
+def _training_sample(
     docs: DataFrame, known: DataFrame, max_documents: int, max_chars: int
-) -> tuple[pa.StringArray, np.ndarray]:
-    """The sample's texts and whether each is toxic. Their sizes are checked before fetching."""
+) -> pa.Table:
+    """The sample's ids, labels and texts. Their sizes are checked before any text is fetched."""
     texts = docs.select("doc_id", *named(text=TEXT)).withColumn("draw", F.xxhash64("text"))
     with scratch_scope():
         sizes = stage(texts.selectExpr("doc_id", "draw", "length(text) AS chars"))
         sample = bounded_sample(join_lookup(sizes, known, ["doc_id"]), "label", max_documents)
 
     chosen, room = {}, [max_chars, max_chars]
-    for row in sample.to_pylist():
+    for at, row in enumerate(sample.to_pylist()):
         if row["chars"] <= room[row["label"]]:
             room[row["label"]] -= row["chars"]
-            chosen[row["draw"]] = row["label"]
+            chosen[row["draw"]] = at
     wanted = ", ".join(f"{draw}L" for draw in chosen) or "NULL"
     fetched = texts.where(f"draw IN ({wanted})").select("draw", "text").distinct()
     fetched = fetched.toArrow().sort_by("draw")
-    toxic = np.array([chosen[draw] for draw in fetched["draw"].to_pylist()], bool)
-    return fetched["text"].combine_chunks(), toxic
+    rows = np.array([chosen[draw] for draw in fetched["draw"].to_pylist()], int)
+    return sample.take(rows).append_column("text", fetched["text"])
 
 
-def _tokenized(texts: pa.StringArray) -> tuple[np.ndarray, Tokens, np.ndarray]:
-    """Where each text starts, its words, and their hashes: whole, by stem and by ending."""
+def _within_spans(tokens: Tokens, doc_ids: list[int], spans: DataFrame) -> np.ndarray:
+    text_of = {doc_id: at for at, doc_id in enumerate(doc_ids)}
+    listed = ", ".join(map(str, text_of)) or "NULL"
+    sampled = spans.where(f"doc_id IN ({listed})").select("doc_id", "start", "end")
+    tags = np.zeros(len(tokens.starts), bool)
+    for doc_id, *span in sampled.dropna().distinct().collect():
+        first, last = tokens.bounds[text_of[doc_id] :][:2]
+        tags[slice(*first + np.searchsorted(tokens.starts[first:last], span))] = True
+    return tags
+
+
+def _tokenized(texts: pa.StringArray) -> tuple[Tokens, np.ndarray]:
+    """The words, placed within their own texts, and their hashes: whole, by stem and by ending."""
     characters = Characters(texts)
-    starts, ends, _ = tokens = characters.split(WORDS)
+    starts, ends, bounds = tokens = characters.split(WORDS)
     stretches = [
         (starts, ends),
         (starts, np.minimum(starts + STEM_CHARS, ends)),
         (np.maximum(ends - STEM_CHARS, starts), ends),
     ]
     hashes = [characters.hashes(*stretch) + kind for kind, stretch in enumerate(stretches)]
-    return characters.bounds, tokens, np.stack(hashes)
+    origins = characters.bounds[tokens.owners]
+    return Tokens(starts - origins, ends - origins, bounds), np.stack(hashes)
 
 
 def _tokenized_in_slices(texts: pa.StringArray) -> tuple[Tokens, np.ndarray]:
-    """``_tokenized`` in less memory, for when the words' positions don't matter."""
+    """``_tokenized`` in less memory."""
     parts = [part["text"] for part in slices(pa.record_batch({"text": texts}), texts, SLICE_BYTES)]
-    _, tokens, hashes = zip(*map(_tokenized, parts or [texts]), strict=True)
+    tokens, hashes = zip(*map(_tokenized, parts or [texts]), strict=True)
     starts, ends, counts = (
         np.concatenate([getattr(part, field) for part in tokens])
         for field in ("starts", "ends", "counts")
@@ -133,14 +155,13 @@ def _evidence(inside: np.ndarray, tokens: Tokens) -> np.ndarray:
     return np.log1p(np.column_stack([count, density]))
 
 
-def _spans(inside: np.ndarray, tokens: Tokens, text_starts: np.ndarray) -> pa.ListArray:
+def _spans(inside: np.ndarray, tokens: Tokens) -> pa.ListArray:
     toxic = np.flatnonzero(inside >= 0.5)
     opens = (np.diff(toxic, prepend=-2) > 1) | ~tokens.follows[toxic]
     first, last = toxic[opens], toxic[np.roll(opens, -1)]
-    origin = text_starts[np.searchsorted(tokens.bounds, first, "right") - 1]
     fields = {
-        "start": (tokens.starts[first] - origin).astype(np.int32),
-        "end": (tokens.ends[last] - origin).astype(np.int32),
+        "start": tokens.starts[first].astype(np.int32),
+        "end": tokens.ends[last].astype(np.int32),
         "probability": np.maximum.reduceat(inside[toxic], np.flatnonzero(opens)),
     }
     spans = pa.StructArray.from_arrays(list(fields.values()), list(fields))
