@@ -203,7 +203,7 @@ def _stream_job(spark: SparkSession, args: argparse.Namespace) -> StreamJob:
         case "fact_load":
             return FactLoad(spark, root, table("dim_country"), rules)
         case "landed_files":
-            return LandedFilesLoad(spark, root)
+            return LandedFilesLoad(spark, root, rules)
         case "daily_market_sales":
             return DailyMarketSales(spark, root, rules)
         case "rfm_metrics":

@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
-from tillbook.functions.money import exact_units, total, whole_units
+from tillbook.functions.money import total, whole_units
 from tillbook.learning.holdout import at_every_cut_off
 from tillbook.model.lines import merchandise_sales, sales
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -59,8 +59,9 @@ def _levels_and_outcomes(weekly: DataFrame, weeks: int) -> DataFrame:
         return whole_units(total(f"if(at = {week}, units, NULL)"))
 
     def level(smoothing: float) -> str:
-        term = exact_units(f"{smoothing}D * pow({1 - smoothing}D, -1 - at) * sqrt(units)")
-        return f"pow(sum({term}) FILTER (WHERE at < 0), 2)"
+        # In whole billionths, the sum doesn't depend on the order of its terms.
+        term = f"floor(1e9 * {smoothing}D * pow({1 - smoothing}D, -1 - at) * sqrt(units))"
+        return f"pow(sum({term}) FILTER (WHERE at < 0) / 1e9, 2)"
 
     shifted = at_every_cut_off(materialize(weekly), "week", weeks)
     return (

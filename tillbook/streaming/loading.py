@@ -77,8 +77,8 @@ class LandedFilesLoad(StreamJob):
     no body is kept twice. Stored lines carry the manifest's ``loaded_file_id``.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, rules: TradingRules = DEFAULT_RULES):
+        super().__init__(spark, root, rules)
         self.parsed = AppendTable(spark, f"{root}/parsed", landed.PARSED, partition_by="outcome")
         self.manifest = KeyedTable(spark, f"{root}/manifest", _MANIFEST, ["delivery"])
 
@@ -90,7 +90,7 @@ class LandedFilesLoad(StreamJob):
         new_ids = arrivals.join(known, "delivery", "left_anti").select("file_id")
 
         files = join_lookup(batch, new_ids, ["file_id"], "left_semi")
-        parsed = union_all([landed.parse_files(files), landed.unsupported_files(files)])
+        parsed = union_all([landed.parse_files(files, self.rules), landed.unsupported_files(files)])
         rejected = f"max(if(outcome = '{landed.REJECTED_FILE}', 'rejected', NULL))"
         outcomes = self.parsed.append(parsed, load).groupBy("file_id")
         outcomes = outcomes.agg(*named(status=rejected, **_RECORD_COUNTS))
