@@ -8,35 +8,48 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows
 from tillbook.errors import SettingError
+from tillbook.llm.batches import cut_bytes, raw_bytes
 from tillbook.llm.piece_model import BPE, BYTE, NORMAL, UNIGRAM, UNKNOWN, parse_model
 from tillbook.llm.queries import PIECE_BPE, sentence_piece_ids, tokenizer_file
 from tillbook.llm.sentence_pieces import decode_documents, encode_documents
-from tillbook.llm.transducer import PieceTransducer, compiled
+from tillbook.llm.transducer import Normaliser, PieceTransducer, compiled
 
 PATH = tokenizer_file(PIECE_BPE)
 CONTENT = Path(PATH).read_bytes()
 LIBRARY = SentencePieceProcessor(model_proto=CONTENT)
+# Characters that the rules widen, compose, delete or turn into spaces, and some that they leave.
+REWRITTEN = "aAeb  ▁Ａﬁ¨ｶﾞ漢\t\0\x01\xa0\u0301\u0302\u0323\u1100\u1161\u11a8\u200b\u3000"
 
 
-def model_file(scores: dict[str, float], algorithm: int, prefix: int, squeeze: int, fallback=1):
-    """The bytes of a model with these pieces."""
+def nested(number: int, content: bytes) -> bytes:
+    """A Protocol Buffers field of variable length."""
+    size, head = len(content), [8 * number + 2]
+    while size >= 0x80:
+        size, low = divmod(size, 0x80)
+        head.append(0x80 + low)
+    return bytes([*head, size]) + content
 
-    def nested(number: int, content: bytes) -> bytes:
-        return bytes([8 * number + 2, len(content)]) + content
 
-    pieces = [("<unk>", 0, UNKNOWN), *((f"<0x{byte:02X}>", 0, BYTE) for byte in range(256))]
+def model_file(
+    scores: dict[str, float], algorithm: int, prefix: int, squeeze: int, fallback=1, rules=None
+) -> bytes:
+    """The bytes of a model with these pieces, and with one of the library's sets of rules."""
+    pieces = [("<unk>", 0, UNKNOWN)]
+    pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * fallback)]
     pieces += [(text, score, NORMAL) for text, score in scores.items()]
     entries = (
         nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
     )
     trainer = nested(2, bytes([0x18, algorithm, 0x98, 0x02, fallback]))
-    return b"".join(entries) + trainer + nested(3, bytes([0x18, prefix, 0x20, squeeze]))
+    mapping = SentencePieceNormalizer(rule_name=rules or "identity").serialized_normalizer_spec()
+    spaces = bytes([0x18, prefix, 0x20, squeeze, 0x28, 1])
+    return b"".join(entries) + trainer + nested(3, mapping + spaces)
 
 
 @settings(deadline=None, database=None, max_examples=200)
@@ -66,9 +79,49 @@ def test_other_models_and_normalisers_agree_with_the_library(algorithm, prefix,
         assert ids == expected if algorithm == BPE else sorted(ids) == sorted(expected)
 
 
+@pytest.mark.parametrize("rules", [None, "nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize(("prefix", "squeeze"), [(1, 0), (1, 1), (0, 0), (0, 1)])
+def test_character_rules_normalise_as_in_the_library(rules, prefix, squeeze):
+    rng = random.Random(4)
+    content = model_file({"a": -1}, UNIGRAM, prefix, squeeze, rules=rules)
+    texts = ["".join(rng.choices(REWRITTEN, k=rng.randrange(9))) for _ in range(3000)]
+    texts.append("".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)])))
+    library, normaliser = SentencePieceProcessor(None, content), Normaliser(parse_model(content))
+
+    for batch in (texts, [""], ["\x01"], ["plain"]):
+        found = cut_bytes(*normaliser.apply(*raw_bytes(pa.array(batch))))
+        assert found.to_pylist() == [library.normalize(text).encode() for text in batch]
+
+
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize("fallback", [0, 1])
+def test_a_normalising_model_encodes_and_decodes_documents(spark, tmp_path, algorithm, fallback):
+    rng, path = random.Random(5), tmp_path / "made_up.model"
+    scores = {text: -rng.uniform(1, 9) for text in [*"abefié▁", "▁a", "fi", "▁fi", "ab"]}
+    path.write_bytes(model_file(scores, algorithm, 1, 1, fallback, "nmt_nfkc"))
+    library = SentencePieceProcessor(str(path))
+    rows = [(at, "".join(rng.choices(REWRITTEN, k=rng.randrange(12)))) for at in range(300)]
+    rows += ODD_ROWS
+
+    encoded = encode_documents(documents(spark, rows), str(path))
+    found = decode_documents(encoded, str(path), ["doc_id", "ids"])
+    expected = [(key, library.encode(text or "")) for key, text in rows]
+    assert_same_rows(rows_of(found), [(key, ids, library.decode(ids)) for key, ids in expected])
+
+
+@pytest.mark.parametrize(("prefix", "squeeze"), [(1, 0), (1, 1), (0, 0), (0, 1)])
+def test_leading_spaces_decode_as_in_the_library(spark, tmp_path, prefix, squeeze):
+    rng, path = random.Random(6), tmp_path / "made_up.model"
+    path.write_bytes(model_file({"▁": -1, "a": -2, "▁a": -3, "▁▁": -4}, BPE, prefix, squeeze, 0))
+    lists = [rng.choices(range(5), k=rng.randrange(5)) for _ in range(200)]
+    found = decode_documents(spark.createDataFrame(pa.table({"ids": lists})), str(path), ["ids"])
+    library = SentencePieceProcessor(str(path))
+    assert_same_rows(rows_of(found), [(ids, library.decode(ids)) for ids in lists])
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
-    with pytest.raises(SettingError, match="byte fallback"):
-        parse_model(model_file({"a": -1}, BPE, 1, 0, fallback=0))
+    with pytest.raises(SettingError, match="a piece for each character"):
+        parse_model(model_file({"a": -1, "ab": -2}, BPE, 1, 0))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])

@@ -28,6 +28,7 @@ class PieceModel(NamedTuple):
     algorithm: int
     adds_prefix: bool
     squeezes_spaces: bool
+    character_rules: bytes
 
 
 def parse_model(content: bytes) -> PieceModel:
@@ -43,9 +44,8 @@ def parse_model(content: bytes) -> PieceModel:
     texts = {piece.text for piece in pieces if piece.kind == NORMAL}
     needs = {
         "be a unigram or BPE model": trainer.get(3, UNIGRAM) in (UNIGRAM, BPE),
-        "have byte fallback": trainer.get(35),
+        "have a piece for unknown text": any(piece.kind == UNKNOWN for piece in pieces),
         "mark spaces before words": normalizer.get(5, True) and not trainer.get(24),
-        "have no character map": not normalizer.get(2),
         "have no user-defined or unused pieces": not {USER_DEFINED, UNUSED}
         & {piece.kind for piece in pieces},
         "have a piece for each character of its pieces": texts.issuperset("".join(texts)),
@@ -53,7 +53,11 @@ def parse_model(content: bytes) -> PieceModel:
     if unmet := [need for need, is_met in needs.items() if not is_met]:
         raise SettingError(f"The SentencePiece model must {' and '.join(unmet)}.")
     return PieceModel(
-        pieces, trainer.get(3, UNIGRAM), bool(normalizer.get(3, 1)), bool(normalizer.get(4, 1))
+        pieces,
+        algorithm=trainer.get(3, UNIGRAM),
+        adds_prefix=bool(normalizer.get(3, True)),
+        squeezes_spaces=bool(normalizer.get(4, True)),
+        character_rules=normalizer.get(2, b""),
     )
 
 

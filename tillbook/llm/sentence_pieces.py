@@ -26,8 +26,9 @@ def encode_documents(
     """Each document's ``ids`` and ``n_tokens``, and whether decoding gives the text back.
 
     The ids are those of the SentencePiece library, without begin or end marks. A null or empty text
-    has none. ``round_trip`` is false only where the model's normaliser loses something, as it does
-    with a literal "▁". Every row is encoded by itself, whether its id is null or repeated.
+    has none. ``round_trip`` is false only where the model loses something: a literal "▁", a
+    character that its rules replace, or one that is unknown and has no byte fallback. Every row is
+    encoded by itself, whether its id is null or repeated.
     """
     content = Path(model_path).read_bytes()
     decoder = _Decoder(parse_model(content))
@@ -55,10 +56,14 @@ def decode_documents(
 
 
 class _Decoder:
-    """The inverse transducer. It has two states, because the first piece drops the added space."""
+    """The inverse transducer. It has two states, because the first piece drops the added space.
+
+    A model that squeezes spaces stays in the first state until it has written something.
+    """
 
     def __init__(self, model: PieceModel):
         later, first = [], []
+        drops_space = model.adds_prefix or model.squeezes_spaces
         for text, _, kind in [*model.pieces, ("", 0, None)]:
             if kind == NORMAL:
                 surface = text.replace(SPACE_MARK, " ").encode()
@@ -67,20 +72,21 @@ class _Decoder:
             else:
                 surface = b"" if kind == CONTROL else _UNKNOWN_SURFACE
             later.append(surface)
-            first.append(surface.removeprefix(b" " * (kind == NORMAL and model.adds_prefix)))
+            first.append(surface.removeprefix(b" " * (kind == NORMAL and drops_space)))
         self.size = len(model.pieces)
         self.outputs = pa.array(later + first, pa.large_binary())
         self.is_visible = np.array([bool(surface) for surface in later])
+        self.opens_text = np.array(list(map(bool, first if model.squeezes_spaces else later)))
 
     def decode(self, lists: pa.ListArray) -> pa.StringArray:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < self.size), ids, self.size)
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-        visible = np.append(np.flatnonzero(self.is_visible[ids]), len(ids))
+        opening = np.append(np.flatnonzero(self.opens_text[ids]), len(ids))
         # Bytes on either side of a control id don't make a character together.
         cuts = np.union1d(bounds, np.flatnonzero(~self.is_visible[ids]))
-        firsts = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[firsts[firsts < bounds[1:]]] += self.size + 1
+        firsts = opening[np.searchsorted(opening, bounds[:-1])]
+        ids[np.arange(len(ids)) <= np.repeat(firsts, np.diff(bounds))] += self.size + 1
         data, ends = raw_bytes(self.outputs.take(ids))
         stretches = pa.array(_repaired(cut_bytes(data, ends[cuts]).to_pylist()), pa.string())
         return pc.binary_join(as_lists(stretches, np.searchsorted(cuts, bounds)), "")

@@ -1,6 +1,6 @@
 """A SentencePiece model as a cascade of weighted finite-state transducers.
 
-    input ∘ normaliser ∘ lexicon with byte fallback ∘ junctions
+    input ∘ character rules ∘ space marks ∘ lexicon with byte fallback ∘ junctions
 
 Weights are in the tropical semiring, and the encoding is the shortest path. In a unigram model a
 piece weighs minus its score, and all junctions are free. A BPE model's scores are merge priorities,
@@ -16,10 +16,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-
-from tillbook.llm.batches import as_lists, encode_by_parts, owners_of, raw_bytes
+import pyarrow.compute as pc
+
+from tillbook.llm.batches import (
+    as_lists,
+    bounds_of,
+    cut_bytes,
+    encode_by_parts,
+    owners_of,
+    raw_bytes,
+)
+from tillbook.llm.character_map import CharacterMap
 from tillbook.llm.characters import mix
-from tillbook.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, PieceModel, parse_model
+from tillbook.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_model
 
 _START, _IN_WORD, _IN_GAP = _STATES = range(3)
 _BYTES_PER_LATTICE = 200_000
@@ -27,19 +36,29 @@ _REMEMBERED_JUNCTIONS = 1 << 21
 
 
 class Normaliser:
-    """Rewrites bytes: marks spaces, adds the leading one, and drops surplus ones if so set."""
+    """Applies the character rules, marks spaces, adds the leading one and drops surplus ones."""
 
     def __init__(self, model: PieceModel):
         mark = SPACE_MARK.encode()
-        prefix = mark * model.adds_prefix
+        self.characters = CharacterMap(model.character_rules) if model.character_rules else None
+        self.prefixes = pa.array(["", SPACE_MARK * model.adds_prefix], pa.large_string())
         self.squeezes = model.squeezes_spaces
-        before_word = {_START: prefix, _IN_WORD: b"", _IN_GAP: mark * self.squeezes}
+        before_word = {_START: b"", _IN_WORD: b"", _IN_GAP: mark * self.squeezes}
         outputs = [before_word[state] + bytes([byte]) for state in _STATES for byte in range(256)]
         for state in _STATES:
             outputs[256 * state + ord(" ")] = b"" if self.squeezes else before_word[state] + mark
         self.outputs = pa.array(outputs, pa.large_binary())
 
     def apply(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # A text has its leading space even if the rules then delete all its characters.
+        prefixes = self.prefixes.take(np.sign(np.diff(bounds)))
+        if self.characters:
+            data, bounds = self.characters.apply(data, bounds)
+        marked = cut_bytes(*self._mark_spaces(data, bounds)).view(pa.large_string())
+        texts = pc.binary_join_element_wise(prefixes, marked, pa.scalar("", pa.large_string()))
+        return raw_bytes(pc.utf8_rtrim(texts, SPACE_MARK) if self.squeezes else texts)
+
+    def _mark_spaces(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         in_word = data != ord(" ")
         states = np.where(np.roll(in_word, 1), np.uint16(_IN_WORD), np.uint16(_IN_GAP))
         firsts = bounds[:-1]
@@ -52,7 +71,10 @@ class Normaliser:
 
 
 class Lexicon:
-    """A trie over the bytes of the pieces, with byte arcs for characters that have no piece."""
+    """A trie over the bytes of the pieces, with byte arcs for characters that have no piece.
+
+    In a model without byte fallback, those arcs give the unknown piece.
+    """
 
     def __init__(self, model: PieceModel):
         spellings = {
@@ -75,7 +97,11 @@ class Lexicon:
         self.lengths = np.ones(len(model.pieces), np.int32)
         self.lengths[list(spellings)] = [len(text) for text in spellings.values()]
         fallback = {piece.text: at for at, piece in enumerate(model.pieces) if piece.kind == BYTE}
-        self.byte_pieces = np.array([fallback[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        self.unknown = [piece.kind for piece in model.pieces].index(UNKNOWN)
+        self.falls_back = bool(fallback)
+        self.byte_pieces = np.array(
+            [fallback.get(f"<0x{byte:02X}>", self.unknown) for byte in range(256)], np.int32
+        )
 
     def arcs(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and piece of every arc of the lattice; none reaches past its start's limit."""
@@ -177,7 +203,8 @@ class PieceTransducer:
         """The ids on each text's shortest path, which splits wherever no arc spans two bytes."""
         data, bounds = self.normaliser.apply(*raw_bytes(texts))
         can_cut = self.lexicon.separable[data[:-1], data[1:]]
-        return encode_by_parts(data, bounds, can_cut, self._encode_parts)
+        paths = encode_by_parts(data, bounds, can_cut, self._encode_parts)
+        return paths if self.lexicon.falls_back else _without_runs(paths, self.lexicon.unknown)
 
     def _encode_parts(self, parts: pa.LargeBinaryArray) -> pa.ListArray:
         bounds = raw_bytes(parts)[1]
@@ -218,3 +245,11 @@ class PieceTransducer:
 def compiled(content: bytes) -> PieceTransducer:
     """The transducer for the content of a model file, compiled once per process."""
     return PieceTransducer(parse_model(content))
+
+
+def _without_runs(paths: pa.ListArray, piece: int) -> pa.ListArray:
+    """The paths with each run of one piece cut down to its first."""
+    ids, bounds = paths.values.to_numpy(), paths.offsets.to_numpy()
+    kept = (ids != piece) | (np.roll(ids, 1) != piece)
+    kept[bounds[bounds < len(ids)]] = True
+    return as_lists(ids[kept], bounds_of(kept)[bounds])
