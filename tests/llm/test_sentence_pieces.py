@@ -59,6 +59,13 @@ def test_the_shortest_path_is_the_librarys_encoding(texts):
     assert found == [LIBRARY.encode(text) for text in texts]
 
 
+def test_long_unbroken_runs_get_the_librarys_encoding():
+    rng = random.Random(7)
+    texts = ["a" * 300_001, " " * 50_000, "=-" * 20_000, "".join(rng.choices("acgt", k=50_000))]
+    texts += ["".join(rng.choices("aeinrst", k=length)) for length in range(50, 400, 10)]
+    assert compiled(CONTENT).encode(pa.array(texts)).to_pylist() == LIBRARY.encode(texts)
+
+
 @pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
 @pytest.mark.parametrize(("prefix", "squeeze"), [(1, 0), (1, 1), (0, 0), (0, 1)])
 def test_other_models_and_normalisers_agree_with_the_library(algorithm, prefix, squeeze):
@@ -71,6 +78,7 @@ def test_other_models_and_normalisers_agree_with_the_library(algorithm, prefix,
     content = model_file(scores, algorithm, prefix, squeeze)
     library = SentencePieceProcessor(model_proto=content)
     texts = ["".join(rng.choices("aaabb  éz漢", k=rng.randrange(25))) for _ in range(300)]
+    texts += ["".join(rng.choices("aab é", k=length)) for length in (70, 200, 500)]
 
     found = PieceTransducer(parse_model(content)).encode(pa.array(texts)).to_pylist()
     for ids, expected in zip(found, library.encode(texts), strict=True):

@@ -33,6 +33,8 @@ from tillbook.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, Pie
 _START, _IN_WORD, _IN_GAP = _STATES = range(3)
 _BYTES_PER_LATTICE = 200_000
 _REMEMBERED_JUNCTIONS = 1 << 21
+# Array steps pay off within words of ordinary length, and beyond it while so many parts last.
+_ORDINARY_BYTES, _PARTS_PER_STEP = 64, 16
 
 
 class Normaliser:
@@ -222,6 +224,9 @@ class PieceTransducer:
         starts, pieces = self.lexicon.arcs(data, bounds[1:][part])
         depths = starts - bounds[part[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
+        longest = np.sort(np.diff(bounds))[::-1]
+        wide = longest[_PARTS_PER_STEP:].max(initial=_ORDINARY_BYTES)
+        order, tail = np.split(order, [np.count_nonzero(depths < wide)])
         distance, last = np.full(len(data) + 1, np.inf), np.zeros(len(data) + 1, np.int32)
         for turn, arcs in enumerate(np.split(order, np.flatnonzero(np.diff(depths[order])) + 1)):
             start, piece = starts[arcs], pieces[arcs]
@@ -232,6 +237,7 @@ class PieceTransducer:
                 weight[~self.junctions.allowed(last[start], piece)] = np.inf
             shorter = np.flatnonzero(weight < distance[end])
             distance[end[shorter]], last[end[shorter]] = weight[shorter], piece[shorter]
+        self._relax_singly(starts[tail], pieces[tail], memoryview(distance), memoryview(last))
 
         on_path, at, first = np.zeros(len(data) + 1, bool), bounds[1:], bounds[:-1]
         while len(at):
@@ -240,6 +246,21 @@ class PieceTransducer:
             at, first = at[at > first], first[at > first]
         return as_lists(last[on_path], np.cumsum(on_path)[bounds])
 
+    def _relax_singly(
+        self, starts: np.ndarray, pieces: np.ndarray, distance: memoryview, last: memoryview
+    ) -> None:
+        """Go on arc by arc through the few long parts, such as a letter repeated without end."""
+
+        @lru_cache(maxsize=1 << 16)
+        def allowed(*pair: int) -> bool:
+            return not self.junctions or self.junctions.allowed(*np.array(pair)[:, None])[0]
+
+        lengths, weights = memoryview(self.lexicon.lengths), memoryview(self.weights)
+        for start, piece in zip(memoryview(starts), memoryview(pieces), strict=True):
+            end, weight = start + lengths[piece], distance[start] + weights[piece]
+            if weight < distance[end] and allowed(last[start], piece):
+                distance[end], last[end] = weight, piece
+
 
 @lru_cache(maxsize=1)
 def compiled(content: bytes) -> PieceTransducer:
