@@ -91,7 +91,7 @@ def embedding_groups(
     placed = stage(points.join(placed, "key").join(cliques, "key", "left"))
     found = stage(
         map_batches(
-            tiles(_leaf_members(placed), forest.leaf_size),
+            tiles(_leaf_members(placed), forest.leaf_size, partial(_with_vectors, placed)),
             partial(_verify, min_cosine),
             "key string, links bigint, partner string",
         )
@@ -211,17 +211,20 @@ def _cliques(points: DataFrame, crowded: DataFrame, min_cosine: float) -> DataFr
 
 def _leaf_members(placed: DataFrame) -> DataFrame:
     """The members of each leaf, among which those of its largest clique need not meet."""
-    members = derive(placed, bucket="explode(leaves)")
+    members = placed.selectExpr("key", "clique_key", "explode(leaves) AS bucket")
     cliques = members.where("clique_key IS NOT NULL").groupBy("bucket", "clique_key").count()
     largest = cliques.groupBy("bucket").agg(*named(largest="max((count, clique_key)).clique_key"))
     return join_lookup(members, largest, ["bucket"], "left").select(
-        "bucket",
-        "key",
-        *named(
-            passive="(clique_key = largest) IS TRUE",
-            payload="(key, copies, vector, norm, xxhash64(coalesce(clique_key, key)) AS clique, "
-            "filter(leaves, leaf -> leaf < bucket) AS earlier)",
-        ),
+        "bucket", "key", *named(passive="(clique_key = largest) IS TRUE")
+    )
+
+
+def _with_vectors(placed: DataFrame, members: DataFrame) -> DataFrame:
+    """Add what ``_verify`` needs. The join moves each vector once, and then copies it."""
+    return derive(
+        members.join(placed, "key"),
+        payload="(key, copies, vector, norm, xxhash64(coalesce(clique_key, key)) AS clique, "
+        "filter(leaves, leaf -> leaf < bucket) AS earlier)",
     )
 
 

@@ -1,6 +1,6 @@
 """From buckets of candidates to groups of near copies, without ever listing a bucket's pairs."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
 
@@ -15,13 +15,20 @@ from tillbook.operators.joins import join_lookup
 from tillbook.storage.scratch import stage
 
 
-def tiles(members: DataFrame, block_size: int) -> DataFrame:
+def tiles(
+    members: DataFrame,
+    block_size: int,
+    add_payload: Callable[[DataFrame], DataFrame] = lambda members: members,
+) -> DataFrame:
     """Cut every bucket into tiles, so that each pair of its members meets in exactly one.
 
     ``members`` has a ``bucket``, a ``key`` that is unique there, a ``payload`` and ``passive``,
     which marks members that need not meet each other. A tile has two lists of about ``block_size``
     payloads at most, ``these`` and ``those``; a null ``those`` means that ``these`` meet each
     other. A bucket of any size is thus compared in full, by as many tasks as it needs.
+
+    Large payloads should come from ``add_payload`` instead. It runs after the buckets are measured,
+    so that their copies are shuffled only once, into the tiles.
     """
     sizes = members.groupBy("bucket").agg(*named(active="count_if(NOT passive)", size="count(*)"))
     blocks = sizes.where("active > 0 AND size > 1").select(
@@ -31,7 +38,7 @@ def tiles(members: DataFrame, block_size: int) -> DataFrame:
         ),
     )
     placed = derive(
-        join_lookup(members, blocks, ["bucket"]),
+        add_payload(join_lookup(members, blocks, ["bucket"])),
         block="if(passive, active + pmod(xxhash64(key), others), pmod(xxhash64(key), active))",
         partner="explode(sequence(0L, if(passive, active, active + others) - 1))",
     )
