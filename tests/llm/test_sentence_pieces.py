@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows
 from tillbook.errors import SettingError
 from tillbook.llm.batches import cut_bytes, raw_bytes
-from tillbook.llm.piece_model import BPE, BYTE, NORMAL, UNIGRAM, UNKNOWN, parse_model
+from tillbook.llm.piece_model import BPE, BYTE, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED, parse_model
 from tillbook.llm.queries import PIECE_BPE, sentence_piece_ids, tokenizer_file
 from tillbook.llm.sentence_pieces import decode_documents, encode_documents
 from tillbook.llm.transducer import Normaliser, PieceTransducer, compiled
@@ -38,10 +38,13 @@ def nested(number: int, content: bytes) -> bytes:
 def model_file(
     scores: dict[str, float], algorithm: int, prefix: int, squeeze: int, fallback=1, rules=None
 ) -> bytes:
-    """The bytes of a model with these pieces, and with one of the library's sets of rules."""
+    """The bytes of a model with these pieces, and with one of the library's sets of rules.
+
+    Pieces that score 0 are user-defined.
+    """
     pieces = [("<unk>", 0, UNKNOWN)]
     pieces += [(f"<0x{byte:02X}>", 0, BYTE) for byte in range(256 * fallback)]
-    pieces += [(text, score, NORMAL) for text, score in scores.items()]
+    pieces += [(text, score, NORMAL if score else USER_DEFINED) for text, score in scores.items()]
     entries = (
         nested(1, nested(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
         for text, score, kind in pieces
@@ -127,7 +130,28 @@ def test_leading_spaces_decode_as_in_the_library(spark, tmp_path, prefix, squeez
     assert_same_rows(rows_of(found), [(ids, library.decode(ids)) for ids in lists])
 
 
+@pytest.mark.parametrize("algorithm", [UNIGRAM, BPE])
+@pytest.mark.parametrize(("fallback", "rules"), [(1, None), (1, "nmt_nfkc_cf"), (0, "nfkc")])
+def test_user_defined_pieces_agree_with_the_library(spark, tmp_path, algorithm, fallback, rules):
+    rng, path = random.Random(8), tmp_path / "made_up.model"
+    scores = {text: -rng.uniform(0.01, 2) for text in [*"abfi>▁", "▁a", "ab", "ba", ">a", "bab"]}
+    # They overlap, begin alike, and hold characters that have no piece or that the rules rewrite.
+    marks = ["<A>", "<A>b", "<ﬁ>", "b<", "\n", "▁bb", "aab", "漢a", "a漢字"]
+    path.write_bytes(model_file(scores | dict.fromkeys(marks, 0), algorithm, 1, 1, fallback, rules))
+    library = SentencePieceProcessor(str(path))
+    parts = [*marks, *"aabb <>Aﬁ漢字\u0338"]
+    rows = [(at, "".join(rng.choices(parts, k=rng.randrange(12)))) for at in range(2000)]
+    rows += [(2000, "<A>" * 500), (2001, "")]
+
+    encoded = encode_documents(documents(spark, rows).coalesce(1), str(path))
+    found = decode_documents(encoded, str(path), ["doc_id", "ids"])
+    expected = [(key, library.encode(text)) for key, text in rows]
+    assert_same_rows(rows_of(found), [(key, ids, library.decode(ids)) for key, ids in expected])
+
+
 def test_a_model_that_would_be_encoded_wrongly_is_refused():
+    with pytest.raises(SettingError, match="unmarked space"):
+        parse_model(model_file({"a": -1, "a a": 0}, BPE, 1, 0))
     with pytest.raises(SettingError, match="a piece for each character"):
         parse_model(model_file({"a": -1, "ab": -2}, BPE, 1, 0))
 

@@ -1,9 +1,14 @@
 """The character rules of a SentencePiece model, such as NFKC, as a transducer over bytes.
 
 The model file holds them as a double-array trie of the texts to replace, followed by the
-replacements. At each place the longest rule applies, and other characters pass unchanged.
+replacements. At each place the longest rule applies, and other characters pass unchanged. So do
+user-defined pieces, which come before any rule.
 """
 
+import re
+from collections.abc import Sequence
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -11,12 +16,15 @@ from tillbook.llm.batches import bounds_of, cut_bytes, raw_bytes
 
 # The fields of a trie's 32-bit unit, as the file format lays them out.
 _LABEL, _ENDS_RULE, _FAR_OFFSET, _VALUE = 0x800000FF, 0x100, 0x200, 0x7FFFFFFF
+_UNCHANGED = -1
 
 
 class CharacterMap:
     """Applies the rules to many texts at once."""
 
-    def __init__(self, rules: bytes):
+    def __init__(self, rules: bytes, protected: Sequence[bytes]):
+        choices = b"|".join(map(re.escape, sorted(protected, key=len, reverse=True)))
+        self.protected = re.compile(b"(?=(%b))" % choices) if protected else None
         trie_bytes = int.from_bytes(rules[:4], "little")
         self.units = np.frombuffer(rules, "<u4", trie_bytes // 4, 4).astype(np.int64)
         self.offsets = self.units >> 10 << np.where(self.units & _FAR_OFFSET, 8, 0)
@@ -26,8 +34,10 @@ class CharacterMap:
 
     def apply(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rewritten bytes of texts that lie end to end, and the new bounds between them."""
-        starts, ends, addresses = self._longest_rules(data, bounds)
-        applied = _leftmost(starts, ends)
+        matches = np.hstack([self._protected(data, bounds), self._rules(data, bounds)])
+        starts, ends, addresses = matches
+        applied = read_from_left(starts, ends)
+        applied = applied[addresses[applied] != _UNCHANGED]
         cuts = np.unique(np.concatenate([bounds, starts[applied], ends[applied]]))
         stretches = cut_bytes(data, cuts)
         chosen = np.arange(len(stretches))
@@ -36,8 +46,14 @@ class CharacterMap:
         written, places = raw_bytes(pa.concat_arrays([stretches, self.outputs]).take(chosen))
         return written, places[np.searchsorted(cuts, bounds)]
 
-    def _longest_rules(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The start, end and replacement's address of the longest rule at each place with one."""
+    def _protected(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Like ``_rules``, for the longest user-defined piece at each place with one."""
+        texts = pairwise(bounds) if self.protected else ()
+        found = (match for text in texts for match in self.protected.finditer(data.data, *text))
+        return np.fromiter(((*match.span(1), _UNCHANGED) for match in found), (np.int64, 3)).T
+
+    def _rules(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The start, end and replacement's address of every matching rule, longest first."""
         starts = np.flatnonzero(self.units[self.offsets[0] ^ data] & _LABEL == data)
         limits = bounds[np.searchsorted(bounds, starts, "right")]
         states, depth = np.full(len(starts), self.offsets[0]), 0
@@ -51,12 +67,14 @@ class CharacterMap:
             found.append([starts[final], starts[final] + depth, self.units[states[final]] & _VALUE])
             alive = exists & (starts + depth < limits)
             starts, limits, states = starts[alive], limits[alive], states[alive]
-        longest_first = np.concatenate(found[::-1], axis=1)
-        return longest_first[:, np.unique(longest_first[0], return_index=True)[1]]
+        return np.concatenate(found[::-1], axis=1)
 
 
-def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Which matches apply when reading from the left. Only those that overlap need a look."""
+def read_from_left(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of the matches that apply. Of those at one place, the first listed is taken."""
+    starts, firsts = np.unique(starts, return_index=True)
+    ends = ends[firsts]
+    # Only matches that overlap need a look.
     overlaps = starts[1:] < np.maximum.accumulate(ends)[:-1]
     before = np.flatnonzero(overlaps)
     applied, reached = np.ones(len(starts), bool), 0
@@ -65,4 +83,4 @@ def _leftmost(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
             applied[match] = False
         else:
             reached = ends[match]
-    return applied
+    return firsts[applied]

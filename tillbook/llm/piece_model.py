@@ -46,8 +46,10 @@ def parse_model(content: bytes) -> PieceModel:
         "be a unigram or BPE model": trainer.get(3, UNIGRAM) in (UNIGRAM, BPE),
         "have a piece for unknown text": any(piece.kind == UNKNOWN for piece in pieces),
         "mark spaces before words": normalizer.get(5, True) and not trainer.get(24),
-        "have no user-defined or unused pieces": not {USER_DEFINED, UNUSED}
-        & {piece.kind for piece in pieces},
+        "have no unused pieces": all(piece.kind != UNUSED for piece in pieces),
+        "have no unmarked space in a user-defined piece": not any(
+            piece.kind == USER_DEFINED and " " in piece.text for piece in pieces
+        ),
         "have a piece for each character of its pieces": texts.issuperset("".join(texts)),
     }
     if unmet := [need for need, is_met in needs.items() if not is_met]:

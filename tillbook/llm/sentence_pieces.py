@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import Columns, as_lists, cut_bytes, map_rows, map_texts, raw_bytes
-from tillbook.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel, parse_model
+from tillbook.llm.piece_model import (
+    BYTE,
+    CONTROL,
+    NORMAL,
+    SPACE_MARK,
+    USER_DEFINED,
+    PieceModel,
+    parse_model,
+)
 from tillbook.llm.transducer import compiled
 
 # Large slices share more words, and each distinct word's lattice is searched once per slice.
@@ -65,14 +73,15 @@ class _Decoder:
         later, first = [], []
         drops_space = model.adds_prefix or model.squeezes_spaces
         for text, _, kind in [*model.pieces, ("", 0, None)]:
-            if kind == NORMAL:
+            is_text = kind in (NORMAL, USER_DEFINED)
+            if is_text:
                 surface = text.replace(SPACE_MARK, " ").encode()
             elif kind == BYTE:
                 surface = bytes([int(text[1:-1], 16)])
             else:
                 surface = b"" if kind == CONTROL else _UNKNOWN_SURFACE
             later.append(surface)
-            first.append(surface.removeprefix(b" " * (kind == NORMAL and drops_space)))
+            first.append(surface.removeprefix(b" " * (is_text and drops_space)))
         self.size = len(model.pieces)
         self.outputs = pa.array(later + first, pa.large_binary())
         self.is_visible = np.array([bool(surface) for surface in later])

@@ -6,11 +6,13 @@ Weights are in the tropical semiring, and the encoding is the shortest path. In
 piece weighs minus its score, and all junctions are free. A BPE model's scores are merge priorities,
 not costs. But a sequence of pieces is the BPE encoding of its text exactly if every two neighbours
 are the encoding of theirs (Berglund, Martens and van der Merwe, CIAA 2024). So there the junctions
-weigh 0 or infinity, and the one finite path is the one that merging would find.
+weigh 0 or infinity, and the one finite path is the one that merging would find. User-defined
+pieces are never merged in a BPE model, and weigh less than any other in a unigram model.
 
 The composition is built only for the states that an input reaches, and for many inputs at once.
 """
 
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import pairwise
 
@@ -26,15 +28,27 @@ from tillbook.llm.batches import (
     owners_of,
     raw_bytes,
 )
-from tillbook.llm.character_map import CharacterMap
+from tillbook.llm.character_map import CharacterMap, read_from_left
 from tillbook.llm.characters import mix
-from tillbook.llm.piece_model import BPE, BYTE, NORMAL, SPACE_MARK, UNKNOWN, PieceModel, parse_model
+from tillbook.llm.piece_model import (
+    BPE,
+    BYTE,
+    NORMAL,
+    SPACE_MARK,
+    UNKNOWN,
+    USER_DEFINED,
+    PieceModel,
+    parse_model,
+)
 
 _START, _IN_WORD, _IN_GAP = _STATES = range(3)
 _BYTES_PER_LATTICE = 200_000
 _REMEMBERED_JUNCTIONS = 1 << 21
 # Array steps pay off within words of ordinary length, and beyond it while so many parts last.
 _ORDINARY_BYTES, _PARTS_PER_STEP = 64, 16
+# In a unigram model, what an unknown character weighs beyond the heaviest piece, and what each
+# byte after the first takes off a user-defined piece.
+_UNKNOWN_PENALTY, _USER_BONUS = 10, 0.1
 
 
 class Normaliser:
@@ -42,7 +56,9 @@ class Normaliser:
 
     def __init__(self, model: PieceModel):
         mark = SPACE_MARK.encode()
-        self.characters = CharacterMap(model.character_rules) if model.character_rules else None
+        rules = model.character_rules
+        protected = [piece.text.encode() for piece in model.pieces if piece.kind == USER_DEFINED]
+        self.characters = CharacterMap(rules, protected) if rules else None
         self.prefixes = pa.array(["", SPACE_MARK * model.adds_prefix], pa.large_string())
         self.squeezes = model.squeezes_spaces
         before_word = {_START: b"", _IN_WORD: b"", _IN_GAP: mark * self.squeezes}
@@ -82,8 +98,9 @@ class Lexicon:
         spellings = {
             number: piece.text.encode()
             for number, piece in enumerate(model.pieces)
-            if piece.kind == NORMAL
+            if piece.kind in (NORMAL, USER_DEFINED)
         }
+        self.user_defined = np.array([piece.kind == USER_DEFINED for piece in model.pieces])
         prefixes = {text[:end] for text in spellings.values() for end in range(len(text) + 1)}
         states = {prefix: state for state, prefix in enumerate(sorted(prefixes))}
         self.transitions = np.zeros(256 * len(states), np.min_scalar_type(len(states)))
@@ -108,6 +125,7 @@ class Lexicon:
     def arcs(self, data: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and piece of every arc of the lattice; none reaches past its start's limit."""
         leads = data & 0xC0 != 0x80
+        character_of = np.cumsum(leads) - 1
         characters = np.flatnonzero(leads)
         starts, states, depth = characters, np.zeros(len(characters), np.intp), 0
         found, has_piece = [], np.zeros(len(data), bool)
@@ -115,14 +133,23 @@ class Lexicon:
             states = self.transitions[256 * states + data[starts + depth]].astype(np.intp)
             pieces, depth = self.outputs[states], depth + 1
             final = np.flatnonzero(pieces >= 0)
-            found.append((starts[final], pieces[final]))
-            has_piece[starts[final]] = True
+            found.append((at := starts[final], pieces[final]))
+            has_piece[at[character_of[at] == character_of[at + depth - 1]]] = True
             alive = np.flatnonzero((states > 0) & (starts + depth < limits[starts]))
             starts, states = starts[alive], states[alive]
-        unknown = np.flatnonzero(~has_piece[characters][np.cumsum(leads) - 1])
+        unknown = np.flatnonzero(~has_piece[characters][character_of])
         found.append((unknown, self.byte_pieces[data[unknown]]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
+    def frozen(self, starts: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The arcs that are left once the leftmost longest user-defined pieces must be taken."""
+        ends = starts + self.lengths[pieces]
+        given = np.flatnonzero(self.user_defined[pieces])[::-1]
+        taken = given[read_from_left(starts[given], ends[given])]
+        kept = np.searchsorted(starts[taken], ends) == np.searchsorted(ends[taken], starts, "right")
+        kept[taken] = True
+        return starts[kept], pieces[kept]
+
 
 class Junctions:
     """An acceptor whose state is the last piece, and which allows those that BPE leaves beside it.
@@ -200,6 +227,9 @@ class PieceTransducer:
             self.weights = np.where(self.junctions.buildable, 1, np.inf)
         else:
             self.weights = -np.array([piece.score for piece in model.pieces])
+            given = self.lexicon.user_defined
+            self.weights[given] = -_USER_BONUS * (self.lexicon.lengths[given] - 1)
+            self.weights[self.lexicon.byte_pieces] = self.weights.max() + _UNKNOWN_PENALTY
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids on each text's shortest path, which splits wherever no arc spans two bytes."""
@@ -222,6 +252,10 @@ class PieceTransducer:
         """
         part = owners_of(bounds)
         starts, pieces = self.lexicon.arcs(data, bounds[1:][part])
+        if self.junctions and self.lexicon.user_defined.any():
+            starts, pieces = self.lexicon.frozen(starts, pieces)
+        # An unknown character is paid for at its first byte.
+        weights = np.where(data[starts] & 0xC0 == 0x80, 0, self.weights[pieces])
         depths = starts - bounds[part[starts]]
         order = np.argsort(depths.astype(np.min_scalar_type(depths.max(initial=0))), kind="stable")
         longest = np.sort(np.diff(bounds))[::-1]
@@ -230,14 +264,15 @@ class PieceTransducer:
         distance, last = np.full(len(data) + 1, np.inf), np.zeros(len(data) + 1, np.int32)
         for turn, arcs in enumerate(np.split(order, np.flatnonzero(np.diff(depths[order])) + 1)):
             start, piece = starts[arcs], pieces[arcs]
-            end, weight = start + self.lexicon.lengths[piece], self.weights[piece]
+            end, weight = start + self.lexicon.lengths[piece], weights[arcs]
             if turn:
                 weight += distance[start]
             if turn and self.junctions:
                 weight[~self.junctions.allowed(last[start], piece)] = np.inf
             shorter = np.flatnonzero(weight < distance[end])
             distance[end[shorter]], last[end[shorter]] = weight[shorter], piece[shorter]
-        self._relax_singly(starts[tail], pieces[tail], memoryview(distance), memoryview(last))
+        rest = zip(*(memoryview(field[tail]) for field in (starts, pieces, weights)), strict=True)
+        self._relax_singly(rest, memoryview(distance), memoryview(last))
 
         on_path, at, first = np.zeros(len(data) + 1, bool), bounds[1:], bounds[:-1]
         while len(at):
@@ -247,7 +282,7 @@ class PieceTransducer:
         return as_lists(last[on_path], np.cumsum(on_path)[bounds])
 
     def _relax_singly(
-        self, starts: np.ndarray, pieces: np.ndarray, distance: memoryview, last: memoryview
+        self, arcs: Iterable[tuple[int, int, float]], distance: memoryview, last: memoryview
     ) -> None:
         """Go on arc by arc through the few long parts, such as a letter repeated without end."""
 
@@ -255,9 +290,9 @@ class PieceTransducer:
         def allowed(*pair: int) -> bool:
             return not self.junctions or self.junctions.allowed(*np.array(pair)[:, None])[0]
 
-        lengths, weights = memoryview(self.lexicon.lengths), memoryview(self.weights)
-        for start, piece in zip(memoryview(starts), memoryview(pieces), strict=True):
-            end, weight = start + lengths[piece], distance[start] + weights[piece]
+        lengths = memoryview(self.lexicon.lengths)
+        for start, piece, own_weight in arcs:
+            end, weight = start + lengths[piece], distance[start] + own_weight
             if weight < distance[end] and allowed(last[start], piece):
                 distance[end], last[end] = weight, piece
 
