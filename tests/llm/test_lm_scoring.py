@@ -99,6 +99,17 @@ def test_tokens_that_share_a_symbol_share_its_chance(spark):
     assert (chances[:OWN_SYMBOLS] == 1).all() and 0.1 < chances[OWN_SYMBOLS:].max() < 1
 
 
+def test_counts_add_up_over_slices_and_unlisted_tokens_are_spelled(spark):
+    docs = documents(spark, enumerate(["Ab ab, B " * 40_000] * 3)).coalesce(1)
+    vocabulary = count_vocabulary(docs, max_listed=10)
+    assert vocabulary.counts.tolist() == [240_000, 120_000, 120_000]
+    a, b = vocabulary.character_logs[[ord("a"), ord("b")]]
+    assert b - a == pytest.approx(math.log(3 / 2))
+    _, _, within = vocabulary.encode(pa.array(["ab Ba", "", "bba"]))
+    end = vocabulary.end_log
+    assert within == pytest.approx([0, b + a + end, 2 * b + a + end])
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     untrained = fit_masked_model(documents(spark, []), phases=1)
     assert rows_of(score_pseudo_likelihood(documents(spark, []), untrained)) == []

@@ -59,7 +59,9 @@ class Characters:
         self.kinds = _tables()[0].take(self.points)
 
     def split(self, groups: np.ndarray) -> Tokens:
-        grouped = groups.take(self.kinds)
+        # Translating bytes is several times as fast as indexing with them.
+        table = groups.tobytes().ljust(256, b"\0")
+        grouped = np.frombuffer(self.kinds.tobytes().translate(table), np.uint8)
         changes = np.flatnonzero(np.diff(grouped, prepend=np.uint8(0)) != 0)
         opens = np.flatnonzero(grouped[changes] != 0)
         starts = changes[opens]
@@ -70,6 +72,14 @@ class Characters:
         sums, inverse_powers = self._running_hash
         return mix((sums[ends] - sums[starts]) * inverse_powers[starts])
 
+    def alphabet(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct character other than white space, put in lower case, and its count."""
+        held = np.bincount(self.points)
+        points = np.flatnonzero(held)
+        kinds, folded = _tables()
+        points = points[kinds[points] != SPACE]
+        return folded[points].astype(np.int64), held[points]
+
     @cached_property
     def folded(self) -> np.ndarray:
         """The code points in lower case."""

@@ -33,7 +33,7 @@ from tillbook.llm.window_network import EDGE, OFFSETS, WindowNetwork
 from tillbook.session import shuffle_partitions
 from tillbook.storage.scratch import scratch_folder, scratch_scope
 
-# At 16 bytes a token, this bounds the vocabulary that is sent to every task.
+# At 18 bytes a token, this bounds the vocabulary that is sent to every task.
 MAX_LISTED = 1 << 22
 
 _EXAMPLES_PER_ROW = 256

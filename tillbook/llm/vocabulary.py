@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
-from tillbook.llm.batches import SLICE_BYTES, TEXT, Columns, map_batches, slices
+from tillbook.llm.batches import SLICE_BYTES, TEXT, Columns, bounds_of, map_batches, slices
 from tillbook.llm.characters import WORDS_AND_MARKS, Characters, Tokens
 from tillbook.llm.window_network import SYMBOLS
 from tillbook.storage.scratch import scratch_scope, stage
@@ -31,6 +31,7 @@ class Vocabulary(NamedTuple):
 
     listed: pd.Index
     counts: np.ndarray
+    symbols: np.ndarray
     symbol_counts: np.ndarray
     unlisted_counts: np.ndarray
     character_logs: np.ndarray
@@ -42,18 +43,25 @@ class Vocabulary(NamedTuple):
         ranks = self.listed.get_indexer(hashes)
         symbols, within = ranks.astype(np.int16), np.zeros(len(ranks))
 
-        shared = np.flatnonzero((ranks < 0) | (ranks >= OWN_SYMBOLS))
-        starts, ends, ranks = tokens.starts[shared], tokens.ends[shared], ranks[shared]
+        shared = np.flatnonzero(ranks >= OWN_SYMBOLS)
+        symbols[shared] = own = self.symbols.take(ranks[shared])
+        within[shared] = np.log(self.counts.take(ranks[shared]) / self.symbol_counts.take(own))
+
+        unlisted = np.flatnonzero(ranks < 0)
+        starts, ends = tokens.starts[unlisted], tokens.ends[unlisted]
         endings = _endings(characters, starts, ends)
-        symbols[shared] = OWN_SYMBOLS + endings
-        spelled = np.zeros(len(characters.folded) + 1)
-        np.cumsum(self.character_logs.take(characters.folded, mode="clip"), out=spelled[1:])
-        spelling = spelled[ends] - spelled[starts] + self.end_log
-        logs = np.log(self.unlisted_counts)[endings] + spelling
-        logs[ranks >= 0] = np.log(self.counts[ranks[ranks >= 0]])
-        within[shared] = logs - np.log(self.symbol_counts)[OWN_SYMBOLS + endings]
+        symbols[unlisted] = OWN_SYMBOLS + endings
+        shares = self.unlisted_counts / self.symbol_counts[OWN_SYMBOLS:]
+        within[unlisted] = np.log(shares)[endings] + self._spelling(characters, starts, ends)
         return tokens, symbols, within
 
+    def _spelling(self, characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The log-probability of writing each token character by character, and then stopping."""
+        bounds = bounds_of(ends - starts)
+        places = np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], ends - starts)
+        logs = self.character_logs.take(characters.folded[places], mode="clip")
+        return np.add.reduceat(logs, bounds[:-1]) + self.end_log
+
 
 def count_vocabulary(docs: DataFrame, max_listed: int) -> Vocabulary:
     """Count every token and character of all documents, and list up to ``max_listed`` tokens."""
@@ -83,9 +91,11 @@ def count_vocabulary(docs: DataFrame, max_listed: int) -> Vocabulary:
     # One more occurrence is shared among all code points. The last entry stands for unseen ones.
     seen = np.bincount(alphabet["key"].to_numpy(), alphabet["held"].to_numpy())
     total = seen.sum() + 1 + symbol_counts.sum()
+    ranks = np.arange(len(counts))
     return Vocabulary(
         pd.Index(listed["key"].to_numpy()),
         counts,
+        np.where(ranks < OWN_SYMBOLS, ranks, OWN_SYMBOLS + endings).astype(np.int16),
         symbol_counts,
         unlisted,
         np.log((np.append(seen, 0) + 1 / _CODE_POINTS) / total),
@@ -104,14 +114,21 @@ def _endings(characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def _count(batch: pa.RecordBatch) -> Iterator[Columns]:
-    for part in slices(batch, batch["text"], SLICE_BYTES):
-        characters, tokens, hashes = _tokenized(part["text"])
-        numbers, distinct = pd.factorize(hashes)
-        example = np.empty(len(distinct), np.intp)
-        example[numbers] = np.arange(len(numbers))
-        endings = _endings(characters, tokens.starts[example], tokens.ends[example])
-        yield {"key": distinct, "ending": endings, "held": np.bincount(numbers)}
-
-        held = np.bincount(characters.folded[characters.kinds > 0])
-        points = np.flatnonzero(held)
-        yield {"key": points, "ending": np.full(len(points), _CHARACTER), "held": held[points]}
+    """The counts of a whole batch, since most tokens recur in many of its slices."""
+    parts = slices(batch, batch["text"], SLICE_BYTES)
+    counted = pa.concat_tables(pa.table(some) for part in parts for some in _count_slice(part))
+    summed = counted.group_by(["key", "ending"], use_threads=False).aggregate([("held", "sum")])
+    for rows in summed.to_batches():
+        yield {"key": rows["key"], "ending": rows["ending"], "held": rows["held_sum"]}
+
+
+def _count_slice(part: pa.RecordBatch) -> Iterator[Columns]:
+    characters, tokens, hashes = _tokenized(part["text"])
+    numbers, distinct = pd.factorize(hashes)
+    example = np.empty(len(distinct), np.intp)
+    example[numbers] = np.arange(len(numbers))
+    endings = _endings(characters, tokens.starts[example], tokens.ends[example])
+    yield {"key": distinct, "ending": endings, "held": np.bincount(numbers)}
+
+    points, held = characters.alphabet()
+    yield {"key": points, "ending": np.full(len(points), _CHARACTER, np.int16), "held": held}

@@ -4,6 +4,7 @@ The neighbours' embeddings feed one tanh layer. The output is a two-level softma
 then a member of it, which gives exact probabilities over 4096 symbols for the cost of 128.
 """
 
+from itertools import pairwise
 from math import prod
 
 import numpy as np
@@ -26,7 +27,8 @@ _SHAPES = (
 )
 # With hidden values within 1, this keeps every exponential within single precision.
 _OUTPUT_LIMIT = 2.0
-_ROWS_AT_ONCE = 8192
+# So few that their logits stay in the processor's cache.
+_ROWS_AT_ONCE = 1024
 
 
 class WindowNetwork:
@@ -62,36 +64,37 @@ class WindowNetwork:
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log-probability of each target, given its row of neighbours."""
+        order = np.argsort((targets // MEMBERS).astype(np.uint8), kind="stable")
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
         result = np.empty(len(targets))
-        order = np.argsort(targets, kind="stable")
-        for start in range(0, len(order), _ROWS_AT_ONCE):
-            rows = order[start : start + _ROWS_AT_ONCE]
-            _, _, odds = self._forward(contexts[rows], targets[rows])
-            chances = odds[_chosen(targets[rows])].astype(np.float64) / _totals(odds)
-            result[rows] = np.log(np.maximum(chances, 1e-30)).sum(axis=0)
+        for group, rows in _classes(targets):
+            own = self._score_class(group, contexts[rows], targets[rows] % MEMBERS)
+            result[order[rows]] = own
         return result
 
     def gradient(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like the parameters."""
         order = np.argsort(targets, kind="stable")
-        contexts, targets = contexts[order], targets[order]
+        contexts, targets = contexts.take(order, axis=0), targets.take(order)
         inputs, hidden, errors = self._forward(contexts, targets)
-        errors /= _totals(errors)[..., None]
-        errors[_chosen(targets)] -= 1
+        errors *= (1 / len(targets) / _totals(errors))[..., None]
+        errors[_chosen(targets)] -= 1 / len(targets)
         class_errors, member_errors = errors
 
         slope = WindowNetwork(np.zeros_like(self.parameters))
-        slope.class_weights[:], slope.class_bias[:] = hidden.T @ class_errors, class_errors.sum(0)
-        back = class_errors @ self.class_weights.T
+        ones, back = np.ones(len(targets), hidden.dtype), np.empty_like(hidden)
+        slope.class_weights[:], slope.class_bias[:] = hidden.T @ class_errors, ones @ class_errors
         for group, rows in _classes(targets):
-            slope.member_weights[group] = hidden[rows].T @ member_errors[rows]
-            slope.member_bias[group] = member_errors[rows].sum(0)
-            back[rows] += member_errors[rows] @ self.member_weights[group].T
+            own = member_errors[rows]
+            np.dot(hidden[rows].T, own, out=slope.member_weights[group])
+            np.dot(ones[rows], own, out=slope.member_bias[group])
+            np.dot(own, self.member_weights[group].T, out=back[rows])
+        back += class_errors @ self.class_weights.T
         back *= 1 - hidden**2
-        slope.hidden_weights[:], slope.hidden_bias[:] = inputs.T @ back, back.sum(0)
+        slope.hidden_weights[:], slope.hidden_bias[:] = inputs.T @ back, ones @ back
         cells = contexts.astype(np.intp)[..., None] * _EMBEDDING + np.arange(_EMBEDDING)
         np.add.at(slope.embeddings.ravel(), cells.ravel(), (back @ self.hidden_weights.T).ravel())
-        return slope.parameters / len(targets)
+        return slope.parameters
 
     def trained(
         self, contexts: np.ndarray, targets: np.ndarray, steps: int, rate: float
@@ -103,34 +106,74 @@ class WindowNetwork:
         batches = [rows for rows in np.array_split(order, steps) if len(rows)]
         for step, rows in enumerate(batches, 1):
             gradient = network.gradient(contexts[rows], targets[rows])
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
             unbiased = (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             pace = rate * (1 - step / (len(batches) + 1)) * unbiased
-            network.parameters -= pace * mean / (np.sqrt(square) + 1e-4)
+            network.parameters -= _adam_step(gradient, mean, square, pace)
             for weights in (network.class_weights, network.member_weights):
                 weights.clip(-_OUTPUT_LIMIT, _OUTPUT_LIMIT, out=weights)
         return network
 
+    def _score_class(self, group: int, contexts: np.ndarray, members: np.ndarray) -> np.ndarray:
+        """``log_probabilities`` within one class, where one product gives both levels' logits."""
+        weights = np.empty((_HIDDEN + 1, CLASSES + MEMBERS), self.parameters.dtype)
+        weights[:-1, :CLASSES], weights[-1, :CLASSES] = self.class_weights, self.class_bias
+        weights[:-1, CLASSES:] = self.member_weights[group]
+        weights[-1, CLASSES:] = self.member_bias[group]
+        chances = np.empty((2, len(members)))
+        for start in range(0, len(members), _ROWS_AT_ONCE):
+            rows = slice(start, start + _ROWS_AT_ONCE)
+            _, hidden = self._hidden(contexts[rows])
+            odds = np.column_stack([hidden, np.ones(len(hidden), hidden.dtype)]) @ weights
+            np.exp(odds, out=odds)
+            chances[0, rows] = odds[:, group]
+            chances[1, rows] = odds[np.arange(len(odds)), CLASSES + members[rows]]
+            chances[:, rows] /= _totals(odds.reshape(-1, CLASSES)).reshape(-1, 2).T
+        return np.log(np.maximum(chances, 1e-30).prod(axis=0))
+
+    def _hidden(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' embeddings side by side, and the hidden values that they give."""
+        inputs = self.embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
+        hidden = inputs @ self.hidden_weights
+        hidden += self.hidden_bias
+        return inputs, np.tanh(hidden, out=hidden)
+
     def _forward(self, contexts: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, ...]:
         """Inputs, hidden values, and the odds of all classes and of the members of each target's.
 
         The targets must be sorted.
         """
-        inputs = self.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.tanh(inputs @ self.hidden_weights + self.hidden_bias)
+        inputs, hidden = self._hidden(contexts)
         logits = np.empty((2, len(targets), CLASSES), hidden.dtype)
         np.add(hidden @ self.class_weights, self.class_bias, out=logits[0])
         for group, rows in _classes(targets):
-            own = hidden[rows] @ self.member_weights[group]
-            np.add(own, self.member_bias[group], out=logits[1, rows])
+            np.dot(hidden[rows], self.member_weights[group], out=logits[1, rows])
+        logits[1] += self.member_bias.take(targets // MEMBERS, axis=0)
         return inputs, hidden, np.exp(logits, out=logits)
 
 
+def _adam_step(
+    gradient: np.ndarray, mean: np.ndarray, square: np.ndarray, pace: float
+) -> np.ndarray:
+    """Update both moments, and turn the gradient into the step, all in place.
+
+    The moments are kept as decayed sums, 10 and 100 times the means, which cancels in the step.
+    """
+    mean *= 0.9
+    mean += gradient
+    square *= 0.99
+    square += np.square(gradient, out=gradient)
+    step = np.sqrt(square, out=gradient)
+    step += 1e-3
+    np.divide(mean, step, out=step)
+    step *= pace
+    return step
+
+
 def _classes(targets: np.ndarray) -> list[tuple[int, slice]]:
-    """Each class that occurs among sorted targets, with its rows."""
-    bounds = np.searchsorted(targets, np.arange(CLASSES + 1) * MEMBERS)
-    return [(group, slice(*bounds[group : group + 2])) for group in np.flatnonzero(np.diff(bounds))]
+    """Each class that occurs among targets that are sorted by class, with its rows."""
+    bounds = np.searchsorted(targets // MEMBERS, np.arange(CLASSES + 1)).tolist()
+    stretches = enumerate(pairwise(bounds))
+    return [(group, slice(start, end)) for group, (start, end) in stretches if start < end]
 
 
 def _chosen(targets: np.ndarray) -> tuple[np.ndarray, ...]:
