@@ -110,6 +110,25 @@ def test_counts_add_up_over_slices_and_unlisted_tokens_are_spelled(spark):
     assert within == pytest.approx([0, b + a + end, 2 * b + a + end])
 
 
+@pytest.mark.parametrize("max_listed", [10, 4500])
+def test_scores_do_not_depend_on_how_many_tokens_are_listed(unusual_spark, max_listed):
+    words = [f"t{number}" for number in range(6000)]
+    rows = [(key, " ".join(words[:size])) for key, size in enumerate([6000, 5000, 4000])]
+    known = documents(unusual_spark, rows)
+    others = [(None, "t5999 T5999 novel t4500"), (None, "t5998"), (1, "t4999 t1"), (1, "novel")]
+    docs = documents(unusual_spark, rows + others * 2 + ODD_ROWS)
+
+    def scores(listed: int) -> list[tuple]:
+        model = fit_masked_model(known, phases=1, max_listed=listed)
+        assert len(model.vocabulary.listed) <= max(listed, OWN_SYMBOLS)
+        scored = score_pseudo_likelihood(docs, model, carry=["doc_id", "text", "row", "key"])
+        return sorted(rows_of(scored), key=lambda row: repr(row[:2]))
+
+    for found, expected in zip(scores(max_listed), scores(len(words)), strict=True):
+        assert found[:5] == expected[:5]
+        assert found[5:] == pytest.approx(expected[5:])
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     untrained = fit_masked_model(documents(spark, []), phases=1)
     assert rows_of(score_pseudo_likelihood(documents(spark, []), untrained)) == []

@@ -20,6 +20,7 @@ from tillbook.llm.batches import (
     SLICE_BYTES,
     TEXT,
     Columns,
+    carried,
     cut_bytes,
     map_batches,
     map_groups,
@@ -28,10 +29,10 @@ from tillbook.llm.batches import (
     slices,
 )
 from tillbook.llm.characters import Tokens, mix
-from tillbook.llm.vocabulary import Vocabulary, count_vocabulary
+from tillbook.llm.vocabulary import UNLISTED, Vocabulary, count_vocabulary
 from tillbook.llm.window_network import EDGE, OFFSETS, WindowNetwork
 from tillbook.session import shuffle_partitions
-from tillbook.storage.scratch import scratch_folder, scratch_scope
+from tillbook.storage.scratch import scratch_folder, scratch_scope, stage
 
 # At 18 bytes a token, this bounds the vocabulary that is sent to every task.
 MAX_LISTED = 1 << 22
@@ -39,6 +40,8 @@ MAX_LISTED = 1 << 22
 _EXAMPLES_PER_ROW = 256
 _STEPS_PER_REPLICA = 150
 _LEARNING_RATE = 0.02
+# Logarithms are added up as whole numbers of such parts, which gives one sum in any order.
+_LOG_PARTS = 1 << 26
 
 
 class MaskedModel(NamedTuple):
@@ -58,8 +61,9 @@ def fit_masked_model(
     """Count all tokens, and train on the ``masked_share`` of every document's positions.
 
     Tokens are lower-cased words and runs of other marks. The masks follow from the text, so exact
-    copies train once and the model doesn't depend on ids, row order or partitioning. Tokens beyond
-    the ``max_listed`` commonest are spelled out. Without any text the model is uniform.
+    copies train once and the model doesn't depend on ids, row order or partitioning. Every token
+    keeps its count: ``max_listed`` only says how many are sent to the tasks rather than joined.
+    Without any text the model is uniform.
     """
     if not 0 < masked_share <= 1 or phases < 1 or max_listed > MAX_LISTED:
         raise SettingError(f"Mask some tokens, train a phase, and list at most {MAX_LISTED}.")
@@ -68,7 +72,7 @@ def fit_masked_model(
     shards = ceil(vocabulary.symbol_counts.sum() * masked_share / phases / shard_examples)
 
     texts = docs.select(*named(text=TEXT, digest="xxhash64(text)"))
-    masked = map_batches(texts, partial(_mask, vocabulary, masked_share), "examples binary")
+    masked = map_batches(texts, partial(_mask, vocabulary.head(), masked_share), "examples binary")
     masked = derive(masked, phase=f"int(pmod(xxhash64(0, examples), {phases}))")
     with scratch_scope():
         path = f"{scratch_folder(docs.sparkSession)}/examples"
@@ -97,21 +101,32 @@ def score_pseudo_likelihood(
     tokens on each side. A text without tokens, null ones too, has likelihood 0 and a null
     perplexity. Every row is scored by itself, whether its id is null or repeated.
     """
+    head, network = model.vocabulary.head(), model.network
 
     def score(texts: pa.StringArray) -> Columns:
-        tokens, symbols, within = model.vocabulary.encode(texts)
-        predicted = model.network.log_probabilities(contexts(symbols, tokens), symbols)
-        totals, counts = tokens.per_text(predicted + within), tokens.counts
+        tokens, symbols, within, unlisted = head.encode_for_join(texts)
+        predicted = network.log_probabilities(contexts(symbols, tokens), symbols)
+        spelled = tokens.per_text(predicted + within)
+        return {"n_tokens": tokens.counts, "spelled": spelled, "unlisted": unlisted}
+
+    results = {
+        "n_tokens": "n_tokens",
+        "pseudo_log_likelihood": "total",
         # The perplexity of one endless word is beyond what a double can hold.
-        perplexity = np.exp(np.minimum(-totals / np.maximum(counts, 1), 700))
-        return {
-            "n_tokens": counts,
-            "pseudo_log_likelihood": totals,
-            "pseudo_perplexity": pa.array(perplexity, mask=counts == 0),
-        }
-
-    schema = "n_tokens bigint, pseudo_log_likelihood double, pseudo_perplexity double"
-    return map_texts(docs, score, schema, carry)
+        "pseudo_perplexity": "if(n_tokens > 0, exp(least(-total / n_tokens, 700)), NULL)",
+    }
+    given = docs.select("text", *carried(carry, results))
+    kept = [f"kept_{at}" for at in range(len(given.columns) - 1)]
+    schema = f"n_tokens bigint, spelled double, unlisted {UNLISTED}"
+    scored = map_texts(given.toDF("text", *kept), score, schema, kept)
+    # Stored, so that both of its readers, and any retry, see the same row numbers.
+    scored = stage(derive(scored, row="monotonically_increasing_id()"))
+
+    counted = scored.selectExpr("row", "inline(unlisted)").join(model.vocabulary.tail, "key")
+    gain = f"sum(bigint(rint(times * (ln(held) - spelling) * {_LOG_PARTS}))) / {_LOG_PARTS}"
+    gains = counted.groupBy("row").agg(*named(gain=gain))
+    totals = derive(scored.join(gains, "row", "left"), total="spelled + coalesce(gain, 0)")
+    return totals.select(*kept, *named(**results)).toDF(*given.columns[1:], *results)
 
 
 def contexts(symbols: np.ndarray, tokens: Tokens) -> np.ndarray:

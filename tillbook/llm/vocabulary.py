@@ -1,8 +1,10 @@
 """The tokens of a corpus, counted in full and mapped to the symbols of the window network.
 
 The commonest tokens are symbols of their own. Every other token shares a symbol with those that end
-alike, and has a chance within it: by its count if it is listed, and else by its spelling. So every
-possible token has a probability, and rare ones are neither skipped nor all scored alike.
+alike, and has a chance within it: by its count if the corpus has it, and else by its spelling. So
+every possible token has a probability, and rare ones are neither skipped nor all scored alike.
+
+Only a bounded list of counts is sent to the tasks. The others stay in a table, to be joined.
 """
 
 from collections.abc import Iterator
@@ -14,46 +16,89 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named
-from tillbook.llm.batches import SLICE_BYTES, TEXT, Columns, bounds_of, map_batches, slices
+from tillbook.llm.batches import (
+    SLICE_BYTES,
+    TEXT,
+    Columns,
+    as_lists,
+    bounds_of,
+    map_batches,
+    slices,
+)
 from tillbook.llm.characters import WORDS_AND_MARKS, Characters, Tokens
 from tillbook.llm.window_network import SYMBOLS
-from tillbook.storage.scratch import scratch_scope, stage
+from tillbook.storage.scratch import stage
 
 ENDINGS = 512
 OWN_SYMBOLS = SYMBOLS - ENDINGS
+UNLISTED = "array<struct<key bigint, times int, spelling double>>"
 
 _CODE_POINTS = 0x110000
 _CHARACTER = -1
 
 
 class Vocabulary(NamedTuple):
-    """The hashes of the listed tokens, commonest first, and the counts behind their chances."""
+    """The hashes of the listed tokens, commonest first, and the counts behind their chances.
+
+    ``tail`` has the hash, ``key``, and the count, ``held``, of every other token of the corpus.
+    """
 
     listed: pd.Index
     counts: np.ndarray
     symbols: np.ndarray
     symbol_counts: np.ndarray
-    unlisted_counts: np.ndarray
     character_logs: np.ndarray
     end_log: float
+    tail: DataFrame | None
+
+    def head(self) -> "Vocabulary":
+        """The part that can be sent to tasks."""
+        return self._replace(tail=None)
+
+    def symbols_of(self, texts: pa.StringArray) -> tuple[Tokens, np.ndarray]:
+        """The tokens of some texts, and their symbols."""
+        characters, tokens, hashes = _tokenized(texts)
+        return tokens, self._symbols(characters, tokens, self.listed.get_indexer(hashes))
 
     def encode(self, texts: pa.StringArray) -> tuple[Tokens, np.ndarray, np.ndarray]:
-        """The tokens of some texts, their symbols, and their log-probabilities within those."""
+        """``symbols_of``, and log-probabilities within those that take unlisted tokens as new."""
+        return self.encode_for_join(texts)[:3]
+
+    def encode_for_join(
+        self, texts: pa.StringArray
+    ) -> tuple[Tokens, np.ndarray, np.ndarray, pa.ListArray]:
+        """``encode``, and each text's distinct unlisted tokens as ``UNLISTED``.
+
+        For those that ``tail`` has, the logarithm of the count is to replace the ``spelling``.
+        """
         characters, tokens, hashes = _tokenized(texts)
         ranks = self.listed.get_indexer(hashes)
-        symbols, within = ranks.astype(np.int16), np.zeros(len(ranks))
+        symbols, within = self._symbols(characters, tokens, ranks), np.zeros(len(ranks))
+        symbol_logs = np.log(self.symbol_counts)
 
         shared = np.flatnonzero(ranks >= OWN_SYMBOLS)
-        symbols[shared] = own = self.symbols.take(ranks[shared])
-        within[shared] = np.log(self.counts.take(ranks[shared]) / self.symbol_counts.take(own))
+        within[shared] = np.log(self.counts.take(ranks[shared])) - symbol_logs.take(symbols[shared])
 
         unlisted = np.flatnonzero(ranks < 0)
-        starts, ends = tokens.starts[unlisted], tokens.ends[unlisted]
-        endings = _endings(characters, starts, ends)
+        spelling = self._spelling(characters, tokens.starts[unlisted], tokens.ends[unlisted])
+        within[unlisted] = spelling - symbol_logs.take(symbols[unlisted])
+
+        keys, owners = hashes[unlisted], tokens.owners[unlisted]
+        pairs = owners * len(keys) + pd.factorize(keys)[0]
+        _, first, times = np.unique(pairs, return_index=True, return_counts=True)
+        entries = pa.StructArray.from_arrays(
+            [keys[first], times.astype(np.int32), spelling[first]], ["key", "times", "spelling"]
+        )
+        bounds = np.searchsorted(owners[first], np.arange(len(tokens.bounds)))
+        return tokens, symbols, within, as_lists(entries, bounds)
+
+    def _symbols(self, characters: Characters, tokens: Tokens, ranks: np.ndarray) -> np.ndarray:
+        symbols = ranks.astype(np.int16)
+        shared, unlisted = np.flatnonzero(ranks >= OWN_SYMBOLS), np.flatnonzero(ranks < 0)
+        symbols[shared] = self.symbols.take(ranks[shared])
+        endings = _endings(characters, tokens.starts[unlisted], tokens.ends[unlisted])
         symbols[unlisted] = OWN_SYMBOLS + endings
-        shares = self.unlisted_counts / self.symbol_counts[OWN_SYMBOLS:]
-        within[unlisted] = np.log(shares)[endings] + self._spelling(characters, starts, ends)
-        return tokens, symbols, within
+        return symbols
 
     def _spelling(self, characters: Characters, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The log-probability of writing each token character by character, and then stopping."""
@@ -64,24 +109,32 @@ class Vocabulary(NamedTuple):
 
 
 def count_vocabulary(docs: DataFrame, max_listed: int) -> Vocabulary:
-    """Count every token and character of all documents, and list up to ``max_listed`` tokens."""
-    with scratch_scope():
-        partial = map_batches(
-            docs.select(*named(text=TEXT)), _count, "key bigint, ending smallint, held bigint"
-        )
-        counted = stage(partial.groupBy("key", "ending").agg(*named(held="sum(held)")))
-        alphabet = counted.where(f"ending = {_CHARACTER}").toArrow()
-        tokens = derive(counted.where(f"ending != {_CHARACTER}"), band="floor(8 * log2(held))")
-        sizes = tokens.groupBy("band").count().collect()
-        lowest, room = 8 * 64, max_listed
-        for band, size in sorted(sizes, reverse=True):
-            if (room := room - size) >= 0:
-                lowest = band
-        listed = tokens.where(f"band >= {lowest}").toArrow()
-        rest = tokens.where(f"band < {lowest}").groupBy("ending").agg(*named(held="sum(held)"))
-        rest = rest.toArrow()
+    """Count every token and character of all documents, and list up to ``max_listed`` tokens.
+
+    Those with a symbol of their own are listed in any case. The counts lie in a scratch folder.
+    """
+    partial = map_batches(
+        docs.select(*named(text=TEXT)), _count, "key bigint, ending smallint, held bigint"
+    )
+    counted = stage(partial.groupBy("key", "ending").agg(*named(held="sum(held)")))
+    alphabet = counted.where(f"ending = {_CHARACTER}").toArrow()
+    tokens = derive(counted.where(f"ending != {_CHARACTER}"), band="floor(8 * log2(held))")
+    sizes = tokens.groupBy("band").count().collect()
+    lowest, room = 8 * 64, max_listed
+    for band, size in sorted(sizes, reverse=True):
+        if (room := room - size) >= 0:
+            lowest = band
+    listed = tokens.where(f"band >= {lowest}").toArrow()
+    if len(listed) < OWN_SYMBOLS and room < 0:
+        listed = tokens.orderBy(tokens.held.desc(), "key").limit(OWN_SYMBOLS).toArrow()
 
     listed = listed.sort_by([("held", "descending"), ("key", "ascending")])
+    tail = tokens
+    if len(listed):
+        held, key = listed["held"][-1].as_py(), listed["key"][-1].as_py()
+        tail = tokens.where(f"held < {held} OR held = {held} AND key > {key}")
+    rest = tail.groupBy("ending").agg(*named(held="sum(held)")).toArrow()
+
     counts, endings = listed["held"].to_numpy(), listed["ending"].to_numpy()
     unlisted = 1 + np.bincount(rest["ending"].to_numpy(), rest["held"].to_numpy(), ENDINGS)
     own = np.pad(counts[:OWN_SYMBOLS], (0, max(0, OWN_SYMBOLS - len(counts))))
@@ -97,9 +150,9 @@ def count_vocabulary(docs: DataFrame, max_listed: int) -> Vocabulary:
         counts,
         np.where(ranks < OWN_SYMBOLS, ranks, OWN_SYMBOLS + endings).astype(np.int16),
         symbol_counts,
-        unlisted,
         np.log((np.append(seen, 0) + 1 / _CODE_POINTS) / total),
         np.log(symbol_counts.sum() / total),
+        tail.select("key", "held"),
     )
 
 
