@@ -89,6 +89,24 @@ def test_the_model_does_not_depend_on_order_or_partitioning(unusual_spark, corpu
     assert np.allclose(again.network.parameters, model.network.parameters, atol=1e-5)
 
 
+def test_every_position_is_trained_on_once_with_its_own_neighbours(spark):
+    # Long enough for several rows, of which some are alike.
+    texts = [" ".join(f"t{number}" for number in range(700)), "same " * 1100, "alone", ""]
+    fitted = fit_masked_model(documents(spark, enumerate(texts * 2)), phases=1)
+
+    runs = []
+    for text in texts:
+        _, symbols, _ = fitted.vocabulary.encode(pa.array([text]))
+        padded = np.array([EDGE, EDGE, *symbols, EDGE, EDGE], np.int16)
+        runs += [padded[at : at + 260] for at in range(0, len(symbols), 256)]
+    runs.sort(key=np.ndarray.tobytes)
+    windows = np.array([run[at : at + 5] for run in runs for at in range(len(run) - 4)])
+    assert len(windows) == 700 + 1100 + 1
+    untrained = WindowNetwork.untrained(fitted.vocabulary.symbol_counts)
+    expected = untrained.trained(windows[:, [0, 1, 3, 4]], windows[:, 2], 150, 0.02)
+    assert np.allclose(fitted.network.parameters, expected.parameters, atol=1e-5)
+
+
 def test_tokens_that_share_a_symbol_share_its_chance(spark):
     words = [f"t{number}" for number in range(5000)]
     docs = documents(spark, enumerate([" ".join(words), " ".join(words[:4000])]))

@@ -1,8 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar and others, ACL 2020).
 
-A window network learns to predict masked tokens from both sides, on all documents. The masked
-examples are dealt into shards of bounded size. In each phase every shard of that phase trains its
-own replica of the network, and Spark averages the replicas, so more data only means more shards.
+A window network learns to predict masked tokens from both sides, at every position of all
+documents. Runs of tokens are dealt into shards of bounded size. In each phase every shard of that
+phase trains its own replica of the network, and Spark averages the replicas, so more data only
+means more shards.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,15 +21,17 @@ from tillbook.llm.batches import (
     SLICE_BYTES,
     TEXT,
     Columns,
+    bounds_of,
     carried,
     cut_bytes,
     map_batches,
     map_groups,
     map_texts,
+    owners_of,
     raw_bytes,
     slices,
 )
-from tillbook.llm.characters import Tokens, mix
+from tillbook.llm.characters import Tokens
 from tillbook.llm.vocabulary import UNLISTED, Vocabulary, count_vocabulary
 from tillbook.llm.window_network import EDGE, OFFSETS, WindowNetwork
 from tillbook.session import shuffle_partitions
@@ -37,7 +40,9 @@ from tillbook.storage.scratch import scratch_folder, scratch_scope, stage
 # At 18 bytes a token, this bounds the vocabulary that is sent to every task.
 MAX_LISTED = 1 << 22
 
+_REACH = max(OFFSETS)
 _EXAMPLES_PER_ROW = 256
+_PARAMETERS_PER_ROW = 1024
 _STEPS_PER_REPLICA = 150
 _LEARNING_RATE = 0.02
 # Logarithms are added up as whole numbers of such parts, which gives one sum in any order.
@@ -53,39 +58,41 @@ class MaskedModel(NamedTuple):
 
 def fit_masked_model(
     docs: DataFrame,
-    masked_share: float = 0.15,
     phases: int = 4,
     shard_examples: int = 250_000,
     max_listed: int = 1 << 18,
 ) -> MaskedModel:
-    """Count all tokens, and train on the ``masked_share`` of every document's positions.
+    """Count all tokens, and train on every position of every document, in one of the ``phases``.
 
-    Tokens are lower-cased words and runs of other marks. The masks follow from the text, so exact
-    copies train once and the model doesn't depend on ids, row order or partitioning. Every token
-    keeps its count: ``max_listed`` only says how many are sent to the tasks rather than joined.
-    Without any text the model is uniform.
+    Tokens are lower-cased words and runs of other marks. The dealing follows from the text, so
+    exact copies train once and the model doesn't depend on ids, row order or partitioning. Every
+    token keeps its count: ``max_listed`` only says how many are sent to the tasks rather than
+    joined. Without any text the model is uniform.
     """
-    if not 0 < masked_share <= 1 or phases < 1 or max_listed > MAX_LISTED:
-        raise SettingError(f"Mask some tokens, train a phase, and list at most {MAX_LISTED}.")
+    if phases < 1 or max_listed > MAX_LISTED:
+        raise SettingError(f"Train at least one phase, and list at most {MAX_LISTED} tokens.")
     vocabulary = count_vocabulary(docs, max_listed)
     network = WindowNetwork.untrained(vocabulary.symbol_counts)
-    shards = ceil(vocabulary.symbol_counts.sum() * masked_share / phases / shard_examples)
+    shards = ceil(vocabulary.symbol_counts.sum() / phases / shard_examples)
+    # A fixed count, because coalescing goes by bytes and shards are small but slow.
+    tasks = min(shards, shuffle_partitions(docs.sparkSession))
 
     texts = docs.select(*named(text=TEXT, digest="xxhash64(text)"))
-    masked = map_batches(texts, partial(_mask, vocabulary.head(), masked_share), "examples binary")
-    masked = derive(masked, phase=f"int(pmod(xxhash64(0, examples), {phases}))")
+    runs = map_batches(texts, partial(_cut_runs, vocabulary.head()), "seed bigint, run binary")
+    runs = derive(runs, phase=f"int(pmod(xxhash64(0, seed), {phases}))")
     with scratch_scope():
-        path = f"{scratch_folder(docs.sparkSession)}/examples"
-        masked.write.parquet(path, partitionBy="phase")
-        stored = docs.sparkSession.read.schema(masked.schema).parquet(path)
+        path = f"{scratch_folder(docs.sparkSession)}/runs"
+        runs.write.parquet(path, partitionBy="phase")
+        stored = docs.sparkSession.read.schema(runs.schema).parquet(path)
         for phase in range(phases):
-            dealt = stored.where(f"phase = {phase}").select("examples").distinct()
-            dealt = derive(dealt, shard=f"pmod(xxhash64(1, examples), {shards})")
+            dealt = stored.where(f"phase = {phase}").select("seed", "run").distinct()
+            dealt = dealt.select("run", *named(shard=f"pmod(xxhash64(1, seed), {shards})"))
             train = partial(_train, network, _LEARNING_RATE * (1 - phase / phases))
-            # A fixed count, because coalescing goes by bytes and shards are small but slow.
-            dealt = dealt.repartition(min(shards, shuffle_partitions(docs.sparkSession)), "shard")
-            replicas = map_groups(dealt, ["shard"], train, "at int, weighted double, weight bigint")
-            mean = replicas.groupBy("at").agg(*named(value="float(sum(weighted) / sum(weight))"))
+            dealt = dealt.repartition(tasks, "shard")
+            replicas = map_groups(dealt, ["shard"], train, "start int, block binary, weight bigint")
+            blocks = replicas.repartition("start").sortWithinPartitions("start")
+            sums = map_batches(blocks, _add_blocks, "at int, weighted double, weight bigint")
+            mean = sums.groupBy("at").agg(*named(value="float(sum(weighted) / sum(weight))"))
             parameters = mean.toArrow().sort_by("at")["value"].to_numpy()
             if len(parameters):
                 network = WindowNetwork(parameters)
@@ -131,33 +138,70 @@ def score_pseudo_likelihood(
 
 def contexts(symbols: np.ndarray, tokens: Tokens) -> np.ndarray:
     """Each token's neighbours within its own text, one row per token."""
-    reach = max(OFFSETS)
-    places = np.arange(len(symbols)) + reach * (tokens.owners + 1)
-    spaced = np.full(len(symbols) + reach * len(tokens.bounds), EDGE, np.int16)
+    spaced, places = _spaced(symbols, tokens)
+    return _neighbours(spaced, places)
+
+
+def _spaced(symbols: np.ndarray, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols with edges around each text, and each token's place among them."""
+    places = np.arange(len(symbols)) + _REACH * (tokens.owners + 1)
+    spaced = np.full(len(symbols) + _REACH * len(tokens.bounds), EDGE, np.int16)
     spaced[places] = symbols
+    return spaced, places
+
+
+def _neighbours(spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
     return np.column_stack([spaced[places + offset] for offset in OFFSETS])
 
 
-def _mask(vocabulary: Vocabulary, share: float, batch: pa.RecordBatch) -> Iterator[Columns]:
-    """Each text's masked tokens with their neighbours, a bounded number to a row."""
+def _stretches(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All places within some stretches, one stretch after the other."""
+    bounds = bounds_of(lengths)
+    return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
+
+
+def _cut_runs(vocabulary: Vocabulary, batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each text's symbols, a bounded number to a row, with the neighbours beyond both ends."""
     for part in slices(batch, batch["text"], SLICE_BYTES):
-        tokens, symbols, _ = vocabulary.encode(part["text"])
-        owners = tokens.owners
-        seeds = (part["digest"].to_numpy() - tokens.bounds[:-1])[owners] + np.arange(len(owners))
-        chosen = np.flatnonzero(mix(seeds.view(np.uint64)) <= share * 2.0**64)
-        examples = np.column_stack([contexts(symbols, tokens)[chosen], symbols[chosen]])
-        turn = np.arange(len(chosen)) - np.searchsorted(chosen, tokens.bounds)[owners[chosen]]
-        rows = np.append(np.flatnonzero(turn % _EXAMPLES_PER_ROW == 0), len(chosen))
-        row_bytes = examples.itemsize * examples.shape[1]
-        yield {"examples": cut_bytes(examples.ravel().view(np.uint8), rows * row_bytes)}
+        tokens, symbols = vocabulary.symbols_of(part["text"])
+        spaced, places = _spaced(symbols, tokens)
+        rows = bounds_of(-(-tokens.counts // _EXAMPLES_PER_ROW))
+        owners = owners_of(rows)
+        turns = np.arange(len(owners)) - rows[owners]
+        firsts = tokens.bounds[owners] + turns * _EXAMPLES_PER_ROW
+        lengths = np.diff(firsts, append=len(symbols)) + 2 * _REACH
+        runs = spaced[_stretches(places[firsts] - _REACH, lengths)]
+        yield {
+            "seed": part["digest"].to_numpy()[owners] + turns,
+            "run": cut_bytes(runs.view(np.uint8), bounds_of(lengths) * runs.itemsize),
+        }
 
 
 def _train(network: WindowNetwork, rate: float, shard: pa.RecordBatch) -> Iterator[Columns]:
-    data, _ = raw_bytes(shard["examples"].sort())
-    examples = data.view(np.int16).reshape(-1, len(OFFSETS) + 1)
-    replica = network.trained(examples[:, :-1], examples[:, -1], _STEPS_PER_REPLICA, rate)
+    """The parameters of a replica that is trained on every token of some runs, in blocks."""
+    data, bounds = raw_bytes(shard["run"].sort())
+    runs = data.view(np.int16)
+    bounds = bounds // runs.itemsize
+    places = _stretches(bounds[:-1] + _REACH, np.diff(bounds) - 2 * _REACH)
+    replica = network.trained(_neighbours(runs, places), runs[places], _STEPS_PER_REPLICA, rate)
+    values = replica.parameters
+    cuts = np.append(np.arange(0, len(values), _PARAMETERS_PER_ROW), len(values))
     yield {
-        "at": np.arange(len(replica.parameters)),
-        "weighted": replica.parameters.astype(np.float64) * len(examples),
-        "weight": np.full(len(replica.parameters), len(examples)),
+        "start": cuts[:-1],
+        "block": cut_bytes(values.view(np.uint8), cuts * values.itemsize),
+        "weight": np.full(len(cuts) - 1, len(places)),
     }
+
+
+def _add_blocks(batch: pa.RecordBatch) -> Iterator[Columns]:
+    """Each parameter's weighted sum over the replicas whose blocks are in a batch."""
+    starts = batch["start"].to_numpy()
+    for start in np.unique(starts):
+        own = batch.filter(starts == start)
+        weights = own["weight"].to_numpy()
+        values = raw_bytes(own["block"])[0].view(np.float32).reshape(len(weights), -1)
+        yield {
+            "at": start + np.arange(values.shape[1]),
+            "weighted": weights.astype(np.float64) @ values,
+            "weight": np.full(values.shape[1], weights.sum()),
+        }
