@@ -2,7 +2,8 @@
 
 import random
 import re
-from itertools import pairwise
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 
@@ -56,6 +57,60 @@ def test_the_bounds_lose_no_match(spark, min_dice):
     assert_same_rows(rows_of(found.select("doc_id", "license", "dice")), expected)
 
 
+def test_wrapped_licences_are_found_without_blank_lines_around_them(spark):
+    before, after = prose(random.Random(3), 100), prose(random.Random(4), 100)
+    cases = [
+        (name, joint.join([before, textwrap.fill(text, width, break_long_words=False), after]))
+        for name, text in TEMPLATES
+        for joint, width in [("\n", 25), ("\n", 70), (". ", 10_000)]
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    expected = [(key, [name], 1.0) for key, (name, _) in enumerate(cases)]
+    assert_same_rows(rows_of(found.select("doc_id", "licenses", "dice")), expected)
+
+
+def test_only_the_size_of_a_template_limits_a_run(spark):
+    # A made-up licence of many paragraphs, most of which add no bigram.
+    clauses = [f"clause {number} binds party {number}" for number in range(20)]
+    text = "\n\n".join(clauses[:10] + ["and so on"] * 500 + clauses[10:])
+    docs = documents(spark, [(1, f"{FILLER}\n{text}\n{FILLER}")])
+    assert scan_licenses(docs, [Template("own", text)]).first().matches == [("own", 1.0, text)]
+
+
+def test_no_notice_is_lost_among_many_repeats_of_another(spark):
+    repeats = "Licensed under the MIT License\n" * 300
+    text = f"All rights reserved\n{repeats}Released under CC0 1.0\n{repeats}"
+    found = scan_licenses(documents(spark, [(1, text)])).first()
+    assert found.licenses == ["CC0-1.0", RESERVED, "MIT"]
+
+
+def test_a_notice_beside_or_within_a_licence_is_found_too(spark):
+    notice = "This work is licensed under CC BY 4.0 too"
+    texts = [f"{MIT}\n{notice}", MIT.replace("\n\n", "\nAll rights reserved.\n", 1)]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "licenses")
+    assert_same_rows(rows_of(found), [(0, ["CC-BY-4.0", "MIT"]), (1, [RESERVED, "MIT"])])
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.85])
+def test_the_best_match_is_that_of_comparing_every_run(spark, min_dice):
+    rng, texts, expected = random.Random(5), [], []
+    known = [(name, bigrams(text)) for name, text in TEMPLATES]
+    for key, template in enumerate([*TEMPLATES[:12], *rng.sample(TEMPLATES, 20)]):
+        words = ("x" if rng.random() < 0.05 else word for word in template.text.split())
+        body = textwrap.fill(" ".join(words), rng.choice([30, 80]))
+        texts.append(text := f"{prose(rng, 60)}\n{body}\n{prose(rng, 60)}")
+        cuts = [0, *(cut.end() for cut in re.finditer(r"[.!?]\s|\n", text)), len(text)]
+        runs = [bigrams(text[start:end]) for start, end in combinations(cuts, 2)]
+        loss, name = min(
+            (-2 * len(own & its) / (len(own) + len(its)), name)
+            for own in runs
+            for name, its in known
+        )
+        expected.append((key, name, -loss) if -loss >= min_dice else (key, None, None))
+    found = scan_licenses(documents(spark, enumerate(texts)), min_dice=min_dice)
+    assert_same_rows(rows_of(found.select("doc_id", "license", "dice")), expected)
+
+
 def test_own_templates_tie_by_name_and_none_match_nothing(spark):
     docs = documents(spark, [(1, "Don't ${share} {this}!")])
     templates = [Template(name, "don't share this") for name in ("b", "a")] + [Template("c", "")]

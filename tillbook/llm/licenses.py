@@ -4,6 +4,9 @@ The scan is one projection of built-in functions: nothing is shuffled, and no Py
 executors. Two bounds spare most comparisons, and neither can lose a match. To reach a coefficient
 t, a passage must have between t / (2 - t) and (2 - t) / t times a template's bigrams. It must also
 share at least the smaller of these counts, so it cannot lack all of the template's longest words.
+
+A text is read once, piece by piece, where a piece ends with a line or a sentence. Each piece opens
+a run and extends the open ones, and a run stays open until it is too large for every template.
 """
 
 import json
@@ -23,9 +26,17 @@ MIN_DICE = 0.85
 MAX_TEMPLATE_CHARS = 2_000_000
 
 _SEPARATORS = r"[^\p{L}\p{N}]+"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
-_SENTENCE_BREAK = r"[.!?]\s"
+_BREAK = r"[.!?]\s|\n"
 _SLACK = 1e-9
+# A run's ``first`` counts pieces, and its ``start`` and ``stop`` count words.
+_NOTHING_READ = """CAST(struct(array(), 0, array(), array()) AS struct<
+    last_word: array<string>,
+    words_read: int,
+    runs: array<struct<first: int, start: int, own: array<string>>>,
+    hits: array<struct<
+        minus_dice: double, license: string, passage: string, start: int, stop: int
+    >>
+>)"""
 
 
 def scan_licenses(
@@ -33,38 +44,34 @@ def scan_licenses(
     templates: Sequence[Template] = TEMPLATES,
     min_dice: float = MIN_DICE,
     carry: Sequence[str] = ("doc_id",),
-    max_paragraphs: int = 6,
 ) -> DataFrame:
     """Each document with its best ``license`` and ``dice``, all ``licenses`` and the ``matches``.
 
-    The passages of a text are the whole of it, each run of up to ``max_paragraphs`` paragraphs,
-    each line and each sentence. Case, punctuation, comment marks and the spelling "licence" don't
-    matter. A passage matches its closest template if that reaches ``min_dice``, and ``matches``
-    has each licence's best ``passage``, best first. Ties go to the identifier that sorts first.
+    The passages of a text are all runs of consecutive lines and sentences, from a single one to the
+    whole text. Case, punctuation, comment marks and the spelling "licence" don't matter. A passage
+    matches its closest template if that reaches ``min_dice``, and ``matches`` has each licence's
+    best ``passage``, best first. Ties go to the identifier that sorts first. A passage that lies
+    mostly within a better one in ``matches`` is a part of that, and states no licence of its own.
 
     Without a match, as for a null or empty text, the licence and its coefficient are null and the
     lists are empty. Every row is scanned by itself, whether its id is null or repeated.
     """
-    if not 0 < min_dice <= 1 or max_paragraphs < 1:
-        raise SettingError("The coefficient must be above 0 and at most 1, and runs have a length.")
+    if not 0 < min_dice <= 1:
+        raise SettingError("The coefficient must be above 0 and at most 1.")
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
         raise SettingError(f"The templates may have {MAX_TEMPLATE_CHARS} characters in all.")
     known = _template_bigrams(docs.sparkSession, templates)
     least_share = min_dice / (2 - min_dice) - _SLACK
     telling = ", ".join(map(literal, _telling_words(known, least_share))) or "NULL"
 
-    def may_match(text: str) -> str:
-        return f"exists({_words(text)}, word -> word IN ({telling}))"
-
-    passages = f"filter({_passages('whole', max_paragraphs)}, passage -> {may_match('passage')})"
-    closest = f"flatten(transform({passages}, passage -> {_closest(known, min_dice, least_share)}))"
-    best_of_each = _bind(
-        "ranked",
-        f"array_sort({closest})",
-        "filter(ranked, (one, at) -> array_position(ranked.license, one.license) = at + 1)",
+    hits = _bind(
+        "candidates",
+        _candidates("whole", known, least_share),
+        f"if(size(candidates) > 0, {_hits('whole', min_dice, least_share)}, array())",
     )
     reported = "one -> (one.license AS license, -one.minus_dice AS dice, one.passage AS passage)"
-    matches = f"if({may_match('whole')}, transform({best_of_each}, {reported}), array())"
+    may_match = f"exists({_words('whole')}, word -> word IN ({telling}))"
+    matches = f"if({may_match}, transform({_best_of_each(hits)}, {reported}), array())"
     results = {
         "license": "get(found, 0).license",
         "dice": "get(found, 0).dice",
@@ -92,45 +99,108 @@ def _words(text: str) -> str:
     return f"array_remove({words}, '')"
 
 
-def _bigrams(text: str) -> str:
+def _bigrams(words: str) -> str:
     pairs = "transform(slice(words, 2, size(words)), (word, at) -> concat(words[at], ' ', word))"
-    return _bind("words", _words(text), f"array_distinct({pairs})")
+    return _bind("words", words, f"array_distinct({pairs})")
+
+
+def _candidates(text: str, known: list[Row], least_share: float) -> str:
+    """The templates of which a whole text has enough bigrams for any of its passages to match."""
+    table = _constant([row.asDict() for row in known], "license string, bigrams array<string>")
+    enough = f"size(array_intersect(known.bigrams, held)) >= {least_share!r}D * size(known.bigrams)"
+    held = f"array_intersect({_bigrams(_words(text))}, array_distinct(flatten({table}.bigrams)))"
+    return _bind("held", held, f"filter({table}, known -> {enough})")
 
 
-def _passages(text: str, max_paragraphs: int) -> str:
-    runs = _bind(
-        "paragraphs",
-        f"split({text}, {literal(_PARAGRAPH_BREAK)})",
-        "flatten(transform(paragraphs, (opening, at) -> transform("
-        f"sequence(1, least({max_paragraphs}, size(paragraphs) - at)), "
-        r"taken -> array_join(slice(paragraphs, at + 1, taken), '\n\n'))))",
+def _hits(text: str, min_dice: float, least_share: float) -> str:
+    """The runs of a text that match one of the ``candidates``."""
+    worded = (
+        f"filter(transform(pieces, (piece, at) -> (at AS at, {_words('piece')} AS words)), "
+        "piece -> size(piece.words) > 0)"
+    )
+    stop = "state.words_read + size(piece.words)"
+    closest = _closest(stop, min_dice, least_share)
+    hits = f"concat(state.hits, flatten(transform(runs, run -> {closest})))"
+    step = _bind(
+        "runs",
+        _open_runs(least_share),
+        f"(slice(piece.words, -1, 1) AS last_word, {stop} AS words_read, runs AS runs, "
+        f"{_still_choosable(hits)} AS hits)",
     )
-    breaks = (r"\n", _SENTENCE_BREAK, rf"{_SENTENCE_BREAK}|\n")
-    pieces = ", ".join(f"split({text}, {literal(pattern)})" for pattern in breaks)
-    return f"array_distinct(concat(array({text}), {runs}, {pieces}))"
+    scan = f"aggregate({worded}, {_NOTHING_READ}, (state, piece) -> {step}, state -> state.hits)"
+    largest = "array_max(transform(candidates, known -> size(known.bigrams)))"
+    pieces = f"split({text}, {literal(f'(?<={_BREAK})')})"
+    return _bind("pieces", pieces, _bind("largest", largest, scan))
 
 
-def _closest(known: list[Row], min_dice: float, least_share: float) -> str:
-    """A list of the template that is closest to ``passage``, or an empty one if none is close."""
-    table = _constant([row.asDict() for row in known], "license string, bigrams array<string>")
-    sized = (
-        f"filter({table}, known -> least(size(own), size(known.bigrams)) "
-        f">= {least_share!r}D * greatest(size(own), size(known.bigrams)))"
+def _open_runs(least_share: float) -> str:
+    """The runs that end with ``piece`` and are small enough for the ``largest`` template.
+
+    Each holds the next, so two of one size have the same bigrams and the shorter stands for both.
+    """
+    extended = _bind(
+        "added",
+        _bigrams("concat(state.last_word, piece.words)"),
+        "transform(state.runs, run -> "
+        "(run.first AS first, run.start AS start, array_union(run.own, added) AS own))",
     )
-    dice = "2D * size(array_intersect(own, known.bigrams)) / (size(own) + size(known.bigrams))"
-    scored = (
-        f"transform({sized}, known -> "
-        f"(-{dice} AS minus_dice, known.license AS license, passage AS passage))"
+    opened = f"(piece.at AS first, state.words_read AS start, {_bigrams('piece.words')} AS own)"
+    small = f"{least_share!r}D * size(run.own) <= largest"
+    distinct = "if(at + 1 < size(grown), size(run.own) > size(grown[at + 1].own), true)"
+    kept = f"filter(grown, (run, at) -> {small} AND {distinct})"
+    return _bind("grown", f"concat({extended}, array({opened}))", kept)
+
+
+def _closest(stop: str, min_dice: float, least_share: float) -> str:
+    """A list of the candidate that is closest to ``run``, or an empty one if none is close."""
+    sized = (
+        "filter(candidates, known -> least(size(run.own), size(known.bigrams)) "
+        f">= {least_share!r}D * greatest(size(run.own), size(known.bigrams)))"
     )
+    shared = "size(array_intersect(run.own, known.bigrams))"
+    dice = f"2D * {shared} / (size(run.own) + size(known.bigrams))"
+    scored = f"transform({sized}, known -> (-{dice} AS minus_dice, known.license AS license))"
     close = f"filter({scored}, one -> -one.minus_dice >= {min_dice!r}D)"
-    return _bind("own", _bigrams("passage"), f"slice(array_sort({close}), 1, 1)")
+    text = "array_join(slice(pieces, run.first + 1, piece.at - run.first + 1), '')"
+    last_break = literal(rf"(?:{_BREAK})\z")
+    hit = (
+        "(one.minus_dice AS minus_dice, one.license AS license, "
+        f"regexp_replace({text}, {last_break}, '') AS passage, run.start AS start, {stop} AS stop)"
+    )
+    return f"transform(slice(array_sort({close}), 1, 1), one -> {hit})"
+
+
+def _still_choosable(hits: str) -> str:
+    """The hits, without those behind a hit of the same licence that nothing can displace any more.
+
+    Spark copies the state at every piece, so it must not grow with each repeat of a notice.
+    """
+    closed = "one.stop <= coalesce(get(runs, 0).start, one.stop)"
+    overlaps = "other.start < one.stop AND one.start < other.stop"
+    rival = f"other.minus_dice < one.minus_dice AND {overlaps}"
+    safe = f"filter(hits, one -> {closed} AND NOT exists(hits, other -> {rival}))"
+    behind = "exists(safe, other -> other.license = one.license AND other < one)"
+    return _bind("hits", hits, _bind("safe", safe, f"filter(hits, one -> NOT {behind})"))
+
+
+def _best_of_each(hits: str) -> str:
+    """Each licence's best hit that is not mostly within a better one of those chosen.
+
+    A wrapped notice without its last line can be closest to another version of its licence.
+    """
+    overlap = "least(one.stop, other.stop) - greatest(one.start, other.start)"
+    within = f"other.minus_dice < one.minus_dice AND {overlap} > (one.stop - one.start) / 2"
+    beaten = f"exists(chosen, other -> other.license = one.license OR {within})"
+    choose = f"(chosen, one) -> if({beaten}, chosen, concat(chosen, array(one)))"
+    best = f"aggregate(ranked, slice(ranked, 1, 0), {choose})"
+    return _bind("ranked", f"array_sort({hits})", best)
 
 
 def _template_bigrams(spark: SparkSession, templates: Sequence[Template]) -> list[Row]:
     """The templates that have any bigrams, normalised by the same expressions as the documents."""
     table = _constant([row._asdict() for row in templates], "license string, text string")
     given = spark.sql(f"SELECT inline({table})")
-    normalised = given.select("license", *named(bigrams=_bigrams("text")))
+    normalised = given.select("license", *named(bigrams=_bigrams(_words("text"))))
     return [template for template in normalised.collect() if template.bigrams]
 
 
