@@ -59,6 +59,19 @@ def test_held_out_documents_are_judged_well_and_with_honest_scores(spark, medium
     assert np.mean([(label - score) ** 2 for label, score in outcomes]) < 0.02
 
 
+def test_no_pass_over_the_corpus_handles_features_one_by_one(spark, monkeypatch):
+    kinds = set()
+
+    def sample(rows, *settings):
+        kinds.update(kind for _, kind in rows.dtypes)
+        return bounded_sample(rows, *settings)
+
+    monkeypatch.setattr("tillbook.llm.quality.bounded_sample", sample)
+    labels = spark.createDataFrame([(3, 0), (5, 1)], LABELS)
+    fit_quality(documents(spark, ODD_ROWS), labels, exchanges=1)
+    assert kinds == {"int", "bigint", "binary"}
+
+
 def test_only_clear_labels_count(spark):
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (5, 0), (5, None), (None, 1)]
     found = known_labels(spark.createDataFrame(labels, LABELS), "quality")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.errors import SettingError
 from tillbook.functions.expressions import derive, named
-from tillbook.llm.batches import Columns, as_lists, map_batches, map_texts
+from tillbook.llm.batches import Columns, cut_bytes, map_batches, map_texts, raw_bytes
 from tillbook.llm.quality_views import (
     CONTENT_WIDTH,
     content_features,
@@ -30,7 +30,9 @@ CONTENT, METADATA = VIEWS = range(2)
 
 _PENALTIES = {CONTENT: 0.03, METADATA: 3.0}
 _FOLDS = 3
-_CONTENT = "content array<float>"
+# The features' bytes as one value. Spark would store, read and hand over an array float by float,
+# in each of the many passes over the corpus.
+_CONTENT = "content binary"
 _HAS_TEXT = r"(text RLIKE '(?U)\\S') IS TRUE"
 
 
@@ -79,7 +81,7 @@ def fit_quality(
                 confident = map_batches(
                     pool.select("draw", "content", "metadata"),
                     partial(_pseudo_labels, views, confidence),
-                    f"draw bigint, learner int, label int, {_CONTENT}, metadata array<byte>",
+                    f"draw bigint, learner int, label int, {_CONTENT}, metadata bigint",
                 )
                 taught = bounded_sample(confident, "2 * learner + label", per_exchange)
                 lessons = [_extended(lessons[view], taught, view) for view in VIEWS]
@@ -98,7 +100,7 @@ def score_quality(
     itself and without a shuffle, whether its id is null or repeated.
     """
 
-    def score(texts: pa.StringArray, levels: pa.ListArray, has_text: pa.BooleanArray) -> Columns:
+    def score(texts: pa.StringArray, levels: pa.Int64Array, has_text: pa.BooleanArray) -> Columns:
         features = (content_features(texts), metadata_features(levels))
         opinions = np.column_stack([model.views[view].log_odds(features[view]) for view in VIEWS])
         combined = sigmoid(model.combined.log_odds(opinions)) * np.asarray(has_text)
@@ -119,13 +121,13 @@ def score_quality(
 
 
 def _content(texts: pa.StringArray) -> Columns:
-    features = content_features(texts)
-    return {"content": as_lists(features.ravel(), np.arange(len(texts) + 1) * features.shape[1])}
+    packed = np.ascontiguousarray(content_features(texts)).view(np.uint8)
+    return {"content": cut_bytes(packed.ravel(), np.arange(len(texts) + 1) * packed.shape[1])}
 
 
 def _features(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The stored views of some rows, as matrices."""
-    content = rows["content"].combine_chunks().flatten().to_numpy()
+    content = raw_bytes(rows["content"].combine_chunks())[0].view(np.float32)
     return content.reshape(-1, CONTENT_WIDTH), metadata_features(rows["metadata"].combine_chunks())
 
 

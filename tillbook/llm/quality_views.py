@@ -36,17 +36,24 @@ _METADATA = (
     f"2 * log2(1 + array_max(transform({_LINES}, line -> octet_length(line))))",
     f"2 * greatest({_SIZE}, 0) / (1 + {_SPACES})",
 )
+_SHIFTS = [8 * place for place in reversed(range(len(_METADATA)))]
 
 
 def metadata_levels() -> Column:
-    """A page's source, language, size, line count, longest line and word length, as levels."""
-    levels = (f"CAST(least({field}, {LEVELS - 1}) AS TINYINT)" for field in _METADATA)
-    return F.expr(f"array({', '.join(levels)})")
+    """A page's source, language, size, line count, longest line and word length, as levels.
+
+    Each level is one byte of a single number.
+    """
+    levels = (
+        f"shiftleft(CAST(least({field}, {LEVELS - 1}) AS BIGINT), {shift})"
+        for field, shift in zip(_METADATA, _SHIFTS, strict=True)
+    )
+    return F.expr(" + ".join(levels))
 
 
-def metadata_features(levels: pa.ListArray) -> np.ndarray:
+def metadata_features(levels: pa.Int64Array) -> np.ndarray:
     """One indicator for each level of each field."""
-    indicators = np.eye(LEVELS, dtype=np.float32)[levels.flatten().to_numpy()]
+    indicators = np.eye(LEVELS, dtype=np.float32)[levels.to_numpy()[:, None] >> _SHIFTS & 0xFF]
     return indicators.reshape(len(levels), LEVELS * len(_METADATA))
 
 
