@@ -9,7 +9,9 @@ import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import ODD_ROWS, documents, given_rows, hit_rates, junk, prose
+from tillbook.llm.characters import BETWEEN_SPACES, KINDS, Characters
 from tillbook.llm.quality import fit_quality, score_quality
+from tillbook.llm.quality_views import WINDOW_WORDS, count_kinds, count_marked
 from tillbook.llm.queries import document_quality
 from tillbook.llm.training import bounded_sample, fit_logistic, known_labels, sigmoid
 
@@ -72,6 +74,21 @@ def test_no_pass_over_the_corpus_handles_features_one_by_one(spark, monkeypatch)
     assert kinds == {"int", "bigint", "binary"}
 
 
+def test_counts_of_words_and_characters_stay_within_their_text():
+    rng = random.Random(2)
+    texts = ["", "a " * 40, "of a", " \n", prose(rng, 300), junk(rng, 17), "É7, 漢 📦!", ""]
+    characters = Characters(pa.array(texts))
+    tokens = characters.split(BETWEEN_SPACES)
+    overall, densest = count_marked([tokens.ends - tokens.starts <= 3], tokens)
+    by_kind = count_kinds(characters, tokens)
+    for at, text in enumerate(texts):
+        short = [len(word) <= 3 for word in text.split()]
+        windows = [sum(short[start : start + WINDOW_WORDS]) for start in range(len(short) + 1)]
+        assert (overall[at, 0], densest[at, 0]) == (sum(short), max(windows))
+        kinds = Characters(pa.array([text])).kinds.tolist()
+        assert by_kind[at].tolist() == [kinds.count(kind) for kind in KINDS]
+
+
 def test_only_clear_labels_count(spark):
     labels = [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (4, 7), (5, 0), (5, None), (None, 1)]
     found = known_labels(spark.createDataFrame(labels, LABELS), "quality")

@@ -5,11 +5,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillbook.llm.batches import owners_of
 from tillbook.llm.characters import (
     BETWEEN_SPACES,
     DIGIT,
     KINDS,
+    LOWER,
     PAUSE,
+    SPACE,
     STOP,
     SYMBOL,
     UPPER,
@@ -66,35 +69,34 @@ def content_features(texts: pa.StringArray) -> np.ndarray:
     tokens = characters.split(BETWEEN_SPACES)
     starts, ends, kinds = tokens.starts, tokens.ends, characters.kinds
     words, owners = characters.hashes(starts, ends), tokens.owners
+    first, last, lengths = kinds[starts], kinds[ends - 1], ends - starts
     marked = [
         (words == np.roll(words, 1)) & tokens.follows,
-        kinds[starts] == SYMBOL,
-        kinds[starts] == DIGIT,
-        kinds[starts] == UPPER,
+        first == SYMBOL,
+        first == DIGIT,
+        first == UPPER,
         kinds[starts + 1] == UPPER,
-        kinds[ends - 1] == SYMBOL,
-        kinds[ends - 1] == STOP,
-        kinds[ends - 1] == PAUSE,
-        (kinds[ends - 1] >= STOP) & (kinds[ends - 2] >= STOP),
-        ends - starts <= 3,
-        ends - starts >= 12,
+        last == SYMBOL,
+        last == STOP,
+        last == PAUSE,
+        (last >= STOP) & (kinds[ends - 2] >= STOP),
+        lengths <= 3,
+        lengths >= 12,
     ]
+    overall, densest = count_marked(marked, tokens)
     buckets = owners * WORD_BUCKETS + (words % WORD_BUCKETS).astype(np.int64)
     word_counts = np.column_stack(
         [
-            *(tokens.per_text(flags) for flags in marked),
+            overall,
             _repeats(words, owners, len(texts)),
             _repeats(trigram_hashes(words, tokens), owners, len(texts)),
             np.bincount(buckets, minlength=len(texts) * WORD_BUCKETS).reshape(-1, WORD_BUCKETS),
         ]
     )
-    character_counts = np.column_stack(
-        [np.add.reduceat(kinds == kind, characters.bounds[:-1], dtype=np.int32) for kind in KINDS]
-    )
     shares = [
         word_counts / np.maximum(tokens.counts, WINDOW_WORDS)[:, None],
-        character_counts / np.diff(characters.bounds)[:, None],
-        *_densest(marked, tokens),
+        count_kinds(characters, tokens) / np.diff(characters.bounds)[:, None],
+        densest / WINDOW_WORDS,
     ]
     return np.sqrt(np.column_stack(shares), dtype=np.float32)
 
@@ -105,12 +107,34 @@ def _repeats(hashes: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     return np.bincount(keys[1:][keys[1:] == keys[:-1]] >> 40, minlength=texts)
 
 
-def _densest(marked: list[np.ndarray], tokens: Tokens) -> list[np.ndarray]:
-    """For each kind of word, its highest share of any window of each text."""
-    window_ends = np.arange(len(tokens.starts)) + WINDOW_WORDS
-    window_ends = np.minimum(window_ends, tokens.bounds[1:][tokens.owners])
-    totals = (np.concatenate([[0], flags]).cumsum() for flags in marked)
-    return [
-        tokens.per_text(total[window_ends] - total[:-1], np.maximum) / WINDOW_WORDS
-        for total in totals
-    ]
+def count_marked(marked: list[np.ndarray], tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Per text and kind of word, how many there are in all and at most in one window.
+
+    A blank window is laid before each text, so that no window reaches into the next one.
+    """
+    edges = tokens.bounds + WINDOW_WORDS * np.arange(len(tokens.bounds))
+    is_word = np.zeros(edges[-1] + WINDOW_WORDS, bool)
+    is_word[np.arange(len(tokens.starts)) + WINDOW_WORDS * (tokens.owners + 1)] = True
+    laid_out = np.zeros((len(marked), len(is_word)), np.uint8)
+    for row, flags in zip(laid_out, marked, strict=True):
+        row[is_word] = flags.view(np.uint8)
+    windows = np.zeros((len(marked), edges[-1]), np.uint8)
+    for place in range(WINDOW_WORDS):
+        windows += laid_out[:, place : place + edges[-1]]
+    overall = [np.diff(np.searchsorted(np.flatnonzero(flags), tokens.bounds)) for flags in marked]
+    return np.column_stack(overall), np.maximum.reduceat(windows, edges[:-1], axis=1).T
+
+
+def count_kinds(characters: Characters, tokens: Tokens) -> np.ndarray:
+    """Each text's characters by kind, given its tokens between spaces.
+
+    Most are small letters or spaces. They are not visited, but are what the other counts leave.
+    """
+    others = np.flatnonzero(characters.kinds > LOWER)
+    owners = owners_of(np.searchsorted(others, characters.bounds))
+    cells = owners * len(KINDS) + characters.kinds[others]
+    counts = np.bincount(cells, minlength=len(tokens.counts) * len(KINDS)).reshape(-1, len(KINDS))
+    in_tokens = tokens.per_text(tokens.ends - tokens.starts)
+    counts[:, LOWER] = in_tokens - counts.sum(axis=1)
+    counts[:, SPACE] = np.diff(characters.bounds) - in_tokens
+    return counts
