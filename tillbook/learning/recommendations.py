@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from tillbook.analyses.baskets import MIN_SHARED_ORDERS
 from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.money import total
 from tillbook.learning.holdout import HOLDOUT_DAYS, with_holdout_day
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales
 from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.operators.ranking import top_per_group, with_position
 from tillbook.rules import DEFAULT_RULES, TradingRules
-from tillbook.storage.scratch import stage
+from tillbook.storage.scratch import stage, stage_with_size
 
 MIN_CONFIDENCE = 0.1
 # Confidence is taken as if A had this many more baskets, so that rare products prove less.
 PRIOR_BASKETS = 10
 _PAGE_SIZE = 10_000
+_PURCHASE = ["customer_id", "product_id"]
 
 
 def product_recommendations(
@@ -36,35 +39,45 @@ def product_recommendations(
     """``n`` new products per earlier buyer, and whether each was ``bought_later``."""
     sold = merchandise_sales(lines, rules).where(HAS_CUSTOMER)
     sold = with_holdout_day(sold, lines, HOLDOUT_DAYS if backtest else 0)
-    purchases = stage(
-        sold.groupBy("customer_id", "product_id").agg(*named(owned="min(holdout_day) < 0"))
-    )
+    purchases = stage(sold.groupBy(_PURCHASE).agg(*named(owned="min(holdout_day) < 0")))
     owned = purchases.where("owned")
     popular = _popularity(owned)
 
+    # Rules carry their suggestion's popularity, which spares the far more candidates that join.
     associations = _association_rules(sold.where("holdout_day < 0"), min_confidence)
-    suggested = join_lookup(owned, associations, ["product_id"]).selectExpr(
-        "customer_id", "suggestion AS product_id", "confidence"
+    shares = popular.selectExpr("product_id AS suggestion", "popularity")
+    associations, size = stage_with_size(
+        join_lookup(associations, shares, ["suggestion"], costly_rows=True)
+    )
+    suggested = join_lookup(owned, associations, ["product_id"], lookup_size=size).selectExpr(
+        "customer_id", "suggestion AS product_id", "confidence", "popularity"
     )
+    mentions = union_all([suggested, _popular_candidates(owned, popular, n), purchases])
     candidates = (
-        union_all([suggested, _popular_candidates(owned, popular, n), purchases])
-        .groupBy("customer_id", "product_id")
-        .agg(*named(evidence="sum(confidence)", owned="bool_or(owned)"))
+        spread(mentions, _PURCHASE, _count_mentions(purchases, associations, popular, n))
+        .groupBy(_PURCHASE)
+        .agg(*named(evidence="sum(confidence)", share="max(popularity)", owned="bool_or(owned)"))
         .where("evidence IS NOT NULL AND owned IS NOT TRUE")
     )
-    shares = popular.select("product_id", "popularity")
-    scored = derive(
-        join_lookup(candidates, shares, ["product_id"], costly_rows=True),
-        score="evidence / 1e6 + popularity",
-        bought_later="owned IS FALSE",
-    )
+    scored = derive(candidates, score="evidence / 1e6 + share", bought_later="owned IS FALSE")
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], n)
     return best.select("customer_id", "position", "product_id", "score", "bought_later")
 
 
+def _count_mentions(
+    purchases: DataFrame, associations: DataFrame, popular: DataFrame, n: int
+) -> int:
+    """About how many suggestions, popular candidates and purchases there are, before making any."""
+    products = union_all([associations, popular]).groupBy("product_id")
+    reach = products.agg(*named(suggestions="count(suggestion) * max(buyers)"))
+    others = purchases.selectExpr(f"2 * count(*) + {n} * approx_count_distinct(customer_id)")
+    return reach.selectExpr(total("suggestions")).first()[0] + others.first()[0]
+
+
 def _association_rules(sold: DataFrame, min_confidence: float) -> DataFrame:
     """Rules from ``product_id`` to ``suggestion``; confidence is in millionths, to add exactly."""
-    items = stage(sold.selectExpr("invoice_id AS basket", "product_id AS item").distinct())
+    items = sold.selectExpr("invoice_id AS basket", "product_id AS item")
+    items = stage(spread(items, items.columns).distinct())
     both_ways = "stack(2, item_a, baskets_a, item_b, item_b, baskets_b, item_a)"
     confidence = f"shared / (baskets + {PRIOR_BASKETS})"
     return (
@@ -91,5 +104,6 @@ def _popular_candidates(owned: DataFrame, popular: DataFrame, n: int) -> DataFra
     )
     positions = f"explode(sequence(first, least(depth, first + {_PAGE_SIZE - 1}))) AS position"
     wanted = pages.selectExpr("customer_id", positions)
-    found = join_lookup(wanted, popular.select("position", "product_id"), ["position"])
-    return found.selectExpr("customer_id", "product_id", "0L AS confidence")
+    ranked = popular.select("position", "product_id", "popularity")
+    found = join_lookup(wanted, ranked, ["position"])
+    return found.selectExpr("customer_id", "product_id", "0L AS confidence", "popularity")

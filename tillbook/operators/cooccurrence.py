@@ -7,7 +7,7 @@ never finish. Instead:
   numbers, which are far cheaper than text to copy, shuffle and count.
 * What is shuffled is one row per basket and item, the anchor, with its partners as an array. The
   anchor's task counts them and passes on only pairs that can still reach the threshold. Anchors in
-  very many baskets are salted over several tasks.
+  very many baskets are salted over several tasks, and the number of tasks follows that of pairs.
 * Wide baskets are never held in one array, but cut into blocks.
 * An item's two widest baskets aren't expanded at all. A pair in three baskets must also meet in
   one that is among the two widest of neither item, so it is found there and the widest are merely
@@ -17,12 +17,16 @@ never finish. Instead:
 from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named, union_all
+from tillbook.functions.money import total
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.storage.scratch import materialize, stage, stage_with_size
 
 BLOCK_SIZE = 1000
 BASKETS_PER_SALT = 200_000
 _UNEXPANDED_BASKETS = 2
+# Pairs are narrow and repeat, so a task counts this many in the room of one ordinary row.
+_PAIRS_PER_ROW = 2
 
 
 def frequent_pairs(
@@ -37,10 +41,12 @@ def frequent_pairs(
     ``basket`` and ``item``. It is read several times, so it should be stored. ``block_size`` and
     ``baskets_per_salt`` shape the work and never the result.
     """
-    widths = items.groupBy("basket").agg(*named(width="count(*)"))
-    wide_baskets = materialize(widths.where(f"width > {block_size}"))
-    any_wide = not wide_baskets.isEmpty()
+    census = _basket_census(items, block_size)
+    any_wide, expanded = census.selectExpr(
+        "count(wide) > 0", total("if(wide IS NULL, pairs, 0)")
+    ).first()
     if any_wide:
+        wide_baskets = census.where("wide IS NOT NULL").select("wide.*")
         items = join_lookup(items, wide_baskets, ["basket"], "left")
     else:
         items = derive(items, width="CAST(NULL AS BIGINT)")
@@ -60,13 +66,21 @@ def frequent_pairs(
     stripes = _narrow_stripes(items.where("width IS NULL"))
     if any_wide:
         widest = min(_UNEXPANDED_BASKETS, min_baskets - 1)
-        counts = _count_with_wide(stripes, items.where("width IS NOT NULL"), widest, block_size)
+        wide = items.where("width IS NOT NULL")
+        counts = _count_with_wide(stripes, expanded, wide, widest, block_size)
     else:
-        counts = _count(stripes)
+        counts = _count(stripes, expanded)
     pairs = counts.groupBy("item_a", "item_b").agg(*named(shared="sum(shared)"))
     return _with_items(pairs.where(f"shared >= {min_baskets}"), anchors, size)
 
 
+def _basket_census(items: DataFrame, block_size: int) -> DataFrame:
+    """One row for each ``wide`` basket and one for all others, with the ``pairs`` in them."""
+    widths = items.groupBy("basket").agg(*named(width="count(*)"))
+    kinds = widths.groupBy(*named(wide=f"if(width > {block_size}, struct(basket, width), NULL)"))
+    return materialize(kinds.agg(*named(pairs="sum(width * (width - 1) div 2)")))
+
+
 def _with_items(pairs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
     """Turn both numbers back into items, and put the smaller item first."""
     for side in "ab":
@@ -101,10 +115,10 @@ def _wide_stripes(items: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _count(stripes: DataFrame) -> DataFrame:
+def _count(stripes: DataFrame, pairs: int) -> DataFrame:
+    salted = derive(stripes, salt="pmod(xxhash64(basket), salts)")
     return (
-        derive(stripes, salt="pmod(xxhash64(basket), salts)")
-        .repartition("item", "salt")
+        spread(salted, ["item", "salt"], pairs // _PAIRS_PER_ROW)
         .selectExpr("item AS item_a", "salt", "needed", "explode(partners) AS item_b")
         .groupBy("item_a", "salt", "needed", "item_b")
         .agg(*named(shared="count(*)"))
@@ -114,14 +128,15 @@ def _count(stripes: DataFrame) -> DataFrame:
 
 
 def _count_with_wide(
-    narrow_stripes: DataFrame, wide: DataFrame, widest: int, block_size: int
+    narrow_stripes: DataFrame, narrow_pairs: int, wide: DataFrame, widest: int, block_size: int
 ) -> DataFrame:
     """Counts from the baskets that are expanded, and from probing the others for those pairs."""
     # Only one row in `block_size` of the wide baskets can be the same item's, so no window is hot.
     rank = "row_number() OVER (PARTITION BY item ORDER BY width DESC, basket)"
     wide = stage(derive(wide, unexpanded=f"{rank} <= {widest}"))
     wide_stripes = _wide_stripes(wide.where("NOT unexpanded"), block_size)
-    counts = stage(_count(union_all([narrow_stripes, wide_stripes])))
+    (wide_pairs,) = wide.selectExpr(total("if(unexpanded, 0, width div 2)")).first()
+    counts = stage(_count(union_all([narrow_stripes, wide_stripes]), narrow_pairs + wide_pairs))
 
     skipped = wide.where("unexpanded").groupBy("item").agg(*named(baskets="collect_list(basket)"))
     probes = counts.select("item_a", "item_b").distinct()

@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -44,6 +44,14 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def input_bytes(df: DataFrame) -> int | None:
+    """The size of a frame's sources, without reading them; None if Spark doesn't know it."""
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    return size if size < unknown else None
+
+
 def run_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
