@@ -6,6 +6,7 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from tillbook.analyses.trends import sales_cube
 from tillbook.learning.recommendations import product_recommendations
 from tillbook.model.cleaning import clean_lines
 from tillbook.operators import partitioning
@@ -58,3 +59,7 @@ def test_tasks_follow_the_rows_and_sources_of_unknown_size_get_the_sessions(spar
 
 def test_candidate_products_are_scored_in_tasks_of_bounded_size(lines, most_tasks):
     assert most_tasks(lambda: product_recommendations(lines), 2 * LINES) >= TASKS
+
+
+def test_the_cube_sizes_its_tasks_for_the_copies_of_each_order(lines, most_tasks):
+    assert most_tasks(lambda: sales_cube(lines), 8 * INVOICES) >= TASKS

@@ -11,6 +11,7 @@ from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import exact, money, ratio, total
 from tillbook.marts.measures import ORDERS, REVENUE, UNITS_SOLD, order_totals
 from tillbook.model.lines import HAS_CUSTOMER, merchandise_sales, sales
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import materialize, stage
 
@@ -112,10 +113,11 @@ def sales_cube(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame
     )
     orders = stage(order_totals(sales(raw), ["month", *cells]))
     sums = orders.groupBy(*_CUBE_AXES).agg(*named(revenue="sum(revenue)", units="sum(units)"))
+    copies = orders.count() * 2 ** len(_CUBE_AXES)
     parts = [
         _in_all_subtotals(sums),
-        _once_per_subtotal(orders, "invoice_id"),
-        _once_per_subtotal(orders, "customer_id"),
+        _once_per_subtotal(orders, "invoice_id", copies),
+        _once_per_subtotal(orders, "customer_id", copies),
     ]
     totals = (
         union_all(parts)
@@ -140,9 +142,9 @@ def _in_all_subtotals(cells: DataFrame) -> DataFrame:
     return derive(derive(cells, rollup_level="explode(sequence(0, 7))"), **kept)
 
 
-def _once_per_subtotal(orders: DataFrame, member: str) -> DataFrame:
+def _once_per_subtotal(orders: DataFrame, member: str, copies: int) -> DataFrame:
     """A member has at most one row per cell. With these in one task, its copies need no shuffle."""
-    cells = orders.select(*_CUBE_AXES, member).distinct().repartition(member)
+    cells = spread(orders.select(*_CUBE_AXES, member).distinct(), [member], copies)
     return _in_all_subtotals(cells).distinct()
 
 
