@@ -6,7 +6,9 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.test_plans import final_plan
 from tillbook.analyses.trends import sales_cube
+from tillbook.learning import demand
 from tillbook.learning.recommendations import product_recommendations
 from tillbook.model.cleaning import clean_lines
 from tillbook.operators import partitioning
@@ -50,6 +52,13 @@ def most_tasks(spark, monkeypatch) -> Callable[[Callable[[], DataFrame], int], i
     return run
 
 
+def staged_plans(module, monkeypatch) -> list[str]:
+    """A list that will get the plan of each frame that the module stores."""
+    plans = []
+    monkeypatch.setattr(module, "stage", lambda df: plans.append(final_plan(df)) or stage(df))
+    return plans
+
+
 def test_tasks_follow_the_rows_and_sources_of_unknown_size_get_the_sessions(spark):
     full = partitioning.ROWS_PER_TASK
     assert [partitioning.task_count(spark, rows) for rows in (0, 9, 9000 * full)] == [1, 1, 9000]
@@ -63,3 +72,10 @@ def test_candidate_products_are_scored_in_tasks_of_bounded_size(lines, most_task
 
 def test_the_cube_sizes_its_tasks_for_the_copies_of_each_order(lines, most_tasks):
     assert most_tasks(lambda: sales_cube(lines), 8 * INVOICES) >= TASKS
+
+
+def test_weeks_are_copied_to_the_forecast_origins_after_the_last_shuffle(lines, monkeypatch):
+    plans = staged_plans(demand, monkeypatch)
+    demand.product_demand_forecast(lines)
+    after_copying, _ = plans[0].split("Generate explode")
+    assert "Exchange" not in after_copying

@@ -14,6 +14,7 @@ from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import total, whole_units
 from tillbook.learning.holdout import at_every_cut_off
 from tillbook.model.lines import merchandise_sales, sales
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import materialize, stage
 
@@ -63,7 +64,9 @@ def _levels_and_outcomes(weekly: DataFrame, weeks: int) -> DataFrame:
         term = f"floor(1e9 * {smoothing}D * pow({1 - smoothing}D, -1 - at) * sqrt(units))"
         return f"pow(sum({term}) FILTER (WHERE at < 0) / 1e9, 2)"
 
-    shifted = at_every_cut_off(materialize(weekly), "week", weeks)
+    # A product has at most one row per week. With these in one task, their copies need no shuffle.
+    weekly = materialize(weekly)
+    shifted = at_every_cut_off(spread(weekly, ["product_id"], weekly.count()), "week", weeks)
     return (
         derive(shifted, at=f"week + periods_back * {weeks}")
         .groupBy("product_id", "periods_back")
