@@ -1,5 +1,6 @@
 """More input has to mean more tasks, not larger ones, and no copies of rows are shuffled."""
 
+import re
 import uuid
 from collections.abc import Callable
 
@@ -11,7 +12,7 @@ from tillbook.analyses.trends import sales_cube
 from tillbook.learning import demand
 from tillbook.learning.recommendations import product_recommendations
 from tillbook.model.cleaning import clean_lines
-from tillbook.operators import partitioning
+from tillbook.operators import graph, partitioning
 from tillbook.storage.scratch import stage
 
 LINES, INVOICES, TASKS = 1200, 300, 20
@@ -79,3 +80,14 @@ def test_weeks_are_copied_to_the_forecast_origins_after_the_last_shuffle(lines,
     demand.product_demand_forecast(lines)
     after_copying, _ = plans[0].split("Generate explode")
     assert "Exchange" not in after_copying
+
+
+def test_a_page_rank_step_shuffles_one_sum_per_node_and_no_links(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 2)
+    plans = staged_plans(graph, monkeypatch)
+    graph.page_rank(spark.range(1, 40).selectExpr("0L AS a", "id AS b", "3 AS weight"))
+    steps = [plan for plan in plans if "InMemoryTableScan" in plan]
+    assert steps
+    for plan in steps:
+        assert plan.count("partial_sum") == 1
+        assert "Exchange" not in re.search(r"(?s)Join \[neighbour.*?InMemoryTableScan", plan)[0]

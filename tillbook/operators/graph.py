@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame
 from tillbook.errors import ConvergenceError
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import task_count
 from tillbook.storage.scratch import Iteration, stage, stage_with_size
 
 DAMPING = 0.85
 LINKS_PER_SALT = 1_000_000
 _ENDS = ("node", "neighbour")
 _SENDER = ["neighbour", "salt"]
+# A task streams its links and keeps one sum per node, so it takes this many for an ordinary row.
+# The more links it has, the more of their terms are added up before they are shuffled.
+_LINKS_PER_ROW = 10
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -80,13 +84,19 @@ def page_rank(
         neighbours="count(*)", strength="sum(weight)", salts=f"ceil(count(*) / {links_per_salt})"
     )
     nodes = stage(links.groupBy("node").agg(*degrees))
-    if nodes.isEmpty():
+    (link_count,) = nodes.selectExpr("sum(neighbours)").first()
+    if not link_count:
         return derive(nodes.drop("salts"), score="0D")
 
-    links = join_lookup(links, nodes.selectExpr("node AS neighbour", "salts"), ["neighbour"])
-    links = derive(links, salt="pmod(xxhash64(node), salts)").drop("salts")
-    links = links.repartition(*_SENDER).sortWithinPartitions(*_SENDER).persist()
+    hubs = nodes.where("salts > 1").selectExpr("node AS neighbour", "salts")
+    links = join_lookup(links, hubs, ["neighbour"], "left")
+    links = derive(links, salt="coalesce(pmod(xxhash64(node), salts), 0)").drop("salts")
+    # A single partition doesn't count as partitioned by its keys, and each step would shuffle it.
+    tasks = max(2, task_count(edges.sparkSession, link_count // _LINKS_PER_ROW))
+    links = links.repartition(tasks, *_SENDER).sortWithinPartitions(*_SENDER).persist()
     try:
+        # Only once the cache is filled does Spark know that it needs no shuffle.
+        links.count()
         with Iteration() as steps:
             return stage(_solve(nodes, links, steps, tolerance, max_steps))
     finally:
@@ -137,12 +147,7 @@ def _with_image(state: DataFrame, links: DataFrame) -> DataFrame:
     senders = state.select(
         "direction", *named(neighbour="node", salt="explode(sequence(0, salts - 1))")
     )
-    sent = links.join(senders, _SENDER)
-    terms = union_all(
-        [
-            derive(state, image="strength * direction"),
-            sent.select("node", *named(image=f"-{DAMPING}D * weight * direction")),
-        ]
-    )
-    sums = {column: f"sum({column})" for column in terms.columns if column != "node"}
-    return terms.groupBy("node").agg(*named(**sums))
+    sent = links.join(senders.hint("merge"), _SENDER)
+    received = sent.groupBy("node").agg(*named(inflow="sum(weight * direction)"))
+    image = f"strength * direction - {DAMPING}D * coalesce(inflow, 0)"
+    return derive(state.join(received.hint("merge"), "node", "left"), image=image).drop("inflow")
