@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.test_plans import final_plan
+from tillbook.analyses.baskets import basket_items
 from tillbook.analyses.trends import sales_cube
 from tillbook.learning import demand
 from tillbook.learning.recommendations import product_recommendations
@@ -91,3 +92,7 @@ def test_a_page_rank_step_shuffles_one_sum_per_node_and_no_links(spark, monkeypa
     for plan in steps:
         assert plan.count("partial_sum") == 1
         assert "Exchange" not in re.search(r"(?s)Join \[neighbour.*?InMemoryTableScan", plan)[0]
+
+
+def test_baskets_lose_their_repeats_in_tasks_of_bounded_size(lines, most_tasks):
+    assert most_tasks(lambda: basket_items(lines), partitioning.estimated_rows(lines)) >= TASKS

@@ -11,6 +11,7 @@ from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.graph import both_directions, connected_components, page_rank
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.storage.scratch import materialize, stage
 
@@ -20,7 +21,7 @@ MIN_SHARED_ORDERS = 3
 def basket_items(lines: DataFrame, rules: TradingRules = DEFAULT_RULES) -> DataFrame:
     """One stored row per ``basket`` and ``item``: the input of everything else in this module."""
     sold = merchandise_sales(lines, rules).selectExpr("invoice_id AS basket", "product_id AS item")
-    return stage(sold.distinct())
+    return stage(spread(sold, sold.columns).distinct())
 
 
 def product_pairs(items: DataFrame, min_shared: int = MIN_SHARED_ORDERS) -> DataFrame:
