@@ -8,12 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.test_plans import final_plan
-from tillbook.analyses.baskets import basket_items
+from tillbook.analyses.baskets import basket_items, product_pairs
 from tillbook.analyses.trends import sales_cube
 from tillbook.learning import demand
 from tillbook.learning.recommendations import product_recommendations
 from tillbook.model.cleaning import clean_lines
-from tillbook.operators import graph, partitioning
+from tillbook.operators import cooccurrence, graph, partitioning
 from tillbook.storage.scratch import stage
 
 LINES, INVOICES, TASKS = 1200, 300, 20
@@ -96,3 +96,23 @@ def test_a_page_rank_step_shuffles_one_sum_per_node_and_no_links(spark, monkeypa
 
 def test_baskets_lose_their_repeats_in_tasks_of_bounded_size(lines, most_tasks):
     assert most_tasks(lambda: basket_items(lines), partitioning.estimated_rows(lines)) >= TASKS
+
+
+def test_pairs_are_counted_in_tasks_that_follow_their_number(spark, most_tasks):
+    items = stage(spark.range(0, 300, 1, 1).selectExpr("id % 3 AS basket", "id div 3 AS item"))
+    assert most_tasks(lambda: product_pairs(items), 100 * 99 // 2) >= TASKS
+
+
+def test_a_best_sellers_pairs_are_counted_at_its_partners(spark, monkeypatch):
+    contents = "explode(array(0, 1, 2 + id % 20)) AS item"
+    items = stage(spark.range(0, 60, 1, 1).selectExpr("id AS basket", contents))
+    count, partners = cooccurrence._count, []
+
+    def measure(stripes: DataFrame, *sizes: int) -> DataFrame:
+        met = stripes.selectExpr("item", "explode(partners)").distinct().groupBy("item").count()
+        partners.extend(row["count"] for row in met.collect())
+        return count(stripes, *sizes)
+
+    monkeypatch.setattr(cooccurrence, "_count", measure)
+    assert product_pairs(items).count() == 41
+    assert max(partners) == 2

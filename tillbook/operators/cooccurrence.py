@@ -4,7 +4,8 @@ Joining baskets to themselves would shuffle every pair of every basket, and one
 never finish. Instead:
 
 * Items in too few baskets are left out, since they can be in no frequent pair. The others go by
-  numbers, which are far cheaper than text to copy, shuffle and count.
+  numbers, which are far cheaper than text to copy, shuffle and count. Numbers rise with frequency,
+  so a pair is counted at its rarer item, and no best seller's task meets the whole range.
 * What is shuffled is one row per basket and item, the anchor, with its partners as an array. The
   anchor's task counts them and passes on only pairs that can still reach the threshold. Anchors in
   very many baskets are salted over several tasks, and the number of tasks follows that of pairs.
@@ -42,8 +43,8 @@ def frequent_pairs(
     ``baskets_per_salt`` shape the work and never the result.
     """
     census = _basket_census(items, block_size)
-    any_wide, expanded = census.selectExpr(
-        "count(wide) > 0", total("if(wide IS NULL, pairs, 0)")
+    any_wide, rows, expanded = census.selectExpr(
+        "count(wide) > 0", total("rows"), total("if(wide IS NULL, pairs, 0)")
     ).first()
     if any_wide:
         wide_baskets = census.where("wide IS NOT NULL").select("wide.*")
@@ -56,14 +57,13 @@ def frequent_pairs(
     salts = f"ceil(count(*) / {baskets_per_salt})"
     needed = f"if({salts} > 1, 1, {min_baskets} - count(width))"
     anchors = items.groupBy("item").agg(*named(baskets="count(*)", salts=salts, needed=needed))
-    anchors, size = stage_with_size(
-        derive(anchors.where(f"baskets >= {min_baskets}"), number="monotonically_increasing_id()")
-    )
+    anchors = anchors.where(f"baskets >= {min_baskets}").orderBy("baskets", "item")
+    anchors, size = stage_with_size(derive(anchors, number="monotonically_increasing_id()"))
     items = join_lookup(items, anchors, ["item"], lookup_size=size).selectExpr(
         "basket", "width", "number AS item", "salts", "needed"
     )
 
-    stripes = _narrow_stripes(items.where("width IS NULL"))
+    stripes = _narrow_stripes(spread(items.where("width IS NULL"), ["basket"], rows))
     if any_wide:
         widest = min(_UNEXPANDED_BASKETS, min_baskets - 1)
         wide = items.where("width IS NOT NULL")
@@ -75,10 +75,10 @@ def frequent_pairs(
 
 
 def _basket_census(items: DataFrame, block_size: int) -> DataFrame:
-    """One row for each ``wide`` basket and one for all others, with the ``pairs`` in them."""
+    """The ``rows`` and ``pairs`` of each ``wide`` basket, and of all others together."""
     widths = items.groupBy("basket").agg(*named(width="count(*)"))
     kinds = widths.groupBy(*named(wide=f"if(width > {block_size}, struct(basket, width), NULL)"))
-    return materialize(kinds.agg(*named(pairs="sum(width * (width - 1) div 2)")))
+    return materialize(kinds.agg(*named(rows="sum(width)", pairs="sum(width * (width - 1) div 2)")))
 
 
 def _with_items(pairs: DataFrame, anchors: DataFrame, size: int) -> DataFrame:
