@@ -7,10 +7,11 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_same_rows, rows_of
 from tests.test_plans import final_plan
 from tillbook.analyses.baskets import basket_items, product_pairs
 from tillbook.analyses.trends import sales_cube
-from tillbook.learning import demand
+from tillbook.learning import anomalies, demand
 from tillbook.learning.recommendations import product_recommendations
 from tillbook.model.cleaning import clean_lines
 from tillbook.operators import cooccurrence, graph, partitioning
@@ -116,3 +117,13 @@ def test_a_best_sellers_pairs_are_counted_at_its_partners(spark, monkeypatch):
     monkeypatch.setattr(cooccurrence, "_count", measure)
     assert product_pairs(items).count() == 41
     assert max(partners) == 2
+
+
+def test_only_huge_invoices_are_scored_in_parts(unusual_spark, lines, monkeypatch):
+    lines = stage(lines, unusual_spark)
+    plans = staged_plans(anomalies, monkeypatch)
+    whole = rows_of(anomalies.unusual_invoices(lines))
+    monkeypatch.setattr(anomalies, "_HUGE_INVOICE_LINES", 3)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", LINES)
+    assert_same_rows(rows_of(anomalies.unusual_invoices(lines)), whole)
+    assert ["Exchange" in plan.split("partial_max_by")[0] for plan in plans] == [False, True]

@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from tillbook.functions.expressions import derive, named
 from tillbook.functions.money import money, total
 from tillbook.model.lines import HAS_CUSTOMER, sales_and_returns
-from tillbook.operators.joins import join_lookup
+from tillbook.operators.joins import is_hot_key, join_lookup
+from tillbook.operators.partitioning import estimated_rows, spread
 from tillbook.operators.ranking import with_position
-from tillbook.storage.scratch import stage
+from tillbook.session import broadcast_limit
+from tillbook.storage.scratch import stage, stage_with_size
 
 SIGNALS = ("price", "quantity", "order_value", "refund")
 REVIEW_SCORE = 5.0
@@ -29,6 +31,8 @@ MIN_PRICE_SPREAD = 0.2
 MIN_SIZE_SPREAD = 0.6
 # A norm is half trusted once it rests on this many observations.
 HALF_TRUST = 2
+# An invoice with more lines than this may be dealt out over several tasks.
+_HUGE_INVOICE_LINES = 50_000
 
 
 def unusual_invoices(lines: DataFrame, review_score: float = REVIEW_SCORE) -> DataFrame:
@@ -71,12 +75,18 @@ def _line_signals(lines: DataFrame) -> DataFrame:
     lines = derive(lines, log_price="ln(unit_price)", log_size="ln(abs(quantity))")
     prices, sizes = _norm("log_price", MIN_PRICE_SPREAD), _norm("log_size", MIN_SIZE_SPREAD)
     products = lines.where("product_id IS NOT NULL").groupBy("product_id")
-    norms = products.agg(*named(prices=prices, sizes=sizes))
+    norms, norms_size = stage_with_size(products.agg(*named(prices=prices, sizes=sizes)))
     compared = derive(
-        join_lookup(lines, norms, ["product_id"], "left"),
+        join_lookup(lines, norms, ["product_id"], "left", lookup_size=norms_size),
         price="abs(log_price - prices.usual) / prices.spread * prices.trust",
         size="(log_size - sizes.usual) / sizes.spread * sizes.trust",
     )
+    if norms_size > broadcast_limit(lines.sparkSession):
+        # The join has scattered each invoice. Grouping there would shuffle a wide partial result
+        # for nearly every line, so the narrower lines are brought together first.
+        is_huge = is_hot_key(lines, ["invoice_id"], _HUGE_INVOICE_LINES)
+        part = F.expr(f"if({is_huge}, xxhash64(product_id, day, price, size), customer_id)")
+        compared = spread(compared, ["invoice_id", part], estimated_rows(lines))
     return compared.groupBy("invoice_id", "customer_id").agg(
         *named(
             invoice_day="min(day)",

@@ -38,13 +38,13 @@ def join_lookup(
     if costly_rows:
         rows = stage(rows)
     salts = shuffle_partitions(rows.sparkSession)
-    is_hot = _is_hot_key(rows, keys, salts)
+    is_hot = is_hot_key(rows, keys, salts)
     dealt = derive(rows, _salt=f"if({is_hot}, spark_partition_id() % {salts}, 0)")
     copied = derive(lookup, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return dealt.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_hot_key(rows: DataFrame, keys: Sequence[str], salts: int) -> str:
+def is_hot_key(rows: DataFrame, keys: Sequence[str], salts: int) -> str:
     """A test for the keys that a frequency sketch finds hot. A wrong guess only costs balance.
 
     A key with no more rows than salts is never hot, because its copies would outnumber its rows.
