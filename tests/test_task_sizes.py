@@ -13,7 +13,9 @@ from tillbook.analyses.baskets import basket_items, product_pairs
 from tillbook.analyses.trends import sales_cube
 from tillbook.learning import anomalies, demand
 from tillbook.learning.recommendations import product_recommendations
+from tillbook.marts.sales import product_performance
 from tillbook.model.cleaning import clean_lines
+from tillbook.model.star import product_labels
 from tillbook.operators import cooccurrence, graph, partitioning
 from tillbook.storage.scratch import stage
 
@@ -127,3 +129,8 @@ def test_only_huge_invoices_are_scored_in_parts(unusual_spark, lines, monkeypatc
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", LINES)
     assert_same_rows(rows_of(anomalies.unusual_invoices(lines)), whole)
     assert ["Exchange" in plan.split("partial_max_by")[0] for plan in plans] == [False, True]
+
+
+def test_a_products_orders_are_counted_in_tasks_of_bounded_size(lines, most_tasks):
+    rows = partitioning.estimated_rows(lines)
+    assert most_tasks(lambda: product_performance(lines, product_labels(lines)), rows) >= TASKS

@@ -17,6 +17,7 @@ from tillbook.model.star import median_prices
 from tillbook.operators.joins import join_lookup
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import LINE_COLUMNS
+from tillbook.session import run_together
 from tillbook.storage.scratch import stage
 
 # The marts that report revenue, and the column in which they do.
@@ -62,7 +63,8 @@ def mart_reconciliation(
         )
         for mart, column in REVENUE_COLUMNS.items()
     ]
-    sides = union_all([source_side, *mart_sides])
+    # Each is a job of its own. In one plan they would share out the tasks, leaving each a few.
+    sides = union_all(run_together(raw.sparkSession, stage, [source_side, *mart_sides]))
     totals = sides.groupBy("mart").agg(*named(**{name: total(name) for name in sides.columns[1:]}))
     gap = "source_revenue - excluded_revenue - mart_revenue"
     return derive(

@@ -13,6 +13,7 @@ from tillbook.marts.measures import (
     order_totals,
 )
 from tillbook.model.lines import fact_lines, merchandise_sales, sales
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, column_names
 from tillbook.storage.scratch import materialize
@@ -102,25 +103,22 @@ def product_performance(
 ) -> DataFrame:
     """The sales measures per merchandise product with revenue, from one scan.
 
-    Each sale is split into a row for its amounts, one for its order and one for its customer, so
-    one grouping gives the sums and both sets of distinct members. ``products`` is ``dim_product``
-    or just ``product_labels``; it is joined last, with one row per product on each side.
+    One line of each product and invoice is marked, so that orders add up like the amounts, by
+    customer and then by product. ``products`` is ``dim_product`` or just ``product_labels``; it is
+    joined last, with one row per product on each side.
     """
-    split = (
-        "stack(3, revenue, units, NULL, NULL, NULL, NULL, invoice_id, NULL, "
-        "NULL, NULL, NULL, customer_id) AS (revenue, units, invoice_id, customer_id)"
-    )
+    sold = spread(merchandise_sales(lines, rules), ["product_id", "invoice_id"])
+    is_first = "row_number() OVER (PARTITION BY invoice_id, product_id ORDER BY customer_id) = 1"
     totals = (
-        merchandise_sales(lines, rules)
-        .selectExpr("product_id", split)
-        .groupBy("product_id", "invoice_id", "customer_id")
-        .agg(*named(revenue="sum(revenue)", units="sum(units)"))
+        derive(sold, is_first=is_first)
+        .groupBy("product_id", "customer_id")
+        .agg(*named(revenue="sum(revenue)", units="sum(units)", orders="count_if(is_first)"))
         .groupBy("product_id")
         .agg(
             *named(
                 units_sold=UNITS_SOLD,
                 revenue=REVENUE,
-                orders="count(invoice_id)",
+                orders="sum(orders)",
                 customers="count(customer_id)",
                 earns="sum(revenue) > 0",
             )
