@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.test_plans import final_plan
+from tillbook.analyses.audits import invoice_integrity_audit
 from tillbook.analyses.baskets import basket_items, product_pairs
 from tillbook.analyses.trends import sales_cube
 from tillbook.learning import anomalies, demand
@@ -134,3 +135,8 @@ def test_only_huge_invoices_are_scored_in_parts(unusual_spark, lines, monkeypatc
 def test_a_products_orders_are_counted_in_tasks_of_bounded_size(lines, most_tasks):
     rows = partitioning.estimated_rows(lines)
     assert most_tasks(lambda: product_performance(lines, product_labels(lines)), rows) >= TASKS
+
+
+def test_repeated_lines_are_found_in_tasks_of_bounded_size(lines, most_tasks):
+    rows = partitioning.estimated_rows(lines)
+    assert most_tasks(lambda: invoice_integrity_audit(lines), rows) >= TASKS

@@ -15,6 +15,7 @@ from tillbook.model.cleaning import normalize_headers
 from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, customer_sales, merchandise_sales
 from tillbook.model.star import median_prices
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import LINE_COLUMNS
 from tillbook.session import run_together
@@ -84,7 +85,7 @@ def invoice_integrity_audit(raw: DataFrame) -> DataFrame:
     three distinct counts see about one row per invoice and no invoice is gathered in one task.
     """
     heads = (
-        raw.where("invoice_id IS NOT NULL")
+        spread(raw.where("invoice_id IS NOT NULL"), ["invoice_id", "product_id"])
         .groupBy(LINE_COLUMNS)
         .agg(*named(copies="count(*)"))
         .groupBy("invoice_id", "customer_id", "country", *named(day=day_of("invoice_date")))
