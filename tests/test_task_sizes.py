@@ -18,6 +18,7 @@ from tillbook.marts.sales import product_performance
 from tillbook.model.cleaning import clean_lines
 from tillbook.model.star import product_labels
 from tillbook.operators import cooccurrence, graph, partitioning
+from tillbook.plans.channels import channel_performance
 from tillbook.storage.scratch import stage
 
 LINES, INVOICES, TASKS = 1200, 300, 20
@@ -140,3 +141,8 @@ def test_a_products_orders_are_counted_in_tasks_of_bounded_size(lines, most_task
 def test_repeated_lines_are_found_in_tasks_of_bounded_size(lines, most_tasks):
     rows = partitioning.estimated_rows(lines)
     assert most_tasks(lambda: invoice_integrity_audit(lines), rows) >= TASKS
+
+
+def test_a_channels_orders_are_counted_in_tasks_of_bounded_size(lines, most_tasks):
+    united, rows = lines.selectExpr("*", "'ledger' AS channel"), partitioning.estimated_rows(lines)
+    assert most_tasks(lambda: channel_performance(united), rows) >= TASKS

@@ -8,8 +8,10 @@ from tillbook.marts.measures import AVERAGE_ORDER_VALUE, ORDERS, REVENUE
 from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import customer_sales, fact_lines
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import STAR, column_names
+from tillbook.session import run_together
 from tillbook.sources import landed
 from tillbook.storage.scratch import scratch_scope
 from tillbook.storage.versions import Versions
@@ -34,21 +36,23 @@ def consolidate_channels(
     The feed continues the ledger. A message or a re-sent file counts once; other repeats all count.
     Lines and the files' quarantine are one version, which replaces that of any earlier run.
     """
-    spark = ledger.sparkSession
+    spark, columns = ledger.sparkSession, column_names(STAR["raw_transactions"])
     with scratch_scope(), Versions(spark, root).publish() as folder:
         deliveries = files.groupBy(*named(delivery=landed.DELIVERY))
         firsts = deliveries.agg(*named(file_id="min(file_id)")).select("file_id")
         files = join_lookup(files, firsts, ["file_id"], "left_semi")
         parsed = union_all([landed.parse_files(files, rules), landed.unsupported_files(files)])
         accepted = landed.accepted_lines(landed.store_parsed(parsed, f"{folder}/landed"))
-        sources = zip(
-            ["ledger", *CHANNELS], [feed.distinct(), ledger, sheet_rows, accepted], strict=True
+        sources = dict(
+            zip(CHANNELS, [[feed.distinct(), ledger], [sheet_rows], [accepted]], strict=True)
         )
-        lines = union_all(
-            derive(clean_lines(source, rules), channel=f"'{channel}'").select(column_names(_LINES))
-            for channel, source in sources
-        )
-        lines.write.parquet(f"{folder}/lines", partitionBy="channel")
+
+        def store(channel: str) -> None:
+            # Straight into its partition, because `partitionBy` would sort each task's lines.
+            parts = (clean_lines(source, rules).select(columns) for source in sources[channel])
+            union_all(parts).write.parquet(f"{folder}/lines/channel={channel}")
+
+        run_together(spark, store, CHANNELS)
     return spark.read.schema(_LINES).parquet(f"{folder}/lines")
 
 
@@ -63,6 +67,7 @@ def channel_performance(lines: DataFrame) -> DataFrame:
         .groupBy("channel", *named(invoice_id="if(is_sale, invoice_id, NULL)"))
         .agg(*named(fact_rows="count(*)", revenue="sum(revenue)", returned="sum(returned)"))
     )
+    orders = spread(orders, ["invoice_id"])
     first_sales = customer_sales(lines).groupBy("customer_id", "channel")
     earliest = f"ORDER BY first_sale, find_in_set(channel, '{','.join(CHANNELS)}')"
     buyers = derive(
