@@ -12,13 +12,17 @@ from tests.comparing import assert_same_rows, rows_of
 from tests.samples import Line, cleaned, frame
 from tillbook.errors import SourceColumnsError
 from tillbook.functions.cells import parse_moment, parse_number, parse_whole_number
-from tillbook.functions.expressions import literal
+from tillbook.functions.expressions import literal, named
 from tillbook.functions.money import (
+    AMOUNT,
     OUT_OF_RANGE,
+    UNITS,
     exact,
     exact_line_units,
     exact_line_value,
     exact_units,
+    line_units_parts,
+    line_value_parts,
     ratio,
     whole_units,
 )
@@ -169,6 +173,25 @@ def test_the_quick_conversion_of_quantities_equals_the_cast(spark):
         values.where(differs).isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("split", "convert", "kind", "huge"),
+    [(line_value_parts, exact, AMOUNT, 5e31), (line_units_parts, exact_units, UNITS, 5e25)],
+    ids=["values", "units"],
+)
+def test_summing_in_parts_equals_summing_decimals(spark, split, convert, kind, huge):
+    in_parts = split("value").summed().joined(kind)
+    value = "if(id % 11 = 0, NULL, hash(id) % pow(10, id % 10) / pow(10, id % 13 * (id % 2)))"
+    mixed = spark.range(100_000).selectExpr("pmod(hash(id, 1), 30000) AS key", f"{value} AS value")
+    # Together, these lines hold more millionths than fit 64 bits.
+    many = spark.range(1_000_000).selectExpr("-1", "9999999D")
+    largest = spark.range(2).selectExpr("-2", f"if(id = 0, {huge}D, 3D)")
+    totals = mixed.union(many).union(largest).groupBy("key")
+    agrees = totals.agg(*named(agrees=f"{in_parts} <=> sum({convert('value')})"))
+    assert agrees.where("NOT agrees").isEmpty()
+    with pytest.raises(PySparkException, match=OUT_OF_RANGE):
+        spark.range(1).selectExpr(f"{huge * 10}D AS value").selectExpr(in_parts).collect()
+
+
 def test_fractional_units_round_to_even(spark):
     expected = {"2.5": 2, "3.5": 4, "1.4999999": 1}
     assert evaluate(spark, lambda cell: whole_units(exact_units(cell)), expected) == expected

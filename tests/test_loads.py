@@ -52,6 +52,14 @@ def test_a_voided_invoice_takes_its_customer_country_and_later_lines_along(spark
     assert json.loads((tmp_path / "exports/metrics.json").read_text())["orders"] == 2
 
 
+def test_a_load_cleans_only_the_lines_that_it_brings(spark, tmp_path, monkeypatch):
+    built = store_tables(frame(spark, [Line(country=" Peru")]), str(tmp_path), ["raw_transactions"])
+    monkeypatch.setattr("tillbook.plans.model.clean_lines", lambda *given: 1 / 0)
+    feed = frame(spark, [(1, MARCH, *Line("C2", country="Chile "))], "invoice_feed")
+    lines = apply_load(built, feed, frame(spark, [], "invoice_revisions")).table("raw_transactions")
+    assert_same_rows(rows_of(lines[["country", "is_sale"]]), [("Peru", True), ("Chile", False)])
+
+
 def test_channels_count_deliveries_once_and_credit_each_buyer_to_one(spark, tmp_path):
     ledger = frame(spark, [Line(), Line("C2", quantity=-1), Line(None)])
     message = (1, MARCH, *Line("4", invoice_date=MARCH, customer_id=2))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.marts import sales
 from tillbook.model import star
+from tillbook.model.lines import order_summary
 from tillbook.plans.model import FROM_ORDERS, ORDERS, RAW, Model
 from tillbook.queries.catalog import catalog
 from tillbook.queries.inputs import cleaned, ledger
@@ -72,6 +73,12 @@ def test_eight_tables_of_a_build_need_only_the_order_summary(spark, small_dir):
     assert all(table.first()[0] is not None for table in model.tables(FROM_ORDERS).values())
 
 
+def test_a_build_sums_ordinary_lines_as_whole_numbers(spark, small_dir):
+    raw = stage(cleaned(spark, small_dir))
+    for table in (order_summary(raw), sales.product_performance(raw, star.product_labels(raw))):
+        assert re.search(r"partial_sum\(.* div 1000000\)", final_plan(table))
+
+
 def test_the_fact_broadcasts_no_table_of_files_beyond_the_threshold(unusual_spark, small_dir):
     plan = final_plan(catalog()["fact_transactions"].run(unusual_spark, small_dir))
     assert "Join [_file" in plan and "BroadcastHashJoin [_file" not in plan
