market_profitability: let sales with the same cost share one lookup

Symptom: The job read 26.8 million rows to cost a ledger of 5.0 million lines.
Evidence: Costs were looked up for every code and moment of sale, so a scratch table of 3.95 million rows was read three times and an as-of result of 3.93 million rows was written and read back.
Fix: Move each moment back to its quarter's start or last cost change before the lookup, and count moments with equal units together; each cost is still rounded as before, so the margins are identical.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1095 -> 952 s, shuffle 7.37 -> 5.58 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 1.57 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 4549 -> 3212 s, shuffle 44.29 -> 33.61 GB, spill 0.00 -> 0.00 GB, read 21.55 -> 9.75 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 883 -> 846 s, shuffle 6.35 -> 4.81 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 1.42 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame
 
 from tillbook.analyses.audits import with_price_check
 from tillbook.functions.cells import finite
+from tillbook.functions.dates import day_of
 from tillbook.functions.expressions import derive, named, union_all
-from tillbook.functions.money import exact_line_value, exact_units, money, money_per, total
+from tillbook.functions.money import (
+    exact_line_value,
+    exact_multiple,
+    exact_units,
+    money,
+    money_per,
+    total,
+)
 from tillbook.model.lines import HAS_CUSTOMER, sales
 from tillbook.operators.joins import join_lookup
 from tillbook.operators.percentiles import exact_percentiles
@@ -83,17 +91,42 @@ def _goods_costs(sold: DataFrame, costs: DataFrame) -> DataFrame:
     entry = "(valid_from, cost_id, unit_cost)"
     entries = usable.select(*named(product_id="stock_code", moment="valid_from", cost=entry))
     moments = sold.groupBy("country", "product_id", *named(moment="invoice_date"))
-    moments = stage(moments.agg(*named(units="sum(units)", worth="sum(revenue)")))
-    valid = totals_as_of(entries, moments, ["product_id"], {"cost": "max"})
-    return join_lookup(moments, valid, ["product_id", "moment"], "left").select(
+    moments = moments.agg(*named(units="double(sum(units))", worth="sum(revenue)"))
+    # Equal units are counted, not added up, so that each moment's cost is rounded by itself.
+    alike = _backdated(moments, entries).groupBy("country", "product_id", "moment", "units")
+    alike = stage(alike.agg(*named(copies="count(*)", worth="sum(worth)")))
+    valid = totals_as_of(entries, alike, ["product_id"], {"cost": "max"})
+    valid = valid.select("product_id", "moment", "cost.unit_cost")
+    return join_lookup(alike, valid, ["product_id", "moment"], "left").select(
         "country",
         *named(
-            product_cost=exact_units("double(units) * cost.unit_cost"),
-            uncosted="if(cost IS NULL, worth, NULL)",
+            product_cost=exact_multiple("units * unit_cost", "copies"),
+            uncosted="if(unit_cost IS NULL, worth, NULL)",
         ),
     )
 
 
+def _backdated(moments: DataFrame, entries: DataFrame) -> DataFrame:
+    """Move each ``moment`` back to one with the same cost, so that many share a single lookup.
+
+    That is the start of the quarter until the code's cost first changes in it, and the quarter's
+    last change from then on. Moments between the first and the last change stay as they are.
+    """
+    quarter = f"trunc({day_of('moment')}, 'quarter')"
+    changes = entries.groupBy("product_id", *named(quarter=quarter)).agg(
+        *named(first_change="min(moment)", last_change="max(moment)")
+    )
+    # A task holds its share of the changes, one row per key, and the moments stream past unsorted.
+    dated = derive(moments, quarter=quarter).join(
+        changes.hint("shuffle_hash"), ["product_id", "quarter"], "left"
+    )
+    same_cost_since = """CASE
+        WHEN moment >= last_change THEN last_change
+        WHEN moment >= first_change THEN moment
+        ELSE CAST(quarter AS TIMESTAMP_NTZ) END"""
+    return derive(dated, moment=same_cost_since)
+
+
 def _shipping_shares(sold: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per invoice and country. The window holds an invoice's countries, not its lines."""
     billed = charges.select("charge_id", *named(invoice_id="invoice_no", amount=finite("amount")))

@@ -72,6 +72,16 @@ def exact_units(quantity: str) -> str:
     return _converted(quantity, UNITS)
 
 
+def exact_multiple(value: str, count: str) -> str:
+    """The sum of ``count`` copies, fewer than 1e13, of a double's ``exact_units``.
+
+    Spark cuts a product of wide decimals to six places. Only a double below 1e12 has more.
+    """
+    amount = exact_units(value)
+    narrow = f"try_cast({amount} AS DECIMAL(24,12)) * CAST({count} AS DECIMAL(13,0))"
+    return f"coalesce({narrow}, {exact_units(f'{amount} * {count}')})"
+
+
 def exact_line_units(quantity: str) -> str:
     """``exact_units`` for a double on every line. Most are whole, and need not go through text."""
     is_whole = f"abs({quantity}) < 1e15 AND {quantity} = rint({quantity})"
