@@ -125,6 +125,15 @@ def test_orphans_are_counted_against_the_given_dimensions(spark, model):
     assert (counts["orphan_customer_keys"], counts["orphan_product_keys"]) == (2, 2)
 
 
+def test_a_key_matches_neither_null_nor_the_other_dimension(spark):
+    raw = cleaned(spark, [Line(customer_id=7, stock_code="8"), Line(stock_code=None)])
+    customers = spark.createDataFrame([(1,), (1,), (8,), (None,)], "customer_id bigint")
+    products = spark.createDataFrame([("7",), (None,)], "product_id string")
+    counts = dict(rows_of(data_quality(raw, raw, customers, products)))
+    assert (counts["orphan_customer_keys"], counts["orphan_product_keys"]) == (1, 2)
+    assert counts["modeled_fact_rows"] == 2
+
+
 def test_home_market_and_merchandise_can_be_chosen(spark):
     model = Model(frame(spark, LEDGER), TradingRules("France", merchandise_pattern=r"^\D"))
     markets = dict(row[:2] for row in rows_of(model.table("country_performance")))

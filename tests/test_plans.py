@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.marts import sales
+from tillbook.marts import quality, sales
 from tillbook.model import star
 from tillbook.model.lines import order_summary
 from tillbook.plans.model import FROM_ORDERS, ORDERS, RAW, Model
+from tillbook.plans.warehouse import store_tables
 from tillbook.queries.catalog import catalog
 from tillbook.queries.inputs import cleaned, ledger
 from tillbook.storage.scratch import stage
@@ -73,6 +74,31 @@ def test_eight_tables_of_a_build_need_only_the_order_summary(spark, small_dir):
     assert all(table.first()[0] is not None for table in model.tables(FROM_ORDERS).values())
 
 
+def test_a_builds_checks_read_the_fact_once_and_not_the_lines(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    scans, data_quality = [], quality.data_quality
+
+    def watched(*tables):
+        scans.extend(scanned_columns(final_plan(checks := data_quality(*tables))))
+        return checks
+
+    monkeypatch.setattr(quality, "data_quality", watched)
+    names = [RAW, "fact_transactions", "dim_customer", "dim_product", "data_quality"]
+    store_tables(ledger(spark, small_dir), str(tmp_path), names)
+    keys = [{"customer_id", "product_id"}, {"customer_id"}, {"product_id"}]
+    assert scans == [set(quality.SOURCE_CHECKS), *keys]
+
+
+def test_the_kpis_of_a_build_do_not_reduce_the_order_summary_again(spark, small_dir):
+    model = Model(ledger(spark, small_dir))
+    from_lines = model.table("kpi_summary")
+    model.stored[ORDERS] = stage(model.table(ORDERS))
+    from_orders = model.table("kpi_summary")
+    assert final_plan(from_orders).count("Exchange hashpartitioning") == 1
+    assert from_orders.collect() == from_lines.collect()
+
+
 def test_a_build_sums_ordinary_lines_as_whole_numbers(spark, small_dir):
     raw = stage(cleaned(spark, small_dir))
     for table in (order_summary(raw), sales.product_performance(raw, star.product_labels(raw))):

@@ -117,6 +117,18 @@ def test_the_stored_fact_is_numbered_densely_whatever_else_the_source_holds(spar
     assert sorted(row[1] for row in fact) == ["1", "2", "2"]
 
 
+def test_a_build_counts_repeated_empty_and_left_out_lines(unusual_spark, tmp_path):
+    lines = [Line(), Line(), Line(*[None] * 8), Line("C2", None, unit_price=0.0)]
+    lines += [Line(invoice_date=None, country="Peru"), Line(customer_id=None, country=None)]
+    source = frame(unusual_spark, lines).selectExpr("*", "'till 4' AS _metadata", "7 AS _file")
+    built = warehouse.build_warehouse(source, str(tmp_path))
+    counts = dict(rows_of(built.table("data_quality")))
+    assert [counts[check] for check in CHECKS] == [6, 2, 1, 1, 1, 4, 0, 1]
+    countries = sorted(row[:2] for row in rows_of(built.table("dim_country")))
+    assert countries == [(1, "Peru"), (2, "United Kingdom")]
+    assert rows_of(built.table("kpi_summary"))[0][:6] == (30.0, 1, 1, 30.0, 3, 0.0)
+
+
 def test_a_stopped_build_leaves_the_last_complete_one(spark, tmp_path, monkeypatch):
     root, names = str(tmp_path), ["dim_date", "monthly_performance"]
     warehouse.store_tables(frame(spark, [Line()]), root, names)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from tillbook.functions.expressions import derive, named, union_all
 from tillbook.functions.money import total
-from tillbook.model.lines import HAS_CUSTOMER
 
 # The completeness checks, and which cleaned lines each counts.
 SOURCE_CHECKS = {
@@ -16,6 +15,7 @@ SOURCE_CHECKS = {
     "zero_or_negative_price_rows": "unit_price <= 0",
     "cancelled_invoice_rows": "is_cancelled",
 }
+SOURCE_COUNTS = {check: f"count_if({test})" for check, test in SOURCE_CHECKS.items()}
 CHECKS = [*SOURCE_CHECKS, "modeled_fact_rows", "orphan_customer_keys", "orphan_product_keys"]
 
 # Sorts the rows of the mart in the order of ``CHECKS``.
@@ -23,11 +23,15 @@ CHECK_ORDER = f"find_in_set(check_name, '{','.join(CHECKS)}')"
 
 
 def data_quality(
-    raw: DataFrame, fact: DataFrame, customers: DataFrame, products: DataFrame
+    raw: DataFrame,
+    fact: DataFrame,
+    customers: DataFrame,
+    products: DataFrame,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """The eight checks as rows of ``check_name`` and ``check_value``."""
     rows = ", ".join(f"'{check}', CAST({check} AS DOUBLE)" for check in CHECKS)
-    counts = check_counts(raw, fact, customers, products)
+    counts = check_counts(raw, fact, customers, products, counted=counted)
     return counts.selectExpr(f"stack({len(CHECKS)}, {rows}) AS (check_name, check_value)")
 
 
@@ -37,24 +41,39 @@ def check_counts(
     customers: DataFrame,
     products: DataFrame,
     by: Sequence[str] = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """The eight checks as columns, overall or per group.
 
-    An anonymous line is no orphan, but a line without a product code is.
+    An anonymous line is no orphan, but a line without a product code is. If another pass has
+    ``counted`` the ``SOURCE_COUNTS`` of ``raw``, in these groups or finer ones, ``raw`` isn't read.
     """
-    completeness = {check: f"count_if({test})" for check, test in SOURCE_CHECKS.items()}
-    by_customer = _lines_per_key(fact.where(HAS_CUSTOMER), customers, "customer_id", by)
-    by_product = _lines_per_key(fact, products, "product_id", by)
+    counted = counted or raw.groupBy(*by).agg(*named(**SOURCE_COUNTS))
+    key_checks = named(
+        modeled_fact_rows="if(is_product, lines, 0)",
+        orphan_customer_keys="if(is_product OR key IS NULL, 0, orphans)",
+        orphan_product_keys="if(is_product, orphans, 0)",
+    )
     parts = [
-        raw.groupBy(*by).agg(*named(**completeness)),
-        by_customer.selectExpr(*by, "orphans AS orphan_customer_keys"),
-        by_product.selectExpr(*by, "orphans AS orphan_product_keys", "lines AS modeled_fact_rows"),
+        counted.select(*by, *SOURCE_COUNTS),
+        _lines_per_key(fact, customers, products, by).select(*by, *key_checks),
     ]
     return union_all(parts).groupBy(*by).agg(*named(**{check: total(check) for check in CHECKS}))
 
 
-def _lines_per_key(fact: DataFrame, dimension: DataFrame, key: str, by: Sequence[str]) -> DataFrame:
-    """Each key's ``lines`` and ``orphans``. Counting first leaves the join no hot key."""
-    counted = fact.groupBy(*by, key).agg(*named(lines="count(*)"))
-    matched = counted.join(dimension.selectExpr(key, "true AS known"), key, "left")
+def _lines_per_key(
+    fact: DataFrame, customers: DataFrame, products: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Each key's ``lines`` and ``orphans``, from one scan for customers and products together.
+
+    Counting first leaves the join no hot key.
+    """
+    both = "stack(2, false, string(customer_id), true, product_id) AS (is_product, key)"
+    counted = fact.selectExpr(*by, both).groupBy(*by, "is_product", "key")
+    counted = counted.agg(*named(lines="count(*)"))
+    members = [
+        customers.select(*named(is_product="false", key="string(customer_id)", known="true")),
+        products.select(*named(is_product="true", key="product_id", known="true")),
+    ]
+    matched = counted.join(union_all(members), ["is_product", "key"], "left")
     return derive(matched, orphans="if(known, 0, lines)")

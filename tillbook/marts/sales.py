@@ -32,19 +32,17 @@ def kpi_summary(lines: DataFrame) -> DataFrame:
     return kpis_from_facts(fact_lines(lines))
 
 
-def kpis_from_facts(facts: DataFrame) -> DataFrame:
-    """``kpi_summary`` from ``fact_lines`` or their order summary."""
-    orders = (
-        facts.where("is_sale OR is_return")
-        .groupBy(
-            *named(
-                invoice_id="if(is_sale, invoice_id, NULL)",
-                customer_id="if(is_sale, customer_id, NULL)",
-                sale_day="if(is_sale, day, NULL)",
-            )
-        )
-        .agg(*named(revenue="sum(revenue)", units="sum(units)", returned="sum(returned)"))
-    )
+def kpis_from_facts(facts: DataFrame, is_summary: bool = False) -> DataFrame:
+    """``kpi_summary`` from ``fact_lines``, or from their order summary, which needs no reducing."""
+    keys = {
+        "invoice_id": "if(is_sale, invoice_id, NULL)",
+        "customer_id": "if(is_sale, customer_id, NULL)",
+        "sale_day": "if(is_sale, day, NULL)",
+    }
+    orders = derive(facts.where("is_sale OR is_return"), **keys)
+    if not is_summary:
+        sums = named(revenue="sum(revenue)", units="sum(units)", returned="sum(returned)")
+        orders = orders.groupBy(*keys).agg(*sums)
     return orders.agg(
         *named(
             revenue=REVENUE,

@@ -132,19 +132,26 @@ def with_keys(raw: DataFrame, countries: DataFrame, size: int | None = None) ->
     return join_lookup(lines, keys, ["country"], "left", lookup_size=size)
 
 
-def fact_transactions(raw: DataFrame, is_stored: bool = False) -> DataFrame:
+def line_census(stored: DataFrame, **counts: str) -> tuple[DataFrame, int]:
+    """Count stored lines by file and country in one narrow pass, along with other ``counts``."""
+    return count_by_file(stored, IS_FACT, ["country"], **counts)
+
+
+def fact_transactions(
+    raw: DataFrame, is_stored: bool = False, census: tuple[DataFrame, int] | None = None
+) -> DataFrame:
     """One row per line with an invoice and a date, repeats included, numbered from 1.
 
     ``is_stored`` says that ``raw`` has exactly one row for each row of a Parquet table. The lines
-    can then be numbered where they lie; otherwise a scratch copy has to fix their numbers. One
-    narrow pass counts each file's lines and finds the countries.
+    can then be numbered where they lie; otherwise a scratch copy has to fix their numbers.
+    ``census`` is the ``line_census`` of that table, if it has been taken already.
     """
     line_id, *columns = column_names(STAR["fact_transactions"])
     lines = raw.select(column_names(STAR["raw_transactions"])).drop("description")
     lines = lines if is_stored else stage(lines)
-    census, size = count_by_file(lines, IS_FACT, ["country"])
-    numbered = number_stored_rows(lines, IS_FACT, line_id, (census, size))
-    return with_keys(numbered, _country_keys(census, size), size).select(line_id, *columns)
+    counts, size = census or line_census(lines)
+    numbered = number_stored_rows(lines, IS_FACT, line_id, (counts, size))
+    return with_keys(numbered, _country_keys(counts, size), size).select(line_id, *columns)
 
 
 def _country_keys(rows: DataFrame, size: int) -> DataFrame:

@@ -21,10 +21,15 @@ _WORKING_COLUMNS = ("_slice", "_stamp", "_first_stamp", "_before", "_total")
 _POSITION = "_before + _stamp - _first_stamp + 1"
 
 
-def count_by_file(table: DataFrame, kept: str, by: Sequence[str] = ()) -> tuple[DataFrame, int]:
-    """The census for ``number_stored_rows`` and its size. The pass can also count ``by`` others."""
+def count_by_file(
+    table: DataFrame, kept: str, by: Sequence[str] = (), **others: str
+) -> tuple[DataFrame, int]:
+    """The census for ``number_stored_rows`` and its size.
+
+    The same pass can group ``by`` further columns and take ``others``, which are aggregates.
+    """
     files = _with_origin(table, kept).groupBy("_file", *by)
-    return stage_with_size(files.agg(*named(_rows="count(*)", _count="count_if(_kept)")))
+    return stage_with_size(files.agg(*named(_rows="count(*)", _count="count_if(_kept)", **others)))
 
 
 def number_stored_rows(

@@ -9,6 +9,7 @@ from tillbook.model import star
 from tillbook.model.cleaning import clean_lines
 from tillbook.model.lines import HAS_CUSTOMER, IS_FACT, fact_lines, order_summary
 from tillbook.rules import DEFAULT_RULES, TradingRules
+from tillbook.schemas import STAR, column_names
 from tillbook.session import run_together
 
 RAW = "raw_transactions"
@@ -24,16 +25,20 @@ FROM_ORDERS = (
     "dim_country",
     "dim_date",
 )
+# One pass over the stored lines that serves the fact, the countries and the quality checks.
+CENSUS = "line_census"
 
 # What each table is built from if that is stored too. Each comes after all that it names.
 BUILT_FROM = {
     RAW: [],
     ORDERS: [RAW],
-    "fact_transactions": [RAW],
+    CENSUS: [RAW],
+    "fact_transactions": [RAW, CENSUS],
     "dim_product": [RAW],
     "product_performance": [RAW, "dim_product"],
     **dict.fromkeys(FROM_ORDERS, [RAW, ORDERS]),
-    "data_quality": [RAW, "fact_transactions", "dim_customer", "dim_product"],
+    "dim_country": [RAW, ORDERS, CENSUS],
+    "data_quality": [RAW, CENSUS, "fact_transactions", "dim_customer", "dim_product"],
 }
 
 
@@ -48,8 +53,14 @@ class Model:
     ):
         self.rules = rules
         self.stored: dict[str, DataFrame] = {}
+        self._census: tuple[DataFrame, int] | None = None
         self._cleaned = source if is_clean else clean_lines(source, rules)
 
+    def take_census(self) -> None:
+        """Count the lines, which must be stored by now, for the tables that are derived later."""
+        lines = self.stored[RAW].select(column_names(STAR[RAW]))
+        self._census = star.line_census(lines, **quality.SOURCE_COUNTS)
+
     def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables by name, prepared side by side."""
         names = list(names)
@@ -61,6 +72,7 @@ class Model:
         if name in self.stored:
             return self.stored[name]
         raw, orders = self.stored.get(RAW, self._cleaned), self.stored.get(ORDERS)
+        counted = self._census[0] if self._census else None
         facts = orders.where(IS_FACT) if orders else fact_lines(raw)
         match name:
             case "raw_transactions":
@@ -74,11 +86,11 @@ class Model:
             case "dim_product":
                 return star.dim_product(raw, self.rules)
             case "dim_country":
-                return star.dim_country(orders or raw, self.rules)
+                return star.dim_country(counted or orders or raw, self.rules)
             case "fact_transactions":
-                return star.fact_transactions(raw, RAW in self.stored)
+                return star.fact_transactions(raw, RAW in self.stored, self._census)
             case "kpi_summary":
-                return sales.kpis_from_facts(facts)
+                return sales.kpis_from_facts(facts, is_summary=ORDERS in self.stored)
             case "monthly_performance" if orders:
                 return sales.months_from_orders(facts.where("is_sale"))
             case "monthly_performance":
@@ -97,7 +109,7 @@ class Model:
             case "data_quality":
                 fact, customers = self.stored.get("fact_transactions"), self.table("dim_customer")
                 return quality.data_quality(
-                    raw, fact or fact_lines(raw), customers, self._products(raw)
+                    raw, fact or fact_lines(raw), customers, self._products(raw), counted
                 )
         raise ValueError(f"The warehouse has no table named {name!r}.")
 

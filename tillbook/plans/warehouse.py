@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.errors import MissingOutputError
 from tillbook.functions.expressions import literal, named, union_all
 from tillbook.functions.money import AMOUNT, line_value_parts, money
-from tillbook.plans.model import BUILT_FROM, FROM_ORDERS, ORDERS, RAW, Model
+from tillbook.plans.model import BUILT_FROM, CENSUS, FROM_ORDERS, ORDERS, RAW, Model
 from tillbook.rules import DEFAULT_RULES, TradingRules
 from tillbook.schemas import MARTS, TABLES
 from tillbook.session import Job, run_in_order, run_together
@@ -222,4 +222,7 @@ def _table_jobs(model: Model, folder: str, names: Collection[str]) -> dict[str,
             table.write.parquet(paths[name])
         model.stored[name] = spark.read.schema(table.schema).parquet(paths[name])
 
-    return {name: (partial(store, name), BUILT_FROM[name]) for name in BUILT_FROM if name in paths}
+    steps = {name: partial(store, name) for name in paths}
+    if paths.keys() >= {RAW, "fact_transactions", "data_quality"}:
+        steps[CENSUS] = model.take_census
+    return {name: (steps[name], needs) for name, needs in BUILT_FROM.items() if name in steps}
