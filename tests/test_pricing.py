@@ -1,9 +1,15 @@
 """Margins and elasticities on made-up lines: their borders, and how many rows their steps take."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
+from itertools import permutations
+
+import numpy as np
+import pytest
 
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import Line, cleaned, frame
+from tests.test_plans import final_plan
 from tests.test_worked_examples import sale
 from tillbook.analyses import pricing
 from tillbook.functions.expressions import named
@@ -31,6 +37,15 @@ def goods_costs(spark, lines: list[Line], costs: list[tuple]) -> list[tuple]:
     return rows_of(markets.select("country", "product_cost", "uncosted_revenue"))
 
 
+def weekly_sales(weeks: list[list[float]]) -> list[Line]:
+    """One sale per price, in turn on the Monday and the Sunday of consecutive weeks."""
+    return [
+        Line(invoice_date=datetime(2024, 1, 1) + timedelta(7 * week + at % 2 * 6), unit_price=price)
+        for week, prices in enumerate(weeks)
+        for at, price in enumerate(prices)
+    ]
+
+
 def test_sales_on_each_side_of_a_cost_change_are_looked_up_together(spark, monkeypatch):
     probes = rows_given(monkeypatch, "totals_as_of", 1)
     lines = [sale(f"2024-01-{day:02} 10:00") for day in range(1, 31)]
@@ -86,3 +101,38 @@ def test_a_multiple_of_a_cost_equals_the_sum_of_its_copies(spark):
     copies = spark.createDataFrame(values * 7, "cost double").groupBy("cost")
     ways = named(added=f"sum({exact_units('cost')})", multiplied=exact_multiple("cost", "count(*)"))
     assert all(added == multiplied for _, added, multiplied in rows_of(copies.agg(*ways)))
+
+
+def test_only_weeks_without_a_majority_price_are_ranked(spark, monkeypatch):
+    ranked = rows_given(monkeypatch, "exact_percentiles", 0)
+    lines = weekly_sales([[2.0, 2.0], [2.0, 3.0, 3.0], [2.0, 2.0, 3.0, 4.0], [4.0, 4.0]])
+    plan = final_plan(pricing.price_elasticity(cleaned(spark, lines)))
+    assert ranked == [3]
+    assert "Exchange" not in plan.split("partial_regr_slope")[0]
+
+
+def test_elasticity_equals_a_plain_fit_whether_or_not_a_price_has_the_majority(unusual_spark):
+    rng = random.Random(5)
+    weeks = [rng.choices([2.0, 2.5, 4.0], k=rng.randint(2, 7)) for _ in range(40)]
+    prices, units = np.log([np.median(week) for week in weeks]), np.log(list(map(len, weeks)))
+    (slope, _), covariance = np.polyfit(prices, units, 1, cov=True)
+    (found,) = rows_of(pricing.price_elasticity(cleaned(unusual_spark, weekly_sales(weeks))))
+    assert found[1:] == pytest.approx((40, slope, covariance[0, 0] ** 0.5), abs=5e-5)
+
+
+def test_elasticity_counts_repeated_lines_and_leaves_out_incomplete_ones(spark):
+    lines = weekly_sales([[1.0] * 8, [2.0] * 4, [4.0] * 2])
+    needed = ["invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id"]
+    incomplete = [lines[0]._replace(**{field: None}) for field in needed]
+    incomplete += [lines[0]._replace(unit_price=float("nan")), Line(*[None] * 8)]
+    found = pricing.price_elasticity(cleaned(spark, lines + incomplete))
+    assert rows_of(found) == [("10001", 3, -1.0, 0.0)]
+    assert rows_of(pricing.price_elasticity(cleaned(spark, incomplete))) == []
+
+
+def test_a_perfect_fit_on_close_prices_has_no_error_in_any_order_of_weeks(spark):
+    lines = []
+    for code, weeks in enumerate(permutations([[9.99] * 9, [10.0] * 2, [10.0] * 2, [10.0] * 2])):
+        lines += [line._replace(stock_code=str(code)) for line in weekly_sales(weeks)]
+    found = rows_of(pricing.price_elasticity(cleaned(spark, lines)))
+    assert {row[1:] for row in found} == {(4, round(np.log(2 / 9) / np.log(10 / 9.99), 4), 0.0)}

price_elasticity: rank only the weeks that have no majority price

Symptom: The job shuffled 335 MB written and 368 MB read for 0.06 GB of input.
Evidence: All 1.46 million weekly prices went through the seven shuffles of the exact median (168 MB) and were joined back to their units, though in most weeks one price holds over half of the lines.
Fix: Take such a price as the week's median and rank only the other weeks, carry the units along, and fit each product's weeks in one place, with log prices measured from the lowest so that the order of summing adds no false standard error.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 829 -> 608 s, shuffle 3.84 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.17 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 673 -> 673 MB; at 6 GB of input CPU 3280 -> 2188 s, shuffle 25.33 -> 12.54 GB, spill 0.00 -> 0.00 GB, read 7.66 -> 7.38 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 906 -> 875 MB; with hot keys, at 1 GB of input CPU 710 -> 620 s, shuffle 3.67 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.19 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 573 -> 573 MB.

@@ -16,6 +16,7 @@ from tillbook.functions.money import (
 )
 from tillbook.model.lines import HAS_CUSTOMER, sales
 from tillbook.operators.joins import join_lookup
+from tillbook.operators.partitioning import spread
 from tillbook.operators.percentiles import exact_percentiles
 from tillbook.operators.timeline import totals_as_of
 from tillbook.rules import DEFAULT_RULES, TradingRules
@@ -61,22 +62,24 @@ def price_elasticity(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> Dat
     """
     sold = with_price_check(raw, rules=rules).where(f"{HAS_CUSTOMER} AND NOT is_outlier")
     keys = named(week="trunc(day, 'week')", price=f"{exact_line_value('unit_price')} * 1000000")
-    prices = stage(
-        sold.groupBy("product_id", *keys).agg(
-            *named(lines="count(*)", units="sum(units)", first="min(day)", last="max(day)")
-        )
+    weekdays = named(first="min(weekday(day))", last="max(weekday(day))")
+    prices = sold.groupBy("product_id", *keys).agg(
+        *named(lines="count(*)", units="sum(units)"), *weekdays
     )
-    span = prices.selectExpr("(min(first) AS first, max(last) AS last)").scalar()
+    prices = stage(_with_week_totals(prices))
+    span = prices.selectExpr("(min(week + first) AS first, max(week + last) AS last)").scalar()
     prices = prices.withColumn("span", span).where("week >= span.first AND week + 6 <= span.last")
 
-    weekly = ["product_id", "week"]
-    medians = exact_percentiles(prices, weekly, "price", {"price": 0.5}, "lines")
-    weeks = prices.groupBy(weekly).agg(*named(units="sum(units)")).join(medians, weekly)
-    slope, spread, explained = (
-        f"regr_{term}(ln(units), ln(price))" for term in ("slope", "sxx", "sxy")
+    # A product's weeks are smaller to shuffle than its partial regression sums from every task.
+    weeks = spread(_weekly_medians(prices).drop("week"), ["product_id"])
+    # Measured from the lowest, close prices keep their digits in whatever order they are summed.
+    lowest = "min(ln(price)) OVER (PARTITION BY product_id)"
+    weeks = derive(weeks, log_price=f"ln(price) - {lowest}")
+    slope, variation, explained = (
+        f"regr_{term}(ln(units), log_price)" for term in ("slope", "sxx", "sxy")
     )
-    residual = f"greatest(regr_syy(ln(units), ln(price)) - {slope} * {explained}, 0)"
-    error = f"sqrt(try_divide({residual}, (count(*) - 2) * {spread}))"
+    residual = f"greatest(regr_syy(ln(units), log_price) - {slope} * {explained}, 0)"
+    error = f"sqrt(try_divide({residual}, (count(*) - 2) * {variation}))"
     fitted = {"elasticity": slope, "standard_error": error}
     has_fit = "count(*) >= 3 AND min(price) < max(price)"
     return weeks.groupBy("product_id").agg(
@@ -85,6 +88,28 @@ def price_elasticity(raw: DataFrame, rules: TradingRules = DEFAULT_RULES) -> Dat
     )
 
 
+def _with_week_totals(prices: DataFrame) -> DataFrame:
+    """Give each price its week's ``units``, and mark the one on more than half of the week's lines.
+
+    The window holds a product's distinct prices in one week, not its lines.
+    """
+    week = "OVER (PARTITION BY product_id, week)"
+    return derive(
+        prices,
+        units=f"double(sum(units) {week})",
+        is_majority=f"2 * lines > sum(lines) {week}",
+        has_majority=f"2 * max(lines) {week} > sum(lines) {week}",
+    )
+
+
+def _weekly_medians(prices: DataFrame) -> DataFrame:
+    """One row per product and week. A majority price is the median, so its week isn't ranked."""
+    weekly = ["product_id", "week", "units"]
+    evident = prices.where("is_majority").select(*weekly, *named(price="double(price)"))
+    mixed = prices.where("NOT has_majority")
+    return union_all([evident, exact_percentiles(mixed, weekly, "price", {"price": 0.5}, "lines")])
+
+
 def _goods_costs(sold: DataFrame, costs: DataFrame) -> DataFrame:
     """An as-of lookup, which pairs no sale with its code's whole history."""
     usable = costs.where(f"{finite('unit_cost')} >= 0").dropna(subset=["stock_code", "valid_from"])
